@@ -16,7 +16,7 @@ from vouchlens.sources.tables import Source, open_tables
 from vouchlens.workspace import pin, pin_and_count
 
 _HISTORY_DAYS = 364
-_SHARE_HALF_LIFE_DAYS = 56
+_HALF_LIFE_DAYS = 56
 
 
 def club_volume_forecast(
@@ -48,8 +48,7 @@ def club_volume_forecast(
     else:
         days = days.withColumn("expected", F.lit(1.0))
 
-    recency = F.pow(2.0, F.col("day") / _SHARE_HALF_LIFE_DAYS)
-    share = _past_total(recency * F.col("actual")) / _past_total(recency * F.col("expected"))
+    share = _past_total(_recency() * F.col("actual")) / _past_total(_recency() * F.col("expected"))
     return (
         days.withColumns(
             {
@@ -67,14 +66,21 @@ def _network_curve(days: DataFrame) -> DataFrame:
     """The referrals ``expected`` across all clubs on each ``day``, past and future."""
     weekdays = (f"double(pmod(day, 7) = {weekday})" for weekday in range(7))
     features = array_to_vector(F.expr(f"array(day / 365, {', '.join(weekdays)})"))
-    totals = pin(days.groupBy("day").agg(F.sum("actual").alias("total"), features.alias("features")))
+    totals = pin(days.groupBy("day").agg(F.sum("actual").alias("label"))).withColumns(
+        {"features": features, "recency": _recency()}
+    )
     # The slight penalty keeps a short history from producing a steep trend.
     regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="total", predictionCol="expected", regParam=1e-3, tol=1e-3
+        family="poisson", weightCol="recency", predictionCol="expected", regParam=1e-3, tol=1e-3
     )
     return regression.fit(totals.where("day < 0")).transform(totals).select("day", "expected")
 
 
+def _recency() -> Column:
+    """How much a day counts: 1 at the cut, and half as much for every half-life before it."""
+    return F.pow(2.0, F.col("day") / _HALF_LIFE_DAYS)
+
+
 def _past_total(value: Column, days: int = _HISTORY_DAYS) -> Column:
     """A club's sum of ``value`` over the last ``days`` before the cut."""
     in_range = F.when(F.col("day").between(-days, -1), value)

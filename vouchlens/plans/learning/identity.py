@@ -1,9 +1,10 @@
 """One id for each person behind the referees, leads and members.
 
-Records with the same id are the same person. They also teach what else to trust: among records that
-agree in some way, say on the phone with a misspelled name, the share that kept their id shows how
-often that kind of agreement means one person. Kinds that come close to the surest one, equal phone
-and equal name, then link records whose ids differ.
+Records with the same id are the same person, and so are records with the same private phone and
+the same or a misspelled name. The latter show how often one person keeps their id. Weaker kinds of
+agreement, such as a phone without a name or a name on a front desk's phone, are measured against
+that: the closer their pairs come to keeping ids as often, the more of them are one person. Kinds
+that prove reliable then link records whose ids differ.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +23,11 @@ from vouchlens.workspace import output_folder, pin
 # What staff enter when they have no name, in lower case.
 _PLACEHOLDER_NAMES = ("-", "n/a", "nan", "none", "null", "unknown")
 _MOST_TYPOS = 2
-# How many observed pairs the default belief about a kind of agreement is worth.
-_PRIOR_PAIRS = 20
+_LETTERS_PER_TYPO = 4
+# A phone with more spellings of names than this belongs to a desk, not to a household.
+_MOST_PRIVATE_NAMES = 30
+# Imagined pairs of strangers added to every kind of agreement, so that a rare kind is not trusted.
+_DOUBTING_PAIRS = 10
 
 
 def referee_identity_resolution(
@@ -87,7 +91,7 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     """Records that share a phone or a name, as ``a`` and ``b``, in numbers linear in the records.
 
     Each record is paired with one representative of its group, and names on one phone that are a
-    single edit apart are all paired. ``crowded`` marks a shared phone or a common name.
+    single edit apart are all paired. ``crowded`` marks a group that holds several people.
     """
     mentions = records.select(
         "phone", "name", F.struct("node", "record_id", "known_id", "name", "phone").alias("a")
@@ -99,7 +103,10 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     variants = spellings.unionByName(mentions.where(~is_complete))
     same_phone = _pair_with_representative(variants, ["phone"], "name")
     same_name = _pair_with_representative(variants, ["name"], "phone")
-    return stack([identical, misspelled, same_phone, same_name])
+
+    pairs = stack([identical, misspelled, same_phone, same_name]).select("*", "a.phone")
+    public = spellings.groupBy("phone").agg((F.count("*") > _MOST_PRIVATE_NAMES).alias("is_public"))
+    return lookup_join(pairs, pin(public.where("is_public")), ["phone"], spread_by=["a"])
 
 
 def _pair_with_representative(mentions: DataFrame, key: list[str], other: str) -> DataFrame:
@@ -116,41 +123,38 @@ def _pair_with_representative(mentions: DataFrame, key: list[str], other: str) -
 
 def _compare(pairs: DataFrame) -> DataFrame:
     """How each pair's ``phones`` and ``names`` agree, and whether its two ids do, if both exist."""
-
-    def agreement(field: str, is_close: Column) -> Column:
-        one, other = F.col("a")[field], F.col("b")[field]
-        return (
-            F.when(one == other, "same")
-            .when(is_close, "close")
-            .when(one != other, "different")
-            .when(F.col("crowded"), "ambiguous")
-            .otherwise("missing")
-        )
-
+    absent = F.when(F.col("crowded"), "ambiguous").otherwise("missing")
+    phones = (
+        F.when(F.expr("a.phone = b.phone AND is_public"), "public")
+        .when(F.expr("a.phone = b.phone"), "same")
+        .when(F.expr("a.phone != b.phone"), "different")
+        .otherwise(absent)
+    )
     typos = F.levenshtein("a.name", "b.name", _MOST_TYPOS)
-    is_misspelling = (typos > 0) & (typos * 4 <= F.greatest(F.length("a.name"), F.length("b.name")))
+    letters = F.greatest(F.length("a.name"), F.length("b.name"))
+    names = (
+        F.when(F.expr("a.name = b.name"), "same")
+        .when(typos.between(1, letters / _LETTERS_PER_TYPO), "close")
+        .when(F.expr("a.name != b.name"), "different")
+        .otherwise(absent)
+    )
     return pairs.select(
         F.col("a.node").alias("src"),
         F.col("b.node").alias("dst"),
-        agreement("phone", F.lit(False)).alias("phones"),
-        agreement("name", is_misspelling).alias("names"),
-        (F.col("a.known_id") == F.col("b.known_id")).alias("kept_id"),
+        phones.alias("phones"),
+        names.alias("names"),
+        F.expr("a.known_id = b.known_id").alias("kept_id"),
     )
 
 
 def _learn_confidence(pairs: DataFrame) -> DataFrame:
-    """Each kind of agreement with the estimated chance that it means the same person.
-
-    With few pairs to learn from, only an equal phone with an equal or close name is believed.
-    """
-    is_surest = F.expr("phones = 'same' AND names = 'same'")
+    """Each kind of agreement with the estimated chance that it means the same person."""
+    is_conclusive = F.expr("phones = 'same' AND names IN ('same', 'close')")
     smoothed_share = (F.count_if("kept_id") + 1) / (F.count("kept_id") + 2)
-    keep_rate = pairs.where(is_surest).agg(smoothed_share).first()[0]
-    default_belief = F.expr("int(phones = 'same' AND names IN ('same', 'close'))")
-    observed = F.count_if("kept_id") + default_belief * _PRIOR_PAIRS
-    expected = F.count("kept_id") * keep_rate + _PRIOR_PAIRS
+    keep_rate = pairs.where(is_conclusive).agg(smoothed_share).first()[0]
+    estimate = F.count_if("kept_id") / (F.count("kept_id") * keep_rate + _DOUBTING_PAIRS)
     return pairs.groupBy("phones", "names").agg(
         F.count("*").alias("pairs"),
         F.count_if("kept_id").alias("kept_id"),
-        F.least(observed / expected, F.lit(1.0)).alias("confidence"),
+        F.when(is_conclusive, 1.0).otherwise(F.least(estimate, F.lit(1.0))).alias("confidence"),
     )
