@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vouchlens.functions.basic import ColumnOrName
+from vouchlens.schemas import quoted
 
 # Every code point with Unicode's White_Space property. Spark's plain trim knows only U+0020.
 WHITE_SPACE = (
@@ -38,15 +39,12 @@ def phone_key(phone: ColumnOrName) -> Column:
     return empty_to_null(F.lower(phone))
 
 
-def title_case(text: ColumnOrName) -> Column:
-    """Capitalize each unbroken run of letters and keep all else; null becomes empty text.
+def title_case(column: str) -> Column:
+    """The named column with each unbroken run of letters capitalized; null becomes empty text.
 
     Unlike ``initcap``, a new word starts after any non-letter: ``d'ovel-2x`` gives ``D'Ovel-2X``.
     """
-
-    def capitalized(run: Column) -> Column:
-        word = F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substr(run, F.lit(2))))
-        return F.when(run.rlike(r"\A\p{L}"), word).otherwise(run)
-
-    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
-    return F.concat_ws("", F.transform(runs, capitalized))
+    # Digits and spaces have no case, so a run can take them along, which halves the runs in an id.
+    runs = rf"regexp_extract_all({quoted(column)}, r'\pL+[0-9 ]*|\PL+', 0)"
+    capitalized = r"if(run RLIKE r'^\pL', upper(left(run, 1)) || lower(substr(run, 2)), run)"
+    return F.expr(f"concat_ws('', transform({runs}, run -> {capitalized}))")

@@ -13,11 +13,12 @@ from vouchlens.operators.graph.core import (
     random_label,
     undirected_with_loops,
 )
+from vouchlens.operators.graph.forest import trace_to_roots
 from vouchlens.operators.joins import lookup_join
 from vouchlens.workspace import RollingPin, pin
 
 _STEPS_PER_CONTRACTION = 4
-_STEPS_PER_SHORTCUT = 6
+_STEPS_PER_SHORTCUT = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -67,18 +68,36 @@ def strong_components(arrows: DataFrame) -> DataFrame:
 
 
 def _without_dead_ends(arrows: DataFrame, storage: RollingPin) -> tuple[DataFrame, int]:
-    """Drop arrows that nothing leads to or that lead nowhere, for as long as that halves them."""
+    """Drop arrows that plainly lie on no cycle, and count the rest.
+
+    Peeling off the outermost arrows clears bushy trees quickly. Once it stops halving the graph,
+    what remains of them is chains, and those that start at a source go all at once.
+    """
     arrows, size = storage.pin_and_count(arrows)
-    while size:
-        kept = arrows
-        for end, other in (("src", "dst"), ("dst", "src")):
-            continued = arrows.select(F.col(other).alias(end)).distinct()
-            kept = lookup_join(kept, continued, [end], spread_by=[other], how="left_semi")
+    size_before = 2 * size
+    while 0 < 2 * size <= size_before:
         size_before = size
-        arrows, size = storage.pin_and_count(kept)
-        if 2 * size > size_before:
-            break
-    return arrows, size
+        arrows, size = storage.pin_and_count(_without_outermost(arrows))
+    return storage.pin_and_count(_without_source_chains(arrows)) if size else (arrows, 0)
+
+
+def _without_outermost(arrows: DataFrame) -> DataFrame:
+    kept = arrows
+    for end, other in (("src", "dst"), ("dst", "src")):
+        continued = arrows.select(F.col(other).alias(end)).distinct()
+        kept = lookup_join(kept, continued, [end], spread_by=[other], how="left_semi")
+    return kept
+
+
+def _without_source_chains(arrows: DataFrame) -> DataFrame:
+    # A node with several ways in is made its own parent, so that no chain gets past it.
+    parents = (
+        arrows.selectExpr("stack(2, dst, src, src, NULL) AS (node, way_in)")
+        .groupBy("node")
+        .agg(F.expr("if(count(way_in) > 1, node, min(way_in)) AS parent"))
+    )
+    on_chain = trace_to_roots(parents).where("root IS NOT NULL").selectExpr("node AS src")
+    return lookup_join(arrows, on_chain, ["src"], spread_by=["dst"], how="left_anti")
 
 
 def _least_labels_both_ways(arrows: DataFrame, seed: int) -> DataFrame:

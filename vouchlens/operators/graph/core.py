@@ -15,8 +15,8 @@ class Graph:
 
     def __init__(self, edges: DataFrame, storage: RollingPin | None = None) -> None:
         self.edges, self.size = (storage or RollingPin()).pin_and_count(edges)
-        is_small = fits_broadcast(self.edges)
-        self._hubs = HotKeys(("src",)) if is_small else find_hot_keys(self.edges, ["src"])
+        self.is_small = fits_broadcast(self.edges)
+        self._hubs = HotKeys(("src",)) if self.is_small else find_hot_keys(self.edges, ["src"])
 
     def send(self, nodes: DataFrame, received: Column) -> DataFrame:
         """Carry each ``node`` row along its edges and aggregate what arrives with ``received``.
@@ -59,6 +59,12 @@ def random_label(node: str, seed: int) -> Column:
     return F.struct(priority, F.col(node).alias("node")).alias("label")
 
 
+def edges_from(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges that start at one of the given ``node`` values."""
+    sources = nodes.selectExpr("node AS src")
+    return lookup_join(edges, sources, ["src"], spread_by=["dst"], how="left_semi")
+
+
 def attach_to_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Add the nodes' ``column`` to edges as ``src_<column>`` and ``dst_<column>``."""
     for end, other in (("src", "dst"), ("dst", "src")):

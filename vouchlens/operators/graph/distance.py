@@ -4,19 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchlens.operators.frames import stack
-from vouchlens.operators.graph.core import Graph, undirected_with_loops
+from vouchlens.operators.graph.components import connected_components
+from vouchlens.operators.graph.core import Graph, edges_from, undirected_with_loops
 from vouchlens.operators.joins import lookup_join
-from vouchlens.workspace import RollingPin, pin_and_count
+from vouchlens.workspace import RollingPin, pin, pin_and_count
 
 _FIRST_STEPS = 4
-_MOST_STEPS = 12
+_LATER_STEPS = 8
+# With this many edges left for each node on the frontier, the search is down to thin tendrils.
+_TENDRIL_RATIO = 1000
 
 
 def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that an origin can reach, its fewest ``hops`` and the least such ``origin``.
 
-    Links are undirected, and ``origins`` is a table of ``node``. Edges into settled nodes are
-    dropped as the search goes, and the smaller the rest gets, the more steps one job takes.
+    Links are undirected, and ``origins`` is a table of ``node``. There is one step for each hop of
+    the longest distance, so the edges are kept few: those into settled nodes are dropped as the
+    search goes, and before it follows thin tendrils, so are all that it can never reach.
     """
     start = origins.distinct().selectExpr("node", "named_struct('hops', 0, 'origin', node) AS best")
     reached, frontier_size = pin_and_count(start)
@@ -27,15 +31,26 @@ def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
     )
 
     storage = RollingPin()
-    depth, steps = 0, _FIRST_STEPS
+    depth, steps, all_reachable = 0, _FIRST_STEPS, False
     while frontier_size:
-        done = reached.selectExpr("node AS dst")
-        graph = Graph(lookup_join(edges, done, ["dst"], spread_by=["src"], how="left_anti"), storage)
         wave = reached.where(F.col("best.hops") == depth)
+        done = reached.selectExpr("node AS dst")
+        still_open = lookup_join(edges, done, ["dst"], spread_by=["src"], how="left_anti")
+        graph = Graph(still_open, storage)
+        if not (all_reachable or graph.is_small) and graph.size > _TENDRIL_RATIO * frontier_size:
+            graph, all_reachable = Graph(_reachable_from(graph.edges, wave), storage), True
+
         for _ in range(steps):
             wave = graph.send(wave, best_offer)
-        depth, steps = depth + steps, min(2 * steps, _MOST_STEPS)
+        depth, steps = depth + steps, _LATER_STEPS
         reached, frontier_size = pin_and_count(wave, where=F.col("best.hops") == depth)
         settled.append(reached)
         edges = graph.edges
     return stack(settled).select("node", "best.*")
+
+
+def _reachable_from(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    members = pin(connected_components(edges))
+    touched = members.join(frontier, "node", "left_semi").select("leader").distinct()
+    reachable = lookup_join(members, touched, ["leader"], spread_by=["node"], how="left_semi")
+    return edges_from(edges, reachable)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchlens.operators.frames import stack
-from vouchlens.operators.graph.core import Graph
+from vouchlens.operators.graph.core import Graph, edges_from
 from vouchlens.operators.joins import lookup_join
 from vouchlens.workspace import RollingPin, pin_and_count
 
@@ -46,9 +46,9 @@ def _walks(arrows: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
     walks = [walk.withColumn("length", F.lit(0))]
 
     storage = RollingPin()
+    graph = Graph(edges, storage)
     length, steps, holders = 0, 1, None
     while length < longest and holders != 0:
-        graph = Graph(edges, storage)
         block = []
         for _ in range(min(steps, longest - length)):
             walk, length = graph.send(walk, received), length + 1
@@ -56,9 +56,9 @@ def _walks(arrows: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
         stored, holders = pin_and_count(stack(block), where=F.col("length") == length)
         walks.append(stored)
         walk = stored.where(F.col("length") == length).drop("length")
-        # Whoever holds nothing now never will again.
-        senders = walk.selectExpr("node AS src")
-        edges = lookup_join(graph.edges, senders, ["src"], spread_by=["dst"], how="left_semi")
+        if length == 1 or not graph.is_small:
+            # Whoever holds nothing now never will again.
+            graph = Graph(edges_from(graph.edges, walk), storage)
         steps = _STEPS_PER_JOB
     return stack(walks)
 

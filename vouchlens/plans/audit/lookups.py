@@ -31,12 +31,14 @@ class Lookup:
 
 
 def referrals_with(tables: Tables, *lookups: Lookup) -> DataFrame:
-    """Each referral once, left-joined to ``lookups`` in the order given.
+    """Each referral once, left-joined to ``lookups``.
 
     The keys of all lookups too large to broadcast are measured together, in one narrow scan of the
     stored referrals, and their hot values (a house account, "no payment") are salted.
     """
-    frames = {lookup: lookup.rows(tables) for lookup in lookups}
+    # Lookups by referral id go first, to reuse the partitioning that removing copies leaves behind.
+    in_order = sorted(lookups, key=lambda lookup: lookup.key != "referral_id")
+    frames = {lookup: lookup.rows(tables) for lookup in in_order}
     shuffled = {
         (*tables.scope, lookup.key)
         for lookup, rows in frames.items()
@@ -131,8 +133,7 @@ REFERRED_MEMBER = Lookup("user_logs", "referee_id", _referred_members)
 LEAD = Lookup("lead_logs", "referee_id", _referred_leads)
 STAFF_LABEL = Lookup("referral_reviews", "referral_id", staff_labels_of)
 
-# All that the fraud rules read. GRANT comes first because it can reuse the partitioning by
-# referral id that removing the copies leaves behind.
+# All that the fraud rules read.
 RULE_LOOKUPS = (GRANT, STATUS, REWARD, PAYMENT, REFERRER)
 
 

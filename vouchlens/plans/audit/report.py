@@ -1,43 +1,32 @@
 """The full audit table and the priority report drawn from it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.operators.ordered import number_rows
-from vouchlens.operators.skew import find_hot_keys
 from vouchlens.plans.audit.enrichment import with_descriptive_columns
 from vouchlens.plans.audit.layout import FILL_VALUES, REPORT_SCHEMA
 from vouchlens.plans.audit.local_times import with_local_times
-from vouchlens.plans.audit.lookups import LEAD
+from vouchlens.plans.audit.lookups import LEAD, Lookup
 from vouchlens.plans.audit.priority import (
     REPORT_QUOTA,
     priority_order,
     select_for_report,
     with_tier,
 )
-from vouchlens.plans.audit.verdicts import classified_referrals
+from vouchlens.plans.audit.verdicts import classified_referrals, fully_valid_referrals
 from vouchlens.sources.csv_files import write_csv
 from vouchlens.sources.parquet import replace_table
 from vouchlens.sources.tables import Source, Tables, open_tables
-from vouchlens.workspace import output_folder, pin
+from vouchlens.workspace import output_folder, pin, pin_and_count
 
 REPORT_OUTPUT = "final_output"
 
-_NOT_REPORTED = (
-    "user_referral_status_id",
-    "referral_reward_id",
-    "reward_text",
-    "payment_found",
-    "membership_expired_date",
-    "is_deleted",
-    "lead_location",
-    "lead_status",
-)
-
 
 def referral_details(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Every referral numbered, cleaned, classified and in local time, written as a table."""
-    details = present(_numbered_verdicts(open_tables(spark, source)))
+    tables = open_tables(spark, source)
+    details = present(classified_referrals(tables, NUMBER, LEAD))
     return replace_table(details, f"{output_folder(spark, output, 'details')}/referral_details")
 
 
@@ -47,21 +36,34 @@ def referral_report(
     """Every fully valid rewarded referral, topped up to a quota by priority, written as CSV.
 
     The report has ``max(tier 1 rows, min(quota, referrals))`` rows, and its files list them in
-    priority order.
+    priority order. Rows are numbered before they are selected, so their numbers have gaps.
+    """
+    path = f"{output_folder(spark, output, 'report')}/{REPORT_OUTPUT}"
+    return write_report(open_tables(spark, source), path, quota)
+
+
+def write_report(tables: Tables, path: str, quota: int) -> DataFrame:
+    """Write and return the report, with a quota and a folder for each scope of ``tables``.
+
+    Rows are cleaned and localized only once selected, so that work is not spent on the others.
     """
-    report = build_report(open_tables(spark, source), quota)
-    write_csv(report, f"{output_folder(spark, output, 'report')}/{REPORT_OUTPUT}")
-    return report
+    selected = _selected_referrals(tables, quota)
+    in_order = selected.orderBy(*tables.scope, *priority_order())
+    write_csv(present(in_order, *tables.scope), path, partition_by=tables.scope)
+    return present(selected, *tables.scope)
 
 
-def build_report(tables: Tables, quota: int = REPORT_QUOTA) -> DataFrame:
-    """The rows of :func:`referral_report`, in priority order, with one quota for each scope.
+def referral_numbers(tables: Tables) -> DataFrame:
+    """Each referral's ``referral_details_id``: oldest first by UTC time, undated referrals last.
 
-    Rows are numbered before they are selected, but cleaned and localized only afterwards, so the
-    costly text work is not spent on referrals that the report leaves out.
+    Only ids and times are sorted for this, not whole rows.
     """
-    selected = select_for_report(with_tier(_numbered_verdicts(tables)), quota, tables.scope)
-    return present(selected.orderBy(*tables.scope, *priority_order()), *tables.scope)
+    order = [F.asc_nulls_last("referral_at"), "referral_id"]
+    times = tables.referral_columns("referral_at")
+    return number_rows(times, order, "referral_details_id", tables.scope).drop("referral_at")
+
+
+NUMBER = Lookup("user_referrals", "referral_id", referral_numbers)
 
 
 def present(numbered: DataFrame, *leading_columns: str) -> DataFrame:
@@ -70,16 +72,14 @@ def present(numbered: DataFrame, *leading_columns: str) -> DataFrame:
     return local.select(*leading_columns, *REPORT_SCHEMA).fillna(FILL_VALUES)
 
 
-def numbering_order() -> list[Column]:
-    """The order of ``referral_details_id``: oldest first by UTC time, undated referrals last."""
-    return [F.asc_nulls_last("referral_at"), F.asc("referral_id")]
-
-
-def _numbered_verdicts(tables: Tables) -> DataFrame:
-    """Classified referrals with ``referral_details_id``, pinned, still in UTC."""
-    classified = classified_referrals(tables, LEAD).drop(*_NOT_REPORTED)
-    order = numbering_order()
+def _selected_referrals(tables: Tables, quota: int) -> DataFrame:
+    """The report's referrals with their tiers and numbers, pinned and still in UTC."""
+    numbers, key = referral_numbers(tables), [*tables.scope, "referral_id"]
     if not tables.scope:
-        return number_rows(classified, order, "referral_details_id")
-    hot = find_hot_keys(tables["user_referrals"], tables.scope)
-    return pin(number_rows(classified, order, "referral_details_id", tables.scope, hot))
+        # In all but a tiny program tier 1 fills the quota alone, and it is much cheaper to find.
+        first_tier = with_tier(fully_valid_referrals(tables, LEAD))
+        selected, size = pin_and_count(first_tier.join(numbers, key))
+        if size >= quota:
+            return selected
+    ranked = pin(with_tier(classified_referrals(tables, LEAD)))
+    return pin(select_for_report(ranked, quota, tables.scope).join(numbers, key))

@@ -59,6 +59,15 @@ def classified_referrals(tables: Tables, *more_lookups: Lookup) -> DataFrame:
     return with_verdict(referrals_with(tables, *RULE_LOOKUPS, *more_lookups))
 
 
+def fully_valid_referrals(tables: Tables, *more_lookups: Lookup) -> DataFrame:
+    """Just those of :func:`classified_referrals` that meet the first rule.
+
+    Filtering on the rule's tests instead of its reason lets each test run before the next join.
+    """
+    possible = tables.referrals_where("referral_reward_id IS NOT NULL AND transaction_id IS NOT NULL")
+    return classified_referrals(possible, *more_lookups).where(all_of(reward_tests().values()))
+
+
 def with_verdict(enriched: DataFrame) -> DataFrame:
     """Add ``business_logic_reason`` and ``is_business_logic_valid``, neither ever null."""
     reasoned = enriched.withColumn("business_logic_reason", verdict_reason())

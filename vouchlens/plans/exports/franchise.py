@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from vouchlens.operators.latest import latest_per_key
 from vouchlens.plans.audit.priority import REPORT_QUOTA
-from vouchlens.plans.audit.report import build_report
+from vouchlens.plans.audit.report import write_report
 from vouchlens.plans.exports.lines import check_lines, rejected_lines, without_accepted_text
 from vouchlens.plans.exports.records import typed_records
 from vouchlens.schemas import AUDIT_FILES
-from vouchlens.sources.csv_files import write_csv
 from vouchlens.sources.parquet import replace_table
 from vouchlens.sources.tables import Source, Tables, open_tables
 from vouchlens.workspace import output_folder, pin
@@ -41,9 +40,7 @@ def franchise_drop_reports(
     unusable = lines.select("drop_id").distinct().exceptAll(referrals.select("drop_id").distinct())
     replace_table(unusable, f"{folder}/drops_without_referrals")
 
-    reports = build_report(tables.replacing(user_referrals=referrals), quota)
-    write_csv(reports, f"{folder}/reports", partition_by=["drop_id"])
-    return reports
+    return write_report(tables.replacing(user_referrals=referrals), f"{folder}/reports", quota)
 
 
 def _last_records(checked: DataFrame, table: str) -> DataFrame:

@@ -10,6 +10,7 @@ from vouchlens.plans.audit.verdicts import (
     FULLY_VALID,
     INVALID_REASONS,
     classified_referrals,
+    fully_valid_referrals,
     is_invalid,
 )
 from vouchlens.sources.tables import Source, open_tables
@@ -38,8 +39,8 @@ def referrer_scorecard(spark: SparkSession, source: Source) -> DataFrame:
 def top_referrers_per_club(spark: SparkSession, source: Source, places: int = 3) -> DataFrame:
     """Each club's best referrers of every month by fully valid referrals; first there wins ties."""
     standings = (
-        classified_referrals(open_tables(spark, source))
-        .where((F.col("business_logic_reason") == FULLY_VALID) & F.isnotnull("referrer_homeclub"))
+        fully_valid_referrals(open_tables(spark, source))
+        .where(F.isnotnull("referrer_homeclub"))
         .groupBy(
             F.col("referrer_homeclub").alias("club"),
             month_of("referral_at").alias("referral_month"),

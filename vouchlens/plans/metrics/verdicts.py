@@ -56,8 +56,9 @@ def reward_days_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """Free days granted per club and month, with those lost to invalid referrals, and to date."""
     # A club has one row per month here, however many grants it has.
     to_date = Window.partitionBy("club").orderBy("grant_month")
+    tables = open_tables(spark, source).referrals_where("referral_reward_id IS NOT NULL")
     return (
-        classified_referrals(open_tables(spark, source))
+        classified_referrals(tables)
         .where("reward_granted_at IS NOT NULL AND num_reward_days > 0")
         .groupBy(
             F.col("referrer_homeclub").alias("club"),

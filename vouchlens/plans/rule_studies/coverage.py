@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchlens.functions.basic import is_true, names_where
-from vouchlens.plans.audit.lookups import RULE_LOOKUPS, STAFF_LABEL, referrals_with
+from vouchlens.plans.audit.lookups import STAFF_LABEL
 from vouchlens.plans.audit.verdicts import (
     INVALID_REASONS,
     UNMATCHED,
     classified_referrals,
     fraud_rules,
     reward_tests,
-    with_verdict,
 )
 from vouchlens.sources.tables import Source, open_tables
 from vouchlens.workspace import pin
@@ -53,9 +52,8 @@ def explain_unmatched_referrals(spark: SparkSession, source: Source) -> DataFram
 
 def rule_precision(spark: SparkSession, source: Source) -> DataFrame:
     """Verdict reasons against staff decisions: which rules find fraud, and how much passes."""
-    labelled = referrals_with(open_tables(spark, source), STAFF_LABEL, *RULE_LOOKUPS)
     per_reason = pin(
-        with_verdict(labelled)
+        classified_referrals(open_tables(spark, source), STAFF_LABEL)
         .groupBy("business_logic_reason")
         .agg(
             F.count("*").alias("referrals"),

@@ -32,8 +32,9 @@ def clock_tolerance_impact(
 
 def local_calendar_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Referrals whose verdict changes when months and expiry days are read in local time."""
-    joined = referrals_with(open_tables(spark, source), *RULE_LOOKUPS, LEAD)
     # Only the main valid rule reads the calendar, and only granted rewards can meet it.
+    tables = open_tables(spark, source).referrals_where("referral_reward_id IS NOT NULL")
+    joined = referrals_with(tables, *RULE_LOOKUPS, LEAD)
     granted = with_zones(joined.where("reward_value > 0 AND reward_granted_at IS NOT NULL"))
     local_reason = verdict_reason(calendar=lambda utc: to_local(utc, "referral_zone"))
     return granted.select(

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from vouchlens.operators.joins import lookup_join
 from vouchlens.operators.latest import latest_per_key
-from vouchlens.operators.ordered import number_rows
 from vouchlens.operators.ranking import top_k
 from vouchlens.plans.audit.entities import newest_logs
 from vouchlens.plans.audit.lookups import PAYMENT, referrals_with
 from vouchlens.plans.audit.priority import REPORT_QUOTA, select_for_report, tiered_referrals
-from vouchlens.plans.audit.report import numbering_order
+from vouchlens.plans.audit.report import referral_numbers
 from vouchlens.sources.tables import Source, open_tables
 from vouchlens.workspace import pin
 
@@ -32,8 +31,7 @@ def dedupe_referrals(spark: SparkSession, source: Source) -> DataFrame:
 
 def numbered_referrals(spark: SparkSession, source: Source) -> DataFrame:
     """The number that each referral has in reports."""
-    referrals = open_tables(spark, source).referral_columns("referral_at")
-    return number_rows(referrals, numbering_order(), "referral_details_id")
+    return referral_numbers(open_tables(spark, source))
 
 
 def most_recent_referrals(spark: SparkSession, source: Source, k: int = REPORT_QUOTA) -> DataFrame:
