@@ -16,7 +16,7 @@ NAMES = [
     *("\u00a0Élan ÉCOLE\u3000", "ヌムサシ", "ヌムサ", "中aB", "😀a", "😁a", "Ⅷ ⓐb", "back\\slash"),
     *('say "hi", twice', "two\nlines", "#hash", "note " * 400 + "x", "note " * 400 + "y"),
 ]
-CLUBS = ["NORTH", "NORTH", "NORTH", "\u00a0NORTH\t", "north", "HILL, EAST", "DÉSO/VAL", "", " ", None]
+CLUBS = [*["NORTH"] * 3, "\u00a0NORTH\t", "north", "HILL, EAST", "DÉSO/VAL", "", " ", None]
 ZONES = [
     *("Asia/Jakarta", "Asia/Makassar", "Australia/Adelaide", "America/Los_Angeles", "EST", "ROC"),
     *("asia/jakarta", "WIB", "UTC+7", "+07:00", "PST", "", None, None),
@@ -28,8 +28,9 @@ REWARD_TEXTS = [
 ]
 STATUSES = ["Berhasil", "Menunggu", "Tidak Berhasil", "\u00a0BERHASIL\t", "Dibatalkan", "", None]
 TIME_TEXTS = [
+    "2025-01-02",
     *("2025-01-02T03:04:05Z", "2025-01-02 03:04:05.123456", " 2025-01-02T03:04:05.2+07:00 "),
-    *("2025-03-09T02:30:00", "2025-03-09T02:30:00-18:00", "2025-01-02T03:04:05+18:01", "2025-01-02"),
+    *("2025-03-09T02:30:00", "2025-03-09T02:30:00-18:00", "2025-01-02T03:04:05+18:01"),
     *("2024-02-29", "2025-02-29", "0000-01-01", "2025-01-02T24:00:00", "2025-01-02T03:04:60"),
     *("2025-01-02T03:04:05.1234567", "2025-01-02T03:04", "2025-01-02Z", "2025-01-02+07:00"),
     *("2025-01-02\n", "\t2025-01-02", "2025-1-2", "٢٠٢٥-01-02", "junk", " ", "", None),
@@ -55,6 +56,12 @@ PAUSES = [
 FLAGS = [True, True, False, None]
 # The hot referrer's current snapshot is in good standing, so that many referrals can pass.
 HOT_MEMBER = {"id": 700, "user_id": "p0", "homeclub": "NORTH", "timezone_homeclub": "Asia/Jakarta"}
+# So is the hot payment. It is taken late on a month's last day, which is the next month locally.
+HOT_PAYMENT = {
+    "transaction_status": "PAID",
+    "transaction_type": "NEW",
+    "transaction_at": datetime(2025, 3, 31, 20),
+}
 
 
 def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
@@ -149,9 +156,7 @@ class _Maker(random.Random):
             "timezone_transaction": self.choice(ZONES),
             "transaction_type": self.choice(["NEW", "NEW", " new", "RENEWAL", None]),
         }
-        # The hot payment is a sound one, late on a month's last day, so that many referrals pass.
-        sound = {"transaction_status": "PAID", "transaction_type": "NEW"}
-        return payment if number else payment | sound | {"transaction_at": datetime(2025, 3, 31, 20)}
+        return payment if number else payment | HOT_PAYMENT
 
     def member(self, number: int) -> dict:
         return {
@@ -190,7 +195,8 @@ class _Maker(random.Random):
         records = {
             "user_referrals": [self.referral(f"r{self.randrange(size)}") for _ in range(size)],
             "user_referral_statuses": [
-                {"id": number % 6, "description": text} for number, text in enumerate(STATUSES[::-1])
+                {"id": number % 6, "description": text}
+                for number, text in enumerate(reversed(STATUSES))
             ],
             "referral_rewards": [
                 {"id": number, "reward_value": text} for number, text in enumerate(REWARD_TEXTS)

@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results with their SQL specifications."""
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchlens.schemas import TABLE_SCHEMAS, Schema, ddl
+from vouchlens.session import build_session
 from vouchlens.sources.tables import Tables, tables_of
 from vouchlens.specs import specification
 
@@ -25,6 +27,18 @@ ARROW_TYPES = {
 }
 
 
+def start_test_session() -> SparkSession:
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "8g",
+            "spark.sql.shuffle.partitions": "4",
+        }
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -59,12 +73,21 @@ def read_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def read_csv_records(folder: Path) -> list[dict[str, str]]:
+    """The records of a CSV output, in file order, as an outside reader sees them."""
+    records = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a DuckDB query on the tables in a folder."""
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -74,6 +97,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, _coarse(value)) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same names, types and rows, in any row order and allowing for floating-point error."""
     table = actual.toArrow() if isinstance(actual, DataFrame) else actual

@@ -1,21 +1,16 @@
-"""File listings on any storage that Spark can reach (HDFS, object stores, local disks)."""
+"""A few questions about files on any storage that Spark can reach (HDFS, object stores, disks)."""
 
 import re
-from typing import NamedTuple
+from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class FileEntry(NamedTuple):
-    path: str
-    size: int
-    is_folder: bool
-
-
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in that system's terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,11 +19,41 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def find_files(spark: SparkSession, pattern: str) -> list[FileEntry]:
-    """The files and folders that match a glob pattern, in order of path."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    storage, location = locate(spark, path)
+    return storage.exists(location)
+
+
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
     storage, location = locate(spark, pattern)
-    matches = storage.globStatus(location) or []
-    return sorted(
-        FileEntry(match.getPath().toString(), match.getLen(), match.isDirectory())
-        for match in matches
-    )
+    return [match.getPath().toString() for match in storage.globStatus(location) or []]
+
+
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The file at ``path``, or the files in that folder, other than empty and hidden ones."""
+    storage, location = locate(spark, path)
+    entries = storage.listStatus(location)
+    for entry in entries:
+        is_hidden = entry.getPath().getName().startswith(("_", "."))
+        if entry.isFile() and entry.getLen() and not is_hidden:
+            yield entry.getPath().toString()
+
+
+def mean_file_size(spark: SparkSession, path: str) -> float:
+    """The size in bytes of the file at ``path``, or of an average file in that folder."""
+    storage, location = locate(spark, path)
+    summary = storage.getContentSummary(location)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file, which may be compressed, without starting a Spark job."""
+    storage, location = locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(storage.getConf()).getCodec(location)
+    with closing(storage.open(location)) as raw:
+        java_io = spark._jvm.java.io
+        text = java_io.InputStreamReader(codec.createInputStream(raw) if codec else raw, "UTF-8")
+        return java_io.BufferedReader(text).readLine() or ""

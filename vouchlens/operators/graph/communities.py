@@ -71,7 +71,8 @@ def _choose_merges(
     """The clusters that move at this level, each with the ``leader`` that takes it in.
 
     A cluster applies only to a heavier one, and one that has applicants stays put, so merges form
-    stars and can all happen at once. A leader admits its closest applicants while there is room.
+    stars and can all happen at once. A cluster whose ties are mostly to lighter ones waits for
+    those to settle. A leader admits its closest applicants while there is room.
     """
     ranked = clusters.selectExpr("node", "struct(degree, xxhash64(node), node, size) AS rank")
     # Weight over the weight expected by chance; merging raises modularity when this is above 1.
@@ -85,10 +86,13 @@ def _choose_merges(
     applications = pin(
         attach_to_ends(edges, ranked, "rank")
         .withColumn("closeness", closeness)
-        .where(f"src_rank < dst_rank AND src_rank.size + dst_rank.size <= {max_size}")
-        .where("closeness > 1")
+        .where(f"closeness > 1 AND src_rank.size + dst_rank.size <= {max_size}")
         .groupBy(F.col("src").alias("node"))
-        .agg(F.max(preference).alias("choice"))
+        .agg(
+            F.max(F.when(F.expr("src_rank < dst_rank"), preference)).alias("choice"),
+            F.expr("sum(if(src_rank < dst_rank, weight, -weight)) >= 0 AS is_ready"),
+        )
+        .where("is_ready")
         .select("node", "choice.*")
     )
     leaders = applications.selectExpr("leader AS node").distinct()

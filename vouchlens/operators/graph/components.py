@@ -57,14 +57,15 @@ def strong_components(arrows: DataFrame) -> DataFrame:
         if not size:
             break
         marks = pin(_least_labels_both_ways(remaining, seed))
-        settled = marks.where("mark.upstream = mark.downstream")
+        settled = marks.where("mark.upstream = mark.downstream AND mark.upstream != node")
         found.append(settled.selectExpr("node", "mark.upstream AS leader"))
         remaining = (
             attach_to_ends(remaining, marks, "mark")
             .where("src_mark = dst_mark AND src_mark.upstream != src_mark.downstream")
             .select("src", "dst")
         )
-    return stack(found)
+    # A leader is listed through its followers, so a node that only leads itself is left out.
+    return stack(found).selectExpr("explode(array(node, leader)) AS node", "leader").distinct()
 
 
 def _without_dead_ends(arrows: DataFrame, storage: RollingPin) -> tuple[DataFrame, int]:

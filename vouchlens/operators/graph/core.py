@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchlens.operators.joins import fits_broadcast, lookup_join
+from vouchlens.operators.joins import fits_broadcast, hot_keys_for_join, lookup_join
 from vouchlens.operators.skew import HotKeys, find_hot_keys
 from vouchlens.workspace import RollingPin
 
@@ -42,9 +42,14 @@ def links_through_shared_values(holdings: DataFrame, value: Sequence[str]) -> Da
     This star connects the same nodes as all their pairs would, with one link for each.
     """
     holders = holdings.select("node", *value).distinct()
-    centres = holders.groupBy(*value).agg(F.min("node").alias("dst"), F.count("*").alias("holders"))
-    stars = lookup_join(holders, centres.where("holders > 1"), value, spread_by=["node"], how="inner")
-    return stars.where("node != dst").select(F.col("node").alias("src"), "dst", *value)
+    centres = (
+        holders.groupBy(*value)
+        .agg(F.min("node").alias("dst"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
+    hot = hot_keys_for_join(holdings, centres, value)
+    stars = lookup_join(holders, centres, value, spread_by=["node"], how="inner", hot=hot)
+    return stars.where("node != dst").selectExpr("node AS src", "dst")
 
 
 def undirected_with_loops(links: DataFrame) -> DataFrame:
@@ -67,10 +72,12 @@ def edges_from(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def attach_to_ends(edges: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     """Add the nodes' ``column`` to edges as ``src_<column>`` and ``dst_<column>``."""
+    attached = edges
     for end, other in (("src", "dst"), ("dst", "src")):
         values = nodes.selectExpr(f"node AS {end}", f"{column} AS {end}_{column}")
-        edges = lookup_join(edges, values, [end], spread_by=[other])
-    return edges
+        hot = hot_keys_for_join(edges, values, [end])
+        attached = lookup_join(attached, values, [end], spread_by=[other], hot=hot)
+    return attached
 
 
 def final_leaders(levels: Sequence[DataFrame]) -> DataFrame:

@@ -45,7 +45,7 @@ def lookup_join(
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], **measures: Column
+    rows: DataFrame, keys: Sequence[str], /, *, spread_by: Sequence[str], **measures: Column
 ) -> DataFrame:
     """Add each group's aggregates to its rows without gathering the group as a window would.
 

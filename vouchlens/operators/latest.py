@@ -12,7 +12,7 @@ _LOWEST_BIGINT = -(2**63)
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **measures: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /, **measures: Column
 ) -> DataFrame:
     """Keep each key's greatest row by ``order``, and add the aggregates in ``measures``.
 

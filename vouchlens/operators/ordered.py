@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vouchlens.functions.basic import ColumnOrName, as_column
-from vouchlens.operators.skew import HotKeys, find_hot_keys
+from vouchlens.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
 from vouchlens.schemas import quoted
 from vouchlens.workspace import pin
 
@@ -179,8 +179,10 @@ def _across_slices(sliced: DataFrame, keys: Sequence[str], measures: Measures) -
         .withColumns({carried[name]: measures[name].inherited(name, slices) for name in measures})
         .select(part.alias("_part"), *carried.values())
     )
+    # Hashing would put several slices in some tasks and none in others.
+    one_per_task = sliced.repartitionById(shuffle_partitions(sliced), _SLICE)
     return (
-        _in_window(sliced, Window.partitionBy(*keys, _SLICE).orderBy(_ROW), measures)
+        _in_window(one_per_task, Window.partitionBy(*keys, _SLICE).orderBy(_ROW), measures)
         .withColumn("_part", part)
         .join(F.broadcast(inherited), "_part")
         .withColumns({name: measures[name].combined(name, carried[name]) for name in measures})

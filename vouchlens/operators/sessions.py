@@ -15,7 +15,7 @@ from vouchlens.functions.times import interval, period_number
 
 
 def session_fragments(
-    events: DataFrame, keys: Sequence[str], at: str, gap: timedelta, **measures: Column
+    events: DataFrame, keys: Sequence[str], at: str, gap: timedelta, /, **measures: Column
 ) -> DataFrame:
     """Parts of sessions, each with ``first_at``, ``last_at`` and the additive ``measures``."""
     if gap <= timedelta(0):

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchlens.operators.joins import lookup_join
 from vouchlens.workspace import pin
 
 
@@ -35,9 +34,9 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
     inserted = shorter.join(second, "shortened")
     pairs = replaced.select("first", "second").union(inserted.select("first", "second")).distinct()
 
-    for side, other in (("first", "second"), ("second", "first")):
-        named = texts.selectExpr(f"id AS {side}", f"row AS {side}_row")
-        pairs = lookup_join(pairs, named, [side], spread_by=[other], how="inner")
+    # The possible edits of a text bound its partners, so no id is hot in these joins.
+    for side in ("first", "second"):
+        pairs = pairs.join(texts.selectExpr(f"id AS {side}", f"row AS {side}_row"), side)
     one, two = F.col("first_row"), F.col("second_row")
     in_order = one[text] < two[text]
     same_group = F.struct(*(one[key] for key in keys)) == F.struct(*(two[key] for key in keys))

@@ -15,8 +15,8 @@ SALT = "_salt"
 _SMALLEST_SHARE = 1 / 4096
 # Splitting a value with fewer rows than this costs more than it saves.
 _SMALLEST_ROWS = 100
-# Pieces land on partitions at random, so several small ones per share balance better than one.
-_PIECES_PER_SHARE = 4
+# Pieces land on partitions at random, so many small ones per share balance better than one.
+_PIECES_PER_SHARE = 16
 # The most frequency sketches that are built, and thus merged, in one measurement.
 _MOST_SKETCHES = 4096
 
@@ -56,6 +56,11 @@ class HotKeys:
         return F.expr(f"coalesce(try_element_at(map({entries}), {_hash_of(self.columns)}), 1)")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of ``rows`` is divided among."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Measure one key of ``rows``, reading only its columns."""
     return find_hot_keys_of_each(rows, [columns])[0]
@@ -65,8 +70,7 @@ def find_hot_keys_of_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> lis
     """Measure several keys in a single pass, with fixed-size frequency sketches."""
     if not keys:
         return []
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = min(partitions, round(1 / _SMALLEST_SHARE))
+    shares = min(shuffle_partitions(rows), round(1 / _SMALLEST_SHARE))
     sketches = (f"approx_top_k({_hash_of(key)}, {shares}, {max(8 * shares, 256)})" for key in keys)
     total, *frequent = rows.coalesce(_MOST_SKETCHES).selectExpr("count(*)", *sketches).first()
     even_share = max(total / shares, _SMALLEST_ROWS)

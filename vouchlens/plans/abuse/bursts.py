@@ -33,8 +33,8 @@ def referrer_velocity(spark: SparkSession, source: Source) -> DataFrame:
         **{counter: Total(counter) for counter in _COUNTERS},
         "previous_at": Previous(F.when(F.col("is_reading"), F.col("at"))),
     }
-    hot = find_hot_keys(referrals, ["referrer_id"])
-    swept = with_running(events, ["referrer_id"], ["at", "is_reading", "subject"], measures, hot=hot)
+    key, order = ["referrer_id"], ["at", "is_reading", "subject"]
+    swept = with_running(events, key, order, measures, hot=find_hot_keys(referrals, key))
     return swept.where("is_reading").select(
         F.col("subject").alias("referral_id"),
         "referrer_id",
@@ -65,8 +65,14 @@ def club_volume_spikes(
         days.withColumns({"earlier": F.coalesce(earlier, F.lit(0)), "age": age})
         .where((F.col("age") >= BASELINE_DAYS) & (F.col("referrals") >= min_referrals))
         .where(F.col("referrals") * BASELINE_DAYS > F.col("earlier") * factor)
-        .withColumn("baseline", F.col("earlier") / BASELINE_DAYS)
-        .select("club", "referral_date", "referrals", "baseline", "top_referrer_id", "top_referrals")
+        .select(
+            "club",
+            "referral_date",
+            "referrals",
+            (F.col("earlier") / BASELINE_DAYS).alias("baseline"),
+            "top_referrer_id",
+            "top_referrals",
+        )
     )
 
 

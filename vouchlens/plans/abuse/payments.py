@@ -25,17 +25,17 @@ def reused_transactions(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source).referrals_where("transaction_id IS NOT NULL")
     claims = pin(tables.referral_columns("transaction_id", "referrer_id", "referral_at"))
     order = [F.isnull("referral_at"), "referral_at", "referral_id"]
+    key = ["transaction_id"]
     reused = (
-        claims.groupBy("transaction_id")
+        claims.groupBy(*key)
         .agg(
             F.count("*").alias("claims"),
             F.count_distinct("referrer_id").alias("referrers"),
             F.min_by("referral_id", F.struct(*order)).alias("first_referral_id"),
         )
         .where("claims > 1")
-        .join(PAYMENT.rows(tables).select("transaction_id", "payment_found"), "transaction_id", "left")
+        .join(PAYMENT.rows(tables).select(*key, "payment_found"), key, "left")
     )
-    key = ["transaction_id"]
     hot = find_hot_keys(claims, key)
     rivals = lookup_join(claims, reused, key, spread_by=["referral_id"], how="inner", hot=hot)
     return number_rows(rivals, order, "claim_no", key, hot).select(
@@ -59,12 +59,12 @@ def match_unlinked_payments(
     """
     tables = open_tables(spark, source).referrals_where("transaction_id IS NOT NULL")
     timeline = pin(stack([_unlinked_referrals(tables), _unclaimed_payment_events(tables, within)]))
-    swept = with_running(
-        timeline,
-        ["club"],
-        ["at", "event", "referral_id"],
-        {"candidates": Total("change"), "before": Previous("payment"), "after": Following("payment")},
-    )
+    measures = {
+        "candidates": Total("change"),
+        "before": Previous("payment"),
+        "after": Following("payment"),
+    }
+    swept = with_running(timeline, ["club"], ["at", "event", "referral_id"], measures)
     after_is_nearer = F.expr("before IS NULL OR after.at - at < at - before.at")
     nearest = F.when(after_is_nearer, F.col("after")).otherwise(F.col("before"))
     suggested = F.when(F.col("candidates") > 0, nearest)

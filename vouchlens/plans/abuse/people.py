@@ -48,7 +48,7 @@ def first_referrer_attribution(spark: SparkSession, source: Source) -> DataFrame
     tables = open_tables(spark, source).referrals_where("referrer_id != referee_id")
     rewarded = is_true(F.col("reward_value") > 0)
     claims = referrals_with(tables, REWARD).withColumn("rewards", rewarded.cast("int"))
-    claim = F.struct(F.isnull("referral_at"), "referral_at", "referral_id", "referrer_id", "rewards")
+    claim = F.expr("struct(referral_at IS NULL, referral_at, referral_id, referrer_id, rewards)")
     return (
         claims.groupBy("referee_id")
         .agg(

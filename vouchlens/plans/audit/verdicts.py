@@ -64,8 +64,9 @@ def fully_valid_referrals(tables: Tables, *more_lookups: Lookup) -> DataFrame:
 
     Filtering on the rule's tests instead of its reason lets each test run before the next join.
     """
-    possible = tables.referrals_where("referral_reward_id IS NOT NULL AND transaction_id IS NOT NULL")
-    return classified_referrals(possible, *more_lookups).where(all_of(reward_tests().values()))
+    could_pass = "referral_reward_id IS NOT NULL AND transaction_id IS NOT NULL"
+    classified = classified_referrals(tables.referrals_where(could_pass), *more_lookups)
+    return classified.where(all_of(reward_tests().values()))
 
 
 def with_verdict(enriched: DataFrame) -> DataFrame:

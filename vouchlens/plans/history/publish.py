@@ -6,7 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.filesystem import escape_glob, find_files
+from vouchlens.filesystem import escape_glob, exists
 from vouchlens.functions.times import UNKNOWN_MONTH, month_or_unknown
 from vouchlens.operators.frames import empty_frame
 from vouchlens.plans.audit.verdicts import classified_referrals
@@ -73,7 +73,7 @@ def publish_months(tables: Tables, path: str, months: Collection[str]) -> None:
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The published verdicts; none before the first month is written."""
-    if not find_files(spark, escape_glob(path)):
+    if not exists(spark, path):
         return empty_frame(spark, _SCHEMA)
     return spark.read.schema(ddl(_SCHEMA)).parquet(escape_glob(path))
 

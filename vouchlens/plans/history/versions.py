@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vouchlens.functions.basic import is_true
 from vouchlens.functions.text import strip
 from vouchlens.operators.frames import stack
-from vouchlens.operators.joins import lookup_join
+from vouchlens.operators.joins import hot_keys_for_join, lookup_join
 from vouchlens.operators.latest import latest_per_key
 from vouchlens.operators.ordered import collapse_runs
 from vouchlens.operators.skew import find_hot_keys
@@ -19,11 +19,13 @@ def dedupe_referral_versions(spark: SparkSession, source: Source) -> DataFrame:
     """From stacked exports, each referral's version with the latest payment."""
     tables = open_tables(spark, source)
     versions = _versions(tables, "referral_at", "transaction_id", "user_referral_status_id")
+    payments = tables.payments.select("transaction_id", "transaction_at")
     paid = lookup_join(
         versions.distinct(),
-        tables.payments.select("transaction_id", "transaction_at"),
+        payments,
         ["transaction_id"],
         spread_by=["referral_id", "update_id"],
+        hot=hot_keys_for_join(versions, payments, ["transaction_id"]),
     )
     order = ["transaction_at", "referral_at", "update_id"]
     return latest_per_key(paid, ["referral_id"], order, versions=F.count("*")).select(

@@ -51,7 +51,8 @@ def referrer_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
         name: _surprise(name, (totals[name] + 1) / (totals["referrals"] + 2)) for name in habits
     }
     aspects = {f"{aspect}_score": add_up(map(F.col, names)) for aspect, names in _HABITS.items()}
-    strongest = F.greatest(*(F.expr(f"struct({name} AS score, '{name}' AS name)") for name in habits))
+    named_scores = (F.expr(f"struct({name} AS score, '{name}' AS name)") for name in habits)
+    strongest = F.greatest(*named_scores)
     scored = referrers.withColumns(surprises).select(
         "referrer_id",
         "referrals",

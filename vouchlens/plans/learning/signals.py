@@ -33,12 +33,13 @@ def referral_signals(tables: Tables) -> DataFrame:
     """
     tests = reward_tests()
     rules = {rule.name: rule.condition for rule in fraud_rules()}
+    wait = seconds_between("referral_at", "transaction_at")
     flags = {
         "rewarded": tests["rewarded"],
         "granted": tests["granted"],
         "unearned_reward": rules["invalid_1"] | rules["invalid_2"],
         "paid_beforehand": rules["invalid_5"],
-        "rushed_payment": seconds_between("referral_at", "transaction_at").between(1, _RUSHED_SECONDS),
+        "rushed_payment": wait.between(1, _RUSHED_SECONDS),
         "paid_another_month": ~tests["same_month"],
         "paid_elsewhere": fold("transaction_location") != F.lower("referrer_homeclub"),
         "unknown_payment": F.isnotnull("transaction_id") & F.isnull("payment_found"),

@@ -96,7 +96,7 @@ def referral_communities(spark: SparkSession, source: Source, max_size: int = 10
 
 
 def _people_and_phone_links(tables: Tables) -> DataFrame:
-    """Each referral links its two people, and links both to its phone if another referral has it."""
+    """Each referral links its two people, and both to its phone if that is used again."""
     phone = phone_key("referee_phone").alias("phone")
     referrals = tables.referral_columns("referrer_id", "referee_id", phone)
     uses = referrals.groupBy("phone").count().where("count > 1")

@@ -9,6 +9,8 @@ DEFAULT_SETTINGS: Mapping[str, str] = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # One audit generates more classes than the default cache holds, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

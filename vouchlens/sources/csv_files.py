@@ -4,14 +4,16 @@ A CSV table is one file or a folder of parts with equal headers. A bare empty fi
 while ``""`` is empty text.
 """
 
-import posixpath
+import csv
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.filesystem import FileEntry, escape_glob, find_files
+from vouchlens.filesystem import data_files, escape_glob, exists, first_line, mean_file_size
 from vouchlens.functions.csv_text import BYTE_ORDER_MARK
+from vouchlens.schemas import ddl
 from vouchlens.workspace import pin
 
 _DIALECT = {
@@ -53,33 +55,40 @@ def read_csv(spark: SparkSession, path: str, null_marker: str = "") -> DataFrame
 
     Raises ``FileNotFoundError`` if there is none. Reading fails if a part has another header.
     """
-    files = _data_files(spark, path)
-    if not files:
+    if not exists(spark, path):
         raise FileNotFoundError(f"There is no CSV file at {path}.")
-    reader = spark.read.options(
-        **_DIALECT,
+    first_files = list(islice(data_files(spark, path), 2))
+    if not first_files:
+        return spark.range(0).select()
+    names = _column_names(first_line(spark, first_files[0]))
+    reader = spark.read.schema(ddl(dict.fromkeys(names, "string"))).options(**_DIALECT)
+    return reader.csv(
+        escape_glob(path),
         nullValue=null_marker or _UNUSED_MARKER,
-        enforceSchema=False,
-        multiLine=not _worth_splitting(spark, path, files),
+        enforceSchema=len(first_files) == 1,
+        multiLine=not _worth_splitting(spark, path),
     )
-    rows = reader.csv(escape_glob(path))
-    return rows.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in rows.columns))
 
 
-def _data_files(spark: SparkSession, path: str) -> list[FileEntry]:
-    found = find_files(spark, escape_glob(path))
-    if found and found[0].is_folder:
-        found = find_files(spark, f"{escape_glob(path)}/*")
-    return [entry for entry in found if not posixpath.basename(entry.path).startswith(("_", "."))]
+def _column_names(header: str) -> list[str]:
+    """A header's names, with a stand-in for any that is blank or repeats an earlier one."""
+    names = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]))
+    if not names:
+        raise ValueError("A CSV file must start with its header.")
+    folded = [name.lower() for name in names]
+    return [
+        name if name and folded.index(name.lower()) == index else f"_unnamed_{index}"
+        for index, name in enumerate(names)
+    ]
 
 
-def _worth_splitting(spark: SparkSession, path: str, files: Sequence[FileEntry]) -> bool:
-    """Whether some file is large and no quoted field runs over a line break.
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether the files are large and no quoted field runs over a line break.
 
     Only then can several tasks share a file. A record that continues on the next line leaves an
     odd number of quotes on its first.
     """
-    if max(entry.size for entry in files) <= _SMALL_FILE_BYTES:
+    if mean_file_size(spark, path) <= _SMALL_FILE_BYTES:
         return False
     quotes = F.regexp_count("value", F.lit('"'))
     return spark.read.text(escape_glob(path)).where(quotes % 2 == 1).isEmpty()

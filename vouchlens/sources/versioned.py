@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.filesystem import escape_glob, find_files
+from vouchlens.filesystem import escape_glob, find_paths
 from vouchlens.operators.frames import conform, empty_frame, stack
 from vouchlens.operators.joins import lookup_join
 from vouchlens.schemas import Schema, ddl, quoted
@@ -101,8 +101,8 @@ class VersionedTable:
         )
 
     def _complete(self, kind: str) -> list[int]:
-        markers = find_files(self._spark, f"{escape_glob(self._path)}/{kind}-*/_SUCCESS")
-        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker.path)[1]) for marker in markers)
+        markers = find_paths(self._spark, f"{escape_glob(self._path)}/{kind}-*/_SUCCESS")
+        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
     def _folders(self, before: int | None) -> list[str]:
         def visible(kind: str) -> list[int]:

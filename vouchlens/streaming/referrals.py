@@ -70,5 +70,5 @@ def _tables_for(batch: DataFrame, stored: Tables) -> Tables:
         "paid_transactions": "transaction_id",
         "user_logs": "referrer_id AS user_id",
     }
-    pruned = {name: prune_to_keys(stored[name], batch.selectExpr(key)) for name, key in keys.items()}
+    pruned = {name: prune_to_keys(stored[name], batch.selectExpr(keys[name])) for name in keys}
     return stored.replacing(user_referrals=batch, **pruned)
