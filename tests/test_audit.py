@@ -63,6 +63,13 @@ def test_the_profile_survives_a_failure_of_the_report(spark, odd_csv, tmp_path,
     assert len(read_csv_records(tmp_path / "profiling_report")) == 44
 
 
+def test_without_referrals_the_run_fails_after_writing_the_profile(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="user_referrals.csv"):
+        audit.referral_audit_run(spark, str(tmp_path), str(tmp_path / "out"))
+    profile = read_csv_records(tmp_path / "out" / "profiling_report")
+    assert [(row["column"], row["num_rows"]) for row in profile] == [("", "0")] * 7
+
+
 def test_csv_input_gives_the_same_audit_as_parquet(strained, odd, odd_csv):
     details = audit.referral_details(strained, read_csv_folder(strained, odd_csv))
     assert_meets_specification(details, "referral_details", odd)

@@ -63,11 +63,13 @@ def test_parts_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_
 
 def test_missing_lookup_files_warn_and_missing_referrals_fail(spark, tmp_path, caplog):
     with pytest.raises(FileNotFoundError, match="user_referrals.csv"):
-        read_csv_folder(spark, str(tmp_path))
+        read_csv_folder(spark, str(tmp_path)).referrals.count()
+    with pytest.raises(FileNotFoundError, match="no input folder"):
+        read_csv_folder(spark, str(tmp_path / "mistyped"))
     (tmp_path / "user_referrals.csv").write_text("referral_at,referral_id\n2024-05-01T05:17:31Z,r")
     tables = read_csv_folder(spark, str(tmp_path))
     assert tables.referrals.first()["referral_at"] == datetime(2024, 5, 1, 5, 17, 31)
-    assert tables["lead_logs"].count() == 0
+    assert sum(tables[name].count() for name in AUDIT_FILES) == 1
     assert len(caplog.messages) == 6 and "lead_log.csv is missing" in caplog.text
 
 

@@ -4,19 +4,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchlens.functions.times import month_or_unknown, month_start
+from vouchlens.operators.frames import empty_frame
 from vouchlens.operators.profiling import profile_groups, profile_tables
-from vouchlens.schemas import AUDIT_FILES
+from vouchlens.schemas import AUDIT_FILES, TABLE_SCHEMAS
 from vouchlens.sources.csv_files import write_summary_csv
-from vouchlens.sources.tables import Source, open_tables
+from vouchlens.sources.tables import Source, Tables, open_tables
 from vouchlens.workspace import output_folder
 
 PROFILE_OUTPUT = "profiling_report"
 
 
 def profile_catalog(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Type, rows, nulls and exact distinct values of every audit column, written as CSV."""
+    """Type, rows, nulls and exact distinct values of every audit column, written as CSV.
+
+    A table without rows, or whose CSV file is missing, gives one row with no column.
+    """
     tables = open_tables(spark, source)
-    profile = profile_tables({name: tables[name] for name in sorted(AUDIT_FILES)})
+    profile = profile_tables({name: _or_empty(spark, tables, name) for name in sorted(AUDIT_FILES)})
     path = f"{output_folder(spark, output, 'profile')}/{PROFILE_OUTPUT}"
     return write_summary_csv(profile, path, sort_column="slot")
 
@@ -37,3 +41,10 @@ def monthly_referral_profile(spark: SparkSession, source: Source) -> DataFrame:
         null_share.alias("null_share"),
         F.when(follows_directly, F.lag(null_share).over(months)).alias("previous_null_share"),
     )
+
+
+def _or_empty(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
+    try:
+        return tables[name]
+    except FileNotFoundError:
+        return empty_frame(spark, TABLE_SCHEMAS[name])

@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchlens.filesystem import exists
 from vouchlens.functions.parsing import parse_flag, parse_integer, parse_timestamp
 from vouchlens.operators.frames import conform, empty_frame
 from vouchlens.schemas import AUDIT_FILES, TABLE_SCHEMAS
 from vouchlens.sources.csv_files import read_csv, write_csv
-from vouchlens.sources.tables import Tables, tables_of
+from vouchlens.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
@@ -25,17 +26,21 @@ _ALIASES = {"is_reward_granted": ["reward_granted"]}
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> Tables:
-    """Open the seven tables with their declared schemas.
+    """The seven tables with their declared schemas, each opened when a job asks for it.
 
     Fields bind by header name, in any order; an absent column or an unreadable value is null.
     A missing lookup file gives a warning and a table without rows. Without the referrals there is
-    nothing to audit, so that raises ``FileNotFoundError``.
+    nothing to audit, so asking for them then raises ``FileNotFoundError``.
     """
-    return tables_of(spark, {table: read_csv_table(spark, folder, table) for table in AUDIT_FILES})
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no input folder {folder}.")
+    return Tables(lambda table: read_csv_table(spark, folder, table))
 
 
 def read_csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of the folder, read as :func:`read_csv_folder` describes."""
+    if table not in AUDIT_FILES:
+        raise ValueError(f"A CSV folder holds only the seven audit tables, not {table}.")
     path = f"{folder}/{AUDIT_FILES[table]}"
     try:
         text = read_csv(spark, path, NULL_MARKER)
