@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +17,11 @@ def test_list_describes_every_job(capsys):
     assert all(f"  {name} " in listing for name in all_jobs())
 
 
+def test_the_documentation_lists_every_job():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", text, flags=re.MULTILINE)) == all_jobs().keys()
+
+
 def test_a_job_without_outputs_of_its_own_is_stored_under_its_name(spark, sample, tmp_path):
     folders = ["--input", sample, "--output", str(tmp_path)]
     cli.main(["run", "review_queue", *folders, "--set", "size=2"])

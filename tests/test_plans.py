@@ -40,6 +40,11 @@ def test_reward_logs_join_without_shuffling_the_referrals_again(verbose, sample)
     assert len(re.findall(r"hashpartitioning\(referral_id#", plan)) == 1
 
 
+def test_two_lookups_on_one_hot_key_shuffle_the_referrals_once(verbose, odd):
+    plan = plan_of(audit.resolve_referees(verbose, odd))
+    assert len(re.findall(r"hashpartitioning\(referee_id#\d+, _salt", plan)) == 3
+
+
 def test_the_first_tier_is_narrowed_at_the_scan(verbose, sample):
     plan = plan_of(fully_valid_referrals(open_tables(verbose, sample)))
     pushed = re.search(r"PushedFilters: \[(.*?)\]", scan_of(plan, "user_referrals"))[1]

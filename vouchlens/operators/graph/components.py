@@ -79,7 +79,9 @@ def _without_dead_ends(arrows: DataFrame, storage: RollingPin) -> tuple[DataFram
     while 0 < 2 * size <= size_before:
         size_before = size
         arrows, size = storage.pin_and_count(_without_outermost(arrows))
-    return storage.pin_and_count(_without_source_chains(arrows)) if size else (arrows, 0)
+    if 0 < size < size_before:
+        arrows, size = storage.pin_and_count(_without_source_chains(arrows))
+    return arrows, size
 
 
 def _without_outermost(arrows: DataFrame) -> DataFrame:

@@ -36,12 +36,29 @@ def lookup_join(
     columns, and only those keys' lookup rows are repeated to meet them. Pass ``hot`` when the keys
     can be measured on something cheaper than ``facts``. Null keys match nothing.
     """
-    _check_sides(facts, lookup, on, how)
     if hot is None:
         hot = hot_keys_for_join(facts, lookup, on)
-    if not hot:
-        return facts.join(lookup, list(on), how)
-    return hot.spread(facts, spread_by).join(hot.replicate(lookup), [*on, SALT], how).drop(SALT)
+    return lookup_joins(facts, [lookup], on, spread_by=spread_by, how=how, hot=hot)
+
+
+def lookup_joins(
+    facts: DataFrame,
+    lookups: Sequence[DataFrame],
+    on: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    how: str = "left",
+    hot: HotKeys,
+) -> DataFrame:
+    """Like :func:`lookup_join` for several lookups on one key, which share a single shuffle."""
+    keys = list(on)
+    if hot:
+        facts, keys = hot.spread(facts, spread_by), [*on, SALT]
+        lookups = [hot.replicate(lookup) for lookup in lookups]
+    for lookup in lookups:
+        _check_sides(facts, lookup, keys, how)
+        facts = facts.join(lookup, keys, how)
+    return facts.drop(SALT) if hot else facts
 
 
 def with_group_totals(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vouchlens.functions.parsing import extract_number
 from vouchlens.functions.text import name_key, phone_key
 from vouchlens.operators.frames import with_prefix
-from vouchlens.operators.joins import fits_broadcast, lookup_join
+from vouchlens.operators.joins import fits_broadcast, lookup_joins
 from vouchlens.operators.skew import HotKeys, find_hot_keys_of_each
 from vouchlens.plans.audit.entities import (
     last_snapshots,
@@ -37,21 +37,17 @@ def referrals_with(tables: Tables, *lookups: Lookup) -> DataFrame:
     stored referrals, and their hot values (a house account, "no payment") are salted.
     """
     # Lookups by referral id go first, to reuse the partitioning that removing copies leaves behind.
-    in_order = sorted(lookups, key=lambda lookup: lookup.key != "referral_id")
-    frames = {lookup: lookup.rows(tables) for lookup in in_order}
-    shuffled = {
-        (*tables.scope, lookup.key)
-        for lookup, rows in frames.items()
-        if lookup.key != "referral_id" and not fits_broadcast(rows)
-    }
-    measured = find_hot_keys_of_each(tables["user_referrals"], sorted(shuffled))
-    hot_keys = {hot.columns: hot for hot in measured}
+    by_id = (*tables.scope, "referral_id")
+    by_key = {by_id: []}
+    for lookup in lookups:
+        by_key.setdefault((*tables.scope, lookup.key), []).append(lookup.rows(tables))
+    shuffled = [key for key in by_key if key != by_id and not all(map(fits_broadcast, by_key[key]))]
+    hot_keys = dict(zip(shuffled, find_hot_keys_of_each(tables["user_referrals"], shuffled)))
 
     joined = tables.referrals
-    for lookup, rows in frames.items():
-        on = (*tables.scope, lookup.key)
-        hot = hot_keys.get(on, HotKeys(on))
-        joined = lookup_join(joined, rows, on, spread_by=["referral_id"], hot=hot)
+    for key, frames in by_key.items():
+        hot = hot_keys.get(key, HotKeys(key))
+        joined = lookup_joins(joined, frames, key, spread_by=["referral_id"], hot=hot)
     return joined
 
 

@@ -48,8 +48,9 @@ def club_month_reports(
     )
     numbered = number_rows(pin(ranked), priority_order(), "list_position", ["club", "local_month"])
     lists = pin(numbered.where(_is_listed(quota)).drop("transaction_at", "referral_at"))
+    in_folders = lists.withColumn("club_folder", _folder_name("club"))
     write_csv(
-        lists.withColumn("club_folder", _folder_name("club")),
+        in_folders.orderBy("club_folder", "local_month", "list_position"),
         f"{output_folder(spark, output, 'club_month_reports')}/club_lists",
         partition_by=["club_folder"],
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vouchlens.functions.times import midnight
 from vouchlens.operators.frames import constant_frame, stack
 from vouchlens.sources.parquet import replace_table
-from vouchlens.workspace import pin_and_count
+from vouchlens.workspace import pin, pin_and_count
 
 # Referrals made before this day train a model, and later ones test it.
 TEST_FROM = date(2026, 1, 1)
@@ -58,14 +58,15 @@ def _fit(train: DataFrame, train_rows: int, effect_size: float) -> PipelineModel
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
     # One featureless example of each answer keeps the fit finite when a class has no rows.
     prior = constant_frame(train.sparkSession, [(False,), (True,)], {"label": "boolean"})
-    smoothed = stack([train, prior]).withColumn("target", F.col("label").cast("double"))
+    # Equal examples become one weighted row, so the optimizer's many passes see few rows.
+    patterns = stack([train, prior]).groupBy(F.expr("double(label) AS label"), *features).count()
     regression = LogisticRegression(
-        labelCol="target",
+        weightCol="count",
         regParam=1 / (effect_size**2 * (train_rows + 2)),
         standardization=False,
         tol=1e-4,
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(smoothed))])
+    return PipelineModel([hasher, regression.fit(hasher.transform(pin(patterns)))])
 
 
 def _quality(test: DataFrame, score: str) -> DataFrame:

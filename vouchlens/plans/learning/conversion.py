@@ -44,7 +44,7 @@ def referral_conversion_model(
             "referrer_id",
             F.isnotnull("referrer_id").alias("has_referrer"),
             # Bounded, so that a mistyped year cannot dominate the fit.
-            F.tanh(age_days / 365).alias("age"),
+            F.round(F.tanh(age_days / 365), 1).alias("age"),
             *(F.coalesce(value, F.lit("")).alias(name) for name, value in categories.items()),
         )
     )
@@ -65,5 +65,5 @@ def _with_track_record(known: DataFrame) -> DataFrame:
         balance=F.sum("vote"),
         votes=F.sum(F.abs("vote")),
     )
-    record = F.expr(f"(balance - vote) / (votes - abs(vote) + {_RECORD_WEIGHT})")
+    record = F.expr(f"round((balance - vote) / (votes - abs(vote) + {_RECORD_WEIGHT}), 1)")
     return totals.withColumn("track_record", record).drop("referrer_id", "vote", "balance", "votes")

@@ -93,32 +93,48 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     Each record is paired with one representative of its group, and names on one phone that are a
     single edit apart are all paired. ``crowded`` marks a group that holds several people.
     """
-    mentions = records.select(
-        "phone", "name", F.struct("node", "record_id", "known_id", "name", "phone").alias("a")
+    mentions = records.selectExpr(
+        "node", "xxhash64(record_kind, record_id) AS record", "name", "phone"
     )
     is_complete = F.expr("phone IS NOT NULL AND name IS NOT NULL")
-    identical = _pair_with_representative(mentions.where(is_complete), ["phone", "name"], "name")
-    spellings = pin(mentions.where(is_complete).groupBy("phone", "name").agg(F.min("a").alias("a")))
-    misspelled = one_edit_pairs(spellings, ["phone"], "name").selectExpr("a.a AS a", "b.a AS b")
+    complete = mentions.where(is_complete)
+    alike = pin(_representatives(complete, ["phone", "name"]))
+    spellings = alike.select("b.*")
     variants = spellings.unionByName(mentions.where(~is_complete))
-    same_phone = _pair_with_representative(variants, ["phone"], "name")
-    same_name = _pair_with_representative(variants, ["name"], "phone")
-
-    pairs = stack([identical, misspelled, same_phone, same_name]).select("*", "a.phone")
+    pairs = stack(
+        [
+            _pair_up(complete, alike, ["phone", "name"]),
+            one_edit_pairs(spellings, ["phone"], "name"),
+            _pair_up(variants, _representatives(variants, ["phone"]), ["phone"]),
+            _pair_up(variants, _representatives(variants, ["name"]), ["name"]),
+        ]
+    )
     public = spellings.groupBy("phone").agg((F.count("*") > _MOST_PRIVATE_NAMES).alias("is_public"))
-    return lookup_join(pairs, pin(public.where("is_public")), ["phone"], spread_by=["a"])
+    return lookup_join(
+        pairs.select("*", "a.phone"), pin(public.where("is_public")), ["phone"], spread_by=["a"]
+    )
+
+
+def _representatives(mentions: DataFrame, key: list[str]) -> DataFrame:
+    """Each group's first mention as ``b``, preferring one that has both a name and a phone."""
+    has_gap = F.expr("phone IS NULL OR name IS NULL")
+    return (
+        mentions.dropna(subset=key)
+        .groupBy(*key)
+        .agg(
+            F.min_by(F.struct(*mentions.columns), F.struct(has_gap, "record")).alias("b"),
+            ((F.count_if(~has_gap) > 1) | (F.count("*") > 3)).alias("crowded"),
+            F.count("*").alias("mentions"),
+        )
+    )
 
 
-def _pair_with_representative(mentions: DataFrame, key: list[str], other: str) -> DataFrame:
-    """Pair each mention with the first of its group, preferring one that has ``other``."""
-    keyed = mentions.dropna(subset=key)
-    groups = keyed.groupBy(*key).agg(
-        F.min_by("a", F.struct(F.isnull(other), "a")).alias("b"),
-        ((F.count(other) > 1) | (F.count("*") > 3)).alias("crowded"),
-        F.count("*").alias("mentions"),
+def _pair_up(mentions: DataFrame, representatives: DataFrame, key: list[str]) -> DataFrame:
+    shared = representatives.where("mentions > 1")
+    paired = lookup_join(mentions, shared, key, spread_by=["record"], how="inner")
+    return paired.where("record != b.record").select(
+        F.struct(*mentions.columns).alias("a"), "b", "crowded"
     )
-    paired = lookup_join(keyed, groups.where("mentions > 1"), key, spread_by=["a"], how="inner")
-    return paired.where("a != b").select("a", "b", "crowded")
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
@@ -138,12 +154,13 @@ def _compare(pairs: DataFrame) -> DataFrame:
         .when(F.expr("a.name != b.name"), "different")
         .otherwise(absent)
     )
+    both_have_ids = F.expr("a.node LIKE 'id:%' AND b.node LIKE 'id:%'")
     return pairs.select(
         F.col("a.node").alias("src"),
         F.col("b.node").alias("dst"),
         phones.alias("phones"),
         names.alias("names"),
-        F.expr("a.known_id = b.known_id").alias("kept_id"),
+        F.when(both_have_ids, F.expr("a.node = b.node")).alias("kept_id"),
     )
 
 

@@ -1,6 +1,6 @@
 """What is known about each referral once it is seen among all the others. No labels are used."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchlens.functions.basic import is_true
@@ -16,21 +16,44 @@ from vouchlens.workspace import pin
 # A payment this soon after its referral was probably agreed before the referral was entered.
 _RUSHED_SECONDS = 15 * 60
 
-# Each count is the number of referrals that share these columns.
-_CROWDS = {
-    "phone_uses": ["phone"],
-    "payment_claims": ["transaction_id"],
-    "referee_claims": ["referee_id"],
-    "referrer_volume": ["referrer_id"],
-    "same_hour": ["referrer_id", "hour"],
-}
-
 
 def referral_signals(tables: Tables) -> DataFrame:
-    """Each referral with its verdict, never-null warning flags, and the counts in ``_CROWDS``.
+    """Each referral with its verdict, never-null warning flags, and counts of its look-alikes.
 
-    A count is 0 where the referral lacks the value that would be shared.
+    ``phone_uses``, ``payment_claims``, ``referee_claims``, ``referrer_volume`` and ``same_hour``
+    count the referrals that share that value with it, and are 0 where it has none.
     """
+    shared_values = {
+        "phone_uses": phone_key("referee_phone"),
+        "payment_claims": empty_to_null("transaction_id"),
+        "referee_claims": F.col("referee_id"),
+        "referrer_volume": F.col("referrer_id"),
+        "same_hour": F.concat("referrer_id", hour_start("referral_at").cast("string")),
+    }
+    # Each count's column starts out as a hash of the value, which keeps the five joins narrow.
+    hashes = {name: _hashed(value) for name, value in shared_values.items()}
+    derived = {**_warning_flags(), **hashes}
+    own = pin(
+        with_self_referral_flags(classified_referrals(tables, REFERRER_IDENTITY))
+        .withColumns(derived)
+        .select("referral_id", "referral_at", "referrer_id", "business_logic_reason", *derived)
+    )
+    signals = own
+    for name in shared_values:
+        # Most values are on one referral only; leaving those out keeps the lookup small.
+        shared = own.dropna(subset=name).groupBy(name).count().where("count > 1")
+        hot = hot_keys_for_join(own, shared, [name])
+        counted = lookup_join(signals, shared, [name], spread_by=["referral_id"], hot=hot)
+        count = F.coalesce("count", F.isnotnull(name).cast("bigint"))
+        signals = counted.withColumn(name, count).drop("count")
+    return signals
+
+
+def _hashed(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
+
+def _warning_flags() -> dict[str, Column]:
     tests = reward_tests()
     rules = {rule.name: rule.condition for rule in fraud_rules()}
     wait = seconds_between("referral_at", "transaction_at")
@@ -46,25 +69,4 @@ def referral_signals(tables: Tables) -> DataFrame:
         "lapsed_referrer": ~(tests["membership"] & tests["not_deleted"]),
         "self_referral": F.expr("same_id OR same_phone OR same_name"),
     }
-    own = pin(
-        with_self_referral_flags(classified_referrals(tables, REFERRER_IDENTITY)).select(
-            "referral_id",
-            "referral_at",
-            "referrer_id",
-            "referee_id",
-            "business_logic_reason",
-            empty_to_null("transaction_id").alias("transaction_id"),
-            phone_key("referee_phone").alias("phone"),
-            hour_start("referral_at").alias("hour"),
-            *(is_true(flag).alias(name) for name, flag in flags.items()),
-        )
-    )
-    signals = own
-    for name, key in _CROWDS.items():
-        # Most values are on one referral only; leaving those out keeps the lookup small.
-        shared = own.dropna(subset=key).groupBy(*key).count().where("count > 1")
-        alone = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in key)).cast("bigint")
-        hot = hot_keys_for_join(own, shared, key)
-        counted = lookup_join(signals, shared, key, spread_by=["referral_id"], hot=hot)
-        signals = counted.withColumn(name, F.coalesce("count", alone)).drop("count")
-    return signals
+    return {name: is_true(flag) for name, flag in flags.items()}

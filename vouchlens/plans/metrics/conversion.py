@@ -11,6 +11,7 @@ from vouchlens.functions.times import month_of, periods_between, seconds_between
 from vouchlens.operators.frames import stack
 from vouchlens.operators.ordered import Previous, with_running
 from vouchlens.operators.quantiles import exact_median
+from vouchlens.operators.skew import find_hot_keys
 from vouchlens.plans.audit.enrichment import category_of_source
 from vouchlens.plans.audit.lookups import GRANT, LEAD, PAYMENT, STATUS, referrals_with
 from vouchlens.plans.audit.verdicts import is_paid, is_successful
@@ -90,17 +91,20 @@ def lead_status_transitions(spark: SparkSession, source: Source) -> DataFrame:
         .select("lead_id", "id", empty_to_null(fold("current_status")).alias("to_status"))
         .where("lead_id IS NOT NULL AND to_status IS NOT NULL")
     )
+    lead, move = ["lead_id"], ["from_status", "to_status"]
+    hot = find_hot_keys(statuses, lead)
     moves_per_lead = (
-        with_running(statuses, ["lead_id"], ["id"], {"from_status": Previous("to_status")})
+        with_running(statuses, lead, ["id"], {"from_status": Previous("to_status")}, hot=hot)
         .where("from_status != to_status")
-        .groupBy("lead_id", "from_status", "to_status")
+        .groupBy(*lead, *move)
         .count()
     )
     referred = tables["user_referrals"].selectExpr("referee_id AS lead_id", "true AS referred")
+    # This window has one row for each status that a lead can move to.
     all_moves = F.sum("moves").over(Window.partitionBy("referred", "from_status"))
     return (
-        moves_per_lead.join(referred.distinct(), "lead_id", "left")
-        .groupBy(is_true("referred").alias("referred"), "from_status", "to_status")
+        lookup_join(moves_per_lead, referred.distinct(), lead, spread_by=move, hot=hot)
+        .groupBy(is_true("referred").alias("referred"), *move)
         .agg(F.sum("count").alias("moves"), F.count("*").alias("leads"))
         .withColumn("share", F.col("moves") / all_moves)
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.functions.basic import sum_where
 from vouchlens.functions.text import phone_key
 from vouchlens.operators.graph.communities import bounded_communities
 from vouchlens.operators.graph.components import connected_components, strong_components
@@ -64,10 +63,15 @@ def referral_communities(spark: SparkSession, source: Source, max_size: int = 10
     with referees who know nobody else. ``inner_links`` and ``outer_links`` count the links within
     it and leaving it, which shows how self-contained the case is.
     """
-    links = pin(_people_and_phone_links(open_tables(spark, source)))
+    # Merging shuffles its nodes many times, so it sees only their 64-bit hashes.
+    links = pin(
+        _people_and_phone_links(open_tables(spark, source)).selectExpr(
+            "*", "xxhash64(one) AS src", "xxhash64(other) AS dst"
+        )
+    )
     members = pin(bounded_communities(links, max_size))
     link_ends = attach_to_ends(links, members, "leader").selectExpr(
-        "stack(2, src, src_leader, dst, dst_leader) AS (node, leader)",
+        "stack(2, one, src_leader, other, dst_leader) AS (node, leader)",
         "src_leader = dst_leader AS is_inner",
     )
     nodes = link_ends.groupBy("node", "leader").agg(
@@ -80,7 +84,7 @@ def referral_communities(spark: SparkSession, source: Source, max_size: int = 10
         community_id=F.min(F.when(F.col("kind") == "person", F.col("id"))),
         first_id=F.min("id"),
         community_size=F.count("*"),
-        community_phones=sum_where(F.col("kind") == "phone", F.lit(1)),
+        community_phones=F.count_if(F.col("kind") == "phone"),
         inner_links=F.expr("sum(inner_ends) DIV 2"),
         outer_links=F.expr("sum(ends - inner_ends)"),
     )
@@ -98,7 +102,7 @@ def referral_communities(spark: SparkSession, source: Source, max_size: int = 10
 def _people_and_phone_links(tables: Tables) -> DataFrame:
     """Each referral links its two people, and both to its phone if that is used again."""
     phone = phone_key("referee_phone").alias("phone")
-    referrals = tables.referral_columns("referrer_id", "referee_id", phone)
+    referrals = pin(tables.referral_columns("referrer_id", "referee_id", phone))
     uses = referrals.groupBy("phone").count().where("count > 1")
     referrer = "named_struct('kind', 'person', 'id', referrer_id)"
     referee = "named_struct('kind', 'person', 'id', referee_id)"
@@ -106,6 +110,6 @@ def _people_and_phone_links(tables: Tables) -> DataFrame:
     pairs = f"{referrer}, {referee}, {referrer}, {shared}, {referee}, {shared}"
     return (
         lookup_join(referrals, uses, ["phone"], spread_by=["referral_id"])
-        .selectExpr(f"stack(3, {pairs}) AS (src, dst)")
-        .where("src.id IS NOT NULL AND dst.id IS NOT NULL AND src != dst")
+        .selectExpr(f"stack(3, {pairs}) AS (one, other)")
+        .where("one.id IS NOT NULL AND other.id IS NOT NULL AND one != other")
     )

@@ -19,6 +19,8 @@ from vouchlens.workspace import pin
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this makes the reader drop NUL characters from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

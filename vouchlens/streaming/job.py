@@ -13,8 +13,14 @@ from vouchlens.schemas import TABLE_SCHEMAS, Schema, ddl
 from vouchlens.sources.versioned import VersionedTable
 from vouchlens.workspace import RollingPin, output_folder
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State outgrows any heap, so it lives in RocksDB, and each batch checkpoints only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 BatchHandler = Callable[[DataFrame, int], None]
 """Takes a batch and its version, counted from 1. A replayed batch has the same version again."""
@@ -80,7 +86,7 @@ class StreamJob:
             writer = writer.trigger(processingTime=self._pace.poll_every)
         else:
             writer = writer.trigger(availableNow=True)
-        with _state_on_disk(self._spark):
+        with _with_state_settings(self._spark):
             query = writer.start(checkpointLocation=f"{self.folder}/checkpoint")
         try:
             query.awaitTermination()
@@ -99,13 +105,17 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries on RocksDB, unless the session chose a store: state outgrows any heap."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _with_state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply, while a query starts and copies them, the settings that the session leaves open."""
+    defaults = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition opens its own state store, and one machine has no use for 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
