@@ -26,6 +26,11 @@ def edges(spark, pairs):
     return frame(spark, pairs, src="bigint", dst="bigint")
 
 
+def communities(spark, pairs, max_size):
+    links = edges(spark, pairs).selectExpr("*", "1 AS weight")
+    return groups_of(bounded_communities(links, max_size))
+
+
 def both_ways(pairs):
     return [*pairs, *((dst, src) for src, dst in pairs)]
 
@@ -107,12 +112,12 @@ def test_communities_recover_planted_cliques(spark):
     cliques = [range(start, start + 6) for start in range(0, 48, 6)]
     inside = [pair for clique in cliques for pair in combinations(clique, 2)]
     bridges = [(clique[0], (clique[0] + 7) % 48) for clique in cliques]
-    found = groups_of(bounded_communities(edges(spark, [*inside, *bridges, (90, 91)]), max_size=10))
+    found = communities(spark, [*inside, *bridges, (90, 91)], max_size=10)
     assert found == {*map(frozenset, cliques), frozenset({90, 91})}
 
 
 def test_communities_are_connected_and_only_a_star_exceeds_the_size(strained):
-    found = groups_of(bounded_communities(edges(strained, TANGLE), max_size=12))
+    found = communities(strained, TANGLE, max_size=12)
     assert sum(map(len, found)) == len({node for pair in TANGLE for node in pair})
     for group in found:
         inside = [pair for pair in TANGLE if group.issuperset(pair)]

@@ -27,7 +27,7 @@ def results(request, spark, strained, sample, odd, empty):
         session, folder = settings[data]
         return all_jobs()[name](session, folder).toArrow(), folder
 
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 

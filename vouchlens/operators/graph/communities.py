@@ -14,14 +14,14 @@ _NEGLIGIBLE_SHARE = 0.01
 def bounded_communities(links: DataFrame, max_size: int) -> DataFrame:
     """Each linked ``node``, with one member of its community as ``leader``.
 
-    Links are undirected and repeats add weight. A node with a single neighbour always goes with
+    Links are undirected and have a ``weight``. A node with a single neighbour always goes with
     it. From there, clusters merge level by level into the neighbour they are most tied to, as long
     as that raises modularity and leaves at most ``max_size`` nodes. Communities are connected, and
     only a single node with its one-link neighbours can be larger than ``max_size``.
     """
     storage = RollingPin()
-    both_ways = links.where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    edges = storage.pin(both_ways.groupBy("src", "dst").agg(F.count("*").alias("weight")))
+    both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    edges = storage.pin(_simplified(both_ways))
     placed = pin(_fold_pendants(edges))
     node_count, total_degree = placed.agg(F.count("*"), F.sum("degree")).first()
     levels = [placed]
@@ -56,13 +56,12 @@ def _fold_pendants(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, placed: DataFrame) -> DataFrame:
-    return (
-        attach_to_ends(edges, placed, "leader")
-        .selectExpr("src_leader AS src", "dst_leader AS dst", "weight")
-        .where("src != dst")
-        .groupBy("src", "dst")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    attached = attach_to_ends(edges, placed, "leader")
+    return _simplified(attached.selectExpr("src_leader AS src", "dst_leader AS dst", "weight"))
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    return edges.where("src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
 def _choose_merges(

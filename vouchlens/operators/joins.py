@@ -66,7 +66,7 @@ def with_group_totals(
 ) -> DataFrame:
     """Add each group's aggregates to its rows without gathering the group as a window would.
 
-    Keys must not be null. ``rows`` is read more than once.
+    A row with a null key gets nulls. ``rows`` is read more than once.
     """
     totals = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in measures.items()))
     return lookup_join(rows, totals, keys, spread_by=spread_by)

@@ -36,13 +36,13 @@ def referral_cycles(spark: SparkSession, source: Source) -> DataFrame:
     """People who refer one another in a circle, with the referrals inside each circle."""
     tables = open_tables(spark, source).referrals_where("referrer_id != referee_id")
     ends = (F.col("referrer_id").alias("src"), F.col("referee_id").alias("dst"))
-    arrows = tables["user_referrals"].select("referral_id", *ends)
+    arrows = pin(tables.referral_columns(*ends).groupBy("src", "dst").count())
     members = strong_components(arrows)
     made_inside = (
         attach_to_ends(arrows, members, "leader")
         .where("src_leader = dst_leader")
         .groupBy(F.col("src").alias("person_id"), F.col("src_leader").alias("leader"))
-        .agg(F.count_distinct("referral_id").alias("made"))
+        .agg(F.sum("count").alias("made"))
     )
     circles = with_group_totals(
         pin(made_inside),
@@ -65,17 +65,19 @@ def referral_communities(spark: SparkSession, source: Source, max_size: int = 10
     """
     # Merging shuffles its nodes many times, so it sees only their 64-bit hashes.
     links = pin(
-        _people_and_phone_links(open_tables(spark, source)).selectExpr(
-            "*", "xxhash64(one) AS src", "xxhash64(other) AS dst"
-        )
+        _people_and_phone_links(open_tables(spark, source))
+        .groupBy("one", "other")
+        .agg(F.count("*").alias("weight"))
+        .withColumns({"src": F.xxhash64("one"), "dst": F.xxhash64("other")})
     )
     members = pin(bounded_communities(links, max_size))
     link_ends = attach_to_ends(links, members, "leader").selectExpr(
         "stack(2, one, src_leader, other, dst_leader) AS (node, leader)",
-        "src_leader = dst_leader AS is_inner",
+        "if(src_leader = dst_leader, weight, 0) AS inner_ends",
+        "weight AS ends",
     )
     nodes = link_ends.groupBy("node", "leader").agg(
-        F.count_if("is_inner").alias("inner_ends"), F.count("*").alias("ends")
+        F.sum("inner_ends").alias("inner_ends"), F.sum("ends").alias("ends")
     )
     communities = with_group_totals(
         pin(nodes.select("node.*", "leader", "inner_ends", "ends")),
