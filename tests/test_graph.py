@@ -83,18 +83,28 @@ def test_roots_of_a_deep_chain_and_of_nodes_caught_in_a_loop(spark):
     assert rows_of(traced) == [*expected, (2000, 1, 0, 2, 0)]
 
 
-def test_nearest_origin_breaks_ties_and_ignores_what_it_cannot_reach(strained):
-    tendril = [(7, 3000), *((node, node + 1) for node in range(3000, 3018))]
-    unreachable = [(node, node + 1) for node in range(10_000, 12_000, 2)]
-    pairs, origins = TANGLE + tendril + unreachable, [7, 8, 1003, 777_777]
+def assert_finds_nearest_origins(spark, pairs, origins):
     best = {}
     for origin in origins:
         for node, hops in distances(origin, both_ways(pairs)).items():
             best[node] = min(best.get(node, (hops, origin)), (hops, origin))
-    found = nearest_origin(edges(strained, pairs), frame(strained, zip(origins), node="bigint"))
+    found = nearest_origin(edges(spark, pairs), frame(spark, zip(origins), node="bigint"))
     assert rows_of(found) == sorted((node, *offer) for node, offer in best.items())
 
 
+def test_nearest_origin_breaks_ties_and_ignores_what_it_cannot_reach(strained):
+    tendril = [(7, 3000), *((node, node + 1) for node in range(3000, 3018))]
+    unreachable = [(node, node + 1) for node in range(10_000, 12_000, 2)]
+    assert_finds_nearest_origins(strained, TANGLE + tendril + unreachable, [7, 8, 1003, 777_777])
+
+
+def test_nearest_origin_leaps_along_very_long_chains(spark):
+    spine = [(node, node + 1) for node in range(10_000, 14_000)]
+    dead_ends = [(node, -node) for node in range(10_000, 14_000, 2)]
+    shortcuts = [(10_100, 10_700), (10_650, 13_000), (12_000, 12_002), (11_000, 7), (12_500, 8)]
+    assert_finds_nearest_origins(spark, TANGLE + spine + dead_ends + shortcuts, [10_000, 14_000])
+
+
 def test_pagerank_equals_plain_iteration(spark):
     nodes = {node for pair in TANGLE for node in pair}
     out_degree = Counter(src for src, _ in TANGLE)

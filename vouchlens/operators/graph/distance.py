@@ -1,4 +1,9 @@
-"""Breadth-first search from many origins at once."""
+"""Breadth-first search from many origins at once.
+
+A plain search reads all edges once for every hop of the longest distance. This one drops the edges
+into settled nodes as it goes, drops all that it can never reach before it follows thin tendrils,
+and crosses chains in single leaps if the tendrils turn out to be long.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,42 +11,42 @@ from pyspark.sql import functions as F
 from vouchlens.operators.frames import stack
 from vouchlens.operators.graph.components import connected_components
 from vouchlens.operators.graph.core import Graph, edges_from, undirected_with_loops
+from vouchlens.operators.graph.forest import trace_to_roots
 from vouchlens.operators.joins import lookup_join
 from vouchlens.workspace import RollingPin, pin, pin_and_count
 
 _FIRST_STEPS = 4
 _LATER_STEPS = 8
-# With this many edges left for each node on the frontier, the search is down to thin tendrils.
+# With this many edges left for each node on the frontier, the search is down to tendrils.
 _TENDRIL_RATIO = 1000
+# Preparing the leaps costs about as much as this many single steps.
+_LEAP_DEPTH = 36
 
 
 def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that an origin can reach, its fewest ``hops`` and the least such ``origin``.
 
-    Links are undirected, and ``origins`` is a table of ``node``. There is one step for each hop of
-    the longest distance, so the edges are kept few: those into settled nodes are dropped as the
-    search goes, and before it follows thin tendrils, so are all that it can never reach.
+    Links are undirected, and ``origins`` is a table of ``node``.
     """
     start = origins.distinct().selectExpr("node", "named_struct('hops', 0, 'origin', node) AS best")
     reached, frontier_size = pin_and_count(start)
     settled = [reached]
-    edges = undirected_with_loops(links)
-    best_offer = F.expr(
-        "min(named_struct('hops', best.hops + if(src = dst, 0, 1), 'origin', best.origin)) AS best"
-    )
+    edges = undirected_with_loops(links).selectExpr("*", "if(src = dst, 0, 1) AS length")
 
     storage = RollingPin()
     depth, steps, all_reachable = 0, _FIRST_STEPS, False
     while frontier_size:
-        wave = reached.where(F.col("best.hops") == depth)
+        frontier = reached.where(F.col("best.hops") == depth)
         done = reached.selectExpr("node AS dst")
         still_open = lookup_join(edges, done, ["dst"], spread_by=["src"], how="left_anti")
         graph = Graph(still_open, storage)
         if not (all_reachable or graph.is_small) and graph.size > _TENDRIL_RATIO * frontier_size:
-            graph, all_reachable = Graph(_reachable_from(graph.edges, wave), storage), True
+            graph, all_reachable = Graph(_reachable_from(graph.edges, frontier), storage), True
+        if depth >= _LEAP_DEPTH:
+            settled.append(_settle_all(Graph(_as_leaps(graph.edges), storage), frontier))
+            break
 
-        for _ in range(steps):
-            wave = graph.send(wave, best_offer)
+        wave = _advance(graph, frontier, steps)
         depth, steps = depth + steps, _LATER_STEPS
         reached, frontier_size = pin_and_count(wave, where=F.col("best.hops") == depth)
         settled.append(reached)
@@ -49,8 +54,50 @@ def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
     return stack(settled).select("node", "best.*")
 
 
+def _advance(graph: Graph, wave: DataFrame, steps: int) -> DataFrame:
+    offer = F.expr("named_struct('hops', best.hops + length, 'origin', best.origin)")
+    for _ in range(steps):
+        wave = graph.send(wave, F.min(offer).alias("best"))
+    return wave
+
+
 def _reachable_from(edges: DataFrame, frontier: DataFrame) -> DataFrame:
     members = pin(connected_components(edges))
     touched = members.join(frontier, "node", "left_semi").select("leader").distinct()
     reachable = lookup_join(members, touched, ["leader"], spread_by=["node"], how="left_semi")
     return edges_from(edges, reachable)
+
+
+def _as_leaps(edges: DataFrame) -> DataFrame:
+    """Extend every edge backwards, through nodes with just two ways in, to the last junction.
+
+    Dead ends are first made one-way, so that they do not count as ways into their neighbour.
+    """
+    arrows = edges.where("src != dst")
+    dead_ends = _ways_in(arrows).where("ways = 1")
+    arrows = pin(lookup_join(arrows, dead_ends, ["src"], spread_by=["dst"], how="left_anti"))
+    came_by = "named_struct('src', if(lowest = dst, highest, lowest), 'dst', src)"
+    passes_through = "ways = 2 AND dst IN (lowest, highest)"
+    parents = lookup_join(arrows, _ways_in(arrows), ["src"], spread_by=["dst"]).selectExpr(
+        "struct(src, dst) AS node", f"if({passes_through}, {came_by}, NULL) AS parent"
+    )
+    leaps = trace_to_roots(parents).selectExpr("root.src", "node.dst", "depth + 1 AS length")
+    return leaps.where("src != dst").unionByName(edges.where("src = dst"))
+
+
+def _ways_in(arrows: DataFrame) -> DataFrame:
+    lowest, highest = F.min("src").alias("lowest"), F.max("src").alias("highest")
+    ways = arrows.groupBy("dst").agg(F.count("*").alias("ways"), lowest, highest)
+    return ways.withColumnRenamed("dst", "src")
+
+
+def _settle_all(graph: Graph, frontier: DataFrame) -> DataFrame:
+    """With edges of unequal length a later offer can be better, so go on until none is."""
+    storage = RollingPin()
+    known, changes = storage.pin_and_count(_advance(graph, frontier, _LATER_STEPS))
+    while changes:
+        offers = _advance(graph, known, _LATER_STEPS)
+        compared = offers.join(known.withColumnRenamed("best", "before"), "node", "left")
+        stored, changes = storage.pin_and_count(compared, where=F.expr("NOT (best <=> before)"))
+        known = stored.drop("before")
+    return known
