@@ -89,6 +89,13 @@ def test_segments_are_tight_and_settled(spark, sample, tmp_path):
     assert spark.read.parquet(str(tmp_path / "segments")).toPandas().referrers.sum() == len(rows)
 
 
+def test_fewer_kinds_of_referrers_than_segments(spark):
+    referrals = [{"referral_id": name, "referrer_id": name[0]} for name in ("a", "b", "c1", "c2")]
+    rows = learning.referrer_segments(spark, make_tables(spark, user_referrals=referrals)).collect()
+    segment = {row["referrer_id"]: row["segment"] for row in rows}
+    assert segment["a"] == segment["b"] != segment["c"]
+
+
 def test_forecast_beats_the_baseline_without_seeing_the_future(spark):
     folder = sample_folder("sf0.1")
     forecast = learning.club_volume_forecast(spark, folder)
@@ -114,6 +121,20 @@ def test_forecast_beats_the_baseline_without_seeing_the_future(spark):
     np.testing.assert_allclose(again.forecast, rows.forecast, rtol=1e-6)
 
 
+def test_one_enormous_day_does_not_lift_the_forecast(spark):
+    steady = [datetime(2026, 2, 28) - timedelta(days=n // 4) for n in range(800)]
+    times = steady + [datetime(2026, 1, 20)] * 400
+    tables = make_tables(
+        spark,
+        user_referrals=[
+            {"referral_id": str(n), "referrer_id": "u", "referral_at": at}
+            for n, at in enumerate(times)
+        ],
+        user_logs=[{"id": 1, "user_id": "u", "homeclub": "NORTH"}],
+    )
+    assert learning.club_volume_forecast(spark, tables).toPandas().forecast.between(3.5, 4.5).all()
+
+
 @pytest.mark.parametrize("last_seen", [datetime(2020, 1, 1), datetime(2026, 2, 28)])
 def test_forecast_stays_modest_with_almost_no_history(spark, last_seen):
     tables = make_tables(

@@ -41,6 +41,7 @@ def club_volume_forecast(
         .select("club", F.explode(calendar).alias("day"))
         .join(counts, ["club", "day"], "left")
         .fillna({"actual": 0})
+        .withColumn("regular", _without_spikes())
     )
     if recent_rows:
         # The curve has one row per day of history and horizon.
@@ -48,7 +49,7 @@ def club_volume_forecast(
     else:
         days = days.withColumn("expected", F.lit(1.0))
 
-    share = _past_total(_recency() * F.col("actual")) / _past_total(_recency() * F.col("expected"))
+    share = _recent_total("regular") / _recent_total("expected")
     return (
         days.withColumns(
             {
@@ -66,7 +67,7 @@ def _network_curve(days: DataFrame) -> DataFrame:
     """The referrals ``expected`` across all clubs on each ``day``, past and future."""
     weekdays = (f"double(pmod(day, 7) = {weekday})" for weekday in range(7))
     features = array_to_vector(F.expr(f"array(day / 365, {', '.join(weekdays)})"))
-    totals = pin(days.groupBy("day").agg(F.sum("actual").alias("label"))).withColumns(
+    totals = pin(days.groupBy("day").agg(F.sum("regular").alias("label"))).withColumns(
         {"features": features, "recency": _recency()}
     )
     # The slight penalty keeps a short history from producing a steep trend.
@@ -76,12 +77,23 @@ def _network_curve(days: DataFrame) -> DataFrame:
     return regression.fit(totals.where("day < 0")).transform(totals).select("day", "expected")
 
 
+def _without_spikes() -> Column:
+    """A day's referrals short of any one-off burst, which says nothing about the weeks ahead."""
+    past = F.when(F.col("day") < 0, F.col("actual"))
+    busy_day = F.percentile(past, 0.9).over(Window.partitionBy("club"))
+    return F.least("actual", 1.5 * busy_day + 2)
+
+
 def _recency() -> Column:
     """How much a day counts: 1 at the cut, and half as much for every half-life before it."""
     return F.pow(2.0, F.col("day") / _HALF_LIFE_DAYS)
 
 
-def _past_total(value: Column, days: int = _HISTORY_DAYS) -> Column:
+def _recent_total(column: str) -> Column:
+    return _past_total(_recency() * F.col(column), _HISTORY_DAYS)
+
+
+def _past_total(value: Column, days: int) -> Column:
     """A club's sum of ``value`` over the last ``days`` before the cut."""
     in_range = F.when(F.col("day").between(-days, -1), value)
     return F.sum(in_range).over(Window.partitionBy("club"))

@@ -49,7 +49,10 @@ def referrer_segments(
 def _cluster(referrers: DataFrame, segments: int, restarts: int) -> DataFrame:
     point = _standardized_point(referrers)
     points = pin(referrers.groupBy(*_MEASURES).count().withColumn("features", point))
-    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3)
+    # Unlike the default solver, this one copes with having fewer points than segments.
+    kmeans = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3, solver="row"
+    )
     fits = (kmeans.setSeed(seed).fit(points) for seed in range(restarts))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(referrers.withColumn("features", point)).drop("features")
