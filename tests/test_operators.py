@@ -203,6 +203,13 @@ def test_one_edit_pairs_equal_brute_force(strained):
     assert rows_of(pairs.selectExpr("a.group", "a.text AS one", "b.text AS other")) == expected
 
 
+def test_one_edit_pairs_read_very_long_texts_to_the_end(spark):
+    body = "".join(random.Random(4).choices("abcé", k=200_000))
+    texts = [("g", body + ending) for ending in ("xy", "xz", "pq")]
+    pairs = one_edit_pairs(frame(spark, texts, group="string", text="string"), ["group"], "text")
+    assert rows_of(pairs.selectExpr("right(a.text, 2)", "right(b.text, 2)")) == [("xy", "xz")]
+
+
 def test_a_pause_of_exactly_the_gap_stays_in_the_session(strained):
     start, gap, tick = datetime(1969, 12, 31, 23, 45), timedelta(minutes=30), timedelta.resolution
     times = [start, start, start + gap, start + 2 * gap + tick]

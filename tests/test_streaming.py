@@ -1,15 +1,24 @@
 """Streaming jobs end in the same state however their input is cut up and wherever they stop."""
 
+import time
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_meets_specification, read_rows
+from tests.support import (
+    arrow_table,
+    assert_meets_specification,
+    assert_same_result,
+    read_rows,
+    run_sql,
+)
 from vouchlens import streaming
 from vouchlens.schemas import TABLE_SCHEMAS
 from vouchlens.sources.versioned import VersionedTable
+from vouchlens.specs import expand
 from vouchlens.streaming.job import Pace
 
 STREAMED_TABLES = {
@@ -24,6 +33,26 @@ STREAMED_TABLES = {
     "stream_referral_payments": ["user_referrals", "paid_transactions"],
     "stream_velocity_alerts": ["user_referrals"],
 }
+LINE_KEY = {"drop_id": "bigint", "file_name": "string", "line_no": "bigint"}
+# The tables that a job keeps besides the one it returns, with their keys and expected rows.
+SIDE_TABLES = {
+    "stream_classify_referrals": {
+        "alerts": (
+            {"referral_id": "string"},
+            "FROM @query(classify_referrals) WHERE NOT is_business_logic_valid",
+        )
+    },
+    "stream_export_drops": {
+        "accepted": (LINE_KEY, "FROM @query(validate_export_lines) WHERE outcome = 'ok'"),
+        "quarantine": (LINE_KEY, "FROM @query(validate_export_lines) WHERE outcome != 'ok'"),
+    },
+    "stream_late_updates": {
+        "late_updates": (
+            {"update_id": "bigint"},
+            "FROM referral_updates WHERE extracted_on - updated_at::DATE > 1 GROUP BY 1",
+        )
+    },
+}
 
 
 def deliveries(table, rows):
@@ -45,7 +74,10 @@ def deliveries(table, rows):
 def land(folder, table, number, rows):
     path = folder / f"{table}.parquet" / f"{number}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(TABLE_SCHEMAS[table], rows), path)
+    # A file must appear whole, so it is written under a name that Spark ignores.
+    draft = path.with_name(f"_{path.name}")
+    pq.write_table(arrow_table(TABLE_SCHEMAS[table], rows), draft)
+    draft.rename(path)
 
 
 def test_every_streaming_job_is_covered():
@@ -77,3 +109,31 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, odd, tmp_path, monke
         run_after_delivery(1)
     assert_meets_specification(run_after_delivery(2), name, odd)
     assert not spark.streams.active
+    for side_table, (columns, sql) in SIDE_TABLES.get(name, {}).items():
+        stored = VersionedTable(spark, str(tmp_path / "output" / side_table), columns)
+        expected = run_sql(expand(f"SELECT {', '.join(columns)} {sql}"), odd)
+        assert_same_result(stored.read(), expected)
+
+
+def test_a_polling_job_takes_in_files_until_it_is_stopped(spark, odd, tmp_path):
+    parts = deliveries("user_referral_logs", read_rows(odd, "user_referral_logs"))
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    land(inbox, "user_referral_logs", 0, parts[0])
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not (output / "checkpoint" / "commits" / str(number)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(poll_every="200 milliseconds")
+        running = pool.submit(streaming.stream_latest_log, spark, str(inbox), str(output), pace)
+        try:
+            wait_for_batch(0)
+            land(inbox, "user_referral_logs", 1, parts[1] + parts[2])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_meets_specification(running.result(), "stream_latest_log", odd)

@@ -7,9 +7,11 @@ matches only pairs that belong in the result, however large a group is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vouchlens.functions.basic import all_of
+from vouchlens.operators.frames import stack
 from vouchlens.workspace import pin
 
 
@@ -28,25 +30,38 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
     ).withColumn("text", F.col("row")[text])
     deletions = pin(_deletion_hashes(texts.join(_without_partner(texts), "id", "left_anti")))
 
-    first, second = (deletions.withColumnRenamed("id", name) for name in ("first", "second"))
-    replaced = first.join(second, ["shortened", "position"]).where("first < second")
-    shorter = first.where("position = 0").selectExpr("first", "whole AS shortened")
-    inserted = shorter.join(second, "shortened")
-    pairs = replaced.select("first", "second").union(inserted.select("first", "second")).distinct()
-
+    pairs = _matching_ids(deletions)
     # The possible edits of a text bound its partners, so no id is hot in these joins.
     for side in ("first", "second"):
         pairs = pairs.join(texts.selectExpr(f"id AS {side}", f"row AS {side}_row"), side)
     one, two = F.col("first_row"), F.col("second_row")
     in_order = one[text] < two[text]
-    same_group = F.struct(*(one[key] for key in keys)) == F.struct(*(two[key] for key in keys))
     # Checking the real values rules out hash collisions.
-    return pairs.where(same_group & (F.levenshtein(one[text], two[text], 1) == 1)).select(
+    same_group = all_of(one[key].eqNullSafe(two[key]) for key in keys)
+    return pairs.where(same_group & _differ_only_at_position(one[text], two[text])).select(
         F.when(in_order, one).otherwise(two).alias("a"),
         F.when(in_order, two).otherwise(one).alias("b"),
     )
 
 
+def _matching_ids(deletions: DataFrame) -> DataFrame:
+    """Pairs in which ``second`` is ``first`` with a letter replaced or inserted at ``position``."""
+    first, second = (deletions.withColumnRenamed("id", name) for name in ("first", "second"))
+    replaced = first.join(second, ["shortened", "position"]).where("first < second")
+    shorter = first.where("position = 0").selectExpr("first", "whole AS shortened")
+    inserted = shorter.join(second, "shortened")
+    edits = stack(found.select("first", "second", "position") for found in (replaced, inserted))
+    return edits.dropDuplicates(["first", "second"])
+
+
+def _differ_only_at_position(one: Column, other: Column) -> Column:
+    def shortened(text: Column) -> Column:
+        return F.overlay(text, F.lit(""), F.col("position") + 1, 1)
+
+    is_replacement = F.length(one) == F.length(other)
+    return shortened(other) == F.when(is_replacement, shortened(one)).otherwise(one)
+
+
 def _without_partner(texts: DataFrame) -> DataFrame:
     """The ids of texts that cannot be in a pair, which is most of them.
 
