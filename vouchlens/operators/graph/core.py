@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchlens.operators.joins import fits_broadcast, hot_keys_for_join, lookup_join
-from vouchlens.operators.skew import HotKeys, find_hot_keys
+from vouchlens.operators.joins import hot_keys_for_join, lookup_join
+from vouchlens.operators.sizing import fits_broadcast
 from vouchlens.workspace import RollingPin
 
 
@@ -16,7 +16,8 @@ class Graph:
     def __init__(self, edges: DataFrame, storage: RollingPin | None = None) -> None:
         self.edges, self.size = (storage or RollingPin()).pin_and_count(edges)
         self.is_small = fits_broadcast(self.edges)
-        self._hubs = HotKeys(("src",)) if self.is_small else find_hot_keys(self.edges, ["src"])
+        # Few enough edges are themselves broadcast to the nodes, and then hubs do not matter.
+        self._hubs = hot_keys_for_join(self.edges, self.edges, ["src"])
 
     def send(self, nodes: DataFrame, received: Column) -> DataFrame:
         """Carry each ``node`` row along its edges and aggregate what arrives with ``received``.

@@ -1,23 +1,29 @@
 """Many-to-one joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from vouchlens.operators.skew import SALT, HotKeys, find_hot_keys
+from vouchlens.operators.sizing import fits_broadcast
+from vouchlens.operators.skew import SALT, HotKeys, find_hot_keys_of_each
 
 _LOOKUP_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+# Salt is cheap and large keys can land in one task together, so a quarter of a share is enough.
+_SALTED_FRACTION = 0.25
 
 
 def hot_keys_for_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> HotKeys:
     """The keys that a join has to salt. There are none to measure if it will be a broadcast."""
-    return HotKeys(tuple(on)) if fits_broadcast(lookup) else find_hot_keys(facts, on)
+    return hot_keys_for_joins(facts, {tuple(on): [lookup]})[tuple(on)]
+
+
+def hot_keys_for_joins(
+    facts: DataFrame, lookups: Mapping[tuple[str, ...], Sequence[DataFrame]]
+) -> dict[tuple[str, ...], HotKeys]:
+    """Like :func:`hot_keys_for_join` for the lookups on several keys, in one pass over facts."""
+    shuffled = [key for key, frames in lookups.items() if not all(map(fits_broadcast, frames))]
+    measured = dict(zip(shuffled, find_hot_keys_of_each(facts, shuffled, _SALTED_FRACTION)))
+    return {key: measured.get(key, HotKeys(key)) for key in lookups}
 
 
 def lookup_join(

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vouchlens.functions.basic import ColumnOrName, as_column
-from vouchlens.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
+from vouchlens.operators.sizing import shuffle_partitions
+from vouchlens.operators.skew import HotKeys, find_hot_keys
 from vouchlens.schemas import quoted
 from vouchlens.workspace import pin
 

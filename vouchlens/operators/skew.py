@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchlens.operators.sizing import shuffle_partitions
 from vouchlens.schemas import quoted
 
 SALT = "_salt"
@@ -15,18 +16,18 @@ SALT = "_salt"
 _SMALLEST_SHARE = 1 / 4096
 # Splitting a value with fewer rows than this costs more than it saves.
 _SMALLEST_ROWS = 100
-# Pieces land on partitions at random, so many small ones per share balance better than one.
-_PIECES_PER_SHARE = 16
+# Pieces land on partitions at random, so many small ones balance better than a few large.
+_PIECES_PER_PARTITION = 16
 # The most frequency sketches that are built, and thus merged, in one measurement.
 _MOST_SKETCHES = 4096
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a key that each hold more than an even share of a shuffle.
+    """The values of a key that hold too many rows for one task.
 
-    There are at most about as many of them as shuffle partitions. They steer only where rows go:
-    results are the same whichever values are listed. Null counts as a value.
+    Each has a set share of the rows, so there are at most a few thousand. They steer only where
+    rows go: results are the same whichever values are listed. Null counts as a value.
     """
 
     columns: tuple[str, ...]
@@ -56,30 +57,31 @@ class HotKeys:
         return F.expr(f"coalesce(try_element_at(map({entries}), {_hash_of(self.columns)}), 1)")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that a shuffle of ``rows`` is divided among."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Measure one key of ``rows``, reading only its columns."""
-    return find_hot_keys_of_each(rows, [columns])[0]
+    """The values of one key that exceed a shuffle partition's even share of ``rows``."""
+    return find_hot_keys_of_each(rows, [columns], fraction=1)[0]
 
 
-def find_hot_keys_of_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
-    """Measure several keys in a single pass, with fixed-size frequency sketches."""
+def find_hot_keys_of_each(
+    rows: DataFrame, keys: Sequence[Sequence[str]], fraction: float
+) -> list[HotKeys]:
+    """For each key, the values that exceed a ``fraction`` of a shuffle partition's even share.
+
+    This is one pass with fixed-size frequency sketches, and it reads only the keys' columns.
+    """
     if not keys:
         return []
-    shares = min(shuffle_partitions(rows), round(1 / _SMALLEST_SHARE))
-    sketches = (f"approx_top_k({_hash_of(key)}, {shares}, {max(8 * shares, 256)})" for key in keys)
+    hot_share = max(fraction / shuffle_partitions(rows), _SMALLEST_SHARE)
+    most = math.ceil(1 / hot_share)
+    sketches = (f"approx_top_k({_hash_of(key)}, {most}, {max(8 * most, 256)})" for key in keys)
     total, *frequent = rows.coalesce(_MOST_SKETCHES).selectExpr("count(*)", *sketches).first()
-    even_share = max(total / shares, _SMALLEST_ROWS)
+    all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
 
     def pieces(values: Sequence[tuple[int, int]]) -> dict[int, int]:
         return {
-            value: math.ceil(_PIECES_PER_SHARE * count / even_share)
+            value: math.ceil(all_pieces * count / total)
             for value, count in values
-            if count > even_share
+            if count > max(hot_share * total, _SMALLEST_ROWS)
         }
 
     return [HotKeys(tuple(key), pieces(values)) for key, values in zip(keys, frequent, strict=True)]

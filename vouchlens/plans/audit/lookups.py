@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from vouchlens.functions.parsing import extract_number
 from vouchlens.functions.text import name_key, phone_key
 from vouchlens.operators.frames import with_prefix
-from vouchlens.operators.joins import fits_broadcast, lookup_joins
-from vouchlens.operators.skew import HotKeys, find_hot_keys_of_each
+from vouchlens.operators.joins import hot_keys_for_joins, lookup_joins
 from vouchlens.plans.audit.entities import (
     last_snapshots,
     latest_logs_of,
@@ -36,18 +35,16 @@ def referrals_with(tables: Tables, *lookups: Lookup) -> DataFrame:
     The keys of all lookups too large to broadcast are measured together, in one narrow scan of the
     stored referrals, and their hot values (a house account, "no payment") are salted.
     """
-    # Lookups by referral id go first, to reuse the partitioning that removing copies leaves behind.
-    by_id = (*tables.scope, "referral_id")
-    by_key = {by_id: []}
+    by_key = {}
     for lookup in lookups:
         by_key.setdefault((*tables.scope, lookup.key), []).append(lookup.rows(tables))
-    shuffled = [key for key in by_key if key != by_id and not all(map(fits_broadcast, by_key[key]))]
-    hot_keys = dict(zip(shuffled, find_hot_keys_of_each(tables["user_referrals"], shuffled)))
 
-    joined = tables.referrals
-    for key, frames in by_key.items():
-        hot = hot_keys.get(key, HotKeys(key))
-        joined = lookup_joins(joined, frames, key, spread_by=["referral_id"], hot=hot)
+    # Lookups by referral id go first, to reuse the partitioning that removing copies leaves behind.
+    joined, by_id = tables.referrals, (*tables.scope, "referral_id")
+    for rows in by_key.pop(by_id, []):
+        joined = joined.join(rows, list(by_id), "left")
+    for key, hot in hot_keys_for_joins(tables["user_referrals"], by_key).items():
+        joined = lookup_joins(joined, by_key[key], key, spread_by=["referral_id"], hot=hot)
     return joined
 
 

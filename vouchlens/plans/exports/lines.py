@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.functions.csv_text import drop_byte_order_mark, split_fields
-from vouchlens.operators.joins import lookup_join
+from vouchlens.operators.joins import hot_keys_for_join, lookup_join
+from vouchlens.operators.sizing import on_all_cores
 from vouchlens.schemas import TABLE_SCHEMAS, Schema
 from vouchlens.sources.parquet import replace_table
 from vouchlens.sources.tables import Source, open_tables
@@ -34,7 +35,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     first_lines = lines.where("line_no = 1").select(*FILE_KEY, "line_text")
     headers = with_header(first_lines, "line_text").drop("line_text")
-    paired = lookup_join(lines.where("line_no != 1"), headers, FILE_KEY, spread_by=["line_no"])
+    data_lines = on_all_cores(lines.where("line_no != 1"))
+    hot = hot_keys_for_join(lines, headers, FILE_KEY)
+    paired = lookup_join(data_lines, headers, FILE_KEY, spread_by=["line_no"], hot=hot)
     outcome = (
         F.when(F.isnull("header"), "bad_header")
         .when(F.col("line_text") == "", "blank")
