@@ -30,7 +30,7 @@ ARROW_TYPES = {
 def start_test_session() -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,4]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "4",
         }

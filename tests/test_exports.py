@@ -2,7 +2,6 @@
 
 from tests.support import make_tables, read_csv_records, rows_of
 from vouchlens.plans import exports
-from vouchlens.plans.exports.lines import QUARANTINE_SCHEMA
 from vouchlens.sources.versioned import VersionedTable
 
 
@@ -40,8 +39,7 @@ def test_loading_a_drop_again_replaces_only_that_drop(spark, tmp_path):
     repaired = delivered(spark, {(1, "user_logs.csv"): ["id", "3"]})
     loaded = exports.ingest_member_files(spark, repaired, str(tmp_path))
     assert rows_of(loaded.select("drop_id", "id")) == [(1, 3), (2, 7)]
-    path = str(tmp_path / "user_logs_quarantine")
-    quarantine = VersionedTable(spark, path, QUARANTINE_SCHEMA, ["drop_id"]).read()
+    quarantine = VersionedTable.open(spark, str(tmp_path / "user_logs_quarantine")).read()
     assert rows_of(quarantine.select("drop_id", "outcome")) == [(2, "bad_quotes")]
 
 

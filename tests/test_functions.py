@@ -78,6 +78,20 @@ def test_parse_timestamp_gives_utc_in_any_session_zone(check):
     check(parsing.parse_timestamp("a"), cases | dict.fromkeys(unreadable))
 
 
+def test_loose_timestamps_are_utc_too(check):
+    cases = {
+        "2024-1-2 3:04": datetime(2024, 1, 2, 3, 4),
+        "2024-01-02T03:04:05.123456789Z": datetime(2024, 1, 2, 3, 4, 5, 123_456),
+        "2024-01-02 03:04:05 +0700": datetime(2024, 1, 1, 20, 4, 5),
+        "2025-11-02 09:30:00 UTC": datetime(2025, 11, 2, 9, 30),
+        "2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30),
+        "0001-01-01T00:00:00.000001Z": datetime(1, 1, 1, 0, 0, 0, 1),
+        "2024-01-02": datetime(2024, 1, 2),
+    }
+    unreadable = ["2024", "23:09.4", "10:00:00Z", "2025-02-30", "2024-01-02 03:04:05 Nowhere", None]
+    check(parsing.parse_loose_timestamp("a"), cases | dict.fromkeys(unreadable))
+
+
 def test_parse_date_integer_and_flag(check):
     check(parsing.parse_date("a"), {"2024-02-29": date(2024, 2, 29), " 2024-02-29": None})
     integers = {"-2.0": -2, "007": 7, "2.5": None, "+2": None, "9" * 19: None}

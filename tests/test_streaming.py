@@ -33,25 +33,21 @@ STREAMED_TABLES = {
     "stream_referral_payments": ["user_referrals", "paid_transactions"],
     "stream_velocity_alerts": ["user_referrals"],
 }
-LINE_KEY = {"drop_id": "bigint", "file_name": "string", "line_no": "bigint"}
-# The tables that a job keeps besides the one it returns, with their keys and expected rows.
+LINES = "SELECT drop_id, file_name, line_no FROM @query(validate_export_lines)"
+# The tables that a job keeps besides the one it returns, and the rows that belong in them.
 SIDE_TABLES = {
     "stream_classify_referrals": {
-        "alerts": (
-            {"referral_id": "string"},
-            "FROM @query(classify_referrals) WHERE NOT is_business_logic_valid",
-        )
+        "alerts": "FROM @query(stream_classify_referrals) WHERE NOT is_business_logic_valid"
     },
     "stream_export_drops": {
-        "accepted": (LINE_KEY, "FROM @query(validate_export_lines) WHERE outcome = 'ok'"),
-        "quarantine": (LINE_KEY, "FROM @query(validate_export_lines) WHERE outcome != 'ok'"),
+        "accepted": f"{LINES} WHERE outcome = 'ok'",
+        "quarantine": f"{LINES} WHERE outcome != 'ok'",
     },
     "stream_late_updates": {
-        "late_updates": (
-            {"update_id": "bigint"},
-            "FROM referral_updates WHERE extracted_on - updated_at::DATE > 1 GROUP BY 1",
-        )
+        "late_updates": "SELECT DISTINCT * FROM referral_updates"
+        " WHERE extracted_on - updated_at::DATE > 1"
     },
+    "stream_merge_updates": {"referrals": "FROM @query(merge_referral_updates)"},
 }
 
 
@@ -109,10 +105,10 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, odd, tmp_path, monke
         run_after_delivery(1)
     assert_meets_specification(run_after_delivery(2), name, odd)
     assert not spark.streams.active
-    for side_table, (columns, sql) in SIDE_TABLES.get(name, {}).items():
-        stored = VersionedTable(spark, str(tmp_path / "output" / side_table), columns)
-        expected = run_sql(expand(f"SELECT {', '.join(columns)} {sql}"), odd)
-        assert_same_result(stored.read(), expected)
+    for side_table, sql in SIDE_TABLES.get(name, {}).items():
+        stored = VersionedTable.open(spark, str(tmp_path / "output" / side_table)).read()
+        expected = run_sql(expand(sql), odd)
+        assert_same_result(stored.select(*expected.column_names), expected)
 
 
 def test_a_polling_job_takes_in_files_until_it_is_stopped(spark, odd, tmp_path):

@@ -1,10 +1,13 @@
 """Typed values from free text. Unreadable text gives null and never fails a job."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vouchlens.functions.basic import ColumnOrName, as_column, is_true
 from vouchlens.functions.text import empty_to_null, strip
+from vouchlens.functions.times import EPOCH, interval, midnight
 
 # The spellings of a set flag, in lower case.
 TRUE_SPELLINGS = ("true", "1", "yes")
@@ -31,6 +34,19 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     return F.when(offset.rlike(_OFFSET), shifted).otherwise(wall_clock)
 
 
+def parse_loose_timestamp(text: ColumnOrName) -> Column:
+    """Like :func:`parse_timestamp`, but for any form that starts with a date and Spark can read.
+
+    That admits unpadded parts, times without seconds, nanoseconds, and zones such as ``+0700``.
+    """
+    value = as_column(text)
+    has_zone = value.rlike(r":[\d.]++ *+[A-Z+-]")
+    since_epoch = F.unix_micros(value.try_cast("timestamp_ltz")) * interval(timedelta.resolution)
+    in_utc = midnight(EPOCH) + since_epoch
+    parsed = F.when(has_zone, in_utc).otherwise(value.try_cast("timestamp_ntz"))
+    return F.when(value.rlike(r"\A *(?!0000)\d{4}-\d\d?-\d"), parsed)
+
+
 def parse_date(text: ColumnOrName) -> Column:
     """A real date written exactly as ``YYYY-MM-DD``."""
     return F.regexp_extract(text, rf"\A{_DATE}\z", 0).try_cast("date")

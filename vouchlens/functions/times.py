@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vouchlens.functions.basic import ColumnOrName, as_column
 
+EPOCH = date(1970, 1, 1)
 UNKNOWN_MONTH = "unknown"
 
 
@@ -68,7 +69,7 @@ def periods_between(start: ColumnOrName, end: ColumnOrName, period: timedelta) -
 
 def period_number(at: ColumnOrName, period: timedelta) -> Column:
     """Which of the consecutive periods since 1970 holds a time."""
-    return periods_between(midnight(date(1970, 1, 1)), at, period)
+    return periods_between(midnight(EPOCH), at, period)
 
 
 def same_month(first: ColumnOrName, second: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.filesystem import exists
-from vouchlens.functions.parsing import parse_flag, parse_integer, parse_timestamp
+from vouchlens.functions.parsing import parse_flag, parse_integer, parse_loose_timestamp
 from vouchlens.operators.frames import conform, empty_frame
 from vouchlens.schemas import AUDIT_FILES, TABLE_SCHEMAS
 from vouchlens.sources.csv_files import read_csv, write_csv
@@ -54,8 +54,8 @@ def read_csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     parsers = {
         "bigint": _parse_id,
         "boolean": _parse_nullable_flag,
-        "date": parse_timestamp,
-        "timestamp_ntz": parse_timestamp,
+        "date": parse_loose_timestamp,
+        "timestamp_ntz": parse_loose_timestamp,
     }
     return conform(text, {**TABLE_SCHEMAS[table], **delivered}, _ALIASES, parsers)
 

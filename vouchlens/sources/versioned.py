@@ -35,6 +35,17 @@ class VersionedTable:
         self._schema = schema
         self._keys = list(keys)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """An existing table, with the schema and keys that it was written with."""
+        version = cls(spark, path, {}).latest_version()
+        if version is None:
+            raise FileNotFoundError(f"There is no versioned table at {path}.")
+        stored = spark.read.parquet(f"{escape_glob(path)}/change-{version}").schema
+        fields = [field for field in stored if field.name not in _BOOKKEEPING]
+        schema = {field.name: field.dataType.simpleString() for field in fields}
+        return cls(spark, path, schema, stored["_version"].metadata["keys"])
+
     def latest_version(self) -> int | None:
         """The number of the newest complete change, or ``None`` before the first."""
         return max(self._complete("change"), default=None)
@@ -95,7 +106,8 @@ class VersionedTable:
             self.compact()
 
     def _write(self, entries: DataFrame, kind: str, version: int) -> None:
-        writer = entries.withColumn("_version", F.lit(version).cast("bigint")).write
+        stamp = F.lit(version).cast("bigint").alias("_version", metadata={"keys": self._keys})
+        writer = entries.select("*", stamp).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
             f"{self._path}/{kind}-{version}", mode="overwrite"
         )
