@@ -9,6 +9,7 @@ bounded by the number of shuffle partitions, so the summary is safe to broadcast
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,6 +24,24 @@ _SLICE = "_slice"
 _ROW = "_row"
 
 
+class Measure(Protocol):
+    """A running measure that can be computed in slices. ``name`` is the column with its value."""
+
+    value: ColumnOrName
+
+    def over(self, name: str, window: WindowSpec) -> Column:
+        """The measure within one window."""
+
+    def of_slice(self, name: str) -> Column:
+        """The aggregate that sums up a slice for the others."""
+
+    def inherited(self, name: str, slices: WindowSpec) -> Column:
+        """What a slice gets from the other slices' summaries."""
+
+    def combined(self, own: str, inherited: str) -> Column:
+        """The measure within the whole group."""
+
+
 @dataclass(frozen=True)
 class Total:
     """The sum of a never-null value up to and including the current row."""
@@ -72,7 +91,7 @@ class Following(Previous):
         return F.min_by(name, F.when(F.isnotnull(name), F.col(_ROW)))
 
 
-Measures = Mapping[str, Total | Previous | Following]
+Measures = Mapping[str, Measure]
 
 
 def with_running(

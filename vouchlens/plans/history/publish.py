@@ -79,4 +79,5 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _rows_per_month(rows: DataFrame) -> dict[str, int]:
+    """One count for each calendar month, however large the table is."""
     return dict(rows.groupBy("referral_month").count().collect())

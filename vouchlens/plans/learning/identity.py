@@ -10,7 +10,7 @@ that prove reliable then link records whose ids differ.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.functions.text import name_key, phone_key
+from vouchlens.functions.text import empty_to_null, name_key, phone_key
 from vouchlens.operators.frames import stack
 from vouchlens.operators.graph.components import connected_components
 from vouchlens.operators.joins import lookup_join, with_group_totals
@@ -77,10 +77,12 @@ def _records(tables: Tables) -> DataFrame:
     leads = last_snapshots(tables, "lead_logs", "lead_id").selectExpr(
         "'lead' AS record_kind", "lead_id AS record_id", "lead_id AS known_id"
     )
+    node = F.expr("if(known_id != '', 'id:' || known_id, record_kind || ':' || record_id)")
     name = name_key("name")
     return stack([referees, members, leads]).withColumns(
         {
-            "node": F.expr("coalesce('id:' || known_id, 'referral:' || record_id)"),
+            "node": node,
+            "known_id": empty_to_null("known_id"),
             "name": F.when(~name.isin(*_PLACEHOLDER_NAMES), name),
             "phone": phone_key("phone"),
         }

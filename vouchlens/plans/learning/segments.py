@@ -48,7 +48,9 @@ def referrer_segments(
 
 def _cluster(referrers: DataFrame, segments: int, restarts: int) -> DataFrame:
     point = _standardized_point(referrers)
-    points = pin(referrers.groupBy(*_MEASURES).count().withColumn("features", point))
+    # Sorted, so that a seed picks the same starting centres in every run.
+    kinds = referrers.groupBy(*_MEASURES).count().sortWithinPartitions(*_MEASURES)
+    points = pin(kinds.withColumn("features", point))
     # Unlike the default solver, this one copes with having fewer points than segments.
     kmeans = KMeans(
         k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3, solver="row"

@@ -47,9 +47,9 @@ def write_summary_csv(rows: DataFrame, path: str, sort_column: str) -> DataFrame
 
     ``sort_column`` is left out of the file and of the returned rows, which are pinned.
     """
-    summary = pin(rows).coalesce(1).sortWithinPartitions(sort_column).drop(sort_column)
-    write_csv(summary, path)
-    return summary
+    summary = pin(rows)
+    write_csv(summary.coalesce(1).sortWithinPartitions(sort_column).drop(sort_column), path)
+    return summary.drop(sort_column)
 
 
 def read_csv(spark: SparkSession, path: str, null_marker: str = "") -> DataFrame:
