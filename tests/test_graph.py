@@ -83,6 +83,23 @@ def test_roots_of_a_deep_chain_and_of_nodes_caught_in_a_loop(spark):
     assert rows_of(traced) == [*expected, (2000, 1, 0, 2, 0)]
 
 
+def test_roots_of_a_forest_whose_branches_end_at_every_depth(strained):
+    dice = random.Random(1)
+    parents = {
+        node: node - dice.randint(1, min(node, 6)) if node and dice.random() > 0.01 else None
+        for node in range(600)
+    }
+    lines = {}
+    for node, parent in parents.items():
+        lines[node] = [*lines.get(parent, []), node]
+    sizes = Counter(ancestor for line in lines.values() for ancestor in line)
+    traced = trace_to_roots(frame(strained, parents.items(), node="bigint", parent="bigint"))
+    assert rows_of(traced) == [
+        (node, parents[node], line[0], len(line) - 1, sizes[node] - 1)
+        for node, line in lines.items()
+    ]
+
+
 def assert_finds_nearest_origins(spark, pairs, origins):
     best = {}
     for origin in origins:

@@ -26,6 +26,7 @@ def test_classification_reads_no_names_phones_or_leads(verbose, sample):
     plan = plan_of(audit.classify_referrals(verbose, sample))
     read = " ".join(re.findall(r"ReadSchema: (\S+)", plan))
     assert "name" not in read and "phone" not in read and "lead" not in read
+    assert "source_transaction_id" not in read
 
 
 def test_enrichment_scans_each_table_once_and_broadcasts_nothing_unchecked(verbose, odd):

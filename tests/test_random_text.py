@@ -6,6 +6,8 @@ import re
 from datetime import datetime, timezone
 from itertools import groupby
 
+import pytest
+
 from tests.support import frame
 from vouchlens.functions.csv_text import split_fields
 from vouchlens.functions.parsing import parse_timestamp
@@ -23,12 +25,13 @@ def assert_agrees(spark, expression, plain, texts):
     assert [(text, value) for text, value in rows.collect() if value != plain(text)] == []
 
 
-def test_title_case(spark):
+@pytest.mark.parametrize("alphabet", ["aZéÖßİǆ中ア𐐨1 '-\né́Ⅷⓐ😀§", "aAzZiI09  '-_@[`{$\\\t\n\0"])
+def test_title_case(spark, alphabet):
     def plain(text):
         runs = ((is_letters, "".join(run)) for is_letters, run in groupby(text, str.isalpha))
         return "".join(run[0].upper() + run[1:].lower() if word else run for word, run in runs)
 
-    assert_agrees(spark, title_case("text"), plain, random_texts("aZéÖßİǆ中ア𐐨1 '-\né\u0301Ⅷⓐ😀"))
+    assert_agrees(spark, title_case("text"), plain, random_texts(alphabet))
 
 
 def test_split_fields(spark):

@@ -1,5 +1,6 @@
 """CSV files, drop folders, versioned tables and working storage."""
 
+import random
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,6 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.support import assert_same_result, frame, read_rows, rows_of, run_sql
 from vouchlens import workspace
@@ -41,17 +43,48 @@ def test_a_hand_made_file_binds_by_header_name(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("value, is_split", [("one line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(
-    spark, tmp_path, monkeypatch, value, is_split
-):
+@pytest.fixture
+def splitting(spark, monkeypatch):
+    """A session in which a file of a few kilobytes counts as large."""
     monkeypatch.setattr(csv_files, "_SMALL_FILE_BYTES", 1000)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.mark.parametrize("value", ["one line", "two\nlines"])
+def test_a_large_file_is_split_even_among_many_small_ones(splitting, tmp_path, value):
     (tmp_path / "big.csv").write_text("id,text\n" + f'1,"{value}"\n' * 500)
-    rows = csv_files.read_csv(session, str(tmp_path / "big.csv"))
+    for number in range(10):
+        (tmp_path / f"small{number}.csv").write_text("id,text\n")
+    rows = csv_files.read_csv(splitting, str(tmp_path))
     assert rows_of(rows) == [("1", value)] * 500
-    assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_that_run_across_splits_stay_whole(splitting, tmp_path, line_end):
+    # Made up: fields full of quotes, commas and line breaks, beside stray quotes and blank lines.
+    dice = random.Random(0)
+    texts = ["".join(dice.choices('"",\n\n\r a#é\0', k=dice.randint(0, 9))) for _ in range(1200)]
+    records = [(f'{n:04}"', texts[n], None, texts[-n]) for n in range(600)]
+    records.append(("9999", "a very long note\n" * 200, None, ""))
+
+    def quote(text):
+        return "" if text is None else '"' + text.replace('"', '""') + '"'
+
+    lines = [",".join([size, *map(quote, others)]) for size, *others in records]
+    content = line_end.join(["﻿size,one,missing,other", "", *lines])
+    (tmp_path / "big.csv").write_bytes(content.encode())
+    assert rows_of(csv_files.read_csv(splitting, str(tmp_path / "big.csv"))) == records
+
+
+def test_large_parts_with_line_breaks_must_share_their_header(splitting, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n" + '1,"two\nlines"\n' * 100)
+    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
+    with pytest.raises(PySparkException, match="another header"):
+        csv_files.read_csv(splitting, str(tmp_path))
 
 
 def test_parts_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path):

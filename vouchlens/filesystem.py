@@ -41,11 +41,10 @@ def data_files(spark: SparkSession, path: str) -> Iterator[str]:
             yield entry.getPath().toString()
 
 
-def mean_file_size(spark: SparkSession, path: str) -> float:
-    """The size in bytes of the file at ``path``, or of an average file in that folder."""
+def total_size(spark: SparkSession, path: str) -> int:
+    """The size in bytes of the file at ``path``, or of all files in that folder."""
     storage, location = locate(spark, path)
-    summary = storage.getContentSummary(location)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+    return storage.getContentSummary(location).getLength()
 
 
 def first_line(spark: SparkSession, path: str) -> str:

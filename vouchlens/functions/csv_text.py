@@ -12,8 +12,10 @@ from vouchlens.functions.basic import ColumnOrName, as_column
 BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|[^,"]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_UNFINISHED_LINE = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
 
 def drop_byte_order_mark(line: ColumnOrName) -> Column:
@@ -21,6 +23,12 @@ def drop_byte_order_mark(line: ColumnOrName) -> Column:
     return F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", "")
 
 
+def ends_inside_quotes(line: ColumnOrName) -> Column:
+    """Whether a line's last field opens a quote and leaves it open. A stray quote opens none."""
+    text = as_column(line)
+    return text.contains('"') & text.rlike(_UNFINISHED_LINE)
+
+
 def split_fields(line: ColumnOrName) -> Column:
     """A line's unquoted fields, or null if it is not well formed.
 

@@ -44,7 +44,11 @@ def title_case(column: str) -> Column:
 
     Unlike ``initcap``, a new word starts after any non-letter: ``d'ovel-2x`` gives ``D'Ovel-2X``.
     """
-    # Digits and spaces have no case, so a run can take them along, which halves the runs in an id.
-    runs = rf"regexp_extract_all({quoted(column)}, r'\pL+[0-9 ]*|\PL+', 0)"
+    text = quoted(column)
+    # On ASCII, initcap is exact and fast once every word follows a space. § marks the added ones.
+    spaced = f"regexp_replace({text}, '[^A-Za-z ](?=[A-Za-z])', '$0§ ')"
+    of_ascii = f"replace(initcap({spaced}), '§ ', '')"
+    runs = rf"regexp_extract_all({text}, r'\pL+|\PL+', 0)"
     capitalized = r"if(run RLIKE r'^\pL', upper(left(run, 1)) || lower(substr(run, 2)), run)"
-    return F.expr(f"concat_ws('', transform({runs}, run -> {capitalized}))")
+    of_any_text = f"concat_ws('', transform({runs}, run -> {capitalized}))"
+    return F.expr(f"if(octet_length({text}) = length({text}), {of_ascii}, {of_any_text})")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchlens.operators.frames import stack
 from vouchlens.operators.joins import lookup_join
-from vouchlens.workspace import RollingPin
+from vouchlens.workspace import pin_and_count
 
 
 def trace_to_roots(parents: DataFrame) -> DataFrame:
@@ -12,9 +13,9 @@ def trace_to_roots(parents: DataFrame) -> DataFrame:
 
     Every parent must be listed as a node, and a root has a null parent. All three are null for a
     node whose parents run into a loop. Each pass doubles the distance that a node's pointer spans
-    and hands its subtree's count up that far, so a chain of depth d takes log2(d) passes.
+    and hands its subtree's count up that far, so a chain of depth d takes log2(d) passes. Later
+    passes see only the nodes that lie on such a long chain.
     """
-    storage = RollingPin()
     start = parents.selectExpr(
         "node",
         "parent",
@@ -22,18 +23,20 @@ def trace_to_roots(parents: DataFrame) -> DataFrame:
         "if(parent IS NULL, 0L, 1L) AS distance",
         "1L AS subtree",
     )
-    span = 1
-    state, climbing = storage.pin_and_count(start, where=F.col("distance") == span)
+    span, finished = 1, []
+    state, climbing = pin_and_count(start, where=F.col("distance") == span)
     while climbing:
         doubled = _double_pointers(state, span)
         span, climbing_before = 2 * span, climbing
-        state, climbing = storage.pin_and_count(doubled, where=F.col("distance") == span)
+        stored, climbing = pin_and_count(doubled, where=F.col("distance") == span)
+        finished.append(stored.where("is_finished"))
+        state = stored.where("NOT is_finished").drop("is_finished")
         # Depths have no gaps, so if nobody arrived in this pass, the others never will.
         if climbing == climbing_before:
             break
 
     arrived = F.col("distance") < span
-    return state.select(
+    return stack([*finished, state]).select(
         "node",
         "parent",
         F.when(arrived, F.col("ancestor")).alias("root"),
@@ -43,7 +46,10 @@ def trace_to_roots(parents: DataFrame) -> DataFrame:
 
 
 def _double_pointers(state: DataFrame, span: int) -> DataFrame:
-    """One pass. Beforehand, ``subtree`` counts the nodes fewer than ``span`` steps below."""
+    """One pass. Beforehand, ``subtree`` counts the nodes fewer than ``span`` steps below.
+
+    A node ``is_finished`` once it has found its root and nobody is ``span`` steps below it.
+    """
     climbers = state.where(F.col("distance") == span)
     above = state.selectExpr("node AS ancestor", "ancestor AS beyond", "distance AS further")
     moved = lookup_join(climbers, above, ["ancestor"], spread_by=["node"], how="inner").selectExpr(
@@ -56,5 +62,6 @@ def _double_pointers(state: DataFrame, span: int) -> DataFrame:
         moved.unionByName(state.where(F.col("distance") < span))
         .join(handed_up, "node", "left")
         .withColumn("subtree", F.expr("subtree + coalesce(received, 0)"))
+        .withColumn("is_finished", (F.col("distance") < 2 * span) & F.isnull("received"))
         .drop("received")
     )

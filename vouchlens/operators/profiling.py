@@ -1,16 +1,16 @@
 """Column profiles: rows, nulls and distinct values.
 
-Every cell becomes a ``(slot, value)`` row, where the slot stands for a table's column. Any number
-of tables and columns is then profiled by one scan of each table and one shared aggregation.
+Every cell becomes a row with its value and a ``slot``, which stands for a table's column. Any
+number of tables and columns is then profiled by one scan of each table and one shared aggregation.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchlens.functions.basic import sum_where
+from vouchlens.functions.basic import all_of, sum_where
 from vouchlens.operators.frames import constant_frame, stack
 from vouchlens.schemas import quoted
 
@@ -18,8 +18,8 @@ from vouchlens.schemas import quoted
 SKETCH_PRECISION = 14
 
 _NAME_SCHEMA = {"slot": "int", "table": "string", "column": "string", "dtype": "string"}
-
-_Encoder = Callable[[str, str], str]
+# A cell fills one of these fields. Printing numbers and times would cost more than counting them.
+_VALUE_SCHEMA = {"_number": "bigint", "_time": "timestamp_ntz", "_text": "string"}
 
 
 def profile_columns(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:
@@ -31,8 +31,7 @@ def profile_columns(tables: Mapping[str, DataFrame], exact: bool = True) -> Data
     """
     slots, cells = [], []
     for table, rows in tables.items():
-        encoded = _cells(rows, rows.dtypes, _as_text if exact else _as_hash)
-        cells.append(encoded.withColumn("slot", F.col("slot") + len(slots)))
+        cells.append(_cells(rows, rows.dtypes, first_slot=len(slots)))
         for column, dtype in rows.dtypes:
             slots.append((len(slots), table, column, dtype))
     counts = _exact_counts(stack(cells)) if exact else _estimated_counts(stack(cells))
@@ -54,42 +53,60 @@ def profile_tables(tables: Mapping[str, DataFrame], exact: bool = True) -> DataF
 def profile_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact counts of every other ``column`` within each group of ``keys``."""
     profiled = [(name, dtype) for name, dtype in rows.dtypes if name not in keys]
-    counts = _exact_counts(_cells(rows, profiled, _as_text, keys), keys)
+    counts = _exact_counts(_cells(rows, profiled, keys), keys)
     column = F.get(F.lit([name for name, _ in profiled]), "slot").alias("column")
     return counts.select(*keys, column, "num_rows", "null_count", "distinct_count")
 
 
 def _cells(
-    rows: DataFrame, columns: Sequence[tuple[str, str]], encode: _Encoder, keys: Sequence[str] = ()
+    rows: DataFrame,
+    columns: Sequence[tuple[str, str]],
+    keys: Sequence[str] = (),
+    first_slot: int = 0,
 ) -> DataFrame:
-    values = ", ".join(encode(quoted(name), dtype) for name, dtype in columns)
-    return rows.selectExpr(*map(quoted, keys), f"posexplode(array({values})) AS (slot, value)")
-
-
-def _as_text(column: str, dtype: str) -> str:
-    # Adding zero turns -0.0 into 0.0, the only equal values that print differently.
-    value = f"{column} + 0" if dtype in ("float", "double") else column
-    return f"CAST({value} AS string)"
-
-
-def _as_hash(column: str, _dtype: str) -> str:
-    # Sketches skip empty text, but not its hash.
-    return f"if({column} IS NULL, NULL, xxhash64({column}))"
+    fields = []
+    for slot, (name, dtype) in enumerate(columns, first_slot):
+        value = _value_field(quoted(name), dtype)
+        fields.append(str(slot))
+        fields += (f"CAST({value.get(key, 'NULL')} AS {to})" for key, to in _VALUE_SCHEMA.items())
+    cells = f"stack({len(columns)}, {', '.join(fields)}) AS (slot, {', '.join(_VALUE_SCHEMA)})"
+    return rows.selectExpr(*map(quoted, keys), cells)
+
+
+def _value_field(column: str, dtype: str) -> dict[str, str]:
+    match dtype:
+        case "boolean" | "tinyint" | "smallint" | "int" | "bigint":
+            return {"_number": column}
+        case "date":
+            return {"_number": f"unix_date({column})"}
+        case "timestamp_ntz":
+            return {"_time": column}
+        case "float" | "double":
+            # Adding zero turns -0.0 into 0.0, the only equal values that print differently.
+            return {"_text": f"{column} + 0"}
+        case _:
+            return {"_text": column}
+
+
+def _is_null() -> Column:
+    return all_of(map(F.isnull, _VALUE_SCHEMA))
 
 
 def _exact_counts(cells: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    per_value = cells.groupBy(*keys, "slot", "value").count()
+    per_value = cells.groupBy(*keys, "slot", *_VALUE_SCHEMA).count()
     return per_value.groupBy(*keys, "slot").agg(
         F.sum("count").alias("num_rows"),
-        sum_where(F.isnull("value"), "count").alias("null_count"),
-        F.count("value").alias("distinct_count"),
+        sum_where(_is_null(), "count").alias("null_count"),
+        F.count_if(~_is_null()).alias("distinct_count"),
     )
 
 
 def _estimated_counts(cells: DataFrame) -> DataFrame:
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_PRECISION))
+    # Sketches skip empty text, but not its hash.
+    hashed = F.when(~_is_null(), F.xxhash64(*_VALUE_SCHEMA))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_PRECISION))
     return cells.groupBy("slot").agg(
         F.count("*").alias("num_rows"),
-        F.count_if(F.isnull("value")).alias("null_count"),
-        F.least(estimate, F.count("value")).alias("distinct_count"),
+        F.count_if(_is_null()).alias("null_count"),
+        F.least(estimate, F.count_if(~_is_null())).alias("distinct_count"),
     )

@@ -39,7 +39,8 @@ class HotKeys:
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot values."""
-        return self._piece_count() > 1
+        values = ", ".join(f"{value}L" for value in self.pieces)
+        return F.expr(f"{_hash_of(self.columns)} IN ({values})") if values else F.lit(False)
 
     def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add a salt that scatters each hot value's rows by their ``by`` columns."""
@@ -54,7 +55,9 @@ class HotKeys:
         if not self.pieces:
             return F.lit(1)
         entries = ", ".join(f"{value}L, {count}" for value, count in self.pieces.items())
-        return F.expr(f"coalesce(try_element_at(map({entries}), {_hash_of(self.columns)}), 1)")
+        listed = F.expr(f"element_at(map({entries}), {_hash_of(self.columns)})")
+        # Spark searches a map entry by entry, so ordinary rows are kept away from it.
+        return F.when(self.is_hot(), listed).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:

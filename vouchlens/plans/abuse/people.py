@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from vouchlens.functions.basic import is_true
 from vouchlens.functions.text import name_key, phone_key
+from vouchlens.operators.joins import hot_keys_for_join, lookup_join
 from vouchlens.operators.similarity import one_edit_pairs
 from vouchlens.plans.audit.lookups import REFERRER_IDENTITY, REWARD, referrals_with
-from vouchlens.sources.tables import Source, open_tables
+from vouchlens.sources.tables import Source, Tables, open_tables
 
 
 def shared_referee_phones(spark: SparkSession, source: Source) -> DataFrame:
     """Phones given on several referrals, with the identities, referrers and members behind them."""
     tables = open_tables(spark, source).referrals_where("referee_phone != ''")
     shared = (
-        tables.referrals.groupBy(phone_key("referee_phone").alias("phone"))
+        _with_recurring_phone(tables)
+        .groupBy("phone")
         .agg(
             F.count("*").alias("referrals"),
             F.count_distinct("referee_id").alias("referees"),
@@ -96,3 +98,18 @@ def with_self_referral_flags(joined: DataFrame) -> DataFrame:
             "same_name": is_true(name_key("referee_name") == F.col("referrer_name_key")),
         }
     )
+
+
+def _with_recurring_phone(tables: Tables) -> DataFrame:
+    """The referrals whose ``phone`` is on several rows; most are spared the distinct counts."""
+    phone = phone_key("referee_phone").alias("phone")
+    uses = tables["user_referrals"].select(phone)
+    recurring = uses.groupBy("phone").count().where("count > 1").select("phone")
+    return lookup_join(
+        tables.referrals.select("*", phone),
+        recurring,
+        ["phone"],
+        spread_by=["referral_id"],
+        how="left_semi",
+        hot=hot_keys_for_join(uses, recurring, ["phone"]),
+    )

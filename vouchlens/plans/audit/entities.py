@@ -59,9 +59,8 @@ def leads_of(tables: Tables) -> DataFrame:
 
 def newest_logs(log_rows: DataFrame, scope: Sequence[str] = (), **measures: Column) -> DataFrame:
     """Each referral's newest log. An undated log counts as newest; ties go to the highest id."""
-    order = [F.isnull("created_at"), "created_at", "id"]
     attributed = log_rows.where(F.isnotnull("user_referral_id"))
-    return latest_per_key(attributed, [*scope, "user_referral_id"], order, **measures)
+    return latest_per_key(attributed, [*scope, "user_referral_id"], _log_order(), **measures)
 
 
 def grant_time() -> Column:
@@ -71,10 +70,18 @@ def grant_time() -> Column:
 
 def latest_logs_of(tables: Tables) -> DataFrame:
     """Each referral's newest log, with ``reward_granted_at`` and its number of ``logs``."""
-    log_rows = tables["user_referral_logs"]
-    if "reward_granted_at" not in log_rows.columns:
-        log_rows = log_rows.withColumn("reward_granted_at", grant_time())
-    return newest_logs(log_rows, tables.scope, logs=F.count("*"))
+    return newest_logs(_logs_with_grant_time(tables), tables.scope, logs=F.count("*"))
+
+
+def grants_of(tables: Tables) -> DataFrame:
+    """Only the ``reward_granted_at`` of :func:`latest_logs_of`, which is much less to shuffle."""
+    newest = F.max(F.struct(*_log_order(), "reward_granted_at"))
+    return (
+        _logs_with_grant_time(tables)
+        .where(F.isnotnull("user_referral_id"))
+        .groupBy(*tables.scope, F.col("user_referral_id").alias("referral_id"))
+        .agg(newest["reward_granted_at"].alias("reward_granted_at"))
+    )
 
 
 def staff_labels_of(tables: Tables) -> DataFrame:
@@ -82,3 +89,14 @@ def staff_labels_of(tables: Tables) -> DataFrame:
     decided = tables["referral_reviews"].where(F.isnotnull("is_fraud"))
     latest = latest_per_key(decided, [*tables.scope, "referral_id"], ["reviewed_at", "review_id"])
     return latest.select(*tables.scope, "referral_id", F.col("is_fraud").alias("label"))
+
+
+def _log_order() -> list[Column]:
+    return [F.isnull("created_at"), F.col("created_at"), F.col("id")]
+
+
+def _logs_with_grant_time(tables: Tables) -> DataFrame:
+    log_rows = tables["user_referral_logs"]
+    if "reward_granted_at" in log_rows.columns:
+        return log_rows
+    return log_rows.withColumn("reward_granted_at", grant_time())

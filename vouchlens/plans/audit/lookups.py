@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from vouchlens.functions.parsing import extract_number
 from vouchlens.functions.text import name_key, phone_key
 from vouchlens.operators.frames import with_prefix
-from vouchlens.operators.joins import hot_keys_for_joins, lookup_joins
+from vouchlens.operators.joins import hot_keys_for_joins, lookup_joins, prune_to_keys
 from vouchlens.plans.audit.entities import (
+    grants_of,
     last_snapshots,
-    latest_logs_of,
     leads_of,
     members_of,
     staff_labels_of,
@@ -48,6 +48,20 @@ def referrals_with(tables: Tables, *lookups: Lookup) -> DataFrame:
     return joined
 
 
+def tables_for_batch(tables: Tables, batch: DataFrame) -> Tables:
+    """The tables with a pinned batch as the referrals, and the rules' lookups cut to what it names.
+
+    For a small batch, those lookups are then scanned but hardly shuffled.
+    """
+    keys = {
+        "user_referral_logs": "referral_id AS user_referral_id",
+        "paid_transactions": "transaction_id",
+        "user_logs": "referrer_id AS user_id",
+    }
+    pruned = {name: prune_to_keys(tables[name], batch.selectExpr(keys[name])) for name in keys}
+    return tables.replacing(user_referrals=batch, **pruned)
+
+
 def _statuses(tables: Tables) -> DataFrame:
     return tables["user_referral_statuses"].selectExpr(
         *tables.scope, "id AS user_referral_status_id", "description AS referral_status"
@@ -67,12 +81,6 @@ def _rewards(tables: Tables) -> DataFrame:
     )
 
 
-def _grants(tables: Tables) -> DataFrame:
-    return latest_logs_of(tables).selectExpr(
-        *tables.scope, "user_referral_id AS referral_id", "reward_granted_at"
-    )
-
-
 def _payments(tables: Tables) -> DataFrame:
     return tables.payments.selectExpr("*", "true AS payment_found")
 
@@ -118,7 +126,7 @@ def _referred_leads(tables: Tables) -> DataFrame:
 
 STATUS = Lookup("user_referral_statuses", "user_referral_status_id", _statuses)
 REWARD = Lookup("referral_rewards", "referral_reward_id", _rewards)
-GRANT = Lookup("user_referral_logs", "referral_id", _grants)
+GRANT = Lookup("user_referral_logs", "referral_id", grants_of)
 PAYMENT = Lookup("paid_transactions", "transaction_id", _payments)
 REFERRER = Lookup("user_logs", "referrer_id", _referrers)
 REFERRER_IDENTITY = Lookup("user_logs", "referrer_id", _referrer_identities)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vouchlens.operators.joins import prune_to_keys
 from vouchlens.operators.latest import latest_per_key
+from vouchlens.plans.audit.lookups import tables_for_batch
 from vouchlens.plans.audit.verdicts import classified_referrals, is_valid
 from vouchlens.schemas import REFERRAL_SCHEMA, Schema
 from vouchlens.sources.parquet import replace_table
@@ -61,7 +62,7 @@ def refresh_changed_verdicts(
             )
         )
     touched = pin(superseding_versions(verdicts.read(), tables["referral_updates"]))
-    reclassified = classified_referrals(tables.replacing(user_referrals=touched))
+    reclassified = classified_referrals(tables_for_batch(tables, touched))
     verdicts.upsert(reclassified.select("*", "superseded.initial_reason"))
     return replace_table(_changes(verdicts.read()), f"{folder}/verdict_changes")
 

@@ -11,9 +11,10 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.filesystem import data_files, escape_glob, exists, first_line, mean_file_size
-from vouchlens.functions.csv_text import BYTE_ORDER_MARK
+from vouchlens.filesystem import data_files, escape_glob, exists, first_line, total_size
+from vouchlens.functions.csv_text import BYTE_ORDER_MARK, ends_inside_quotes
 from vouchlens.schemas import ddl
+from vouchlens.sources.text_files import read_records
 from vouchlens.workspace import pin
 
 _DIALECT = {
@@ -62,19 +63,21 @@ def read_csv(spark: SparkSession, path: str, null_marker: str = "") -> DataFrame
     first_files = list(islice(data_files(spark, path), 2))
     if not first_files:
         return spark.range(0).select()
-    names = _column_names(first_line(spark, first_files[0]))
-    reader = spark.read.schema(ddl(dict.fromkeys(names, "string"))).options(**_DIALECT)
-    return reader.csv(
-        escape_glob(path),
-        nullValue=null_marker or _UNUSED_MARKER,
-        enforceSchema=len(first_files) == 1,
-        multiLine=not _worth_splitting(spark, path),
-    )
+    header = first_line(spark, first_files[0]).removeprefix(BYTE_ORDER_MARK)
+    schema = ddl(dict.fromkeys(_column_names(header), "string"))
+    options = {**_DIALECT, "nullValue": null_marker or _UNUSED_MARKER}
+    must_split = _has_large_file(spark, path)
+    if must_split and _has_line_break_in_a_field(spark, path):
+        # Spark's own reader would hand each such file to a single task.
+        fields = F.from_csv("record", schema, options).alias("fields")
+        return pin(_data_records(spark, path, header).select(fields).select("fields.*"))
+    reader = spark.read.schema(schema).options(**options, multiLine=not must_split)
+    return reader.csv(escape_glob(path), enforceSchema=len(first_files) == 1)
 
 
 def _column_names(header: str) -> list[str]:
     """A header's names, with a stand-in for any that is blank or repeats an earlier one."""
-    names = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]))
+    names = next(csv.reader([header]))
     if not names:
         raise ValueError("A CSV file must start with its header.")
     folded = [name.lower() for name in names]
@@ -84,13 +87,21 @@ def _column_names(header: str) -> list[str]:
     ]
 
 
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether the files are large and no quoted field runs over a line break.
-
-    Only then can several tasks share a file. A record that continues on the next line leaves an
-    odd number of quotes on its first.
-    """
-    if mean_file_size(spark, path) <= _SMALL_FILE_BYTES:
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    if total_size(spark, path) <= _SMALL_FILE_BYTES:
         return False
-    quotes = F.regexp_count("value", F.lit('"'))
-    return spark.read.text(escape_glob(path)).where(quotes % 2 == 1).isEmpty()
+    sizes = spark.read.format("binaryFile").load(escape_glob(path)).select("length")
+    return not sizes.where(F.col("length") > _SMALL_FILE_BYTES).isEmpty()
+
+
+def _has_line_break_in_a_field(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(escape_glob(path)).where(ends_inside_quotes("value")).isEmpty()
+
+
+def _data_records(spark: SparkSession, path: str, header: str) -> DataFrame:
+    wrong_header = F.raise_error(F.concat(F.lit("This part has another header: "), "file_path"))
+    return read_records(spark, escape_glob(path)).where(
+        F.when(F.col("record_no") > 1, F.col("record") != "")
+        .when(F.col("record") == header, False)
+        .otherwise(wrong_header)
+    )

@@ -1,27 +1,23 @@
 """Folders of raw CSV files as the ``export_lines`` table."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from vouchlens.filesystem import escape_glob
 from vouchlens.operators.ordered import number_rows
 from vouchlens.schemas import TABLE_SCHEMAS
 from vouchlens.sources.tables import Tables, tables_of
+from vouchlens.sources.text_files import LINE_ORDER, read_lines
 from vouchlens.workspace import pin
 
 
 def read_drop_folders(spark: SparkSession, root: str) -> Tables:
     """Open ``<root>/<drop_id>/*.csv``, where a drop id is a number, with one row per line.
 
-    Nothing is parsed here, so no broken file can fail the read. A large file is split among tasks,
-    and its lines are numbered by where their split starts and their place in it.
+    Nothing is parsed here, so no broken file can fail the read.
     """
-    lines = spark.read.text(f"{escape_glob(root)}/[0-9]*/*.csv").selectExpr(
-        "try_cast(element_at(split(_metadata.file_path, '/'), -2) AS bigint) AS drop_id",
-        "_metadata.file_name",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place",
-        "value AS line_text",
-    )
-    in_drops = lines.where("drop_id IS NOT NULL")
-    numbered = number_rows(in_drops, ["split_start", "place"], "line_no", ["drop_id", "file_name"])
+    lines = read_lines(spark, f"{escape_glob(root)}/[0-9]*/*.csv")
+    drop_id = F.element_at(F.split("file_path", "/"), -2).try_cast("bigint")
+    in_drops = lines.withColumn("drop_id", drop_id).where("drop_id IS NOT NULL").drop("file_path")
+    numbered = number_rows(in_drops, LINE_ORDER, "line_no", ["drop_id", "file_name"])
     return tables_of(spark, {"export_lines": pin(numbered.select(*TABLE_SCHEMAS["export_lines"]))})

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.operators.joins import prune_to_keys
+from vouchlens.plans.audit.lookups import tables_for_batch
 from vouchlens.plans.audit.verdicts import classified_referrals, is_invalid
 from vouchlens.schemas import Schema
-from vouchlens.sources.tables import Tables, open_tables
+from vouchlens.sources.tables import open_tables
 from vouchlens.streaming.job import Pace, StreamJob, first_arrivals
 from vouchlens.workspace import RollingPin
 
@@ -29,7 +29,8 @@ def stream_classify_referrals(
     scratch = RollingPin()
 
     def classify(batch: DataFrame, version: int) -> None:
-        classified = scratch.pin(classified_referrals(_tables_for(batch, stored)).select(*_VERDICT))
+        tables = tables_for_batch(stored, batch)
+        classified = scratch.pin(classified_referrals(tables).select(*_VERDICT))
         verdicts.append(classified, version)
         alerts.append(classified.where(is_invalid()), version)
 
@@ -61,14 +62,3 @@ def stream_velocity_alerts(
     # Counts only grow, so an alert may be updated but is never withdrawn.
     alerts = windows.where(F.col("referrals") >= threshold)
     return job.keep_current(alerts, "alerts", ["referrer_id", "window_start"])
-
-
-def _tables_for(batch: DataFrame, stored: Tables) -> Tables:
-    """The stored tables with a batch as the referrals, and the large ones cut to what it names."""
-    keys = {
-        "user_referral_logs": "referral_id AS user_referral_id",
-        "paid_transactions": "transaction_id",
-        "user_logs": "referrer_id AS user_id",
-    }
-    pruned = {name: prune_to_keys(stored[name], batch.selectExpr(keys[name])) for name in keys}
-    return stored.replacing(user_referrals=batch, **pruned)
