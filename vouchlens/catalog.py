@@ -14,6 +14,7 @@ JOB_PACKAGES = (
     "plans.history",
     "plans.rule_studies",
     "plans.abuse",
+    "plans.rewards",
     "plans.metrics",
     "plans.network",
     "plans.sketches",

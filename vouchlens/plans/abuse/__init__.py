@@ -1,6 +1,7 @@
 """Abuse that shows only across referrals, where the row-by-row fraud rules cannot see it."""
 
 from vouchlens.plans.abuse.bursts import club_volume_spikes, referrer_velocity
+from vouchlens.plans.abuse.chronology import events_before_referral
 from vouchlens.plans.abuse.grants import grant_state_at_payment, reward_grant_reconciliation
 from vouchlens.plans.abuse.payments import match_unlinked_payments, reused_transactions
 from vouchlens.plans.abuse.people import (
@@ -12,6 +13,7 @@ from vouchlens.plans.abuse.people import (
 
 __all__ = [
     "club_volume_spikes",
+    "events_before_referral",
     "first_referrer_attribution",
     "grant_state_at_payment",
     "match_unlinked_payments",

@@ -105,6 +105,11 @@ def is_new_membership() -> Column:
     return fold("transaction_type") == "new"
 
 
+def has_granted_days() -> Column:
+    """Whether free days were handed out for the referral."""
+    return F.isnotnull("reward_granted_at") & (F.col("num_reward_days") > 0)
+
+
 def reward_tests(paid_at: str = "transaction_at", calendar: Calendar = F.col) -> dict[str, Column]:
     """The tests, by name, that a rewarded referral must all pass. A null result is a failure."""
     referral_clock = calendar("referral_at")

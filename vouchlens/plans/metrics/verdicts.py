@@ -13,7 +13,12 @@ from vouchlens.plans.audit.enrichment import category_of_source
 from vouchlens.plans.audit.layout import FILL_VALUES
 from vouchlens.plans.audit.local_times import with_zones
 from vouchlens.plans.audit.lookups import LEAD
-from vouchlens.plans.audit.verdicts import ALL_REASONS, classified_referrals, is_invalid
+from vouchlens.plans.audit.verdicts import (
+    ALL_REASONS,
+    classified_referrals,
+    has_granted_days,
+    is_invalid,
+)
 from vouchlens.sources.tables import Source, open_tables
 from vouchlens.workspace import pin
 
@@ -59,7 +64,7 @@ def reward_days_ledger(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source).referrals_where("referral_reward_id IS NOT NULL")
     return (
         classified_referrals(tables)
-        .where("reward_granted_at IS NOT NULL AND num_reward_days > 0")
+        .where(has_granted_days())
         .groupBy(
             F.col("referrer_homeclub").alias("club"),
             month_of(to_default_zone("reward_granted_at")).alias("grant_month"),

@@ -2,7 +2,7 @@
 
 from vouchlens.plans.quality.links import lookup_key_fanout, referential_integrity
 from vouchlens.plans.quality.profiles import monthly_referral_profile, profile_catalog
-from vouchlens.plans.quality.times import parse_lead_times, timezone_audit
+from vouchlens.plans.quality.times import parse_lead_times, repaired_payment_times, timezone_audit
 
 __all__ = [
     "lookup_key_fanout",
@@ -10,5 +10,6 @@ __all__ = [
     "parse_lead_times",
     "profile_catalog",
     "referential_integrity",
+    "repaired_payment_times",
     "timezone_audit",
 ]

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchlens.functions.basic import is_true
 from vouchlens.functions.parsing import parse_timestamp
 from vouchlens.functions.text import empty_to_null, strip
-from vouchlens.functions.zones import is_known_zone
+from vouchlens.functions.times import date_of
+from vouchlens.functions.zones import first_zone, is_known_zone, to_local
 from vouchlens.operators.frames import stack
 from vouchlens.operators.joins import lookup_join
-from vouchlens.sources.tables import Source, open_tables
+from vouchlens.sources.tables import Source, Tables, open_tables
 from vouchlens.workspace import pin
 
 
@@ -29,38 +31,70 @@ def timezone_audit(spark: SparkSession, source: Source) -> DataFrame:
 
     Rows with a missing or invalid zone get wrong local times; ``usual_zone`` is the likely repair.
     """
+    recorded = _recorded_zones(open_tables(spark, source))
+    joined = lookup_join(recorded, _usual_zones(recorded), ["club"], spread_by=["zone"])
+    return joined.select(*recorded.columns, "usual_zone")
+
+
+def repaired_payment_times(spark: SparkSession, source: Source) -> DataFrame:
+    """Payments that reports put on the wrong clock, with their time in the club's usual zone.
+
+    Only a missing or invalid zone is repaired. ``changes_day`` marks the payments that thereby
+    move to another business day.
+    """
     tables = open_tables(spark, source)
-    recorded = pin(
-        stack(
-            [
-                _zones(tables["user_logs"], "user_logs", "homeclub", "timezone_homeclub"),
-                _zones(tables["lead_logs"], "lead_logs", "preferred_location", "timezone_location"),
-                _zones(
-                    tables.payments,
-                    "paid_transactions",
-                    "transaction_location",
-                    "timezone_transaction",
-                ),
-            ]
+    doubtful = (
+        tables["paid_transactions"]
+        .where(~is_true(is_known_zone("timezone_transaction")))
+        .select(
+            "transaction_id",
+            strip("transaction_location").alias("club"),
+            F.col("timezone_transaction").alias("recorded_zone"),
+            "transaction_at",
         )
-        .groupBy("source_table", "club", "zone")
-        .agg(F.count("*").alias("num_rows"))
-        .withColumn(
-            "zone_state",
-            F.when(F.isnull("zone"), "missing")
-            .when(is_known_zone("zone"), "valid")
-            .otherwise("invalid"),
+        .distinct()
+    )
+    usual = _usual_zones(_recorded_zones(tables))
+    return (
+        lookup_join(doubtful, usual, ["club"], spread_by=["transaction_id"], how="inner")
+        .withColumn("reported_zone", first_zone("recorded_zone"))
+        .select(
+            "transaction_id",
+            "club",
+            "recorded_zone",
+            "usual_zone",
+            to_local("transaction_at", "reported_zone").alias("reported_at"),
+            to_local("transaction_at", "usual_zone").alias("repaired_at"),
         )
+        .where("reported_at != repaired_at")
+        .withColumn("changes_day", date_of("reported_at") != date_of("repaired_at"))
     )
-    usual = (
+
+
+def _recorded_zones(tables: Tables) -> DataFrame:
+    """The rows of each table per club and zone, pinned."""
+    mentions = [
+        _zones(tables["user_logs"], "user_logs", "homeclub", "timezone_homeclub"),
+        _zones(tables["lead_logs"], "lead_logs", "preferred_location", "timezone_location"),
+        _zones(
+            tables.payments, "paid_transactions", "transaction_location", "timezone_transaction"
+        ),
+    ]
+    counts = stack(mentions).groupBy("source_table", "club", "zone").count()
+    state = F.when(F.isnull("zone"), "missing").when(is_known_zone("zone"), "valid")
+    named = counts.withColumnRenamed("count", "num_rows")
+    return pin(named.withColumn("zone_state", state.otherwise("invalid")))
+
+
+def _usual_zones(recorded: DataFrame) -> DataFrame:
+    """Each club's most frequent valid zone, ties to the smaller name."""
+    return (
         recorded.where("zone_state = 'valid'")
         .groupBy("club", "zone")
         .agg(F.sum("num_rows").alias("num_rows"))
         .groupBy("club")
         .agg(F.min_by("zone", F.struct(-F.col("num_rows"), "zone")).alias("usual_zone"))
     )
-    joined = lookup_join(recorded, usual, ["club"], spread_by=["zone"])
-    return joined.select(*recorded.columns, "usual_zone")
 
 
 def _zones(rows: DataFrame, table: str, club: str, zone: str) -> DataFrame:

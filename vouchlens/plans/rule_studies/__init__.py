@@ -5,6 +5,7 @@ from vouchlens.plans.rule_studies.coverage import (
     masked_violations,
     rule_precision,
 )
+from vouchlens.plans.rule_studies.decisions import staff_decision_reversals
 from vouchlens.plans.rule_studies.what_if import clock_tolerance_impact, local_calendar_impact
 
 __all__ = [
@@ -13,4 +14,5 @@ __all__ = [
     "local_calendar_impact",
     "masked_violations",
     "rule_precision",
+    "staff_decision_reversals",
 ]
