@@ -32,6 +32,8 @@ def start_test_session() -> SparkSession:
         {
             "spark.master": "local[*,4]",
             "spark.driver.memory": "8g",
+            # One JVM compiles the code of some thousand queries.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
         }
     )

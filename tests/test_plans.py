@@ -5,9 +5,16 @@ import re
 import pytest
 
 from tests.support import plan_of
-from vouchlens.plans import audit
+from vouchlens.plans import audit, rule_studies
 from vouchlens.plans.audit.verdicts import fully_valid_referrals
+from vouchlens.plans.exports.lines import check_lines
+from vouchlens.plans.exports.records import typed_records
+from vouchlens.schemas import AUDIT_FILES
 from vouchlens.sources.tables import open_tables
+from vouchlens.workspace import pin
+
+# The JVM only interprets a method with more bytecode than this.
+LARGEST_COMPILED_METHOD = 8000
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +57,15 @@ def test_the_first_tier_is_narrowed_at_the_scan(verbose, sample):
     plan = plan_of(fully_valid_referrals(open_tables(verbose, sample)))
     pushed = re.search(r"PushedFilters: \[(.*?)\]", scan_of(plan, "user_referrals"))[1]
     assert "IsNotNull(referral_reward_id)" in pushed and "IsNotNull(transaction_id)" in pushed
+
+
+def test_the_widest_stages_are_small_enough_to_be_compiled(spark, sample, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    checked = pin(check_lines(open_tables(session, sample)["export_lines"]))
+    for table in AUDIT_FILES:
+        typed_records(checked, table).explain("codegen")
+    for job in (audit.classify_referrals, rule_studies.local_calendar_impact):
+        job(session, sample).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD

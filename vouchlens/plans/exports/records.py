@@ -28,15 +28,17 @@ def typed_records(checked: DataFrame, table: str) -> DataFrame:
     becomes null too, and ``unreadable`` counts those on each row.
     """
     schema = TABLE_SCHEMAS[table]
-    texts = {name: _field(name) for name in schema}
+    names = list(schema)
+    values = {name: _PARSERS[dtype](f"{name}_text") for name, dtype in schema.items()}
     derived = {}
     if table == "user_referral_logs":
         # Older exports name the flag differently; newer ones record the time of the grant.
-        texts["is_reward_granted"] = _if_delivered(
-            "is_reward_granted", texts["is_reward_granted"], _field("reward_granted")
+        names += ["reward_granted", "reward_granted_at"]
+        values["is_reward_granted"] = _if_delivered(
+            "is_reward_granted", values["is_reward_granted"], parse_flag("reward_granted_text")
         )
         derived["reward_granted_at"] = _if_delivered(
-            "reward_granted_at", parse_timestamp(_field("reward_granted_at")), grant_time()
+            "reward_granted_at", parse_timestamp("reward_granted_at_text"), grant_time()
         )
 
     was_lost = (
@@ -46,18 +48,23 @@ def typed_records(checked: DataFrame, table: str) -> DataFrame:
     )
     return (
         checked.where(is_accepted() & (F.col("file_name") == AUDIT_FILES[table]))
-        .withColumns({f"{name}_text": text for name, text in texts.items()})
-        .withColumns({name: _PARSERS[dtype](f"{name}_text") for name, dtype in schema.items()})
+        .select("drop_id", "line_no", "header", _texts_under(names).alias("texts"))
+        .withColumns({f"{name}_text": F.get("texts", index) for index, name in enumerate(names)})
+        .withColumns(values)
         .withColumns({**derived, "unreadable": add_up(was_lost)})
         .select("drop_id", "line_no", *schema, *derived, "unreadable")
     )
 
 
-def _field(name: str) -> Column:
-    """The text under a header name; null if the column is absent or the value missing."""
-    text = f"get(fields, CAST(array_position(header, '{name}') AS int) - 1)"
-    spellings = ", ".join(f"'{spelling}'" for spelling in MISSING_SPELLINGS)
-    return F.expr(f"if({text} IN ({spellings}), NULL, {text})")
+def _texts_under(names: list[str]) -> Column:
+    """The text under each header name; null if the column is absent or the value missing.
+
+    An expression for each name would make the generated method too large for the JVM to compile.
+    """
+    found = F.transform(
+        F.lit(names), lambda name: F.get("fields", F.array_position("header", name).cast("int") - 1)
+    )
+    return F.transform(found, lambda text: F.when(~text.isin(*MISSING_SPELLINGS), text))
 
 
 def _if_delivered(name: str, value: Column, fallback: Column) -> Column:

@@ -1,5 +1,7 @@
 """Referrers who behave unlike the others, found without labels."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +55,10 @@ def referrer_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     aspects = {f"{aspect}_score": add_up(map(F.col, names)) for aspect, names in _HABITS.items()}
     named_scores = (F.expr(f"struct({name} AS score, '{name}' AS name)") for name in habits)
     strongest = F.greatest(*named_scores)
-    scored = referrers.withColumns(surprises).select(
+    rates = {name: F.col(name) / F.col("referrals") for name in habits}
+    evidence = F.expr(f"referrals * {_MOST_EVIDENCE} / (referrals + {_MOST_EVIDENCE - 1})")
+    weighed = referrers.withColumns({**rates, "evidence": evidence}).withColumns(surprises)
+    scored = weighed.select(
         "referrer_id",
         "referrals",
         *(score.alias(name) for name, score in aspects.items()),
@@ -64,10 +69,9 @@ def referrer_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _surprise(habit: str, usual_rate: float) -> Column:
-    """The divergence of the referrer's rate from the usual one, times the evidence for it."""
-    referrals = F.col("referrals")
-    rate = F.col(habit) / referrals
-    shown = rate * F.ln(rate / usual_rate)
-    not_shown = F.when(rate < 1, (1 - rate) * F.ln((1 - rate) / (1 - usual_rate))).otherwise(0)
-    evidence = referrals * _MOST_EVIDENCE / (referrals + _MOST_EVIDENCE - 1)
-    return F.when(rate > usual_rate, evidence * (shown + not_shown)).otherwise(0.0)
+    """The divergence of the referrer's rate from the usual one, times the ``evidence`` for it."""
+    rate = F.col(habit)
+    shown = rate * (F.ln(rate) - math.log(usual_rate))
+    not_shown = F.when(rate < 1, (1 - rate) * (F.ln(1 - rate) - math.log1p(-usual_rate)))
+    divergence = shown + not_shown.otherwise(0.0)
+    return F.when(rate > usual_rate, F.col("evidence") * divergence).otherwise(0.0)

@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchlens.functions.basic import all_of
 from vouchlens.functions.zones import to_local
 from vouchlens.plans.audit.local_times import with_zones
 from vouchlens.plans.audit.lookups import LEAD, RULE_LOOKUPS, referrals_with
-from vouchlens.plans.audit.verdicts import verdict_reason
+from vouchlens.plans.audit.verdicts import reward_tests, verdict_reason
 from vouchlens.sources.tables import Source, open_tables
 
+# Only these tests of the main valid rule read the calendar, and no other rule does.
+_CALENDAR_TESTS = ("same_month", "membership")
+
 
 def clock_tolerance_impact(
     spark: SparkSession, source: Source, tolerances: Sequence[int] = (1, 60, 3600)
@@ -32,14 +36,22 @@ def clock_tolerance_impact(
 
 def local_calendar_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Referrals whose verdict changes when months and expiry days are read in local time."""
-    # Only the main valid rule reads the calendar, and only granted rewards can meet it.
     tables = open_tables(spark, source).referrals_where("referral_reward_id IS NOT NULL")
-    joined = referrals_with(tables, *RULE_LOOKUPS, LEAD)
-    granted = with_zones(joined.where("reward_value > 0 AND reward_granted_at IS NOT NULL"))
-    local_reason = verdict_reason(calendar=lambda utc: to_local(utc, "referral_zone"))
-    return granted.select(
-        "referral_id",
-        "referral_zone",
-        verdict_reason().alias("utc_reason"),
-        local_reason.alias("local_reason"),
-    ).where("utc_reason != local_reason")
+    tests, local_tests = reward_tests(), reward_tests(calendar=_local_clock)
+    passes_in_utc = all_of(tests[name] for name in _CALENDAR_TESTS)
+    passes_locally = all_of(local_tests[name] for name in _CALENDAR_TESTS)
+    passes_the_rest = all_of(test for name, test in tests.items() if name not in _CALENDAR_TESTS)
+    return (
+        with_zones(referrals_with(tables, *RULE_LOOKUPS, LEAD))
+        .where(passes_the_rest & (passes_in_utc != passes_locally))
+        .select(
+            "referral_id",
+            "referral_zone",
+            verdict_reason().alias("utc_reason"),
+            verdict_reason(calendar=_local_clock).alias("local_reason"),
+        )
+    )
+
+
+def _local_clock(utc: str) -> Column:
+    return to_local(utc, "referral_zone")
