@@ -9,6 +9,7 @@ import pytest
 from tests.support import read_csv_records
 from vouchlens import cli
 from vouchlens.catalog import all_jobs
+from vouchlens.streaming.job import Pace
 
 
 def test_list_describes_every_job(capsys):
@@ -46,6 +47,19 @@ def test_options_take_the_types_of_the_jobs_parameters():
     }
 
 
+def test_every_jobs_options_can_be_given_including_lists_and_a_streams_pace():
+    jobs = all_jobs()
+    assert all(cli.parse_options(job, []) == {} for job in jobs.values())
+    assert cli.parse_options(jobs["clock_tolerance_impact"], ["tolerances=5,300"]) == {
+        "tolerances": [5, 300]
+    }
+    given = ["threshold=3", "poll_every=1 minute", "files_per_batch=20"]
+    assert cli.parse_options(jobs["stream_velocity_alerts"], given) == {
+        "threshold": 3,
+        "pace": Pace(files_per_batch=20, poll_every="1 minute"),
+    }
+
+
 @pytest.mark.parametrize(
     "arguments", [["tiered_quota", "--set", "size=1"], ["stream_latest_log", "--format", "csv"]]
 )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_result, make_tables, run_sql, sample_folder
+from tests.support import assert_same_result, make_tables, read_rows, run_sql, sample_folder
 from vouchlens.plans import learning
 from vouchlens.sources.tables import open_tables
 from vouchlens.specs import expand
@@ -200,6 +200,28 @@ def test_identities_join_misspellings_but_not_households_or_namesakes(spark, tmp
     assert person["nameless0"] == person["named0"]
 
 
+def test_referees_whose_ids_are_held_out_are_recognized_again(spark, sample):
+    tables = open_tables(spark, sample)
+    masked_id = F.expr("if(crc32(referral_id) % 5 = 0, 'masked-' || referral_id, referee_id)")
+    masked = tables["user_referrals"].withColumn("referee_id", masked_id)
+    resolved = learning.referee_identity_resolution(spark, tables.replacing(user_referrals=masked))
+    # A lead has neither a name nor a phone to be recognized by.
+    records = resolved.where("known_id IS NOT NULL AND record_kind != 'lead'").collect()
+
+    true_id = {row["referral_id"]: row["referee_id"] for row in read_rows(sample, "user_referrals")}
+    person = {row["known_id"]: row["person_id"] for row in records}
+    known_people = {name for known_id, name in person.items() if not known_id.startswith("masked-")}
+    cases = [
+        (person[f"masked-{referral_id}"], person[referee_id])
+        for referral_id, referee_id in true_id.items()
+        if f"masked-{referral_id}" in person and referee_id in person
+    ]
+    recognized = sum(found == wanted for found, wanted in cases)
+    assert len(cases) > 200
+    assert recognized >= 0.85 * len(cases)
+    assert recognized >= 0.95 * sum(found in known_people for found, _ in cases)
+
+
 @pytest.mark.parametrize("name", learning.__all__)
 def test_odd_and_empty_tables_give_complete_scores(spark, odd, empty, name):
     job = getattr(learning, name)

@@ -3,12 +3,13 @@
     python -m vouchlens list
     python -m vouchlens run referral_audit_run --input exports/today --output audits/today
     python -m vouchlens run review_queue --input warehouse --output queues --set size=100
+    python -m vouchlens run stream_latest_log --input inbox --output state --set poll_every="1 hour"
 """
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,16 @@ from vouchlens.sources.csv_folder import read_csv_folder
 from vouchlens.sources.drop_folders import read_drop_folders
 from vouchlens.sources.parquet import replace_table
 from vouchlens.sources.tables import Source
+from vouchlens.streaming.job import Pace
 
 _READERS = {"csv": read_csv_folder, "drops": read_drop_folders}
 _OPTION_PARSERS = {
     int: int,
+    int | None: int,
     float: float,
     str: str,
+    str | None: str,
+    Sequence[int]: lambda numbers: [int(number) for number in numbers.split(",")],
     date: date.fromisoformat,
     timedelta: lambda seconds: timedelta(seconds=float(seconds)),
 }
@@ -69,19 +74,28 @@ def describe_jobs() -> str:
 
 
 def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
-    """Turn ``name=value`` texts into the typed keyword arguments of a job."""
-    parsers = {
-        name: _OPTION_PARSERS[parameter.annotation]
-        for name, parameter in inspect.signature(job).parameters.items()
-        if parameter.default is not parameter.empty and parameter.annotation in _OPTION_PARSERS
-    }
+    """Turn ``name=value`` texts into the typed keyword arguments of a job.
+
+    A streaming job also takes the fields of its :class:`~vouchlens.streaming.job.Pace`.
+    """
+    pace_parsers = _option_parsers(Pace) if "pace" in inspect.signature(job).parameters else {}
+    parsers = {**_option_parsers(job), **pace_parsers}
     options = {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
         if name not in parsers:
             raise ValueError(f"{job.__name__} has no option {name!r}; it has {sorted(parsers)}.")
         options[name] = parsers[name](text)
-    return options
+    pace = {name: options.pop(name) for name in pace_parsers if name in options}
+    return {**options, "pace": Pace(**pace)} if pace else options
+
+
+def _option_parsers(target: Callable) -> dict[str, Callable[[str], object]]:
+    return {
+        name: _OPTION_PARSERS[parameter.annotation]
+        for name, parameter in inspect.signature(target).parameters.items()
+        if parameter.default is not parameter.empty and name not in ("output", "pace")
+    }
 
 
 def _takes_open_tables(job: Job) -> bool:
@@ -109,6 +123,6 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="a job option; give dates as YYYY-MM-DD and durations in seconds",
+        help="a job option; give dates as YYYY-MM-DD, durations in seconds and lists with commas",
     )
     return parser

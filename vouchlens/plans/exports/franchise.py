@@ -8,14 +8,11 @@ from vouchlens.plans.audit.priority import REPORT_QUOTA
 from vouchlens.plans.audit.report import write_report
 from vouchlens.plans.exports.lines import check_lines, rejected_lines, without_accepted_text
 from vouchlens.plans.exports.records import typed_records
-from vouchlens.schemas import AUDIT_FILES
+from vouchlens.schemas import AUDIT_FILES, RECORD_KEYS
 from vouchlens.sources.parquet import replace_table
 from vouchlens.sources.tables import Source, Tables, open_tables
 from vouchlens.workspace import output_folder, pin
 
-# The column that identifies a record, for the tables in which it is not ``id``.
-_RECORD_KEYS = {"user_referrals": "referral_id", "paid_transactions": "transaction_id"}
-
 
 def franchise_drop_reports(
     spark: SparkSession, source: Source, output: str | None = None, quota: int = REPORT_QUOTA
@@ -45,7 +42,7 @@ def franchise_drop_reports(
 
 def _last_records(checked: DataFrame, table: str) -> DataFrame:
     """One table across all drops. Of a drop's records with the same key, the last line stands."""
-    key = _RECORD_KEYS.get(table, "id")
+    key = RECORD_KEYS[table]
     records = typed_records(checked.where(F.col("file_kind") == AUDIT_FILES[table]), table)
     identified = records.drop("unreadable").where(F.isnotnull(key))
     return latest_per_key(identified, ["drop_id", key], ["line_no"]).drop("line_no")

@@ -88,6 +88,13 @@ AUDIT_FILES: Mapping[str, str] = {
     "lead_logs": "lead_log.csv",
 }
 
+# The column that identifies a record in each of them. Rows that share it must be exact copies.
+RECORD_KEYS: Mapping[str, str] = {
+    **dict.fromkeys(AUDIT_FILES, "id"),
+    "user_referrals": "referral_id",
+    "paid_transactions": "transaction_id",
+}
+
 
 def quoted(name: str) -> str:
     """A column name as Spark SQL text, whatever characters it holds."""
