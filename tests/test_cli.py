@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import read_csv_records
+from tests.support import assert_meets_specification, read_csv_records
 from vouchlens import cli
 from vouchlens.catalog import all_jobs
 from vouchlens.streaming.job import Pace
@@ -29,6 +29,15 @@ def test_a_job_without_outputs_of_its_own_is_stored_under_its_name(spark, sample
     assert spark.read.parquet(str(tmp_path / "review_queue")).count() == 12
 
 
+def test_jobs_run_together_each_get_a_folder(spark, odd, tmp_path):
+    jobs = ["referral_details", "referrer_segments", "rewards_owed"]
+    cli.main(["together", *jobs, "--input", odd, "--output", str(tmp_path)])
+    assert sorted(path.name for path in tmp_path.iterdir()) == jobs
+    for path in (tmp_path / "rewards_owed", tmp_path / "referral_details" / "referral_details"):
+        assert_meets_specification(spark.read.parquet(str(path)), path.name, odd)
+    assert "segment" in spark.read.parquet(str(tmp_path / "referrer_segments/referrers")).columns
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_job_reads_a_csv_folder(tmp_path):
     (tmp_path / "user_referrals.csv").write_text("referral_id\nr1\nr2\n")
@@ -61,8 +70,13 @@ def test_every_jobs_options_can_be_given_including_lists_and_a_streams_pace():
 
 
 @pytest.mark.parametrize(
-    "arguments", [["tiered_quota", "--set", "size=1"], ["stream_latest_log", "--format", "csv"]]
+    "arguments",
+    [
+        ["run", "tiered_quota", "--set", "size=1"],
+        ["run", "stream_latest_log", "--format", "csv"],
+        ["together", "tiered_quota", "stream_latest_log"],
+    ],
 )
 def test_mistakes_are_reported_before_anything_runs(arguments):
     with pytest.raises(SystemExit):
-        cli.main(["run", *arguments, "--input", "unused", "--output", "unused"])
+        cli.main([*arguments, "--input", "unused", "--output", "unused"])

@@ -191,6 +191,7 @@ def test_identities_join_misspellings_but_not_households_or_namesakes(spark, tmp
         lead_logs=[{"id": 1, "lead_id": "id2"}],
     )
     people = learning.referee_identity_resolution(spark, tables, str(tmp_path)).collect()
+    assert spark.read.parquet(str(tmp_path / "people")).count() == len(people)
     person = {row["record_id"]: row["person_id"] for row in people}
     as_one = {record for record in person if person[record] == "id1"}
     assert as_one == {"ring1", "ring2", "ring3", "moved", "member", "id2"}

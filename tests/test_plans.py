@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import plan_of
 from vouchlens.plans import audit, rule_studies
+from vouchlens.plans.audit.lookups import joined_once
 from vouchlens.plans.audit.verdicts import fully_valid_referrals
 from vouchlens.plans.exports.lines import check_lines
 from vouchlens.plans.exports.records import typed_records
@@ -59,6 +60,14 @@ def test_the_first_tier_is_narrowed_at_the_scan(verbose, sample):
     assert "IsNotNull(referral_reward_id)" in pushed and "IsNotNull(transaction_id)" in pushed
 
 
+def test_after_a_shared_join_classification_is_one_narrow_scan_until_a_table_changes(verbose, odd):
+    tables = joined_once(open_tables(verbose, odd))
+    plan = plan_of(audit.classify_referrals(verbose, tables))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "phone" not in plan
+    changed = tables.replacing(user_logs=tables["user_logs"].where("id > 5"))
+    assert "/user_logs.parquet" in plan_of(audit.classify_referrals(verbose, changed))
+
+
 def test_the_widest_stages_are_small_enough_to_be_compiled(spark, sample, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

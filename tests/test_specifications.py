@@ -5,7 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_meets_specification
-from vouchlens.catalog import all_jobs
+from vouchlens.catalog import all_jobs, jobs_in
+from vouchlens.plans.audit.lookups import joined_once
+from vouchlens.sources.tables import open_tables
 from vouchlens.specs import specification_files
 
 SPECIFIED_JOBS = [name for name in all_jobs() if name in specification_files()]
@@ -40,6 +42,21 @@ def test_job_meets_its_specification(results, data, name):
     assert data == "empty" or rows.num_rows > 0
 
 
+@pytest.mark.parametrize(
+    "package",
+    ["abuse", "audit", "history", "metrics", "quality", "rewards", "rule_studies", "steps"],
+)
+def test_sharing_one_join_changes_no_result(spark, odd, package):
+    tables = joined_once(open_tables(spark, odd))
+    jobs = jobs_in(f"plans.{package}")
+
+    def check(name):
+        assert_meets_specification(jobs[name](spark, tables), name, odd)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        assert list(pool.map(check, jobs.keys() & SPECIFIED_JOBS))
+
+
 def test_only_jobs_with_tests_of_their_own_lack_a_specification():
     unspecified = {job.__module__ for name, job in all_jobs().items() if name not in SPECIFIED_JOBS}
     tested_by_property = (".learning.", ".sketches.", ".audit.dictionary", ".audit.run", ".groups")

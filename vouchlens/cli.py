@@ -1,9 +1,10 @@
-"""Run any job by name.
+"""Run jobs by name.
 
     python -m vouchlens list
     python -m vouchlens run referral_audit_run --input exports/today --output audits/today
     python -m vouchlens run review_queue --input warehouse --output queues --set size=100
     python -m vouchlens run stream_latest_log --input inbox --output state --set poll_every="1 hour"
+    python -m vouchlens together referral_report rewards_owed --input warehouse --output nightly
 """
 
 import argparse
@@ -15,13 +16,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchlens.catalog import JOB_PACKAGES, Job, all_jobs, jobs_in
+from vouchlens.plans.audit.lookups import joined_once
 from vouchlens.session import build_session
 from vouchlens.sources.csv_folder import read_csv_folder
 from vouchlens.sources.drop_folders import read_drop_folders
 from vouchlens.sources.parquet import replace_table
-from vouchlens.sources.tables import Source
+from vouchlens.sources.tables import Source, open_tables
 from vouchlens.streaming.job import Pace
 
+logger = logging.getLogger(__name__)
+
 _READERS = {"csv": read_csv_folder, "drops": read_drop_folders}
 _OPTION_PARSERS = {
     int: int,
@@ -41,28 +45,43 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         print(describe_jobs())
         return
-    job = all_jobs()[arguments.job]
+    jobs = [all_jobs()[name] for name in arguments.jobs]
+    is_single = arguments.command == "run"
     try:
-        options = parse_options(job, arguments.set)
+        options = parse_options(jobs[0], arguments.set) if is_single else {}
     except ValueError as error:
         parser.error(str(error))
-    if arguments.format and not _takes_open_tables(job):
-        parser.error(f"{arguments.job} has a fixed input format.")
+    for job in jobs:
+        if (arguments.format or not is_single) and not _takes_open_tables(job):
+            parser.error(f"{job.__name__} opens its own input; run it alone and without --format.")
 
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("vouchlens").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     reader = _READERS.get(arguments.format)
     source = reader(spark, arguments.input) if reader else arguments.input
-    run_job(spark, job, source, arguments.output, options).show(truncate=40)
+    if is_single:
+        run_job(spark, jobs[0], source, arguments.output, options).show(truncate=40)
+    else:
+        run_together(spark, jobs, source, arguments.output)
 
 
 def run_job(spark: SparkSession, job: Job, source: Source, output: str, options: dict) -> DataFrame:
     """Run a job. One that writes nothing of its own has its rows stored under its name."""
-    if "output" in inspect.signature(job).parameters:
+    logger.info("Running %s into %s.", job.__name__, output)
+    if _has_own_outputs(job):
         return job(spark, source, output, **options)
     return replace_table(job(spark, source, **options), f"{output}/{job.__name__}")
 
 
+def run_together(spark: SparkSession, jobs: Sequence[Job], source: Source, output: str) -> None:
+    """Join the audit's tables once and run batch jobs on that, each into a folder of its name."""
+    tables = joined_once(open_tables(spark, source))
+    for job in jobs:
+        folder = f"{output}/{job.__name__}" if _has_own_outputs(job) else output
+        run_job(spark, job, tables, folder, {})
+
+
 def describe_jobs() -> str:
     """Every job with the first line of its documentation, by package."""
     lines = []
@@ -98,6 +117,10 @@ def _option_parsers(target: Callable) -> dict[str, Callable[[str], object]]:
     }
 
 
+def _has_own_outputs(job: Job) -> bool:
+    return "output" in inspect.signature(job).parameters
+
+
 def _takes_open_tables(job: Job) -> bool:
     source = inspect.signature(job).parameters.get("source")
     return source is not None and source.annotation == Source
@@ -110,14 +133,16 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
-    run.add_argument("--input", required=True, help="the folder to read")
-    run.add_argument("--output", required=True, help="the folder to write")
-    run.add_argument(
-        "--format",
-        choices=sorted(_READERS),
-        help="read seven CSV tables, or numbered folders of raw CSV files, instead of Parquet",
-    )
+    together = commands.add_parser("together", help="run several batch jobs on one shared join")
+    for command, job_count in ((run, 1), (together, "+")):
+        command.add_argument("jobs", nargs=job_count, choices=sorted(all_jobs()), metavar="JOB")
+        command.add_argument("--input", required=True, help="the folder to read")
+        command.add_argument("--output", required=True, help="the folder to write")
+        command.add_argument(
+            "--format",
+            choices=sorted(_READERS),
+            help="read seven CSV tables, or numbered folders of raw CSV files, instead of Parquet",
+        )
     run.add_argument(
         "--set",
         action="append",

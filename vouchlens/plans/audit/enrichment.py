@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from vouchlens.functions.text import title_case
 from vouchlens.plans.audit.lookups import (
+    AUDIT_LOOKUPS,
     LEAD,
     REFERRED_MEMBER,
     REFERRER,
     REWARD,
-    RULE_LOOKUPS,
     referrals_with,
 )
 from vouchlens.sources.tables import Source, open_tables
@@ -45,7 +45,7 @@ ENRICHED_COLUMNS = (
 
 def enrich_referrals(spark: SparkSession, source: Source) -> DataFrame:
     """The seven tables cleaned and joined into one row per referral, with times in UTC."""
-    joined = referrals_with(open_tables(spark, source), *RULE_LOOKUPS, LEAD)
+    joined = referrals_with(open_tables(spark, source), *AUDIT_LOOKUPS)
     return with_descriptive_columns(joined).select(*ENRICHED_COLUMNS)
 
 

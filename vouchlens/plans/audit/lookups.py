@@ -18,6 +18,7 @@ from vouchlens.plans.audit.entities import (
     staff_labels_of,
 )
 from vouchlens.sources.tables import Tables
+from vouchlens.workspace import pin
 
 
 @dataclass(frozen=True)
@@ -35,12 +36,16 @@ def referrals_with(tables: Tables, *lookups: Lookup) -> DataFrame:
     The keys of all lookups too large to broadcast are measured together, in one narrow scan of the
     stored referrals, and their hot values (a house account, "no payment") are salted.
     """
-    by_key = {}
+    joined, by_key = tables.referrals, {}
     for lookup in lookups:
-        by_key.setdefault((*tables.scope, lookup.key), []).append(lookup.rows(tables))
+        rows = lookup.rows(tables)
+        if tables.joined is not None and lookup in AUDIT_LOOKUPS:
+            joined = tables.joined.select(*dict.fromkeys([*joined.columns, *rows.columns]))
+        else:
+            by_key.setdefault((*tables.scope, lookup.key), []).append(rows)
 
     # Lookups by referral id go first, to reuse the partitioning that removing copies leaves behind.
-    joined, by_id = tables.referrals, (*tables.scope, "referral_id")
+    by_id = (*tables.scope, "referral_id")
     for rows in by_key.pop(by_id, []):
         joined = joined.join(rows, list(by_id), "left")
     for key, hot in hot_keys_for_joins(tables["user_referrals"], by_key).items():
@@ -48,6 +53,14 @@ def referrals_with(tables: Tables, *lookups: Lookup) -> DataFrame:
     return joined
 
 
+def joined_once(tables: Tables) -> Tables:
+    """The same tables with the audit's joins done now and pinned, for several jobs to share.
+
+    A job then scans only the columns that it needs of the result, instead of joining again.
+    """
+    return tables.with_joined(pin(referrals_with(tables, *AUDIT_LOOKUPS)))
+
+
 def tables_for_batch(tables: Tables, batch: DataFrame) -> Tables:
     """The tables with a pinned batch as the referrals, and the rules' lookups cut to what it names.
 
@@ -136,6 +149,8 @@ STAFF_LABEL = Lookup("referral_reviews", "referral_id", staff_labels_of)
 
 # All that the fraud rules read.
 RULE_LOOKUPS = (GRANT, STATUS, REWARD, PAYMENT, REFERRER)
+# All that the report reads.
+AUDIT_LOOKUPS = (*RULE_LOOKUPS, LEAD)
 
 
 def referrer_clubs(tables: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchlens.plans.audit.enrichment import category_of_source
 from vouchlens.plans.audit.layout import FILL_VALUES
-from vouchlens.plans.audit.lookups import LEAD, RULE_LOOKUPS, referrals_with
+from vouchlens.plans.audit.lookups import AUDIT_LOOKUPS, referrals_with
 from vouchlens.plans.audit.verdicts import verdict_reason
 from vouchlens.schemas import AUDIT_FILES
 from vouchlens.sources.tables import Source, open_tables
@@ -22,18 +22,17 @@ def verdicts_with_missing_files(spark: SparkSession, source: Source) -> DataFram
     every referral is classified seven times, each time with other columns blanked.
     """
     tables = open_tables(spark, source)
-    lookups = (*RULE_LOOKUPS, LEAD)
     blanked = {}
-    for lookup in lookups:
+    for lookup in AUDIT_LOOKUPS:
         logger.warning("Auditing as if %s were missing.", AUDIT_FILES[lookup.table])
         is_present = F.col("missing_table") != lookup.table
         supplied = set(lookup.rows(tables).columns) - {*tables.scope, lookup.key}
         blanked |= {name: F.when(is_present, F.col(name)) for name in supplied}
 
-    scenarios = F.lit(["none", *(lookup.table for lookup in lookups)])
+    scenarios = F.lit(["none", *(lookup.table for lookup in AUDIT_LOOKUPS)])
     category = F.coalesce(category_of_source(), F.lit(FILL_VALUES["referral_source_category"]))
     return (
-        referrals_with(tables, *lookups)
+        referrals_with(tables, *AUDIT_LOOKUPS)
         .withColumn("missing_table", F.explode(scenarios))
         .withColumns(blanked)
         .groupBy(

@@ -37,7 +37,8 @@ def referee_identity_resolution(
 
     There is a row for each referral's referee, each member and each lead (``record_kind`` and
     ``record_id``), with the ``known_id`` it came under. A person is named after their smallest
-    known id. What was learned about each kind of agreement is written to ``evidence``.
+    known id. These rows are written to ``people``, and what was learned about each kind of
+    agreement to ``evidence``.
     """
     records = pin(_records(open_tables(spark, source)))
     pairs = pin(_compare(_candidate_pairs(records)))
@@ -55,7 +56,8 @@ def referee_identity_resolution(
         person_id=F.coalesce(F.min("known_id"), F.min("node")),
         person_records=F.count("*"),
     )
-    return people.select("record_kind", "record_id", "known_id", "person_id", "person_records")
+    resolved = people.select("record_kind", "record_id", "known_id", "person_id", "person_records")
+    return replace_table(resolved, f"{folder}/people")
 
 
 def _records(tables: Tables) -> DataFrame:

@@ -23,8 +23,9 @@ def referrer_segments(
 ) -> DataFrame:
     """Cluster referrers by volume, success, invalid verdicts and claimed payments.
 
-    Each segment's size and mean values are written to ``segments``. Referrers with equal measures
-    are clustered as one weighted point, so the iterations run on far fewer rows than referrers.
+    The result is written to ``referrers``, and each segment's size and mean values to ``segments``.
+    Referrers with equal measures are clustered as one weighted point, so the iterations run on far
+    fewer rows than referrers.
     """
     tables = open_tables(spark, source).referrals_where("referrer_id IS NOT NULL")
     events = (is_successful(), is_invalid(), F.isnotnull("transaction_id"))
@@ -39,11 +40,13 @@ def referrer_segments(
     else:
         clustered = referrers.withColumn("segment", F.lit(0))
 
-    summary = clustered.groupBy("segment").agg(
+    folder = output_folder(spark, output, "referrer_segments")
+    stored = replace_table(clustered, f"{folder}/referrers")
+    summary = stored.groupBy("segment").agg(
         F.count("*").alias("referrers"), *(F.avg(name).alias(f"mean_{name}") for name in _MEASURES)
     )
-    replace_table(summary, f"{output_folder(spark, output, 'referrer_segments')}/segments")
-    return clustered
+    replace_table(summary, f"{folder}/segments")
+    return stored
 
 
 def _cluster(referrers: DataFrame, segments: int, restarts: int) -> DataFrame:

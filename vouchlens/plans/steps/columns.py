@@ -7,7 +7,7 @@ from vouchlens.operators.profiling import profile_tables
 from vouchlens.plans.audit.enrichment import category_of_source, with_descriptive_columns
 from vouchlens.plans.audit.entities import members_of
 from vouchlens.plans.audit.layout import FILL_VALUES
-from vouchlens.plans.audit.lookups import GRANT, LEAD, REWARD, RULE_LOOKUPS, referrals_with
+from vouchlens.plans.audit.lookups import AUDIT_LOOKUPS, GRANT, LEAD, REWARD, referrals_with
 from vouchlens.sources.csv_folder import read_csv_table, write_csv_table
 from vouchlens.sources.tables import Source, open_tables
 from vouchlens.workspace import output_folder
@@ -48,7 +48,7 @@ def reward_columns(spark: SparkSession, source: Source) -> DataFrame:
 
 def filled_referrals(spark: SparkSession, source: Source) -> DataFrame:
     """The twelve report columns whose gaps are filled, for every referral."""
-    joined = referrals_with(open_tables(spark, source), *RULE_LOOKUPS, LEAD)
+    joined = referrals_with(open_tables(spark, source), *AUDIT_LOOKUPS)
     return with_descriptive_columns(joined).select("referral_id", *FILL_VALUES).fillna(FILL_VALUES)
 
 

@@ -16,32 +16,51 @@ class Tables:
 
     ``scope`` names columns that every table carries and that divide the data into independent
     programs, such as the folder a franchise delivered. The audit matches nothing across scopes.
+
+    ``joined``, if there is one, holds each referral once with its lookups already attached.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame], scope: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        scope: Sequence[str] = (),
+        joined: DataFrame | None = None,
+    ) -> None:
         self._open_table = cache(open_table)
         self.scope = tuple(scope)
+        self.joined = joined
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as it is stored, repeated rows included."""
         return self._open_table(name)
 
     def replacing(self, **frames: DataFrame) -> "Tables":
-        """The same tables with some of them exchanged."""
+        """The same tables with some of them exchanged, and so without a stale ``joined``."""
         return Tables(lambda name: frames[name] if name in frames else self[name], self.scope)
 
+    def with_joined(self, joined: DataFrame) -> "Tables":
+        """The same tables with a ``joined`` that was computed from them."""
+        return Tables(self._open_table, self.scope, joined)
+
     def referrals_where(self, condition: Column | str) -> "Tables":
         """The same tables with fewer referrals. The filter applies at the scan, before all else."""
-        return self.replacing(user_referrals=self["user_referrals"].where(condition))
+        fewer = self.replacing(user_referrals=self["user_referrals"].where(condition))
+        return fewer if self.joined is None else fewer.with_joined(self.joined.where(condition))
 
     def referral_columns(self, *columns: Column | str) -> DataFrame:
         """Each referral once, with only its id and ``columns``; cheaper than :attr:`referrals`."""
-        return self["user_referrals"].select(*self.scope, "referral_id", *columns).distinct()
+        wanted = (*self.scope, "referral_id", *columns)
+        if self.joined is not None:
+            return self.joined.select(*wanted)
+        return self["user_referrals"].select(*wanted).distinct()
 
     @property
     def referrals(self) -> DataFrame:
         """Each referral once. A referral id recurs only on exact copies of its row."""
-        return self["user_referrals"].dropDuplicates([*self.scope, "referral_id"])
+        stored = self["user_referrals"]
+        if self.joined is not None:
+            return self.joined.select(*stored.columns)
+        return stored.dropDuplicates([*self.scope, "referral_id"])
 
     @property
     def payments(self) -> DataFrame:
