@@ -25,7 +25,7 @@ def assert_agrees(spark, expression, plain, texts):
     assert [(text, value) for text, value in rows.collect() if value != plain(text)] == []
 
 
-@pytest.mark.parametrize("alphabet", ["aZéÖßİǆ中ア𐐨1 '-\né́Ⅷⓐ😀§", "aAzZiI09  '-_@[`{$\\\t\n\0"])
+@pytest.mark.parametrize("alphabet", ["aZéÖßİǆ中ア𐐨1 '-\né\u0301Ⅷⓐ😀§", "aAzZiI09  '-_@[`{$\\\t\n\0"])
 def test_title_case(spark, alphabet):
     def plain(text):
         runs = ((is_letters, "".join(run)) for is_letters, run in groupby(text, str.isalpha))

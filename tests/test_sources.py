@@ -75,7 +75,7 @@ def test_records_that_run_across_splits_stay_whole(splitting, tmp_path, line_end
         return "" if text is None else '"' + text.replace('"', '""') + '"'
 
     lines = [",".join([size, *map(quote, others)]) for size, *others in records]
-    content = line_end.join(["﻿size,one,missing,other", "", *lines])
+    content = line_end.join(["\ufeffsize,one,missing,other", "", *lines])
     (tmp_path / "big.csv").write_bytes(content.encode())
     assert rows_of(csv_files.read_csv(splitting, str(tmp_path / "big.csv"))) == records
 

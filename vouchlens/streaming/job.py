@@ -59,10 +59,18 @@ class StreamJob:
         """An output table. Writing to it under a batch's version happens exactly once."""
         return VersionedTable(self._spark, f"{self.folder}/{name}", schema, keys)
 
-    def run(self, stream: DataFrame, handle: BatchHandler) -> None:
-        """Pass each batch of new or changed rows to ``handle``, which may read it many times."""
+    def run(
+        self,
+        stream: DataFrame,
+        handle: BatchHandler,
+        condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> None:
+        """Pass each batch of new or changed rows to ``handle``, which may read it many times.
+
+        The batch is pinned for that; ``condense`` can shrink it first.
+        """
         batches = RollingPin()
-        self._execute(stream, lambda batch, version: handle(batches.pin(batch), version))
+        self._execute(stream, lambda batch, version: handle(batches.pin(condense(batch)), version))
 
     def keep_current(self, totals: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Run a streaming aggregation into a table with one row per key, and return the table."""

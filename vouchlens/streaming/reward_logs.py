@@ -55,17 +55,19 @@ def stream_log_retry_sessions(
     job = StreamJob(spark, "stream_log_retry_sessions", source, output, pace)
     key = ["user_referral_id"]
     sessions = job.table("sessions", _SESSION, key)
+    counts = {"logs": F.count("*"), "grants": F.count_if("is_reward_granted")}
 
-    def extend(batch: DataFrame, version: int) -> None:
-        counts = {"logs": F.count("*"), "grants": F.count_if("is_reward_granted")}
-        fragments = session_fragments(batch, key, "created_at", gap, **counts)
-        touched = batch.select(*key).distinct()
+    def to_fragments(batch: DataFrame) -> DataFrame:
+        return session_fragments(batch, key, "created_at", gap, **counts)
+
+    def extend(fragments: DataFrame, version: int) -> None:
+        touched = fragments.select(*key).distinct()
         stored = sessions.read(before=version).join(touched, key, "left_semi")
         merged = merge_sessions(stack([fragments, stored]), key, gap, summed=list(counts))
         sessions.replace(touched, merged, version)
 
     logs = job.read("user_referral_logs").select(*key, "created_at", "is_reward_granted")
-    job.run(logs.dropna(subset=[*key, "created_at"]), extend)
+    job.run(logs.dropna(subset=[*key, "created_at"]), extend, condense=to_fragments)
     return sessions.read()
 
 
