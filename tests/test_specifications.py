@@ -22,7 +22,7 @@ def results(request, spark, strained, sample, odd, empty):
     selected = [
         (item.callspec.params["data"], item.callspec.params["name"])
         for item in request.session.items
-        if item.module is request.module and hasattr(item, "callspec")
+        if item.module is request.module and request.fixturename in item.fixturenames
     ]
 
     def run(data, name):
