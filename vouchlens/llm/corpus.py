@@ -36,11 +36,12 @@ class Corpus:
 
     def texts(self, *extra: Column) -> DataFrame:
         """Each row's ``key``, ``text``, and ``rank`` in the order of ids. None is ever null."""
-        return on_all_cores(self.rows).select(*self._identity(), whole_text().alias("text"), *extra)
-
-    def ids(self) -> DataFrame:
-        """Each row's ``key``, ``rank`` and ``doc_id``."""
-        return self.rows.select(*self._identity(), "doc_id")
+        return on_all_cores(self.rows).select(
+            F.col(self.key).cast("long").alias("key"),
+            F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK)).alias("rank"),
+            whole_text().alias("text"),
+            *extra,
+        )
 
     def shares(self, share_bytes: int) -> int:
         """Into how many parts the text must be divided for each to have ``share_bytes``."""
@@ -55,10 +56,6 @@ class Corpus:
         attached = with_fields(joined, F.col(name)).drop(name)
         return attached if self.key == "doc_id" else attached.drop(self.key)
 
-    def _identity(self) -> list[Column]:
-        rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK))
-        return [F.col(self.key).cast("long").alias("key"), rank.alias("rank")]
-
     @cached_property
     def _text_bytes(self) -> int:
         # A row counts for a few bytes itself, so that empty texts cannot pile up without limit.
@@ -70,6 +67,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """Like :func:`whole_text`, with U+FFFD for bytes that are not UTF-8, for tasks that decode."""
+    return F.make_valid_utf8(whole_text())
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that ``rows`` does not have."""
     taken = {name.lower() for name in rows.columns}

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from vouchlens.llm.arrays import offsets_of, owners, ranges
 from vouchlens.llm.byte_bpe import encode_texts
-from vouchlens.llm.corpus import Corpus, whole_text
+from vouchlens.llm.corpus import Corpus, valid_text
 
 _GROUP_BYTES = 16 << 20
 _ID = np.dtype("<u4")
@@ -61,7 +61,7 @@ def pack_documents(
         F.pmod(F.xxhash64(key), corpus.shares(_GROUP_BYTES)).alias("group"),
         key.alias("key"),
         F.col("doc_id").cast("long"),
-        whole_text().alias("text"),
+        valid_text().alias("text"),
     )
     return dealt.groupBy("group").applyInArrow(pack_group, _PIECE_SCHEMA)
 
