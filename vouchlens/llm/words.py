@@ -50,10 +50,8 @@ class Words:
         return np.diff(self.offsets)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, which is the same in all tasks."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return distinct.view(np.int64)[self.ids]
+        """The hash of every word."""
+        return spelling_hashes(self.vocabulary)[self.ids]
 
     def translate(self, translations: pa.ListArray) -> pa.ListArray:
         """Each text with its words replaced by the lists given for the vocabulary."""
@@ -61,6 +59,12 @@ class Words:
         return lists_of(replaced.flatten(), np.diff(replaced.offsets.to_numpy()[self.offsets]))
 
 
+def spelling_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, which is the same in all tasks."""
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
+
+
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, end to end, and the offsets of the texts in them."""
     binary = texts.cast(pa.binary())
