@@ -11,15 +11,22 @@ from pyspark.sql import functions as F
 from vouchlens.llm.corpus import whole_text
 from vouchlens.llm.expressions import words_of
 from vouchlens.llm.line_dedup import drop_repeated_lines
+from vouchlens.llm.near_duplicates import group_near_duplicates
+from vouchlens.llm.neighbours import nearest_neighbours
 from vouchlens.llm.packing import pack_documents
 from vouchlens.llm.quality import domain_of, judge_quality
 from vouchlens.llm.secret_scan import PATTERN_KINDS, find_secrets
+from vouchlens.llm.sentence_pieces import decode_pieces, encode_pieces
 from vouchlens.llm.sharding import assign_shards, shard_of
 from vouchlens.llm.substring_dedup import drop_repeated_passages
+from vouchlens.llm.toxicity import fit_toxicity, score_toxicity
 
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
+QUERY_STRIDE = 50
+TOXIC_FROM = 0.3
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -32,6 +39,12 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours, among all embeddings, of those whose id is divisible by 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_STRIDE == 0))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot among 40 shards, and its shard if one is added."""
     described = read_table(spark, folder).select(
@@ -44,6 +57,23 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(described, SHARDS).withColumn("grown_shard", grown)
 
 
+def piece_encodings(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model_file = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
+    return encode_pieces(read_table(spark, folder), model_file).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_pieces"),
+        (decode_pieces(F.col("ids"), model_file) == whole_text()).alias("round_trips"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 on five-word shingles."""
+    grouped = group_near_duplicates(read_table(spark, folder))
+    return grouped.select("doc_id", "n_shingles", "component_id", "is_representative")
+
+
 def passage_removals(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier ones, and what is left."""
     cleaned = drop_repeated_passages(read_table(spark, folder))
@@ -97,6 +127,18 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out quarter."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    docs, labels = read_table(spark, folder), read_table(spark, folder, "labels")
+    return score_toxicity(docs, fit_toxicity(docs, labels.where(fold != 2))).select(
+        "doc_id",
+        fold.eqNullSafe(2).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens."""
     pieces = pack_documents(read_table(spark, folder), tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
