@@ -172,7 +172,7 @@ def _is_original(words: Words) -> np.ndarray:
 
 
 def _train(words: Words, toxic: np.ndarray, base_rate: float, training: Training) -> ToxicityModel:
-    """Minimize the log loss of each document's worst window, on as many toxic as clean documents."""
+    """Minimize the log loss of documents' worst windows, on as many toxic as clean documents."""
     random = np.random.default_rng(training.seed)
     network, embeddings = AttentiveGru.initial(FEATURES, training.units, random), Embeddings()
     optimizer = Adam(network.weights)
@@ -180,25 +180,41 @@ def _train(words: Words, toxic: np.ndarray, base_rate: float, training: Training
     counts = SlotCounts(words, slots, toxic)
     evidence = np.stack([evidence_inputs(slots, counts.evidence(label)) for label in (0, 1)])
     with_label = [np.flatnonzero(toxic == label) for label in (0, 1)]
+    per_label = training.documents_per_step // 2
 
     for step in range(training.steps):
-        drawn = np.concatenate([random.choice(docs, training.documents_per_step // 2) for docs in with_label])
-        lengths = words.counts[drawn]
-        # A word's evidence leaves its document out, so it is listed once for each label.
-        labelled = 2 * words.ids[ranges(words.offsets[drawn], lengths)] + np.repeat(toxic[drawn], lengths)
+        drawn = np.concatenate([random.choice(docs, per_label) for docs in with_label])
+        lengths, labels = words.counts[drawn], toxic[drawn]
+        # A word's evidence leaves its document out, so the word is listed once for each label.
+        labelled = 2 * words.ids[ranges(words.offsets[drawn], lengths)] + np.repeat(labels, lengths)
         listed, ids = np.unique(labelled, return_inverse=True)
         embedded = embeddings.inputs(slots.take(listed // 2))
+        # Every other step takes all words as never seen, so that a new word is no sign of anything.
+        embedded *= step % 2
         inputs = np.hstack([embedded, evidence[listed % 2, listed // 2]])
 
         windows = Windows.covering(Words(ids, offsets_of(lengths), pa.array(listed)))
-        worst_first = np.lexsort((-windows.logits(network, inputs), windows.texts))
-        worst = worst_first[runs(windows.texts)[0]]
-        ids, is_word = windows.ids[:, worst], windows.is_word[:, worst]
-        logits, backward = network.differentiate(inputs[ids], is_word)
-        gradients, d_inputs = backward((sigmoid(logits) - toxic[drawn].astype(np.float32)) / len(drawn))
+        taught = _lessons(windows, windows.logits(network, inputs), labels, random)
+        logits, backward = network.differentiate(inputs[taught.ids], taught.is_word)
+        errors = sigmoid(logits) - labels[taught.texts].astype(np.float32)
+        gradients, d_inputs = backward(errors / len(errors))
 
         pace = min(1.0, 2 * (1 - step / training.steps))
         optimizer.step(gradients, pace * training.learning_rate)
-        d_embedded = d_inputs[is_word][:, : embedded.shape[1]]
-        embeddings.descend(slots.take(listed[ids[is_word]] // 2), pace * training.embedding_rate * d_embedded)
+        if step % 2:
+            seen = slots.take(listed[taught.ids[taught.is_word]] // 2)
+            d_embedded = d_inputs[taught.is_word][:, : embedded.shape[1]]
+            embeddings.descend(seen, pace * training.embedding_rate * d_embedded)
     return ToxicityModel(base_rate, network, embeddings, counts.evidence())
+
+
+def _lessons(
+    windows: Windows, logits: np.ndarray, labels: np.ndarray, random: np.random.Generator
+) -> Windows:
+    """Each text's worst window, and the start of each clean one as an example of a short text."""
+    worst = np.lexsort((-logits, windows.texts))[runs(windows.texts)[0]]
+    chosen = np.append(worst, worst[labels == 0])
+    lengths = np.full(len(chosen), WINDOW_WORDS)
+    lengths[len(worst) :] = WINDOW_STRIDE ** random.random(len(chosen) - len(worst))
+    is_word = windows.is_word[:, chosen] & (np.arange(WINDOW_WORDS)[:, None] < lengths)
+    return Windows(windows.texts[chosen], windows.ids[:, chosen], is_word)

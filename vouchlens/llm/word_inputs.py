@@ -48,13 +48,16 @@ class Slots:
     @classmethod
     def of(cls, vocabulary: pa.Array) -> "Slots":
         data, offsets = utf8_of(pc.binary_join_element_wise("<", vocabulary, ">", ""))
-        remaining = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data), dtype=np.int32)
+        sizes = np.diff(offsets)
+        remaining = np.repeat(offsets[1:], sizes) - np.arange(len(data), dtype=np.int32)
         packed, grams = np.zeros(len(data), np.int64), []
         for length in range(1, max(_GRAM_LENGTHS) + 1):
             packed <<= 8
             packed |= np.roll(data, 1 - length) * (remaining >= length)
             if length in _GRAM_LENGTHS:
-                grams.append((scramble(packed) & _SLOTS - 1).astype(np.int32))
+                # Where no n-gram fits before the end of the word, the word's first one stands in.
+                fitting = np.where(remaining >= length, packed, np.repeat(packed[offsets[:-1]], sizes))
+                grams.append((scramble(fitting) & _SLOTS - 1).astype(np.int32))
         words = spelling_hashes(vocabulary) & _SLOTS - 1
         return cls(words.astype(np.int32), np.array(grams), offsets)
 
