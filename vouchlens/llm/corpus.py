@@ -52,8 +52,9 @@ class Corpus:
         name = unused_name(self.rows, "findings")
         found = F.struct(*(column for column in findings.columns if column != "key"))
         packed = findings.select(F.col("key").alias(self.key), found.alias(name))
-        joined = self.rows.join(packed, self.key, "left").select(self.rows["*"], name)
-        attached = with_fields(joined, F.col(name)).drop(name)
+        # The findings are small beside the texts, which a sort-merge join would have to sort.
+        joined = self.rows.join(packed.hint("shuffle_hash"), self.key, "left")
+        attached = with_fields(joined.select(self.rows["*"], name), F.col(name)).drop(name)
         return attached if self.key == "doc_id" else attached.drop(self.key)
 
     @cached_property
