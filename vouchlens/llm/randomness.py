@@ -1,7 +1,8 @@
 """Tests of whether a string could have been drawn at random from its encoding's alphabet."""
 
+import re
+import statistics
 import string
-from collections import Counter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,27 +21,36 @@ ENCODINGS = {
     "base64url": string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_",
 }
 
-_CLASS_RUN = "[a-z]+|[A-Z]+|[^a-zA-Z]+"
+_CLASSES = ("[a-z]", "[A-Z]", "[^a-zA-Z]")
 
 
 def randomness(padded: Column) -> Column:
     """A token's ``encoding``, and the ``p_value`` of its being uniformly random in that encoding.
 
-    Random strings have p-values spread evenly from 0 to 1; words, names and counters have tiny
-    ones. Fisher's method combines three tests. Both fields are null if no encoding fits. A token
-    needs three symbols or more, not counting padding.
+    Random strings have p-values spread evenly from 0 to 1; words, names and counters have small
+    ones. The tests look at separate things, so that Fisher's method can combine them: how many
+    small letters, capitals and other symbols there are, how those classes alternate, how evenly the
+    symbols within them are used, and how they follow each other. Both fields are null if no
+    encoding fits. A token needs three symbols or more, not counting padding.
     """
     token = F.rtrim(padded, F.lit("="))
+    class_counts = F.array(*(F.regexp_count(token, F.lit(symbols)) for symbols in _CLASSES))
+
+    def surprise(encoding: Column, values: Column, counts: Column) -> Column:
+        classes = F.size(F.array_remove(encoding.shares, 0.0))
+        between = _class_statistic(counts, encoding.shares)
+        within = _symbol_statistic(values, encoding.size) - between
+        return (
+            _surprise(_chi_squared_tail(between, classes - 1))
+            + _surprise(_chi_squared_tail(within, encoding.size - classes))
+            + _surprise(_runs(token, counts))
+            + _surprise(_serial_correlation(values, encoding.scores))
+        )
 
     def tested(encoding: Column) -> Column:
         values = F.transform(F.split(token, ""), lambda symbol: F.instr(encoding.alphabet, symbol))
-        surprise = let(
-            values,
-            lambda known: _surprise(_uniformity(known, encoding.size))
-            + _surprise(_runs(token, encoding.same_two, encoding.same_three))
-            + _surprise(_serial_correlation(known, encoding.size)),
-        )
-        combined = let(surprise, lambda total: F.exp(-total) * (1 + total + total * total / 2))
+        total = let(F.array(values, class_counts), lambda both: surprise(encoding, both[0], both[1]))
+        combined = let(total, lambda x: F.exp(-x) * (1 + x + x**2 / 2 + x**3 / 6))
         p_value = F.when(encoding.isNotNull(), combined)
         return F.struct(encoding["name"].alias("encoding"), p_value.alias("p_value"))
 
@@ -48,51 +58,68 @@ def randomness(padded: Column) -> Column:
 
 
 def _infer_encoding(token: Column) -> Column:
+    """The first encoding that fits, with its classes' ``shares`` and its symbols' ``scores``.
+
+    A symbol's score is its place within its class, scaled to a mean of 0 and a variance of 1.
+    """
     fitting = []
     for name, alphabet in ENCODINGS.items():
-        classes = Counter((symbol.islower(), symbol.isupper()) for symbol in alphabet)
-        shares = [count / len(alphabet) for count in classes.values()]
+        classes = [re.findall(symbols, alphabet) for symbols in _CLASSES]
+        scores = {
+            symbol: (place - (len(members) - 1) / 2) / statistics.pstdev(range(len(members)))
+            for members in classes
+            for place, symbol in enumerate(members)
+        }
         described = F.struct(
             F.lit(name).alias("name"),
             F.lit(alphabet).alias("alphabet"),
-            F.lit(float(len(alphabet))).alias("size"),
-            F.lit(sum(share**2 for share in shares)).alias("same_two"),
-            F.lit(sum(share**3 for share in shares)).alias("same_three"),
+            F.lit(len(alphabet)).alias("size"),
+            _doubles([len(members) / len(alphabet) for members in classes]).alias("shares"),
+            _doubles([scores[symbol] for symbol in alphabet]).alias("scores"),
         )
-        symbols = alphabet.replace("-", r"\-")
-        fitting.append(F.when(~token.rlike(f"[^{symbols}]"), described))
+        fitting.append(F.when(~token.rlike(f"[^{re.escape(alphabet)}]"), described))
     return F.coalesce(*fitting)
 
 
-def _uniformity(values: Column, size: Column) -> Column:
-    """Pearson's chi-squared test of the symbol counts, by the Wilson-Hilferty approximation."""
-    length, freedom = F.size(values), size - 1
+def _class_statistic(counts: Column, shares: Column) -> Column:
+    """Pearson's chi-squared statistic of the numbers of symbols in each class."""
+    length = _total(counts)
+    terms = F.zip_with(counts, shares, lambda count, share: F.try_divide(count**2, share * length))
+    return _total(F.array_compact(terms)) - length
 
-    def squared_count(value: Column) -> Column:
-        return F.pow(length - F.size(F.array_remove(values, value)), 2)
 
-    statistic = _total(F.transform(F.array_distinct(values), squared_count)) * size / length - length
-    variance = 2 / (9 * freedom)
-    return _upper_tail((F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance))
+def _symbol_statistic(values: Column, size: Column) -> Column:
+    """Pearson's chi-squared statistic of the counts of all symbols."""
+    length = F.size(values)
 
+    def squared_count(value: Column) -> Column:
+        return (length - F.size(F.array_remove(values, value))) ** 2
 
-def _runs(token: Column, same_two: Column, same_three: Column) -> Column:
-    """The test of the number of runs of small letters, of capitals and of other symbols.
+    return _total(F.transform(F.array_distinct(values), squared_count)) * size / length - length
 
-    ``same_two`` and ``same_three`` are the chances that so many random symbols are of one class.
-    """
-    steps = F.length(token) - 1
-    changes = F.regexp_count(token, F.lit(_CLASS_RUN)) - 1
-    variance = steps * same_two * (1 - same_two) + 2 * (steps - 1) * (same_three - same_two**2)
-    return _both_tails((changes - steps * (1 - same_two)) / F.sqrt(variance))
+
+def _runs(token: Column, counts: Column) -> Column:
+    """The Wald-Wolfowitz test of the number of runs of one class, given the classes' counts."""
+    n, squares, cubes = (_sum_of_powers(counts, power) for power in (1, 2, 3))
+    runs = F.regexp_count(token, F.lit("|".join(f"{symbols}+" for symbols in _CLASSES)))
+    variance = (squares * (squares + n * (n + 1)) - 2 * n * cubes - n**3) / (n**2 * (n - 1))
+    return _both_tails((runs - (n + 1 - squares / n)) / F.sqrt(F.greatest(variance, F.lit(1e-9))))
 
 
-def _serial_correlation(values: Column, size: Column) -> Column:
-    """The test of the correlation between the values of neighbouring symbols."""
+def _serial_correlation(values: Column, scores: Column) -> Column:
+    """The test of the correlation between the scores of neighbouring symbols."""
     steps = F.size(values) - 1
-    mean, variance = (size + 1) / 2, (size * size - 1) / 12
-    products = F.transform(indices(steps), lambda at: (values[at] - mean) * (values[at + 1] - mean))
-    return _both_tails(_total(products) / (variance * F.sqrt(steps)))
+
+    def product(at: Column) -> Column:
+        return F.element_at(scores, values[at]) * F.element_at(scores, values[at + 1])
+
+    return _both_tails(_total(F.transform(indices(steps), product)) / F.sqrt(steps))
+
+
+def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:
+    """The chance of a larger chi-squared statistic, by the Wilson-Hilferty approximation."""
+    variance = 2 / (9 * freedom)
+    return _upper_tail((F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance))
 
 
 def _upper_tail(score: Column) -> Column:
@@ -108,5 +135,14 @@ def _surprise(p_value: Column) -> Column:
     return -F.log(F.greatest(p_value, F.lit(1e-300)))
 
 
+def _doubles(values: list[float]) -> Column:
+    listed = ", ".join(f"{value}D" for value in values)
+    return F.expr(f"array({listed})")
+
+
+def _sum_of_powers(values: Column, power: int) -> Column:
+    return _total(F.transform(values, lambda value: value**power))
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
