@@ -74,8 +74,8 @@ class PieceModel:
     def __init__(self, definition: bytes) -> None:
         model = sentencepiece_model_pb2.ModelProto.FromString(definition)
         kinds, trained, rules = model.SentencePiece, model.trainer_spec, model.normalizer_spec
-        self._adds_space = rules.add_dummy_prefix
-        has_rules = rules.precompiled_charsmap or rules.remove_extra_whitespaces
+        self._adds_space, self._trims = rules.add_dummy_prefix, rules.remove_extra_whitespaces
+        has_rules = rules.precompiled_charsmap or self._trims
         self._normalizer = SentencePieceProcessor(model_proto=definition) if has_rules else None
 
         pieces = [
@@ -141,10 +141,14 @@ class PieceModel:
         ids = listed.fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._unknown_id)
         data, offsets = utf8_of(self._spellings.take(ids))
-        if not len(data):
-            return b""
-        first_spelled = ids[np.searchsorted(offsets, 0, side="right") - 1]
-        return data[int(self._adds_space and self._starts_with_space[first_spelled]) :].tobytes()
+        # The first piece loses its space. Where spaces are trimmed, so does each up to a visible one.
+        start = 0
+        for number, end in zip(ids, offsets[1:]):
+            if end > start:
+                start += int((self._adds_space or self._trims) and self._starts_with_space[number])
+                if end > start or not self._trims:
+                    break
+        return data[start:].tobytes()
 
 
 def _joined(parts: list[pa.ListArray]) -> pa.ListArray:
