@@ -12,7 +12,7 @@ from tests.support import frame
 from vouchlens.functions.csv_text import split_fields
 from vouchlens.functions.parsing import parse_timestamp
 from vouchlens.functions.text import title_case
-from vouchlens.sources.csv_files import read_csv, write_csv
+from vouchlens.sources.csv_files import read_csv, write_marked_csv
 
 
 def random_texts(alphabet, count=5000, longest=8):
@@ -65,7 +65,7 @@ def test_parse_timestamp(strained):
 
 
 def test_csv_round_trip(spark, tmp_path):
-    texts = [*random_texts('",\\#\n\r\t \0a\ufeffé'), None]
+    texts = [*random_texts('",\\#\n\r\t \0a\ufeffé'), None, "null", '"null"']
     rows = list(zip(texts, reversed(texts)))
-    write_csv(frame(spark, rows, one="string", other="string"), str(tmp_path), "null")
+    write_marked_csv(frame(spark, rows, one="string", other="string"), str(tmp_path), "null")
     assert set(map(tuple, read_csv(spark, str(tmp_path), "null").collect())) == set(rows)

@@ -16,6 +16,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchlens.catalog import JOB_PACKAGES, Job, all_jobs, jobs_in
+from vouchlens.functions.parsing import TRUE_SPELLINGS
 from vouchlens.plans.audit.lookups import joined_once
 from vouchlens.session import build_session
 from vouchlens.sources.csv_folder import read_csv_folder
@@ -28,12 +29,14 @@ logger = logging.getLogger(__name__)
 
 _READERS = {"csv": read_csv_folder, "drops": read_drop_folders}
 _OPTION_PARSERS = {
+    bool: lambda flag: flag.lower() in TRUE_SPELLINGS,
     int: int,
     int | None: int,
     float: float,
     str: str,
     str | None: str,
     Sequence[int]: lambda numbers: [int(number) for number in numbers.split(",")],
+    Sequence[str]: lambda texts: texts.split(","),
     date: date.fromisoformat,
     timedelta: lambda seconds: timedelta(seconds=float(seconds)),
 }

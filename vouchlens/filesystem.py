@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from contextlib import closing
+from urllib.parse import urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -41,10 +42,18 @@ def data_files(spark: SparkSession, path: str) -> Iterator[str]:
             yield entry.getPath().toString()
 
 
-def total_size(spark: SparkSession, path: str) -> int:
-    """The size in bytes of the file at ``path``, or of all files in that folder."""
+def is_inside(spark: SparkSession, file_uri: str, path: str) -> bool:
+    """Whether a file, named as ``inputFiles`` names it, is the one at ``path`` or lies below it."""
     storage, location = locate(spark, path)
-    return storage.getContentSummary(location).getLength()
+    outer, inner = urlparse(storage.makeQualified(location).toUri().toString()), urlparse(file_uri)
+    return inner[:2] == outer[:2] and f"{inner.path}/".startswith(f"{outer.path}/")
+
+
+def change_stamp(spark: SparkSession, pattern: str) -> str:
+    """A text that changes when a file that matches, or lies in a folder that matches, does."""
+    files = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
+    stamp = "hex(coalesce(bit_xor(xxhash64(path, modificationTime, length)), 0))"
+    return files.selectExpr(stamp).first()[0]
 
 
 def first_line(spark: SparkSession, path: str) -> str:
@@ -55,4 +64,5 @@ def first_line(spark: SparkSession, path: str) -> str:
     with closing(storage.open(location)) as raw:
         java_io = spark._jvm.java.io
         text = java_io.InputStreamReader(codec.createInputStream(raw) if codec else raw, "UTF-8")
-        return java_io.BufferedReader(text).readLine() or ""
+        line = spark._jvm.java.util.Scanner(text).findWithinHorizon(r"[^\n]*", 0)
+        return (line or "").removesuffix("\r")

@@ -1,7 +1,8 @@
-"""Strict reading of single CSV lines.
+"""Reading and writing single CSV records.
 
-Spark's ``from_csv`` needs one schema for all rows and quietly repairs stray quotes. Files that
-each bring their own header, and whose broken lines must be set aside, need neither.
+Spark's ``from_csv`` needs one schema for all rows, quietly repairs stray quotes, and forgets which
+fields were quoted. Files that each bring their own header, broken lines that must be set aside, and
+text that looks like the marker of a missing value each rule that out.
 """
 
 from pyspark.sql import Column
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from vouchlens.functions.basic import ColumnOrName, as_column
 
 BYTE_ORDER_MARK = "\ufeff"
+# The ways in which other systems write a missing value.
+MISSING_SPELLINGS = ("", "null", "NULL", "NA", "N/A", "NaN")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_FIELD}"|[^,"]*+)'
+_LOOSE_FIELD = rf'(?:{_OPEN_FIELD}")?+[^,]*+'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _UNFINISHED_LINE = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
@@ -34,14 +38,36 @@ def split_fields(line: ColumnOrName) -> Column:
 
     Each field must either hold no comma or quote, or be wholly quoted with inner quotes doubled.
     """
-
-    def unquoted(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        plain = F.replace(inner, F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), plain).otherwise(field)
-
     text = as_column(line)
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
     return F.when(~text.contains('"'), F.split(text, ",")).when(
-        text.rlike(_LINE), F.transform(raw_fields, unquoted)
+        text.rlike(_LINE), F.transform(raw_fields(text), unquoted)
     )
+
+
+def closes_quote_badly(line: ColumnOrName) -> Column:
+    """Whether a line that starts inside quotes closes them anywhere but at the end of a field."""
+    return F.concat(F.lit('"'), line).rlike(rf'\A{_OPEN_FIELD}"(?!,|\r?\z)')
+
+
+def raw_fields(record: ColumnOrName) -> Column:
+    """A record's fields as written. Any quote but one that starts a field is plain text."""
+    text = as_column(record)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_LOOSE_FIELD})"))
+    return F.when(text.contains('"'), fields).otherwise(F.split(text, ","))
+
+
+def unquoted(field: Column) -> Column:
+    """The text that a field stands for."""
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    plain = F.replace(inner, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), plain).otherwise(field)
+
+
+def as_field(value: ColumnOrName, null_marker: str) -> Column:
+    """The field that stands for a text: the marker for null, and quoted wherever it must be."""
+    text = as_column(value)
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    is_unclear = (F.btrim(text, F.lit(" \t")) == "") | (text == null_marker)
+    for special in ',"\r\n':
+        is_unclear |= text.contains(special)
+    return F.when(text.isNull(), null_marker).when(is_unclear, in_quotes).otherwise(text)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from vouchlens.schemas import Schema, ddl, quoted
 
+Aliases = Mapping[str, Sequence[str]]
+Parsers = Mapping[str, Callable[[Column], Column]]
+
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A typed table without rows. The optimizer removes joins against it."""
@@ -45,17 +48,20 @@ def with_prefix(rows: DataFrame, prefix: str, rename: Mapping[str, str] | None =
 
 
 def conform(
-    rows: DataFrame,
-    schema: Schema,
-    aliases: Mapping[str, Sequence[str]] | None = None,
-    parsers: Mapping[str, Callable[[Column], Column]] | None = None,
+    rows: DataFrame, schema: Schema, aliases: Aliases | None = None, parsers: Parsers | None = None
 ) -> DataFrame:
     """Give ``rows`` exactly the columns of ``schema``, in its order and with its types.
 
     Each column is taken under its own name, else under the first of its ``aliases`` that exists,
     else it is null. ``parsers`` convert the values, by target type, where a cast is not enough.
     """
-    present = set(rows.columns)
+    return rows.select(*conformed_columns(rows.columns, schema, aliases, parsers))
+
+
+def conformed_columns(
+    present: Sequence[str], schema: Schema, aliases: Aliases | None, parsers: Parsers | None
+) -> list[Column]:
+    """The columns that :func:`conform` selects from a table with the ``present`` ones."""
 
     def value_of(name: str, dtype: str) -> Column:
         found = [option for option in (name, *(aliases or {}).get(name, ())) if option in present]
@@ -64,6 +70,4 @@ def conform(
         value = F.col(quoted(found[0]))
         return parsers[dtype](value) if parsers and dtype in parsers else value
 
-    return rows.select(
-        *(value_of(name, dtype).cast(dtype).alias(name) for name, dtype in schema.items())
-    )
+    return [value_of(name, dtype).cast(dtype).alias(name) for name, dtype in schema.items()]

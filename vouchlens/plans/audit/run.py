@@ -1,5 +1,7 @@
 """The audit from end to end: a folder of CSV tables in, three CSV outputs out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchlens.operators.frames import constant_frame
@@ -8,23 +10,31 @@ from vouchlens.plans.audit.priority import REPORT_QUOTA
 from vouchlens.plans.audit.report import REPORT_OUTPUT, referral_report
 from vouchlens.plans.quality.profiles import PROFILE_OUTPUT, profile_catalog
 from vouchlens.sources.csv_files import read_csv
-from vouchlens.sources.csv_folder import read_csv_folder
+from vouchlens.sources.csv_folder import read_csv_folder, without_undeclared
 from vouchlens.workspace import output_folder
 
 
 def referral_audit_run(
-    spark: SparkSession, input_folder: str, output: str | None = None, quota: int = REPORT_QUOTA
+    spark: SparkSession,
+    input_folder: str,
+    output: str | None = None,
+    quota: int = REPORT_QUOTA,
+    missing: Sequence[str] = (),
+    profile_undeclared: bool = False,
 ) -> DataFrame:
     """Audit a folder of seven CSV tables and write the profile, the report and the dictionary.
 
     Returns the size of each output as read back from storage. The profile is written first so
     that it is there to explain a failure of the report. Every output is replaced whole, so after
     a stop it is enough to run again.
+
+    Each file is parsed once. ``missing`` lists further spellings of a missing value, and with
+    ``profile_undeclared`` the profile also covers columns that the audit does not know.
     """
-    tables = read_csv_folder(spark, input_folder)
+    tables = read_csv_folder(spark, input_folder, missing, profile_undeclared)
     folder = output_folder(spark, output, "audit")
     profile_catalog(spark, tables, folder)
-    write_dictionary(referral_report(spark, tables, folder, quota), folder)
+    write_dictionary(referral_report(spark, without_undeclared(tables), folder, quota), folder)
 
     names = (PROFILE_OUTPUT, REPORT_OUTPUT, DICTIONARY_OUTPUT)
     written = {name: read_csv(spark, f"{folder}/{name}") for name in names}

@@ -4,14 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vouchlens.functions.basic import add_up
+from vouchlens.functions.csv_text import MISSING_SPELLINGS
 from vouchlens.functions.parsing import parse_date, parse_flag, parse_integer, parse_timestamp
 from vouchlens.plans.audit.entities import grant_time
 from vouchlens.plans.exports.lines import is_accepted
 from vouchlens.schemas import AUDIT_FILES, TABLE_SCHEMAS
 
-# The ways in which clubs write a missing value.
-MISSING_SPELLINGS = ("", "null", "NULL", "NA", "N/A", "NaN")
-
 _PARSERS = {
     "string": F.col,
     "bigint": parse_integer,

@@ -1,46 +1,59 @@
 """Headered CSV, in and out. Commas, quotes, line breaks and outer white space survive both ways.
 
-A CSV table is one file or a folder of parts with equal headers. A bare empty field is missing,
-while ``""`` is empty text.
+A CSV table is one file or a folder of parts with equal headers. One grammar holds at every size:
+
+* A record ends at a line feed outside quotes, with or without a carriage return before it.
+* Lines that are blank, hold only spaces and tabs, or repeat the header are no records.
+* A bare empty field is missing, while ``""`` is empty text. A short record lacks its last values.
+* A quote opens a field only at its start. One that is never properly closed is an error.
 """
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.filesystem import data_files, escape_glob, exists, first_line, total_size
-from vouchlens.functions.csv_text import BYTE_ORDER_MARK, ends_inside_quotes
-from vouchlens.schemas import ddl
-from vouchlens.sources.text_files import read_records
-from vouchlens.workspace import pin
+from vouchlens.filesystem import data_files, escape_glob, exists, first_line
+from vouchlens.functions.csv_text import BYTE_ORDER_MARK, as_field, raw_fields, unquoted
+from vouchlens.schemas import quoted
+from vouchlens.sources.text_files import LINE_ORDER, lines_as_records, read_records
+from vouchlens.workspace import RollingPin, pin
 
 _DIALECT = {
     "header": True,
     "escape": '"',
-    # Left at its default, this makes the reader drop NUL characters from quoted fields.
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-# Spark's reader keeps "" apart from a bare empty field only if its null marker is not empty.
-# This one is a Unicode noncharacter, which text never holds.
-_UNUSED_MARKER = "\uffff"
-# A file up to this size is a single task's work, so splitting it would gain nothing.
-_SMALL_FILE_BYTES = 64 << 20
+
+Conversion = Callable[[list[str]], Sequence[Column]]
+"""Takes the names of a file's text columns, and gives the columns to make of them."""
 
 
-def write_csv(
-    rows: DataFrame, path: str, null_marker: str = "", partition_by: Sequence[str] = ()
-) -> None:
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the CSV table at ``path`` with ``rows``, writing its parts in parallel."""
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by).options(**_DIALECT)
-    writer.options(
-        partitionOverwriteMode="static", nullValue=null_marker, timestampNTZFormat=_TIME_FORMAT
-    ).csv(path)
+    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+    writer.options(**_DIALECT, partitionOverwriteMode="static").csv(path)
+
+
+def write_marked_csv(rows: DataFrame, path: str, null_marker: str) -> None:
+    """Like :func:`write_csv`, with a bare marker for null and quotes around text that equals it.
+
+    Spark's own writer cannot be told to quote one value and not the other.
+    """
+    header = F.concat_ws(",", *(as_field(F.lit(name), null_marker) for name in rows.columns))
+    texts = rows.select(*(F.col(quoted(name)).cast("string") for name in rows.columns))
+    record = F.concat_ws(",", *(as_field(quoted(name), null_marker) for name in rows.columns))
+    # The lower 33 bits count the rows of a task, and each task writes one part.
+    starts_part = F.monotonically_increasing_id() % (1 << 33) == 0
+    lines = texts.select(F.concat_ws("\n", F.when(starts_part, header), record))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    if not any(data_files(rows.sparkSession, path)):
+        write_csv(rows.limit(0), path)
 
 
 def write_summary_csv(rows: DataFrame, path: str, sort_column: str) -> DataFrame:
@@ -53,55 +66,69 @@ def write_summary_csv(rows: DataFrame, path: str, sort_column: str) -> DataFrame
     return summary.drop(sort_column)
 
 
-def read_csv(spark: SparkSession, path: str, null_marker: str = "") -> DataFrame:
-    """The CSV table at ``path``, with one text column for each name in its header.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    null_marker: str = "",
+    missing: Collection[str] = (),
+    convert: Conversion = lambda names: [F.col(quoted(name)) for name in names],
+) -> DataFrame:
+    """The CSV table at ``path``, parsed once and pinned, by default with a text column per name.
 
-    Raises ``FileNotFoundError`` if there is none. Reading fails if a part has another header.
+    A field is missing if it is the bare ``null_marker``, or one of ``missing``, quoted or not.
+    Raises ``FileNotFoundError`` if there is no such table, and ``ValueError`` if a part has another
+    header or a quote that does not close.
     """
     if not exists(spark, path):
         raise FileNotFoundError(f"There is no CSV file at {path}.")
     first_files = list(islice(data_files(spark, path), 2))
     if not first_files:
-        return spark.range(0).select()
+        return spark.range(0).select(*convert([]))
     header = first_line(spark, first_files[0]).removeprefix(BYTE_ORDER_MARK)
-    schema = ddl(dict.fromkeys(_column_names(header), "string"))
-    options = {**_DIALECT, "nullValue": null_marker or _UNUSED_MARKER}
-    must_split = _has_large_file(spark, path)
-    if must_split and _has_line_break_in_a_field(spark, path):
-        # Spark's own reader would hand each such file to a single task.
-        fields = F.from_csv("record", schema, options).alias("fields")
-        return pin(_data_records(spark, path, header).select(fields).select("fields.*"))
-    reader = spark.read.schema(schema).options(**options, multiLine=not must_split)
-    return reader.csv(escape_glob(path), enforceSchema=len(first_files) == 1)
+    names = _column_names(header)
+    is_header = F.col("record").isin(header, BYTE_ORDER_MARK + header)
+
+    def value_of(field: Column) -> Column:
+        text = F.when(~field.isin("", null_marker), unquoted(field))
+        return F.when(~text.isin(*missing), text) if missing else text
+
+    def parsed(records: DataFrame) -> DataFrame:
+        origin = F.struct("file_path", *LINE_ORDER, "is_cut", is_header.alias("is_header"))
+        values = (value_of(F.get("_fields", at)).alias(name) for at, name in enumerate(names))
+        return (
+            records.where(F.btrim("record", F.lit(" \t")) != "")
+            .select(origin.alias("_origin"), raw_fields("record").alias("_fields"))
+            .select("_origin", *values)
+            .select("_origin", *convert(names))
+        )
+
+    # Mostly each line is a record. Only if one proves to end inside quotes are lines put together.
+    storage, pattern = RollingPin(), escape_glob(path)
+    by_line = parsed(lines_as_records(spark, pattern))
+    rows, cut_lines = storage.pin_and_count(by_line, where=F.col("_origin.is_cut"))
+    if cut_lines:
+        rows = storage.pin(parsed(read_records(spark, pattern)))
+    if len(first_files) > 1:
+        _check_headers(rows.select("_origin.*"))
+    return rows.where("NOT _origin.is_header").drop("_origin")
 
 
 def _column_names(header: str) -> list[str]:
-    """A header's names, with a stand-in for any that is blank or repeats an earlier one."""
+    """A header's names, with a stand-in for any that is blank or taken."""
+    if "\r" in header:
+        raise ValueError("The lines of a CSV file must end with a line feed.")
     names = next(csv.reader([header]))
     if not names:
         raise ValueError("A CSV file must start with its header.")
-    folded = [name.lower() for name in names]
+    taken = ["", "_origin", *(name.lower() for name in names)]
     return [
-        name if name and folded.index(name.lower()) == index else f"_unnamed_{index}"
+        name if taken.index(name.lower()) == index + 2 else f"_unnamed_{index}"
         for index, name in enumerate(names)
     ]
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    if total_size(spark, path) <= _SMALL_FILE_BYTES:
-        return False
-    sizes = spark.read.format("binaryFile").load(escape_glob(path)).select("length")
-    return not sizes.where(F.col("length") > _SMALL_FILE_BYTES).isEmpty()
-
-
-def _has_line_break_in_a_field(spark: SparkSession, path: str) -> bool:
-    return not spark.read.text(escape_glob(path)).where(ends_inside_quotes("value")).isEmpty()
-
-
-def _data_records(spark: SparkSession, path: str, header: str) -> DataFrame:
-    wrong_header = F.raise_error(F.concat(F.lit("This part has another header: "), "file_path"))
-    return read_records(spark, escape_glob(path)).where(
-        F.when(F.col("record_no") > 1, F.col("record") != "")
-        .when(F.col("record") == header, False)
-        .otherwise(wrong_header)
-    )
+def _check_headers(origins: DataFrame) -> None:
+    starts = origins.where("split_start = 0").groupBy("file_path")
+    odd = starts.agg(F.min_by("is_header", "place").alias("is_right")).where("NOT is_right").first()
+    if odd:
+        raise ValueError(f"This part has another header: {odd.file_path}")

@@ -1,15 +1,16 @@
 """The audit's input folder: seven headered CSV tables in which ``null`` marks a missing value."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.filesystem import exists
 from vouchlens.functions.parsing import parse_flag, parse_integer, parse_loose_timestamp
-from vouchlens.operators.frames import conform, empty_frame
-from vouchlens.schemas import AUDIT_FILES, TABLE_SCHEMAS
-from vouchlens.sources.csv_files import read_csv, write_csv
+from vouchlens.operators.frames import conformed_columns, empty_frame
+from vouchlens.schemas import AUDIT_FILES, TABLE_SCHEMAS, Schema
+from vouchlens.sources.csv_files import read_csv, write_marked_csv
 from vouchlens.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -18,6 +19,12 @@ NULL_MARKER = "null"
 
 # Columns that only some exports have. The audit uses them when they are there.
 _OPTIONAL_COLUMNS = {
+    "user_referrals": {
+        "update_id": "bigint",
+        "source_category": "string",
+        "num_reward_days": "int",
+        "reward_granted_at": "timestamp_ntz",
+    },
     "user_referral_logs": {"reward_granted_at": "timestamp_ntz"},
     "referral_rewards": {"num_reward_days": "bigint"},
 }
@@ -25,44 +32,70 @@ _OPTIONAL_COLUMNS = {
 _ALIASES = {"is_reward_granted": ["reward_granted"]}
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> Tables:
-    """The seven tables with their declared schemas, each opened when a job asks for it.
+def read_csv_folder(
+    spark: SparkSession, folder: str, missing: Collection[str] = (), undeclared: bool = False
+) -> Tables:
+    """The seven tables with their declared schemas, each parsed once, when a job first asks for it.
 
     Fields bind by header name, in any order; an absent column or an unreadable value is null.
     A missing lookup file gives a warning and a table without rows. Without the referrals there is
     nothing to audit, so asking for them then raises ``FileNotFoundError``.
+
+    ``missing`` lists further spellings of a missing value, which count even in quotes. With
+    ``undeclared``, columns that no schema knows follow as text, so that they can be profiled.
     """
     if not exists(spark, folder):
         raise FileNotFoundError(f"There is no input folder {folder}.")
-    return Tables(lambda table: read_csv_table(spark, folder, table))
+    return Tables(lambda table: read_csv_table(spark, folder, table, missing, undeclared))
+
+
+def without_undeclared(tables: Tables) -> Tables:
+    """The tables of a CSV folder with only the columns that the audit knows."""
+    return Tables(lambda table: tables[table].select(*_declared(table, tables[table].columns)))
 
 
-def read_csv_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    missing: Collection[str] = (),
+    undeclared: bool = False,
+) -> DataFrame:
     """One table of the folder, read as :func:`read_csv_folder` describes."""
     if table not in AUDIT_FILES:
         raise ValueError(f"A CSV folder holds only the seven audit tables, not {table}.")
     path = f"{folder}/{AUDIT_FILES[table]}"
-    try:
-        text = read_csv(spark, path, NULL_MARKER)
-    except FileNotFoundError:
-        if table == "user_referrals":
-            raise FileNotFoundError(f"The audit needs the referrals file {path}.") from None
-        logger.warning("%s is missing; %s is treated as a table without rows.", path, table)
-        return empty_frame(spark, TABLE_SCHEMAS[table])
-    optional = _OPTIONAL_COLUMNS.get(table, {})
-    delivered = {name: dtype for name, dtype in optional.items() if name in text.columns}
     parsers = {
         "bigint": _parse_id,
+        "int": lambda text: text.try_cast("double").try_cast("int"),
         "boolean": _parse_nullable_flag,
         "date": parse_loose_timestamp,
         "timestamp_ntz": parse_loose_timestamp,
     }
-    return conform(text, {**TABLE_SCHEMAS[table], **delivered}, _ALIASES, parsers)
+
+    def typed(names: list[str]) -> list[Column]:
+        schema = _declared(table, names)
+        others = {name: "string" for name in names if undeclared and name.lower() not in schema}
+        return conformed_columns(names, {**schema, **others}, _ALIASES, parsers)
+
+    try:
+        return read_csv(spark, path, NULL_MARKER, missing, typed)
+    except FileNotFoundError:
+        if table == "user_referrals":
+            raise FileNotFoundError(f"The audit needs the referrals file {path}.") from None
+        logger.warning("%s is missing; %s is treated as a table without rows.", path, table)
+        return empty_frame(spark, TABLE_SCHEMAS[table])
 
 
 def write_csv_table(rows: DataFrame, folder: str, table: str) -> None:
     """Replace one table of the folder, in the form that :func:`read_csv_table` reads."""
-    write_csv(rows, f"{folder}/{AUDIT_FILES[table]}", NULL_MARKER)
+    write_marked_csv(rows, f"{folder}/{AUDIT_FILES[table]}", NULL_MARKER)
+
+
+def _declared(table: str, delivered: Collection[str]) -> Schema:
+    optional = _OPTIONAL_COLUMNS.get(table, {}).items()
+    present = {name: dtype for name, dtype in optional if name in delivered}
+    return {**TABLE_SCHEMAS[table], **present}
 
 
 def _parse_id(text: Column) -> Column:

@@ -1,13 +1,16 @@
 """Text files as lines, or as CSV records, read by many tasks however large a single file is."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.functions.csv_text import ends_inside_quotes
+from vouchlens.functions.csv_text import closes_quote_badly, ends_inside_quotes
 from vouchlens.operators.ordered import Previous, Total, with_running
+from vouchlens.workspace import pin
 
 # A file's lines are ordered by where their split starts and by their place in it.
 LINE_ORDER = ("split_start", "place")
+# A quote that stays open for longer than this is taken for a mistake, and fails the read.
+_LONGEST_RECORD_BYTES = 64 << 20
 
 
 def read_lines(spark: SparkSession, pattern: str, line_end: str | None = None) -> DataFrame:
@@ -21,18 +24,25 @@ def read_lines(spark: SparkSession, pattern: str, line_end: str | None = None) -
     )
 
 
+def lines_as_records(spark: SparkSession, pattern: str) -> DataFrame:
+    """What :func:`read_records` gives, without a shuffle, provided that no line ``is_cut``."""
+    return read_lines(spark, pattern, line_end="\n").select(
+        "file_path", *LINE_ORDER, _record(F.col("line_text")), _is_cut().alias("is_cut")
+    )
+
+
 def read_records(spark: SparkSession, pattern: str) -> DataFrame:
-    """Each CSV ``record`` as text, with its ``file_path`` and its ``record_no`` from 1.
+    """Each CSV ``record`` as text, with its ``file_path`` and its first line's :data:`LINE_ORDER`.
 
     A quoted field may run over line breaks, so a line begins a record only if it starts outside
     quotes. Each line keeps that state, flips it, or sets it whatever it was. The state therefore
     follows from the last line that set it and the number of flips since, both running measures.
+    Raises ``ValueError``, before any lines are gathered, if a quote does not close properly.
     """
-    from_outside = ends_inside_quotes("line_text")
     from_inside = ends_inside_quotes(F.concat(F.lit('"'), "line_text"))
     lines = (
         read_lines(spark, pattern, line_end="\n")
-        .withColumns({"from_outside": from_outside, "from_inside": from_inside})
+        .withColumns({"from_outside": _is_cut(), "from_inside": from_inside})
         .withColumn("flip", F.expr("int(from_outside AND NOT from_inside)"))
     )
     setting = F.expr("if(from_outside = from_inside, int(from_outside) - flips, NULL)")
@@ -41,10 +51,40 @@ def read_records(spark: SparkSession, pattern: str) -> DataFrame:
         lines,
         ["file_path"],
         LINE_ORDER,
-        {"flips": Total("flip")},
+        {"flips": Total("flip"), "line_no": Total(F.lit(1))},
         {"last_set": Previous(setting)},
         {"record_no": Total(starts_outside.cast("int"))},
     )
-    own_lines = F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "line_text")))["line_text"]
-    record = F.regexp_replace(F.array_join(own_lines, "\n"), r"\r\z", "")
-    return numbered.groupBy("file_path", "record_no").agg(record.alias("record"))
+    placed = pin(numbered.withColumn("starts_outside", starts_outside))
+    is_whole = F.expr("starts_outside AND NOT from_outside")
+    spread = placed.where(~is_whole).groupBy("file_path", "record_no")
+    _check_quotes(spread)
+    own_lines = F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "line_text"))).alias("own")
+    gathered = spread.agg(own_lines).select(
+        "file_path",
+        *(F.col("own")[0][name].alias(name) for name in LINE_ORDER),
+        _record(F.array_join("own.line_text", "\n")),
+    )
+    whole = placed.where(is_whole).select("file_path", *LINE_ORDER, _record(F.col("line_text")))
+    return whole.unionByName(gathered).withColumn("is_cut", F.lit(False))
+
+
+def _check_quotes(records: GroupedData) -> None:
+    stays_open = F.expr("max_by(if(starts_outside, from_outside, from_inside), line_no)")
+    closes_badly = F.bool_or(~F.col("starts_outside") & closes_quote_badly("line_text"))
+    runs_on = F.sum(F.octet_length("line_text") + 1) > _LONGEST_RECORD_BYTES
+    judged = records.agg(
+        F.min("line_no").alias("line_no"), (stays_open | closes_badly | runs_on).alias("is_broken")
+    )
+    broken = judged.where("is_broken").orderBy("file_path", "line_no").first()
+    if broken:
+        raise ValueError(f"A quote in line {broken.line_no} of {broken.file_path} does not close.")
+
+
+def _is_cut() -> Column:
+    return ends_inside_quotes("line_text")
+
+
+def _record(text: Column) -> Column:
+    shortened = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
+    return shortened.otherwise(text).alias("record")
