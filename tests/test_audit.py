@@ -6,15 +6,18 @@ import pytest
 
 from tests.support import (
     assert_meets_specification,
+    make_tables,
+    plan_of,
     read_csv_records,
     rows_of,
     run_sql,
     sample_folder,
 )
-from vouchlens.plans import audit
+from vouchlens.plans import audit, steps
 from vouchlens.plans.audit import run
 from vouchlens.plans.audit.layout import REPORT_SCHEMA
 from vouchlens.schemas import AUDIT_FILES
+from vouchlens.sources import text_files
 from vouchlens.sources.csv_folder import read_csv_folder, write_csv_table
 from vouchlens.sources.tables import open_tables
 from vouchlens.specs import expand
@@ -89,6 +92,88 @@ def test_recorded_grant_times_and_days_are_used_when_an_export_has_them(spark, t
     assert (row["referral_source_category"], row["referral_status"]) == ("Unknown", "Unknown")
 
 
+def test_a_run_opens_each_file_once(spark, sample, tmp_path, monkeypatch):
+    for table in AUDIT_FILES:
+        write_csv_table(open_tables(spark, sample)[table], str(tmp_path), table)
+    scans, read_lines = [], text_files.read_lines
+
+    def recorded(session, pattern, **options):
+        scans.append(pattern.rpartition("/")[2])
+        return read_lines(session, pattern, **options)
+
+    monkeypatch.setattr(text_files, "read_lines", recorded)
+    audit.referral_audit_run(spark, str(tmp_path))
+    assert sorted(name for name in scans if name.endswith(".csv")) == sorted(AUDIT_FILES.values())
+    # Whatever uses a table afterwards reads its typed copy.
+    plan = plan_of(read_csv_folder(spark, str(tmp_path))["user_referrals"])
+    assert "FileScan parquet" in plan and "FileScan text" not in plan
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_one_version_of_an_id_is_numbered_and_rows_without_an_id_are_reported(
+    spark, tmp_path, caplog, step
+):
+    rows = [
+        "r1,2025-01-01,old",
+        "r1,2025-01-05,new",
+        "null,2025-01-02,nobody",
+        "r2,2025-01-03,only",
+    ]
+    lines = ["referral_id,referral_at,referee_id", *rows[::step], rows[0]]
+    (tmp_path / "user_referrals.csv").write_text("\n".join(lines))
+    tables, output = read_csv_folder(spark, str(tmp_path)), tmp_path / "out"
+    for job in (audit.referral_report, audit.referral_details):
+        numbered = job(spark, tables, str(output)).select("referral_details_id", "referee_id")
+        assert rows_of(numbered) == [(1, "only"), (2, "new")]
+    set_aside = read_csv_records(output / "unidentified_referrals")
+    assert [row["referee_id"] for row in set_aside] == ["nobody"]
+    assert "1 referral rows have no id" in caplog.text
+
+
+def test_the_latest_payment_and_then_the_latest_referral_is_the_row_that_stays(spark):
+    versions = [
+        ("paid", "wins", 1, "late"),
+        ("paid", "paid earlier", 2, "early"),
+        ("paid", "unpaid", 3, None),
+        ("unpaid", "older", 1, None),
+        ("unpaid", "wins", 2, "unknown"),
+        ("unpaid", "undated", None, None),
+    ]
+    columns = ("referral_id", "referee_id", "referral_at", "transaction_id")
+    tables = make_tables(
+        spark,
+        user_referrals=[
+            dict(zip(columns, (referral, name, day and datetime(2025, 1, day), payment)))
+            for referral, name, day, payment in versions
+        ],
+        paid_transactions=[
+            ("early", "PAID", datetime(2025, 2, 1)),
+            ("late", "PAID", datetime(2025, 3, 1)),
+        ],
+    )
+    kept = steps.dedupe_referrals(spark, tables).select("referral_id", "referee_id")
+    assert rows_of(kept) == [("paid", "wins"), ("unpaid", "wins")]
+
+
+def test_a_referrals_file_may_bring_its_own_columns_and_unknown_ones(spark, tmp_path):
+    files = {
+        "user_referrals.csv": "referral_id,referral_reward_id,referral_source,transaction_id,"
+        "source_category,num_reward_days,reward_value\nr,1,Lead,NULL,Walk-in,3.0,unknown",
+        "referral_rewards.csv": "id,reward_value\n1,7 days",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    output = tmp_path / "out"
+    audit.referral_audit_run(
+        spark, str(tmp_path), output, missing=["NULL"], profile_undeclared=True
+    )
+    (row,) = read_csv_records(output / "final_output")
+    shown = ("referral_source_category", "num_reward_days", "reward_value", "transaction_id")
+    assert [row[name] for name in shown] == ["Walk-in", "3", "7.0", ""]
+    profiled = [row["column"] for row in read_csv_records(output / "profiling_report")]
+    assert profiled.count("reward_value") == 2
+
+
 def test_dictionary_counts_the_report(spark, sample):
     counts = run_sql(
         expand(

@@ -1,6 +1,6 @@
 """What can be attached to a referral. A job names the lookups it needs and reads no others."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,7 +38,7 @@ def referrals_with(tables: Tables, *lookups: Lookup) -> DataFrame:
     """
     joined, by_key = tables.referrals, {}
     for lookup in lookups:
-        rows = lookup.rows(tables)
+        rows = _rows_to_add(tables, lookup)
         if tables.joined is not None and lookup in AUDIT_LOOKUPS:
             joined = tables.joined.select(*dict.fromkeys([*joined.columns, *rows.columns]))
         else:
@@ -48,9 +48,15 @@ def referrals_with(tables: Tables, *lookups: Lookup) -> DataFrame:
     by_id = (*tables.scope, "referral_id")
     for rows in by_key.pop(by_id, []):
         joined = joined.join(rows, list(by_id), "left")
-    for key, hot in hot_keys_for_joins(tables["user_referrals"], by_key).items():
-        joined = lookup_joins(joined, by_key[key], key, spread_by=["referral_id"], hot=hot)
-    return joined
+    return _join_salted(joined, tables, by_key, spread_by=["referral_id"])
+
+
+def versions_with(tables: Tables, *lookups: Lookup) -> DataFrame:
+    """Like :func:`referrals_with` for every stored row, however many share an id."""
+    stored, by_key = tables["user_referrals"], {}
+    for lookup in lookups:
+        by_key.setdefault((*tables.scope, lookup.key), []).append(_rows_to_add(tables, lookup))
+    return _join_salted(stored, tables, by_key, spread_by=stored.columns)
 
 
 def joined_once(tables: Tables) -> Tables:
@@ -66,15 +72,40 @@ def tables_for_batch(tables: Tables, batch: DataFrame) -> Tables:
 
     For a small batch, those lookups are then scanned but hardly shuffled.
     """
-    keys = {
-        "user_referral_logs": "referral_id AS user_referral_id",
-        "paid_transactions": "transaction_id",
-        "user_logs": "referrer_id AS user_id",
+    pruned = {
+        name: prune_to_keys(tables[name], keys) for name, keys in keys_named_by(batch).items()
     }
-    pruned = {name: prune_to_keys(tables[name], batch.selectExpr(keys[name])) for name in keys}
     return tables.replacing(user_referrals=batch, **pruned)
 
 
+def keys_named_by(referrals: DataFrame) -> dict[str, DataFrame]:
+    """For each large table that the rules read, the keys in it that these referrals name."""
+    return {
+        "user_referral_logs": referrals.selectExpr("referral_id AS user_referral_id"),
+        "paid_transactions": referrals.select("transaction_id"),
+        "user_logs": referrals.selectExpr("referrer_id AS user_id"),
+    }
+
+
+def _rows_to_add(tables: Tables, lookup: Lookup) -> DataFrame:
+    """A lookup without the columns that the referrals, as in some exports, bring themselves."""
+    own = {"num_reward_days", "reward_granted_at"}.intersection(tables["user_referrals"].columns)
+    return lookup.rows(tables).drop(*own)
+
+
+def _join_salted(
+    rows: DataFrame,
+    tables: Tables,
+    by_key: Mapping[tuple[str, ...], Sequence[DataFrame]],
+    spread_by: Sequence[str],
+) -> DataFrame:
+    for key, hot in hot_keys_for_joins(tables["user_referrals"], by_key).items():
+        rows = lookup_joins(rows, by_key[key], key, spread_by=spread_by, hot=hot)
+    if {"lead_category", "source_category"}.issubset(rows.columns):
+        return rows.withColumn("lead_category", F.coalesce("lead_category", "source_category"))
+    return rows
+
+
 def _statuses(tables: Tables) -> DataFrame:
     return tables["user_referral_statuses"].selectExpr(
         *tables.scope, "id AS user_referral_status_id", "description AS referral_status"

@@ -15,6 +15,7 @@ from vouchlens.plans.audit.priority import (
     with_tier,
 )
 from vouchlens.plans.audit.verdicts import classified_referrals, fully_valid_referrals
+from vouchlens.plans.audit.versions import with_one_version
 from vouchlens.sources.csv_files import write_csv
 from vouchlens.sources.parquet import replace_table
 from vouchlens.sources.tables import Source, Tables, open_tables
@@ -25,9 +26,10 @@ REPORT_OUTPUT = "final_output"
 
 def referral_details(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Every referral numbered, cleaned, classified and in local time, written as a table."""
-    tables = open_tables(spark, source)
+    folder = output_folder(spark, output, "details")
+    tables = with_one_version(open_tables(spark, source), folder)
     details = present(classified_referrals(tables, NUMBER, LEAD))
-    return replace_table(details, f"{output_folder(spark, output, 'details')}/referral_details")
+    return replace_table(details, f"{folder}/referral_details")
 
 
 def referral_report(
@@ -37,9 +39,11 @@ def referral_report(
 
     The report has ``max(tier 1 rows, min(quota, referrals))`` rows, and its files list them in
     priority order. Rows are numbered before they are selected, so their numbers have gaps.
+    Where rows of one id differ, :func:`with_one_version` chooses among them first.
     """
-    path = f"{output_folder(spark, output, 'report')}/{REPORT_OUTPUT}"
-    return write_report(open_tables(spark, source), path, quota)
+    folder = output_folder(spark, output, "report")
+    tables = with_one_version(open_tables(spark, source), folder)
+    return write_report(tables, f"{folder}/{REPORT_OUTPUT}", quota)
 
 
 def write_report(tables: Tables, path: str, quota: int) -> DataFrame:

@@ -10,6 +10,7 @@ from vouchlens.plans.audit.entities import newest_logs
 from vouchlens.plans.audit.lookups import PAYMENT, referrals_with
 from vouchlens.plans.audit.priority import REPORT_QUOTA, select_for_report, tiered_referrals
 from vouchlens.plans.audit.report import referral_numbers
+from vouchlens.plans.audit.versions import content_hash
 from vouchlens.sources.tables import Source, open_tables
 from vouchlens.workspace import pin
 
@@ -25,7 +26,7 @@ def dedupe_referrals(spark: SparkSession, source: Source) -> DataFrame:
     rows = tables["user_referrals"].distinct()
     payments = tables.payments.select("transaction_id", "transaction_at")
     paid = lookup_join(rows, payments, ["transaction_id"], spread_by=rows.columns)
-    order = ["transaction_at", "referral_at", F.xxhash64(*rows.columns)]
+    order = ["transaction_at", "referral_at", content_hash(rows)]
     return latest_per_key(paid, ["referral_id"], order).select(*rows.columns, "transaction_at")
 
 
