@@ -143,13 +143,24 @@ def test_communities_recover_planted_cliques(spark):
     assert found == {*map(frozenset, cliques), frozenset({90, 91})}
 
 
-def test_communities_are_connected_and_only_a_star_exceeds_the_size(strained):
+def test_unrelated_pairs_do_not_change_the_communities_of_a_ring(spark):
+    groups = [range(start, start + 20) for start in range(0, 80, 20)]
+    ring = [pair for group in groups for pair in combinations(group, 2) if sum(pair) % 3]
+    ring += [(group[0], (group[0] + 21) % 80) for group in groups]
+    unrelated = [(node, node + 1) for node in range(1000, 41_000, 2)]
+    found = communities(spark, ring + unrelated, max_size=100)
+    assert found == {*map(frozenset, groups), *map(frozenset, unrelated)}
+
+
+def test_communities_are_bounded_and_connected_but_for_a_hubs_overflow(strained):
     found = communities(strained, TANGLE, max_size=12)
     assert sum(map(len, found)) == len({node for pair in TANGLE for node in pair})
+    assert max(map(len, found)) == 12
     for group in found:
         inside = [pair for pair in TANGLE if group.issuperset(pair)]
-        assert distances(min(group), both_ways(inside)).keys() == group
-        assert len(group) <= 12 or all(0 in pair for pair in inside)
+        is_overflow = all(0 in pair for pair in TANGLE if group.intersection(pair))
+        assert is_overflow or distances(min(group), both_ways(inside)).keys() == group
+    assert sum(max(group) >= 1000 for group in found) == 17
 
 
 def test_referral_communities_keep_most_links_inside(spark, sample):
@@ -160,7 +171,7 @@ def test_referral_communities_keep_most_links_inside(spark, sample):
     ends = 2 * cases.inner_links + cases.outer_links
     modularity = (2 * cases.inner_links / ends.sum() - (ends / ends.sum()) ** 2).sum()
     assert modularity > 0.85
-    assert cases.community_size.max() < len(nodes) / 10
+    assert cases.community_size.max() == 100
 
 
 def test_no_referrals_give_no_communities(spark, empty):

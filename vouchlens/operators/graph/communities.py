@@ -3,79 +3,105 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vouchlens.operators.graph.components import connected_components
 from vouchlens.operators.graph.core import attach_to_ends, final_leaders
+from vouchlens.operators.joins import with_group_totals
+from vouchlens.operators.ordered import number_rows
 from vouchlens.operators.ranking import top_k_per_group
 from vouchlens.workspace import RollingPin, pin, pin_and_count
 
-# Merging stops once a level moves less than this share of the graph's nodes.
-_NEGLIGIBLE_SHARE = 0.01
-
 
 def bounded_communities(links: DataFrame, max_size: int) -> DataFrame:
     """Each linked ``node``, with one member of its community as ``leader``.
 
-    Links are undirected and have a ``weight``. A node with a single neighbour always goes with
-    it. From there, clusters merge level by level into the neighbour they are most tied to, as long
-    as that raises modularity and leaves at most ``max_size`` nodes. Communities are connected, and
-    only a single node with its one-link neighbours can be larger than ``max_size``.
+    Links are undirected and have a ``weight``. A node with a single neighbour goes with it. From
+    there, clusters merge level by level into the neighbour they are most tied to, until no merge is
+    left that raises modularity and gives at most ``max_size`` nodes. Modularity is that of each
+    connected component by itself, so other components never change its communities.
+
+    No community exceeds ``max_size``. All are connected, but for the one-link neighbours that a hub
+    has no room for: they are gathered into communities of their own.
     """
     storage = RollingPin()
     both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
     edges = storage.pin(_simplified(both_ways))
-    placed = pin(_fold_pendants(edges))
-    node_count, total_degree = placed.agg(F.count("*"), F.sum("degree")).first()
+    placed = pin(_fold_pendants(_nodes(edges, max_size), max_size))
     levels = [placed]
-    moves = node_count
-    while moves > _NEGLIGIBLE_SHARE * node_count:
-        edges = storage.pin(_contract(edges, placed))
-        clusters = placed.groupBy(F.col("leader").alias("node")).agg(
-            F.sum("size").alias("size"), F.sum("degree").alias("degree")
-        )
-        merges = _choose_merges(edges, clusters, total_degree, max_size)
-        moved = clusters.join(merges, "node", "left").withColumn(
-            "leader", F.coalesce("leader", "node")
+    while True:
+        edges = storage.pin(_contract(edges, placed, max_size))
+        # A cluster without a neighbour that it could still merge with is settled and drops out.
+        clusters = edges.select("src_rank.*").drop("tie").distinct()
+        moved = clusters.join(_choose_merges(edges, max_size), "node", "left")
+        placed, moves = pin_and_count(
+            moved.withColumn("leader", F.coalesce("leader", "node")), where=F.expr("leader != node")
         )
-        placed, moves = pin_and_count(moved, where=F.col("leader") != F.col("node"))
+        if not moves:
+            return final_leaders([level.select("node", "leader") for level in levels])
         levels.append(placed)
-    return final_leaders([level.select("node", "leader") for level in levels])
 
 
-def _fold_pendants(edges: DataFrame) -> DataFrame:
-    """Every node with its ``size``, ``degree`` and ``leader``: itself, or its only neighbour."""
+def _nodes(edges: DataFrame, max_size: int) -> DataFrame:
+    """Each node's ``degree``, its ``only`` neighbour if so, and its component's ``volume``.
+
+    A volume counts as ``max_size`` squared at least. At that resolution one link holds two sparse
+    halves of a community together, so a small component is not split for the sake of splitting.
+    """
     nodes = edges.groupBy(F.col("src").alias("node")).agg(
         F.lit(1).alias("size"),
         F.sum("weight").alias("degree"),
         F.when(F.count("*") == 1, F.min("dst")).alias("only"),
     )
+    placed = pin(nodes.join(connected_components(edges.where("src < dst")), "node"))
+    volume = F.greatest(F.sum("degree"), F.lit(max_size**2))
+    weighed = with_group_totals(placed, ["leader"], spread_by=["node"], volume=volume)
+    return pin(weighed.drop("leader"))
+
+
+def _fold_pendants(nodes: DataFrame, max_size: int) -> DataFrame:
+    """Add each node's ``leader``: itself, its only neighbour, or if that is full a fellow."""
     # Of two nodes that have only each other, the smaller one leads.
-    mutual = nodes.where("only < node").selectExpr("only AS node", "node AS only", "true AS leads")
-    pendants = nodes.where("only IS NOT NULL").join(mutual, ["node", "only"], "left")
-    return pendants.selectExpr("node", "size", "degree", "if(leads, node, only) AS leader").union(
-        nodes.where("only IS NULL").selectExpr("node", "size", "degree", "node AS leader")
-    )
+    mutual = nodes.where("only < node").selectExpr("only AS node", "node AS only")
+    pendants = nodes.where("only IS NOT NULL").join(mutual, ["node", "only"], "left_anti")
+    queue = number_rows(pin(pendants.select("node", "only")), ["node"], "place", keys=["only"])
+    first_fellow = F.min("node").over(Window.partitionBy("only", F.expr(f"place DIV {max_size}")))
+    leader = F.when(F.col("place") < max_size, F.col("only")).otherwise(first_fellow)
+    folded = nodes.drop("only").join(queue.select("node", leader.alias("leader")), "node", "left")
+    return folded.withColumn("leader", F.coalesce("leader", "node"))
 
 
-def _contract(edges: DataFrame, placed: DataFrame) -> DataFrame:
-    attached = attach_to_ends(edges, placed, "leader")
-    return _simplified(attached.selectExpr("src_leader AS src", "dst_leader AS dst", "weight"))
+def _contract(edges: DataFrame, placed: DataFrame, max_size: int) -> DataFrame:
+    """The edges between clusters that fit together, with each end's ``rank`` by weight."""
+    cluster = Window.partitionBy("leader")
+    rank = F.struct(
+        F.sum("degree").over(cluster).alias("degree"),
+        F.xxhash64("leader").alias("tie"),
+        F.col("leader").alias("node"),
+        F.sum("size").over(cluster).alias("size"),
+        "volume",
+    )
+    ranks = placed.select("node", rank.alias("rank"))
+    return (
+        attach_to_ends(edges.select("src", "dst", "weight"), ranks, "rank")
+        .where(f"src_rank != dst_rank AND src_rank.size + dst_rank.size <= {max_size}")
+        .groupBy("src_rank", "dst_rank")
+        .agg(F.sum("weight").alias("weight"))
+        .selectExpr("src_rank.node AS src", "dst_rank.node AS dst", "*")
+    )
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _choose_merges(
-    edges: DataFrame, clusters: DataFrame, total_degree: int, max_size: int
-) -> DataFrame:
+def _choose_merges(edges: DataFrame, max_size: int) -> DataFrame:
     """The clusters that move at this level, each with the ``leader`` that takes it in.
 
     A cluster applies only to a heavier one, and one that has applicants stays put, so merges form
     stars and can all happen at once. A cluster whose ties are mostly to lighter ones waits for
     those to settle. A leader admits its closest applicants while there is room.
     """
-    ranked = clusters.selectExpr("node", "struct(degree, xxhash64(node), node, size) AS rank")
     # Weight over the weight expected by chance; merging raises modularity when this is above 1.
-    closeness = F.expr(f"weight / src_rank.degree / dst_rank.degree * {total_degree}")
+    closeness = F.expr("weight / src_rank.degree / dst_rank.degree * src_rank.volume")
     preference = F.struct(
         "closeness",
         F.col("dst").alias("leader"),
@@ -83,8 +109,7 @@ def _choose_merges(
         (max_size - F.col("dst_rank.size")).alias("room"),
     )
     applications = pin(
-        attach_to_ends(edges, ranked, "rank")
-        .withColumn("closeness", closeness)
+        edges.withColumn("closeness", closeness)
         .where(f"closeness > 1 AND src_rank.size + dst_rank.size <= {max_size}")
         .groupBy(F.col("src").alias("node"))
         .agg(

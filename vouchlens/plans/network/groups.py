@@ -59,9 +59,9 @@ def referral_communities(spark: SparkSession, source: Source, max_size: int = 10
     """Split the network of people and shared phones into dense cases of workable size.
 
     There is one row per linked person or phone (``node_kind``, ``node_id``). A community is named
-    after its smallest person id and has at most ``max_size`` nodes, unless it is a single account
-    with referees who know nobody else. ``inner_links`` and ``outer_links`` count the links within
-    it and leaving it, which shows how self-contained the case is.
+    after its smallest person id and has at most ``max_size`` nodes; the referees of a larger
+    account who know nobody else fill further ones. ``inner_links`` and ``outer_links`` count the
+    links within it and leaving it, which shows how self-contained the case is.
     """
     # Merging shuffles its nodes many times, so it sees only their 64-bit hashes.
     links = pin(
