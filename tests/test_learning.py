@@ -1,6 +1,7 @@
 """Learned jobs, by their accuracy on held-out rows and on planted cases."""
 
 from datetime import datetime, timedelta
+from hashlib import md5
 
 import numpy as np
 import pytest
@@ -135,7 +136,23 @@ def test_one_enormous_day_does_not_lift_the_forecast(spark):
     assert learning.club_volume_forecast(spark, tables).toPandas().forecast.between(3.5, 4.5).all()
 
 
-@pytest.mark.parametrize("last_seen", [datetime(2020, 1, 1), datetime(2026, 2, 28)])
+def test_history_older_than_a_year_enters_the_forecast(spark):
+    times = [datetime(2025, 2, 20) - timedelta(days=n // 3) for n in range(600)]
+    tables = make_tables(
+        spark,
+        user_referrals=[
+            {"referral_id": str(n), "referrer_id": "u", "referral_at": at}
+            for n, at in enumerate(times)
+        ],
+        user_logs=[{"id": 1, "user_id": "u", "homeclub": "NORTH"}],
+    )
+    forecast = learning.club_volume_forecast(spark, tables).toPandas().forecast
+    assert forecast.between(0, 0.1, inclusive="neither").all()
+
+
+@pytest.mark.parametrize(
+    "last_seen", [datetime(1800, 1, 1), datetime(2020, 1, 1), datetime(2026, 2, 28)]
+)
 def test_forecast_stays_modest_with_almost_no_history(spark, last_seen):
     tables = make_tables(
         spark,
@@ -168,6 +185,47 @@ def test_a_planted_burst_on_one_phone_ranks_first(spark):
     assert [(row["referrer_id"], row["anomaly_rank"]) for row in flagged] == [("farmer", 1)]
 
 
+def test_a_payment_shared_with_an_unattributed_referral_counts_as_reused(spark):
+    claims = [(f"r{n}", f"u{n}", f"t{n}") for n in range(20)] + [("orphan", None, "t0")]
+    columns = ("referral_id", "referrer_id", "transaction_id")
+    tables = make_tables(
+        spark,
+        user_referrals=[dict(zip(columns, claim)) for claim in claims],
+        paid_transactions=[(f"t{n}",) for n in range(20)],
+    )
+    flagged = learning.referrer_anomaly_scores(spark, tables).where("anomaly_score > 0").collect()
+    assert [(row["referrer_id"], row["top_habit"]) for row in flagged] == [
+        ("u0", "reused_payments")
+    ]
+
+
+def test_identities_hold_on_crowded_phones_former_phones_and_with_two_typos(spark):
+    # All names and phones are made up. Each tuple is a referral id, name and phone.
+    mentions = [
+        ("former", "Lio Varnek", "old"),
+        ("spelled", "Mira Tovelan", "home"),
+        ("mistyped", "Mora Tovelam", "home"),
+        *((f"relative{n}", name, "home") for n, name in enumerate(["Oren Dask", "Pia Lund"])),
+    ]
+    crowds = (3, 4, 30, 31, 32, 60)
+    for crowd in crowds:
+        names = [md5(f"{crowd} {n}".encode()).hexdigest()[:12] for n in range(crowd)]
+        mentions += [(f"{crowd}-{n}", name, f"desk{crowd}") for n, name in enumerate(names)]
+        mentions.append((f"{crowd}-again", names[0], f"desk{crowd}"))
+    columns = ("referee_id", "referral_id", "referee_name", "referee_phone")
+    tables = make_tables(
+        spark,
+        user_referrals=[dict(zip(columns, (mention[0], *mention))) for mention in mentions],
+        user_logs=[(1, "member", "Lio Varnek", "old"), (2, "member", "Lio Varnek", "new")],
+    )
+    people = learning.referee_identity_resolution(spark, tables).collect()
+    person = {row["record_id"]: row["person_id"] for row in people}
+    same = [("former", "member"), ("spelled", "mistyped")]
+    same += [(f"{crowd}-0", f"{crowd}-again") for crowd in crowds]
+    assert all(person[one] == person[other] for one, other in same)
+    assert len(set(person.values())) + len(same) == len(people) == len(mentions) + 1
+
+
 def test_identities_join_misspellings_but_not_households_or_namesakes(spark, tmp_path):
     # All names and phones are made up. Each tuple is a referral id, referee id, name and phone.
     mentions = [

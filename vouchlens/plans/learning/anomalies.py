@@ -26,9 +26,6 @@ _HABITS = {
     },
     "rewards": {"frequent_rewards": "rewarded", "unearned_rewards": "unearned_reward"},
 }
-# Honest referrers differ too, so beyond about this many referrals more of them add no evidence.
-# Without that, the largest accounts would top the list for being slightly off the average.
-_MOST_EVIDENCE = 20
 
 
 def referrer_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,28 +34,28 @@ def referrer_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     A habit's score is the log-likelihood ratio of the referrer's rate against everybody's, and 0
     if theirs is no higher. Each aspect adds up its habits and ``anomaly_score`` the aspects.
     ``top_habit`` is the one that contributes most, and ``anomaly_rank`` 1 is the most unusual.
+    Phones and payments count as shared with any referral, also one that names no referrer.
     """
-    tables = open_tables(spark, source).referrals_where("referrer_id IS NOT NULL")
     habits = {name: shown for aspect in _HABITS.values() for name, shown in aspect.items()}
     counts = (F.count_if(F.expr(shown)).alias(name) for name, shown in habits.items())
     referrers = pin(
-        referral_signals(tables)
+        referral_signals(open_tables(spark, source))
+        .where("referrer_id IS NOT NULL")
         .groupBy("referrer_id")
         .agg(F.count("*").alias("referrals"), *counts)
     )
     overall = referrers.agg(*(F.sum(name).alias(name) for name in ("referrals", *habits)))
     totals = overall.fillna(0).first()
 
-    surprises = {
-        name: _surprise(name, (totals[name] + 1) / (totals["referrals"] + 2)) for name in habits
-    }
+    usual = {name: (totals[name] + 1) / (totals["referrals"] + 2) for name in habits}
+    estimates = (_correlation(name, usual[name]).alias(name) for name in habits)
+    correlations = referrers.where("referrals > 1").agg(*estimates).first()
+
+    surprises = {name: _surprise(name, usual[name], correlations[name]) for name in habits}
     aspects = {f"{aspect}_score": add_up(map(F.col, names)) for aspect, names in _HABITS.items()}
     named_scores = (F.expr(f"struct({name} AS score, '{name}' AS name)") for name in habits)
     strongest = F.greatest(*named_scores)
-    rates = {name: F.col(name) / F.col("referrals") for name in habits}
-    evidence = F.expr(f"referrals * {_MOST_EVIDENCE} / (referrals + {_MOST_EVIDENCE - 1})")
-    weighed = referrers.withColumns({**rates, "evidence": evidence}).withColumns(surprises)
-    scored = weighed.select(
+    scored = referrers.withColumns(surprises).select(
         "referrer_id",
         "referrals",
         *(score.alias(name) for name, score in aspects.items()),
@@ -68,10 +65,28 @@ def referrer_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     return number_rows(scored, [F.desc("anomaly_score"), "referrer_id"], "anomaly_rank")
 
 
-def _surprise(habit: str, usual_rate: float) -> Column:
-    """The divergence of the referrer's rate from the usual one, times the ``evidence`` for it."""
-    rate = F.col(habit)
+def _correlation(habit: str, usual_rate: float) -> Column:
+    """The aggregate that estimates how alike two referrals of one referrer are in a habit.
+
+    Every referrer counts once, whatever their size. One standard error is added, so that too few
+    referrers to tell do not pass for proof that all behave the same.
+    """
+    shown, total = F.col(habit).cast("double"), F.col("referrals").cast("double")
+    both_show_it = shown * (shown - 1) / (total * (total - 1))
+    covariance = F.avg(both_show_it - 2 * usual_rate * shown / total + usual_rate**2)
+    estimate = F.greatest(covariance / (usual_rate * (1 - usual_rate)), F.lit(0.0))
+    return F.least(estimate + 1 / F.sqrt(F.count("*") + 1), F.lit(1.0))
+
+
+def _surprise(habit: str, usual_rate: float, correlation: float) -> Column:
+    """The divergence of the referrer's rate from the usual one, times the evidence for it.
+
+    Referrers differ among themselves, so each further referral adds less evidence. Without that,
+    the largest accounts would top the list for being slightly off the average.
+    """
+    rate = F.col(habit) / F.col("referrals")
+    evidence = F.col("referrals") / (1 + (F.col("referrals") - 1) * correlation)
     shown = rate * (F.ln(rate) - math.log(usual_rate))
     not_shown = F.when(rate < 1, (1 - rate) * (F.ln(1 - rate) - math.log1p(-usual_rate)))
     divergence = shown + not_shown.otherwise(0.0)
-    return F.when(rate > usual_rate, F.col("evidence") * divergence).otherwise(0.0)
+    return F.when(rate > usual_rate, evidence * divergence).otherwise(0.0)

@@ -5,6 +5,7 @@ and trend from all clubs together, and each club contributes only its recent sha
 """
 
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -15,8 +16,9 @@ from vouchlens.plans.abuse.bursts import BASELINE_DAYS, daily_referrer_volume
 from vouchlens.sources.tables import Source, open_tables
 from vouchlens.workspace import pin, pin_and_count
 
-_HISTORY_DAYS = 364
 _HALF_LIFE_DAYS = 56
+# A day loses weight once it lies this many of its club's standard deviations above a typical one.
+_ORDINARY_DEVIATIONS = 3
 
 
 def club_volume_forecast(
@@ -24,16 +26,17 @@ def club_volume_forecast(
 ) -> DataFrame:
     """Forecast each club's daily referrals from ``cut`` on, using only what came before it.
 
-    ``actual`` and ``baseline``, the mean of the last four weeks, are there for comparison.
+    All history counts, the older the less. ``actual`` and ``baseline``, the mean of the last four
+    weeks, are there for comparison.
     """
     # Days are counted from the cut, so history has negative days.
-    counts, recent_rows = pin_and_count(
+    counts, past_rows = pin_and_count(
         daily_referrer_volume(open_tables(spark, source))
         .groupBy("club", F.datediff("referral_date", F.lit(cut)).alias("day"))
         .agg(F.sum("referrals").alias("actual")),
-        where=F.col("day").between(-_HISTORY_DAYS, -1),
+        where=F.col("day") < 0,
     )
-    calendar = F.sequence(F.greatest("first_day", F.lit(-_HISTORY_DAYS)), F.lit(horizon_days - 1))
+    calendar = F.sequence("first_day", F.lit(horizon_days - 1))
     days = pin(
         counts.where("day < 0")
         .groupBy("club")
@@ -43,18 +46,19 @@ def club_volume_forecast(
         .fillna({"actual": 0})
         .withColumn("regular", _without_spikes())
     )
-    if recent_rows:
+    if past_rows:
         # The curve has one row per day of history and horizon.
         days = days.join(F.broadcast(_network_curve(days)), "day")
     else:
         days = days.withColumn("expected", F.lit(1.0))
 
     share = _recent_total("regular") / _recent_total("expected")
+    in_baseline = (F.col("day") >= -BASELINE_DAYS).cast("int")
     return (
         days.withColumns(
             {
                 "forecast_date": F.date_add(F.lit(cut), "day"),
-                "baseline": _past_total(F.col("actual"), BASELINE_DAYS) / BASELINE_DAYS,
+                "baseline": _past_total(in_baseline * F.col("actual")) / BASELINE_DAYS,
                 "forecast": share * F.col("expected"),
             }
         )
@@ -66,7 +70,8 @@ def club_volume_forecast(
 def _network_curve(days: DataFrame) -> DataFrame:
     """The referrals ``expected`` across all clubs on each ``day``, past and future."""
     weekdays = (f"double(pmod(day, 7) = {weekday})" for weekday in range(7))
-    features = array_to_vector(F.expr(f"array(day / 365, {', '.join(weekdays)})"))
+    # The trend levels off over the years, so that no age of history can make it explode.
+    features = array_to_vector(F.expr(f"array(tanh(day / 365), {', '.join(weekdays)})"))
     totals = pin(days.groupBy("day").agg(F.sum("regular").alias("label"))).withColumns(
         {"features": features, "recency": _recency()}
     )
@@ -78,10 +83,18 @@ def _network_curve(days: DataFrame) -> DataFrame:
 
 
 def _without_spikes() -> Column:
-    """A day's referrals short of any one-off burst, which says nothing about the weeks ahead."""
-    past = F.when(F.col("day") < 0, F.col("actual"))
-    busy_day = F.percentile(past, 0.9).over(Window.partitionBy("club"))
-    return F.least("actual", 1.5 * busy_day + 2)
+    """A day's referrals, drawn towards a typical day's as far as they look like a one-off burst.
+
+    Days are compared by square roots, on which counts vary evenly: by a half if they are purely
+    random. A club's typical day and its spread are robust estimates from all its history.
+    """
+    root = F.sqrt("actual")
+    frequency = F.when(F.col("day") < 0, F.ceil(1e9 * _recency())).otherwise(0)
+    quantiles = F.percentile(root, [0.5, 0.9], frequency).over(Window.partitionBy("club"))
+    deviation = F.greatest((quantiles[1] - quantiles[0]) / NormalDist().inv_cdf(0.9), F.lit(0.5))
+    excess = (root - quantiles[0]) / (_ORDINARY_DEVIATIONS * deviation)
+    weight = F.greatest(excess, F.lit(1.0)) ** -4
+    return weight * F.col("actual") + (1 - weight) * quantiles[0] ** 2
 
 
 def _recency() -> Column:
@@ -90,10 +103,9 @@ def _recency() -> Column:
 
 
 def _recent_total(column: str) -> Column:
-    return _past_total(_recency() * F.col(column), _HISTORY_DAYS)
+    return _past_total(_recency() * F.col(column))
 
 
-def _past_total(value: Column, days: int) -> Column:
-    """A club's sum of ``value`` over the last ``days`` before the cut."""
-    in_range = F.when(F.col("day").between(-days, -1), value)
-    return F.sum(in_range).over(Window.partitionBy("club"))
+def _past_total(value: Column) -> Column:
+    """A club's sum of ``value`` over the days before the cut."""
+    return F.sum(F.when(F.col("day") < 0, value)).over(Window.partitionBy("club"))

@@ -1,21 +1,20 @@
 """One id for each person behind the referees, leads and members.
 
-Records with the same id are the same person, and so are records with the same private phone and
-the same or a misspelled name. The latter show how often one person keeps their id. Weaker kinds of
-agreement, such as a phone without a name or a name on a front desk's phone, are measured against
-that: the closer their pairs come to keeping ids as often, the more of them are one person. Kinds
-that prove reliable then link records whose ids differ.
+Records with the same id are the same person. Others are linked where their phones and names agree
+well enough, given how many other people have that phone or name. What is well enough is learned
+from the records themselves (:mod:`vouchlens.plans.learning.agreement`).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.functions.text import empty_to_null, name_key, phone_key
 from vouchlens.operators.frames import stack
 from vouchlens.operators.graph.components import connected_components
-from vouchlens.operators.joins import lookup_join, with_group_totals
-from vouchlens.operators.similarity import one_edit_pairs
-from vouchlens.plans.audit.entities import last_snapshots
+from vouchlens.operators.graph.core import attach_to_ends, links_through_shared_values
+from vouchlens.operators.joins import hot_keys_for_join, lookup_join, with_group_totals
+from vouchlens.operators.sizing import on_all_cores
+from vouchlens.plans.learning.agreement import confidence, learn_evidence
 from vouchlens.sources.parquet import replace_table
 from vouchlens.sources.tables import Source, Tables, open_tables
 from vouchlens.workspace import output_folder, pin
@@ -24,10 +23,8 @@ from vouchlens.workspace import output_folder, pin
 _PLACEHOLDER_NAMES = ("-", "n/a", "nan", "none", "null", "unknown")
 _MOST_TYPOS = 2
 _LETTERS_PER_TYPO = 4
-# A phone with more spellings of names than this belongs to a desk, not to a household.
-_MOST_PRIVATE_NAMES = 30
-# Imagined pairs of strangers added to every kind of agreement, so that a rare kind is not trusted.
-_DOUBTING_PAIRS = 10
+# Misspellings meet on this many letters from either end of a name; whole names are then compared.
+_BLOCKING_LETTERS = 20
 
 
 def referee_identity_resolution(
@@ -40,14 +37,15 @@ def referee_identity_resolution(
     known id. These rows are written to ``people``, and what was learned about each kind of
     agreement to ``evidence``.
     """
-    records = pin(_records(open_tables(spark, source)))
-    pairs = pin(_compare(_candidate_pairs(records)))
+    mentions = pin(_mentions(open_tables(spark, source)))
+    pairs = pin(_compare(_candidate_pairs(_with_rivals(mentions))))
     folder = output_folder(spark, output, "referee_identity_resolution")
-    evidence = replace_table(_learn_confidence(pairs), f"{folder}/evidence")
+    evidence = replace_table(learn_evidence(pairs), f"{folder}/evidence")
 
-    trusted = evidence.where(F.col("confidence") >= min_confidence)
     # There are only a few kinds of agreement, however many pairs there are.
-    links = pairs.join(F.broadcast(trusted), ["phones", "names"], "left_semi")
+    weighed = pairs.join(F.broadcast(evidence), ["phones", "names"])
+    links = weighed.where(confidence() >= min_confidence).select("src", "dst")
+    records = mentions.select("record_kind", "record_id", "known_id", "node").distinct()
     placed = lookup_join(records, connected_components(links), ["node"], spread_by=["record_id"])
     people = with_group_totals(
         pin(placed.withColumn("leader", F.coalesce("leader", "node"))),
@@ -60,8 +58,8 @@ def referee_identity_resolution(
     return replace_table(resolved, f"{folder}/people")
 
 
-def _records(tables: Tables) -> DataFrame:
-    """Every mention of a person. Mentions with the same known id share a ``node``."""
+def _mentions(tables: Tables) -> DataFrame:
+    """Every name and phone that a record ever had. Those with one known id share a ``node``."""
     referees = tables.referrals.selectExpr(
         "'referee' AS record_kind",
         "referral_id AS record_id",
@@ -69,19 +67,19 @@ def _records(tables: Tables) -> DataFrame:
         "referee_name AS name",
         "referee_phone AS phone",
     )
-    members = last_snapshots(tables, "user_logs", "user_id").selectExpr(
+    members = tables["user_logs"].selectExpr(
         "'member' AS record_kind",
         "user_id AS record_id",
         "user_id AS known_id",
         "name",
         "phone_number AS phone",
     )
-    leads = last_snapshots(tables, "lead_logs", "lead_id").selectExpr(
+    leads = tables["lead_logs"].selectExpr(
         "'lead' AS record_kind", "lead_id AS record_id", "lead_id AS known_id"
     )
     node = F.expr("if(known_id != '', 'id:' || known_id, record_kind || ':' || record_id)")
     name = name_key("name")
-    return stack([referees, members, leads]).withColumns(
+    cleaned = stack([referees, members, leads]).withColumns(
         {
             "node": node,
             "known_id": empty_to_null("known_id"),
@@ -89,17 +87,29 @@ def _records(tables: Tables) -> DataFrame:
             "phone": phone_key("phone"),
         }
     )
+    return cleaned.where("record_id IS NOT NULL").distinct()
 
 
-def _candidate_pairs(records: DataFrame) -> DataFrame:
-    """Records that share a phone or a name, as ``a`` and ``b``, in numbers linear in the records.
+def _with_rivals(mentions: DataFrame) -> DataFrame:
+    """The mentions that say anything, with how many people seem to have their phone and name."""
+    telling = mentions.where("name IS NOT NULL OR phone IS NOT NULL").selectExpr(
+        "node", "xxhash64(record_kind, record_id, name, '', phone) AS record", "name", "phone"
+    )
+    counted = telling
+    for shared, other in (("phone", "name"), ("name", "phone")):
+        holders = F.count_distinct(F.coalesce(other, "node")).alias(f"{shared}_holders")
+        totals = telling.dropna(subset=shared).groupBy(shared).agg(holders)
+        hot = hot_keys_for_join(telling, totals, [shared])
+        counted = lookup_join(counted, totals, [shared], spread_by=["record"], hot=hot)
+    return pin(counted)
+
 
-    Each record is paired with one representative of its group, and names on one phone that are a
-    single edit apart are all paired. ``crowded`` marks a group that holds several people.
+def _candidate_pairs(mentions: DataFrame) -> DataFrame:
+    """Mentions that may be one person, as ``a`` and ``b``, in numbers linear in the mentions.
+
+    Each is paired with one representative of those with its phone and name, its phone, its name,
+    and its phone and a like spelling.
     """
-    mentions = records.selectExpr(
-        "node", "xxhash64(record_kind, record_id) AS record", "name", "phone"
-    )
     is_complete = F.expr("phone IS NOT NULL AND name IS NOT NULL")
     complete = mentions.where(is_complete)
     alike = pin(_representatives(complete, ["phone", "name"]))
@@ -108,47 +118,61 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     pairs = stack(
         [
             _pair_up(complete, alike, ["phone", "name"]),
-            one_edit_pairs(spellings, ["phone"], "name"),
+            _misspelled_pairs(spellings.where("phone_holders > 1")),
             _pair_up(variants, _representatives(variants, ["phone"]), ["phone"]),
             _pair_up(variants, _representatives(variants, ["name"]), ["name"]),
         ]
     )
-    public = spellings.groupBy("phone").agg((F.count("*") > _MOST_PRIVATE_NAMES).alias("is_public"))
-    return lookup_join(
-        pairs.select("*", "a.phone"), pin(public.where("is_public")), ["phone"], spread_by=["a"]
-    )
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _representatives(mentions: DataFrame, key: list[str]) -> DataFrame:
     """Each group's first mention as ``b``, preferring one that has both a name and a phone."""
     has_gap = F.expr("phone IS NULL OR name IS NULL")
-    return (
-        mentions.dropna(subset=key)
-        .groupBy(*key)
-        .agg(
-            F.min_by(F.struct(*mentions.columns), F.struct(has_gap, "record")).alias("b"),
-            ((F.count_if(~has_gap) > 1) | (F.count("*") > 3)).alias("crowded"),
-            F.count("*").alias("mentions"),
-        )
-    )
+    first = F.min_by(F.struct(*mentions.columns), F.struct(has_gap, "record")).alias("b")
+    return mentions.dropna(subset=key).groupBy(*key).agg(first, F.count("*").alias("mentions"))
 
 
 def _pair_up(mentions: DataFrame, representatives: DataFrame, key: list[str]) -> DataFrame:
     shared = representatives.where("mentions > 1")
     paired = lookup_join(mentions, shared, key, spread_by=["record"], how="inner")
-    return paired.where("record != b.record").select(
-        F.struct(*mentions.columns).alias("a"), "b", "crowded"
+    return paired.where("record != b.record").select(F.struct(*mentions.columns).alias("a"), "b")
+
+
+def _misspelled_pairs(spellings: DataFrame) -> DataFrame:
+    """Names on one phone that become equal when each loses up to two letters, as two typos do."""
+
+    def without(text: Column | str, position: str) -> Column:
+        return F.overlay(text, F.lit(""), position, 1)
+
+    letters = F.lit(_BLOCKING_LETTERS)
+    ends = F.array_distinct(F.array(F.left("name", letters), F.right("name", letters)))
+    # A position beyond the end deletes nothing.
+    shortened = (
+        on_all_cores(spellings)
+        .withColumn("end", F.explode(ends))
+        .withColumn("one", F.explode(F.expr("sequence(1, length(`end`) + 1)")))
+        .withColumn("two", F.explode(F.expr("sequence(one + 1, greatest(one, length(`end`)) + 1)")))
+        .select(
+            F.col("record").alias("node"),
+            F.xxhash64("phone", without(without("end", "two"), "one")).alias("remainder"),
+        )
     )
+    links = pin(links_through_shared_values(shortened, ["remainder"]).distinct())
+    nodes = spellings.select(F.col("record").alias("node"), F.struct("*").alias("mention"))
+    paired = attach_to_ends(links, nodes, "mention")
+    return paired.selectExpr("src_mention AS a", "dst_mention AS b")
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
-    """How each pair's ``phones`` and ``names`` agree, and whether its two ids do, if both exist."""
-    absent = F.when(F.col("crowded"), "ambiguous").otherwise("missing")
+    """How each pair's ``phones`` and ``names`` agree, and whether its two ids do, if both exist.
+
+    ``rivals`` multiplies the numbers of other people who have the values on which the pair agrees.
+    """
     phones = (
-        F.when(F.expr("a.phone = b.phone AND is_public"), "public")
-        .when(F.expr("a.phone = b.phone"), "same")
+        F.when(F.expr("a.phone = b.phone"), "same")
         .when(F.expr("a.phone != b.phone"), "different")
-        .otherwise(absent)
+        .otherwise("missing")
     )
     typos = F.levenshtein("a.name", "b.name", _MOST_TYPOS)
     letters = F.greatest(F.length("a.name"), F.length("b.name"))
@@ -156,7 +180,11 @@ def _compare(pairs: DataFrame) -> DataFrame:
         F.when(F.expr("a.name = b.name"), "same")
         .when(typos.between(1, letters / _LETTERS_PER_TYPO), "close")
         .when(F.expr("a.name != b.name"), "different")
-        .otherwise(absent)
+        .otherwise("missing")
+    )
+    by_phone, by_name = (
+        F.expr(f"if(a.{value} = b.{value}, greatest(a.{value}_holders - 1D, 1D), 1D)")
+        for value in ("phone", "name")
     )
     both_have_ids = F.expr("a.node LIKE 'id:%' AND b.node LIKE 'id:%'")
     return pairs.select(
@@ -164,18 +192,6 @@ def _compare(pairs: DataFrame) -> DataFrame:
         F.col("b.node").alias("dst"),
         phones.alias("phones"),
         names.alias("names"),
+        (by_phone * by_name).alias("rivals"),
         F.when(both_have_ids, F.expr("a.node = b.node")).alias("kept_id"),
     )
-
-
-def _learn_confidence(pairs: DataFrame) -> DataFrame:
-    """Each kind of agreement with the estimated chance that it means the same person."""
-    is_conclusive = F.expr("phones = 'same' AND names IN ('same', 'close')")
-    smoothed_share = (F.count_if("kept_id") + 1) / (F.count("kept_id") + 2)
-    keep_rate = pairs.where(is_conclusive).agg(smoothed_share).first()[0]
-    estimate = F.count_if("kept_id") / (F.count("kept_id") * keep_rate + _DOUBTING_PAIRS)
-    return pairs.groupBy("phones", "names").agg(
-        F.count("*").alias("pairs"),
-        F.count_if("kept_id").alias("kept_id"),
-        F.when(is_conclusive, 1.0).otherwise(F.least(estimate, F.lit(1.0))).alias("confidence"),
-    )
