@@ -4,8 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import make_tables, rows_of
+from tests.support import frame, make_tables, rows_of
 from vouchlens.plans import rewards
+from vouchlens.schemas import TABLE_SCHEMAS
 
 # By referral, oldest first: its payment, whether it was promised and granted seven days, and
 # whether staff found fraud.
@@ -65,6 +66,33 @@ def test_a_payment_earns_one_reward_and_fraud_earns_none(spark, program):
     assert rows_of(owed) == [("overlooked", None), ("waiting", 7)]
 
 
+@pytest.mark.parametrize(
+    ("more_logs", "state"),
+    [
+        ([], "never_granted"),
+        ([("waiting", None, 21, True), ("waiting", None, 22, False)], "taken_back"),
+        ([("waiting", None, 21, True), ("waiting", None, 22, None)], None),
+        ([("waiting", None, None, True)], None),
+        ([("unsound_rival", None, 21, True)], None),
+        ([("unpaid", "t3", 21, True)], None),
+    ],
+)
+def test_any_grant_for_a_payment_counts(spark, program, more_logs, state):
+    added = {
+        "user_referrals": [{"referral_id": "unsound_rival", "transaction_id": "t3"}],
+        "user_referral_logs": [
+            (number, referral, payment, day and datetime(2025, 5, day), granted)
+            for number, (referral, payment, day, granted) in enumerate(more_logs, start=100)
+        ],
+    }
+    extended = {
+        name: program[name].union(frame(spark, rows, **TABLE_SCHEMAS[name]))
+        for name, rows in added.items()
+    }
+    owed = rewards.rewards_owed(spark, program.replacing(**extended))
+    assert dict(rows_of(owed.select("transaction_id", "grant_state"))).get("t3") == state
+
+
 def test_undecided_referrals_count_with_the_rate_of_their_own_reason(spark, program):
     exposure = rewards.fraud_exposure(spark, program).first()
     assert exposure[:5] == (None, 10, 4, 2, 7)

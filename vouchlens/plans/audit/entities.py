@@ -60,7 +60,7 @@ def leads_of(tables: Tables) -> DataFrame:
 def newest_logs(log_rows: DataFrame, scope: Sequence[str] = (), **measures: Column) -> DataFrame:
     """Each referral's newest log. An undated log counts as newest; ties go to the highest id."""
     attributed = log_rows.where(F.isnotnull("user_referral_id"))
-    return latest_per_key(attributed, [*scope, "user_referral_id"], _log_order(), **measures)
+    return latest_per_key(attributed, [*scope, "user_referral_id"], log_order(), **measures)
 
 
 def grant_time() -> Column:
@@ -75,7 +75,7 @@ def latest_logs_of(tables: Tables) -> DataFrame:
 
 def grants_of(tables: Tables) -> DataFrame:
     """Only the ``reward_granted_at`` of :func:`latest_logs_of`, which is much less to shuffle."""
-    newest = F.max(F.struct(*_log_order(), "reward_granted_at"))
+    newest = F.max(F.struct(*log_order(), "reward_granted_at"))
     return (
         _logs_with_grant_time(tables)
         .where(F.isnotnull("user_referral_id"))
@@ -91,7 +91,8 @@ def staff_labels_of(tables: Tables) -> DataFrame:
     return latest.select(*tables.scope, "referral_id", F.col("is_fraud").alias("label"))
 
 
-def _log_order() -> list[Column]:
+def log_order() -> list[Column]:
+    """The order of reward logs, oldest first. An undated log comes last."""
     return [F.isnull("created_at"), F.col("created_at"), F.col("id")]
 
 

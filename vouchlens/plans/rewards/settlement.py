@@ -5,14 +5,22 @@ from pyspark.sql import functions as F
 
 from vouchlens.functions.basic import all_of, is_true
 from vouchlens.functions.text import fold
-from vouchlens.plans.audit.lookups import RULE_LOOKUPS, STAFF_LABEL, referrals_with
+from vouchlens.plans.audit.entities import log_order
+from vouchlens.plans.audit.lookups import (
+    PAYMENT,
+    REFERRER,
+    REWARD,
+    STAFF_LABEL,
+    STATUS,
+    referrals_with,
+)
 from vouchlens.plans.audit.verdicts import (
     classified_referrals,
     has_granted_days,
     is_invalid,
     reward_tests,
 )
-from vouchlens.sources.tables import Source, open_tables
+from vouchlens.sources.tables import Source, Tables, open_tables
 
 # The statuses of a payment whose money the club did not keep, in the form in which they compare.
 _REVERSED_STATUSES = ("refunded", "void")
@@ -46,18 +54,21 @@ def reward_clawbacks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rewards_owed(spark: SparkSession, source: Source) -> DataFrame:
-    """Referrals that earned their referrer a reward which was never granted.
+    """Referrals that earned their referrer a reward which they do not hold.
 
     Such a referral passes every test of the main valid rule that is not about the reward itself,
     and staff have not found it to be fraud. A payment earns one reward: it goes to the earliest of
-    these claims, unless any of them has had its grant. ``promised_days`` is null where no reward
+    these claims, unless a grant for that payment stands on any referral, sound or not.
+
+    ``grant_state`` is ``never_granted``, or ``taken_back`` if there were grants and each was later
+    refused; staff should learn why before they pay those. ``promised_days`` is null where no reward
     was promised either.
     """
-    tables = open_tables(spark, source).referrals_where(
-        "referrer_id IS NOT NULL AND transaction_id IS NOT NULL"
-    )
+    tables = open_tables(spark, source)
+    claims = tables.referrals_where("referrer_id IS NOT NULL AND transaction_id IS NOT NULL")
     tests = reward_tests()
-    rewarded, granted = tests.pop("rewarded"), tests.pop("granted")
+    rewarded = tests.pop("rewarded")
+    del tests["granted"]
     claim = F.struct(
         "referral_id",
         "referrer_id",
@@ -66,13 +77,42 @@ def rewards_owed(spark: SparkSession, source: Source) -> DataFrame:
         F.when(rewarded, F.col("num_reward_days")).alias("promised_days"),
     )
     return (
-        referrals_with(tables, *RULE_LOOKUPS, STAFF_LABEL)
+        referrals_with(claims, STATUS, REWARD, PAYMENT, REFERRER, STAFF_LABEL)
         .where(all_of(tests.values()) & ~is_true("label"))
         .groupBy("transaction_id")
+        .agg(F.min_by(claim, F.struct("referral_at", "referral_id")).alias("earliest"))
+        .join(_granted_payments(tables), "transaction_id", "left")
+        .where(~is_true("stands"))
+        .selectExpr(
+            "earliest.*",
+            "transaction_id",
+            "if(stands IS NULL, 'never_granted', 'taken_back') AS grant_state",
+        )
+    )
+
+
+def _granted_payments(tables: Tables) -> DataFrame:
+    """The payments that a granted referral claims or a grant names, and if a grant ``stands``."""
+    logs = (
+        tables["user_referral_logs"]
+        .where("is_reward_granted IS NOT NULL")
+        .withColumnRenamed("user_referral_id", "referral_id")
+    )
+    granted = (
+        logs.groupBy("referral_id")
         .agg(
-            F.min_by(claim, F.struct("referral_at", "referral_id")).alias("earliest"),
-            F.bool_or(granted).alias("is_settled"),
+            F.bool_or("is_reward_granted").alias("ever"),
+            F.max_by("is_reward_granted", F.struct(*log_order())).alias("stands"),
         )
-        .where("NOT is_settled")
-        .select("earliest.*", "transaction_id")
+        .where("ever")
+    )
+    named = logs.where("is_reward_granted").select("referral_id", "source_transaction_id")
+    claimed = tables["user_referrals"].select("referral_id", "transaction_id")
+    return (
+        claimed.union(named)
+        .dropna()
+        .distinct()
+        .join(granted, "referral_id")
+        .groupBy("transaction_id")
+        .agg(F.bool_or("stands").alias("stands"))
     )
