@@ -10,6 +10,7 @@ from vouchlens.plans.audit.lookups import joined_once
 from vouchlens.plans.audit.verdicts import fully_valid_referrals
 from vouchlens.plans.exports.lines import check_lines
 from vouchlens.plans.exports.records import typed_records
+from vouchlens.plans.history.publish import referrals_of_months
 from vouchlens.schemas import AUDIT_FILES
 from vouchlens.sources.tables import open_tables
 from vouchlens.workspace import pin
@@ -60,6 +61,15 @@ def test_the_first_tier_is_narrowed_at_the_scan(verbose, sample):
     assert "IsNotNull(referral_reward_id)" in pushed and "IsNotNull(transaction_id)" in pushed
 
 
+@pytest.mark.parametrize("months", [["2025-12"], ["2025-12", "unknown"]])
+def test_a_month_is_chosen_at_the_scan(verbose, sample, months):
+    plan = plan_of(referrals_of_months(open_tables(verbose, sample), months))
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
+    assert "GreaterThanOrEqual(referral_at,2025-12-01" in pushed
+    assert "LessThan(referral_at,2026-01-01" in pushed
+    assert ("IsNull(referral_at)" in pushed) == ("unknown" in months)
+
+
 def test_after_a_shared_join_classification_is_one_narrow_scan_until_a_table_changes(verbose, odd):
     tables = joined_once(open_tables(verbose, odd))
     plan = plan_of(audit.classify_referrals(verbose, tables))

@@ -7,13 +7,12 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from tests.support import assert_same_result, frame, read_rows, rows_of, run_sql
 from vouchlens import workspace
+from vouchlens.functions.csv_text import MISSING_SPELLINGS
 from vouchlens.schemas import AUDIT_FILES
-from vouchlens.sources import csv_files, versioned
+from vouchlens.sources import csv_files, text_files, versioned
 from vouchlens.sources.csv_folder import read_csv_folder, read_csv_table, write_csv_table
 from vouchlens.sources.drop_folders import read_drop_folders
 from vouchlens.sources.tables import open_tables
@@ -44,9 +43,8 @@ def test_a_hand_made_file_binds_by_header_name(spark, tmp_path):
 
 
 @pytest.fixture
-def splitting(spark, monkeypatch):
-    """A session in which a file of a few kilobytes counts as large."""
-    monkeypatch.setattr(csv_files, "_SMALL_FILE_BYTES", 1000)
+def splitting(spark):
+    """A session in which a file of a few kilobytes is read by several tasks."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -80,17 +78,56 @@ def test_records_that_run_across_splits_stay_whole(splitting, tmp_path, line_end
     assert rows_of(csv_files.read_csv(splitting, str(tmp_path / "big.csv"))) == records
 
 
+@pytest.mark.parametrize("note", ["plain", "two\r\n\nlines"])
+@pytest.mark.parametrize(("first_end", "second_end"), [("\r\n", "\n"), ("\n", "\r\n")])
+def test_appended_exports_read_alike_at_any_split_size(
+    spark, splitting, tmp_path, note, first_end, second_end
+):
+    lines = [f'1,"{note}"', "2,a", "", " ", "\t", "3,null", '4,"null"', "5", "6,b,extra"] * 40
+    parts = [f"id,text{first_end}", *(line + second_end for line in lines)]
+    parts += [f"\ufeffid,text{second_end}", *(line + first_end for line in lines)]
+    (tmp_path / "both.csv").write_bytes("".join(parts).encode())
+    expected = [("1", note), ("2", "a"), ("3", None), ("4", "null"), ("5", None), ("6", "b")]
+    for session in (spark, splitting):
+        rows = csv_files.read_csv(session, str(tmp_path / "both.csv"), "null")
+        assert rows_of(rows) == [row for row in expected for _ in range(80)]
+
+
+@pytest.mark.parametrize("later", ["3,plain\n", '3,"quoted"\n', "3,plain\n" * 300 + '4,5"\n'])
+def test_a_quote_that_does_not_close_fails_with_file_and_line(
+    splitting, tmp_path, monkeypatch, later
+):
+    monkeypatch.setattr(text_files, "_LONGEST_RECORD_BYTES", 2000)
+    # Deliberately corrupted: the third line is cut short inside its quotes.
+    (tmp_path / "cut.csv").write_text(f'id,text\n1,whole\n2,"cut\n{later}')
+    with pytest.raises(ValueError, match="line 3 of .*cut.csv"):
+        csv_files.read_csv(splitting, str(tmp_path))
+
+
+def test_other_spellings_of_missing_and_undeclared_columns_are_options(spark, tmp_path):
+    lines = ["id,description,Extra", '1,"NA",NULL', "2,Nan, NA", '3,"",N/A']
+    (tmp_path / "user_referral_statuses.csv").write_text("\n".join(lines))
+
+    def read(**options):
+        tables = read_csv_folder(spark, str(tmp_path), **options)
+        return rows_of(tables["user_referral_statuses"].drop("created_at"))
+
+    assert read() == [(1, "NA"), (2, "Nan"), (3, "")]
+    lenient = read(missing=MISSING_SPELLINGS, undeclared=True)
+    assert lenient == [(1, None, None), (2, "Nan", " NA"), (3, None, None)]
+
+
 def test_large_parts_with_line_breaks_must_share_their_header(splitting, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n" + '1,"two\nlines"\n' * 100)
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
-    with pytest.raises(PySparkException, match="another header"):
+    with pytest.raises(ValueError, match="another header"):
         csv_files.read_csv(splitting, str(tmp_path))
 
 
 def test_parts_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
-    with pytest.raises(Py4JJavaError, match="header"):
+    with pytest.raises(ValueError, match="header"):
         csv_files.read_csv(spark, str(tmp_path)).collect()
 
 
@@ -157,6 +194,28 @@ def test_compaction_keeps_the_rows_and_shortens_the_read(spark, table, monkeypat
     assert ("a", 2) in rows_of(table.read(before=2))
 
 
+def test_a_table_without_keys_is_compacted_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "_CHANGES_PER_SNAPSHOT", 2)
+    log = VersionedTable(spark, str(tmp_path), SCHEMA)
+    for _ in range(3):
+        log.append(frame(spark, [("a", 1)], **SCHEMA))
+    assert rows_of(log.read()) == [("a", 1)] * 3
+    assert {Path(file).parent.name for file in log.read().inputFiles()} == {"snapshot-2"}
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], bucketed=True)
+    stored.append(frame(spark, [(str(number), number) for number in range(2000)], **SCHEMA))
+    stored.upsert(frame(spark, [("7", -7), ("8", -8)], **SCHEMA))
+    keys = frame(spark, [("7",), ("9",), ("9",)], key="string")
+    reopened = VersionedTable.open(spark, str(tmp_path))
+    for _ in range(2):
+        found = reopened.look_up(keys)
+        assert rows_of(found) == [("7", -7), ("9", 9)] and reopened.read().count() == 2000
+        assert spark.read.parquet(*found.inputFiles()).count() < 100
+        reopened.compact()
+
+
 def test_pins_live_in_the_shared_folder_and_a_loop_frees_its_own(spark):
     storage = workspace.RollingPin()
     first = storage.pin(spark.range(3))

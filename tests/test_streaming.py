@@ -95,8 +95,8 @@ def test_batches_restarts_and_a_crash_change_nothing(spark, odd, tmp_path, monke
 
     write = VersionedTable._write
 
-    def write_then_crash(*arguments):
-        write(*arguments)
+    def write_then_crash(*arguments, **options):
+        write(*arguments, **options)
         raise RuntimeError("made-up crash")
 
     run_after_delivery(0)

@@ -40,7 +40,8 @@ def merge_referral_updates(
     """
     tables = open_tables(spark, source)
     stored = stored_referrals(spark, tables, output_folder(spark, output, "merge"))
-    stored.upsert(superseding_versions(stored.read(), tables["referral_updates"]))
+    updates = tables["referral_updates"]
+    stored.upsert(superseding_versions(stored.look_up(updates), updates))
     return stored.read()
 
 
@@ -69,7 +70,8 @@ def refresh_changed_verdicts(
 
 def stored_referrals(spark: SparkSession, tables: Tables, folder: str) -> VersionedTable:
     """The referral table under ``folder``; version 0 is the original referrals."""
-    stored = VersionedTable(spark, f"{folder}/referrals", _STORED_REFERRAL, ["referral_id"])
+    path = f"{folder}/referrals"
+    stored = VersionedTable(spark, path, _STORED_REFERRAL, ["referral_id"], bucketed=True)
     stored.append(tables.referrals.selectExpr("*", "NULL AS update_id"), version=0)
     return stored
 

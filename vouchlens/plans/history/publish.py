@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from vouchlens.filesystem import escape_glob, exists
 from vouchlens.functions.times import UNKNOWN_MONTH, month_or_unknown
 from vouchlens.operators.frames import empty_frame
+from vouchlens.plans.audit.lookups import tables_for_batch
 from vouchlens.plans.audit.verdicts import classified_referrals
 from vouchlens.schemas import Schema, ddl
 from vouchlens.sources.tables import Source, Tables, open_tables
-from vouchlens.workspace import output_folder
+from vouchlens.workspace import output_folder, pin
 
 logger = logging.getLogger(__name__)
 
@@ -62,15 +63,27 @@ def publish_months(tables: Tables, path: str, months: Collection[str]) -> None:
     if not months:
         return
     logger.info("Publishing %s to %s.", sorted(months), path)
-    dated = tables["user_referrals"].withColumn("referral_month", month_or_unknown("referral_at"))
-    chosen = tables.replacing(user_referrals=dated.where(F.col("referral_month").isin(*months)))
+    # Pinned, the months' referrals have a known size, and a few cut the lookups down to their keys.
+    chosen = pin(referrals_of_months(tables, months).drop("referee_name", "referee_phone"))
+    classified = classified_referrals(tables_for_batch(tables, chosen))
+    dated = classified.withColumn("referral_month", month_or_unknown("referral_at"))
     # Rebalancing gathers a small month into one file and spreads a large one over many tasks.
-    verdicts = classified_referrals(chosen).select(*_SCHEMA).hint("rebalance", "referral_month")
+    verdicts = dated.select(*_SCHEMA).hint("rebalance", "referral_month")
     verdicts.write.option("partitionOverwriteMode", "dynamic").parquet(
         path, mode="overwrite", partitionBy="referral_month"
     )
 
 
+def referrals_of_months(tables: Tables, months: Collection[str]) -> DataFrame:
+    """The stored referrals of some months, chosen by bounds that the scan itself can apply."""
+    at = F.col("referral_at")
+    is_within = at.isNull() & F.lit(UNKNOWN_MONTH in months)
+    if dated := sorted(set(months) - {UNKNOWN_MONTH}):
+        first, last = (F.lit(f"{dated[end]}-01").cast("timestamp_ntz") for end in (0, -1))
+        is_within |= (at >= first) & (at < last + F.expr("INTERVAL 1 MONTH"))
+    return tables["user_referrals"].where(is_within & month_or_unknown(at).isin(*months))
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The published verdicts; none before the first month is written."""
     if not exists(spark, path):

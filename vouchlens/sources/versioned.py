@@ -2,22 +2,29 @@
 
 Each change is a new numbered folder that counts only once Spark has marked it complete. A job that
 stops therefore leaves the previous table readable, and a change costs as much as its own rows.
+
+A table that batches look keys up in can be ``bucketed``: its first change and its snapshots are
+divided into folders by the hash of the key, and a lookup opens only the folders of its keys.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.filesystem import escape_glob, find_paths
 from vouchlens.operators.frames import conform, empty_frame, stack
 from vouchlens.operators.joins import lookup_join
+from vouchlens.operators.sizing import shuffle_partitions
 from vouchlens.schemas import Schema, ddl, quoted
 
 _BOOKKEEPING = {"_version": "bigint", "_is_row": "boolean", "_replaces": "boolean"}
-# Reads slow down as changes pile up, so a table with keys is compacted after this many.
+# Reads slow down as changes pile up, so a table is compacted after this many.
 _CHANGES_PER_SNAPSHOT = 64
+# There is a bucket per shuffle partition, and so many at least. A folder's name gives their number.
+_FEWEST_BUCKETS = 64
+_BUCKET_PREFIX = "bucket_of_"
 
 
 class VersionedTable:
@@ -28,12 +35,18 @@ class VersionedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: Sequence[str] = (),
+        bucketed: bool = False,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._keys = list(keys)
+        self._bucketed = bucketed
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
@@ -41,10 +54,11 @@ class VersionedTable:
         version = cls(spark, path, {}).latest_version()
         if version is None:
             raise FileNotFoundError(f"There is no versioned table at {path}.")
-        stored = spark.read.parquet(f"{escape_glob(path)}/change-{version}").schema
+        newest = f"{escape_glob(path)}/change-{version}"
+        stored = spark.read.parquet(newest, recursiveFileLookup=True).schema
         fields = [field for field in stored if field.name not in _BOOKKEEPING]
         schema = {field.name: field.dataType.simpleString() for field in fields}
-        return cls(spark, path, schema, stored["_version"].metadata["keys"])
+        return cls(spark, path, schema, **stored["_version"].metadata)
 
     def latest_version(self) -> int | None:
         """The number of the newest complete change, or ``None`` before the first."""
@@ -66,13 +80,34 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those of the table as it stood just ``before`` a version."""
         folders = self._folders(before)
-        if not folders:
+        return self._current(folders[:1], folders[1:])
+
+    def look_up(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of :meth:`read` that have one of ``keys``, which is read twice."""
+        wanted = conform(keys, {name: self._schema[name] for name in self._keys}).distinct()
+        folders = self._folders(before)
+        base = [part for folder in folders[:1] for part in self._parts_holding(wanted, folder)]
+        return self._current(base, folders[1:]).join(wanted, self._keys, "left_semi")
+
+    def compact(self) -> None:
+        """Fold all changes into one snapshot, after which reads skip the folders it covers.
+
+        Those folders stay for readers that are still running; expire them with the storage's own
+        retention rules, keeping the newest change.
+        """
+        version = self.latest_version()
+        if version is not None and version not in self._complete("snapshot"):
+            entries = self._entries(self.read(), is_row=True, replaces=False)
+            self._write(entries, "snapshot", version, is_base=True)
+
+    def _current(self, base: Sequence[str], changes: Sequence[str]) -> DataFrame:
+        if not base and not changes:
             return empty_frame(self._spark, self._schema)
-        rows = self._scan(folders).where("_is_row")
-        if self._keys and len(folders) > 1:
+        rows = self._scan([*base, *changes]).where("_is_row")
+        if self._keys and changes:
             # As a struct, a key that holds nulls still equals itself.
             key = F.struct(*self._keys).alias("_key")
-            replaced = self._scan(folders[1:]).where("_replaces").groupBy(key)
+            replaced = self._scan(changes).where("_replaces").groupBy(key)
             rows = lookup_join(
                 rows.select("*", key),
                 replaced.agg(F.max("_version").alias("_replaced_in")),
@@ -81,16 +116,19 @@ class VersionedTable:
             ).where("_replaced_in IS NULL OR _version >= _replaced_in")
         return rows.select(*map(quoted, self._schema))
 
-    def compact(self) -> None:
-        """Fold all changes into one snapshot, after which reads skip the folders it covers.
+    def _parts_holding(self, keys: DataFrame, folder: str) -> list[str]:
+        """The buckets of a folder that ``keys`` fall in, or the folder itself if it has none."""
+        pattern = f"{escape_glob(self._path)}/{folder}/{_BUCKET_PREFIX}*"
+        names = {path.rpartition("/")[2] for path in find_paths(self._spark, pattern)}
+        if not names:
+            return [folder]
+        column = min(names).partition("=")[0]
+        touched = keys.select(self._bucket(int(column.removeprefix(_BUCKET_PREFIX)))).distinct()
+        wanted = {f"{column}={bucket}" for (bucket,) in touched.collect()}
+        return [f"{folder}/{name}" for name in sorted(names & wanted)]
 
-        Those folders stay for readers that are still running; expire them with the storage's own
-        retention rules, keeping the newest change.
-        """
-        version = self.latest_version()
-        if version is not None and version not in self._complete("snapshot"):
-            entries = self._entries(self.read(), is_row=True, replaces=False)
-            self._write(entries, "snapshot", version)
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), buckets)
 
     def _entries(self, rows: DataFrame, is_row: bool, replaces: bool) -> DataFrame:
         marks = {"_is_row": F.lit(is_row), "_replaces": F.lit(replaces)}
@@ -101,13 +139,23 @@ class VersionedTable:
         latest = self.latest_version()
         following = 0 if latest is None else latest + 1
         if version is None or version >= following:
-            self._write(stack(entries), "change", following if version is None else version)
-        if self._keys and len(self._folders(None)) > _CHANGES_PER_SNAPSHOT:
+            number = following if version is None else version
+            self._write(stack(entries), "change", number, is_base=latest is None)
+        if len(self._folders(None)) > _CHANGES_PER_SNAPSHOT:
             self.compact()
 
-    def _write(self, entries: DataFrame, kind: str, version: int) -> None:
-        stamp = F.lit(version).cast("bigint").alias("_version", metadata={"keys": self._keys})
-        writer = entries.select("*", stamp).write
+    def _write(self, entries: DataFrame, kind: str, version: int, is_base: bool) -> None:
+        layout = {"keys": self._keys, "bucketed": self._bucketed}
+        stamp = F.lit(version).cast("bigint").alias("_version", metadata=layout)
+        folders = []
+        if is_base and self._bucketed:
+            buckets = max(shuffle_partitions(entries), _FEWEST_BUCKETS)
+            folders = [f"{_BUCKET_PREFIX}{buckets}"]
+            # An entry that says nothing leaves a file with the schema even if there are no rows.
+            blank = self._entries(self._spark.range(1).select(), is_row=False, replaces=False)
+            entries = stack([entries, blank]).withColumn(folders[0], self._bucket(buckets))
+            entries = entries.hint("rebalance", *folders)
+        writer = entries.select("*", stamp).write.partitionBy(*folders)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
             f"{self._path}/{kind}-{version}", mode="overwrite"
         )
@@ -126,4 +174,5 @@ class VersionedTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(ddl({**self._schema, **_BOOKKEEPING}))
-        return reader.parquet(*(f"{escape_glob(self._path)}/{folder}" for folder in folders))
+        paths = (f"{escape_glob(self._path)}/{folder}" for folder in folders)
+        return reader.parquet(*paths, recursiveFileLookup=True)

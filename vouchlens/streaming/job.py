@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.filesystem import escape_glob
+from vouchlens.filesystem import change_stamp, escape_glob
 from vouchlens.schemas import TABLE_SCHEMAS, Schema, ddl
 from vouchlens.sources.versioned import VersionedTable
 from vouchlens.workspace import RollingPin, output_folder
@@ -55,9 +55,18 @@ class StreamJob:
         # By default Spark would skip a file that is a week older than the newest it has seen.
         return reader.option("maxFileAge", "36500d").parquet(f"{self._source}/{{{table}}}.parquet")
 
-    def table(self, name: str, schema: Schema, keys: Sequence[str] = ()) -> VersionedTable:
+    def table(
+        self, name: str, schema: Schema, keys: Sequence[str] = (), bucketed: bool = False
+    ) -> VersionedTable:
         """An output table. Writing to it under a batch's version happens exactly once."""
-        return VersionedTable(self._spark, f"{self.folder}/{name}", schema, keys)
+        return VersionedTable(self._spark, f"{self.folder}/{name}", schema, keys, bucketed)
+
+    def indexed(self, table: str, reduced: DataFrame, key: str) -> VersionedTable:
+        """What was ``reduced`` from an input table, stored by ``key`` until that input changes."""
+        stamp = change_stamp(self._spark, f"{self._source}/{table}.parquet")
+        stored = self.table(f"lookups/{table}-{stamp}", dict(reduced.dtypes), [key], bucketed=True)
+        stored.append(reduced, version=0)
+        return stored
 
     def run(
         self,

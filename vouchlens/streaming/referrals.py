@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.plans.audit.lookups import tables_for_batch
+from vouchlens.plans.audit.entities import last_snapshots, newest_logs
+from vouchlens.plans.audit.lookups import keys_named_by
 from vouchlens.plans.audit.verdicts import classified_referrals, is_invalid
 from vouchlens.schemas import Schema
 from vouchlens.sources.tables import open_tables
@@ -22,14 +23,25 @@ _VERDICT: Schema = {
 def stream_classify_referrals(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Classify each arriving referral once, and copy the invalid ones to an ``alerts`` table."""
+    """Classify each arriving referral once, and copy the invalid ones to an ``alerts`` table.
+
+    Logs, payments and members count as they are when the job starts. They are reduced once and
+    stored by key, so a batch reads only the buckets that it names.
+    """
     job = StreamJob(spark, "stream_classify_referrals", source, output, pace)
     verdicts, alerts = job.table("verdicts", _VERDICT), job.table("alerts", _VERDICT)
     stored = open_tables(spark, source)
+    reduced = [
+        ("user_referral_logs", newest_logs(stored["user_referral_logs"]), "user_referral_id"),
+        ("paid_transactions", stored.payments, "transaction_id"),
+        ("user_logs", last_snapshots(stored, "user_logs", "user_id").drop("snapshots"), "user_id"),
+    ]
+    indexed = {name: job.indexed(name, rows, key) for name, rows, key in reduced}
     scratch = RollingPin()
 
     def classify(batch: DataFrame, version: int) -> None:
-        tables = tables_for_batch(stored, batch)
+        named = {name: indexed[name].look_up(keys) for name, keys in keys_named_by(batch).items()}
+        tables = stored.replacing(user_referrals=batch, **named)
         classified = scratch.pin(classified_referrals(tables).select(*_VERDICT))
         verdicts.append(classified, version)
         alerts.append(classified.where(is_invalid()), version)

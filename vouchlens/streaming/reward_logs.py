@@ -54,7 +54,7 @@ def stream_log_retry_sessions(
     """
     job = StreamJob(spark, "stream_log_retry_sessions", source, output, pace)
     key = ["user_referral_id"]
-    sessions = job.table("sessions", _SESSION, key)
+    sessions = job.table("sessions", _SESSION, key, bucketed=True)
     counts = {"logs": F.count("*"), "grants": F.count_if("is_reward_granted")}
 
     def to_fragments(batch: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def stream_log_retry_sessions(
 
     def extend(fragments: DataFrame, version: int) -> None:
         touched = fragments.select(*key).distinct()
-        stored = sessions.read(before=version).join(touched, key, "left_semi")
+        stored = sessions.look_up(touched, before=version)
         merged = merge_sessions(stack([fragments, stored]), key, gap, summed=list(counts))
         sessions.replace(touched, merged, version)
 

@@ -31,7 +31,7 @@ def stream_merge_updates(
     scratch = RollingPin()
 
     def merge(batch: DataFrame, version: int) -> None:
-        winners = scratch.pin(superseding_versions(referrals.read(before=version), batch))
+        winners = scratch.pin(superseding_versions(referrals.look_up(batch, before=version), batch))
         referrals.upsert(winners, version)
         losers = winners.where(F.isnotnull("superseded")).select("superseded.*")
         changes = [_counted(winners, 1), _counted(losers, -1)]
