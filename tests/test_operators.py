@@ -203,6 +203,13 @@ def test_one_edit_pairs_equal_brute_force(strained):
     assert rows_of(pairs.selectExpr("a.group", "a.text AS one", "b.text AS other")) == expected
 
 
+def test_a_bucket_of_many_slices_gives_each_of_its_pairs_once(strained):
+    texts = [f"a{chr(0x4E00 + number)}" for number in range(600)]
+    rows = frame(strained, [("g", text) for text in texts], group="string", text="string")
+    pairs = one_edit_pairs(rows, ["group"], "text").selectExpr("a.text AS one", "b.text AS other")
+    assert rows_of(pairs) == list(combinations(texts, 2))
+
+
 def test_one_edit_pairs_read_very_long_texts_to_the_end(spark):
     body = "".join(random.Random(4).choices("abcé", k=200_000))
     texts = [("g", body + ending) for ending in ("xy", "xz", "pq")]

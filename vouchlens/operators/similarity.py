@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from vouchlens.functions.basic import all_of
 from vouchlens.operators.frames import stack
+from vouchlens.operators.sizing import shuffle_partitions
 from vouchlens.workspace import pin
 
+# The texts that share a hash are joined in slices of this many, since their pairs grow faster.
+_SLICE_TEXTS = 256
+
 
 def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """The pairs within each group whose texts differ by one inserted, deleted or replaced letter.
@@ -47,13 +51,31 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
 def _matching_ids(deletions: DataFrame) -> DataFrame:
     """Pairs in which ``second`` is ``first`` with a letter replaced or inserted at ``position``."""
     first, second = (deletions.withColumnRenamed("id", name) for name in ("first", "second"))
-    replaced = first.join(second, ["shortened", "position"]).where("first < second")
+    replaced = _pairs_in_buckets(deletions, ["shortened", "position"])
     shorter = first.where("position = 0").selectExpr("first", "whole AS shortened")
     inserted = shorter.join(second, "shortened")
     edits = stack(found.select("first", "second", "position") for found in (replaced, inserted))
     return edits.dropDuplicates(["first", "second"])
 
 
+def _pairs_in_buckets(rows: DataFrame, bucket: list[str]) -> DataFrame:
+    """Each two ids, ``first`` and ``second``, of one bucket. Many tasks share a large bucket."""
+    # A bucket has one text per letter at most, so the alphabet bounds this window.
+    size = F.count("*").over(Window.partitionBy(*bucket))
+    shared = rows.withColumn("size", size).where("size > 1")
+    slices = F.ceil(F.col("size") / _SLICE_TEXTS)
+    first, second = (
+        shared.select(*bucket, F.col("id").alias(name), part.alias("slice")).repartition(
+            shuffle_partitions(rows), *bucket, "slice"
+        )
+        for name, part in (
+            ("first", F.pmod(F.xxhash64("id"), slices)),
+            ("second", F.explode(F.sequence(F.lit(0), slices - 1))),
+        )
+    )
+    return first.join(second, [*bucket, "slice"]).where("first < second")
+
+
 def _differ_only_at_position(one: Column, other: Column) -> Column:
     def shortened(text: Column) -> Column:
         return F.overlay(text, F.lit(""), F.col("position") + 1, 1)

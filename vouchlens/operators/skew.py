@@ -18,8 +18,8 @@ _SMALLEST_SHARE = 1 / 4096
 _SMALLEST_ROWS = 100
 # Pieces land on partitions at random, so many small ones balance better than a few large.
 _PIECES_PER_PARTITION = 16
-# The most frequency sketches that are built, and thus merged, in one measurement.
-_MOST_SKETCHES = 4096
+# The most frequency sketches that are built in one measurement, and that one task merges.
+_MOST_SKETCHES, _MOST_MERGED = 4096, 64
 
 
 @dataclass(frozen=True)
@@ -76,8 +76,7 @@ def find_hot_keys_of_each(
         return []
     hot_share = max(fraction / shuffle_partitions(rows), _SMALLEST_SHARE)
     most = math.ceil(1 / hot_share)
-    sketches = (f"approx_top_k({_hash_of(key)}, {most}, {max(8 * most, 256)})" for key in keys)
-    total, *frequent = rows.coalesce(_MOST_SKETCHES).selectExpr("count(*)", *sketches).first()
+    total, *frequent = _most_frequent(rows, keys, most)
     all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
 
     def pieces(values: Sequence[tuple[int, int]]) -> dict[int, int]:
@@ -90,5 +89,28 @@ def find_hot_keys_of_each(
     return [HotKeys(tuple(key), pieces(values)) for key, values in zip(keys, frequent, strict=True)]
 
 
+def _most_frequent(rows: DataFrame, keys: Sequence[Sequence[str]], most: int) -> tuple:
+    """The number of rows, and each key's ``most`` frequent hashes. Sketches merge in two levels."""
+    tracked = max(8 * most, 256)
+    names = [f"sketch_{index}" for index in range(len(keys))]
+    built = (
+        F.expr(f"approx_top_k_accumulate({_hash_of(key)}, {tracked}) AS {name}")
+        for key, name in zip(keys, names)
+    )
+    merged = (
+        f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {most})" for name in names
+    )
+    partial = (
+        rows.coalesce(_MOST_SKETCHES)
+        .withColumn("_merger", F.spark_partition_id() % _MOST_MERGED)
+        .groupBy("_merger")
+        .agg(F.count("*").alias("rows"), *built)
+        .coalesce(min(_MOST_MERGED, rows.sparkSession.sparkContext.defaultParallelism))
+    )
+    # Spark cannot merge no sketches at all, so there is one group, which an empty table lacks.
+    whole = partial.repartition(1).groupBy(F.lit(True)).agg(F.sum("rows"), *map(F.expr, merged))
+    return next((row[1:] for row in whole.collect()), (0, *([] for _ in keys)))
+
+
 def _hash_of(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, columns))})"
