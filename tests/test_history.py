@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from tests.support import assert_meets_specification
+from tests.support import assert_meets_specification, rows_of
 from vouchlens.plans import history
 from vouchlens.sources.tables import open_tables
 
@@ -32,3 +32,16 @@ def test_a_backfill_resumes_at_the_unfinished_months(spark, sample, tmp_path):
     shutil.copytree(table / "referral_month=2025-06", table / "referral_month=1999-01")
     with pytest.raises(RuntimeError, match="1999-01"):
         history.publish_monthly_verdicts(spark, sample, str(tmp_path))
+
+
+def test_erasing_again_changes_nothing_and_erasing_in_place_is_refused(spark, sample, tmp_path):
+    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
+    receipt = history.erase_deleted_members(spark, sample, once)
+    assert receipt.where("erased").select("table_name", "name", "phone").distinct().count() == 3
+    history.erase_deleted_members(spark, once, twice)
+    for table in ("user_logs", "user_referrals", "referral_updates"):
+        written = spark.read.parquet(f"{twice}/{table}.parquet")
+        assert written.dtypes == open_tables(spark, sample)[table].dtypes
+        assert rows_of(written) == rows_of(open_tables(spark, once)[table])
+    with pytest.raises(ValueError, match="own input"):
+        history.erase_deleted_members(spark, once, once)

@@ -59,5 +59,6 @@ def test_sharing_one_join_changes_no_result(spark, odd, package):
 
 def test_only_jobs_with_tests_of_their_own_lack_a_specification():
     unspecified = {job.__module__ for name, job in all_jobs().items() if name not in SPECIFIED_JOBS}
-    tested_by_property = (".learning.", ".sketches.", ".audit.dictionary", ".audit.run", ".groups")
+    read_csv = (".audit.run", ".audit.other_exports")
+    tested_by_property = (".learning.", ".sketches.", ".audit.dictionary", ".groups", *read_csv)
     assert all(any(part in module for part in tested_by_property) for module in unspecified)

@@ -8,6 +8,7 @@ from vouchlens.plans.exports.ingest import (
     ingest_reward_log_files,
 )
 from vouchlens.plans.exports.lines import validate_export_lines
+from vouchlens.plans.exports.profiles import profile_export_files
 
 __all__ = [
     "export_schema_drift",
@@ -15,5 +16,6 @@ __all__ = [
     "ingest_member_files",
     "ingest_referral_files",
     "ingest_reward_log_files",
+    "profile_export_files",
     "validate_export_lines",
 ]

@@ -1,7 +1,9 @@
 """Stored tables that change over time, and the histories of members and referrals."""
 
+from vouchlens.plans.history.erasure import erase_deleted_members
 from vouchlens.plans.history.merge import merge_referral_updates, refresh_changed_verdicts
 from vouchlens.plans.history.publish import publish_monthly_verdicts
+from vouchlens.plans.history.verdict_periods import verdict_history
 from vouchlens.plans.history.versions import (
     dedupe_referral_versions,
     member_history,
@@ -10,9 +12,11 @@ from vouchlens.plans.history.versions import (
 
 __all__ = [
     "dedupe_referral_versions",
+    "erase_deleted_members",
     "member_history",
     "merge_referral_updates",
     "publish_monthly_verdicts",
     "referral_status_history",
     "refresh_changed_verdicts",
+    "verdict_history",
 ]
