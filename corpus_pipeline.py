@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents. Each result is written as Parquet and read again."""
+    """Apply all stages to a folder's documents. Each result is written as Parquet and reread."""
     rows, storage = read_table(spark, sf_dir), RollingPin()
     for _, stage in STAGES:
         rows = storage.pin(stage(spark, rows, sf_dir))

@@ -37,7 +37,9 @@ def prose(rng: random.Random, count: int) -> list[str]:
 
 def spaced(rng: random.Random, words: Iterable[str]) -> str:
     """The words with whitespace of every kind after them."""
-    return "".join(word + rng.choice([" "] * 12 + ["\n", "\t", "  ", " \r\n", "\v"]) for word in words)
+    return "".join(
+        word + rng.choice([" "] * 12 + ["\n", "\t", "  ", " \r\n", "\v"]) for word in words
+    )
 
 
 def with_odd_rows(texts: list[str | None]) -> list[Document]:

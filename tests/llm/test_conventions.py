@@ -38,7 +38,18 @@ OPERATORS = {
     "toxicity": toxicity,
     "packing": lambda docs: pack_documents(docs, tokenizer_file(BYTE_BPE_FILE)),
 }
-WORKING_NAMES = ["key", "_key", "_KEY_", "rank", "_fields", "_findings", "size", "token", "host", "a.b `c`"]
+WORKING_NAMES = [
+    "key",
+    "_key",
+    "_KEY_",
+    "rank",
+    "_fields",
+    "_findings",
+    "size",
+    "token",
+    "host",
+    "a.b `c`",
+]
 
 
 def side_by_side(task):
@@ -65,9 +76,14 @@ def results(spark):
 @pytest.mark.parametrize("name", OPERATORS)
 def test_clashing_columns_change_nothing_and_others_pass_through(results, name):
     (types, plain), (_, crowded), _ = results[name].result()
-    values = (sorted(repr([row[column] for column, _ in types]) for row in rows) for rows in (plain, crowded))
+    values = (
+        sorted(repr([row[column] for column, _ in types]) for row in rows)
+        for rows in (plain, crowded)
+    )
     assert next(values) == next(values) and len(plain) == 6
-    assert name == "packing" or all(row[column] == "mine" for row in crowded for column in WORKING_NAMES)
+    assert name == "packing" or all(
+        row[column] == "mine" for row in crowded for column in WORKING_NAMES
+    )
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -43,7 +43,9 @@ def test_matches_brute_force(strained, min_documents, keep_first):
     pool += ["ÉÉÉÉÉÉÉÉÉÉ", "éééééééééé", "\U0001f600" * 9, "\U0001f600" * 10, " padded line", ""]
     changes = [str, str.upper, " {}\r".format, "\v{}\t".format]
     texts = [
-        "\n".join(["All rights reserved", *(rng.choice(changes)(line) for line in rng.choices(pool, k=5))])
+        "\n".join(
+            ["All rights reserved", *(rng.choice(changes)(line) for line in rng.choices(pool, k=5))]
+        )
         for _ in range(400)
     ]
     rows = with_odd_rows([*texts, "\n".join(rng.choices(pool, k=60_000))])
@@ -53,7 +55,10 @@ def test_matches_brute_force(strained, min_documents, keep_first):
 
 
 def test_the_first_holder_keeps_all_its_repeats(spark):
-    rows = [(2, "own line of text\n Shared Footer \nshort"), (1, "shared footer\nshort\nshared footer")]
+    rows = [
+        (2, "own line of text\n Shared Footer \nshort"),
+        (1, "shared footer\nshort\nshared footer"),
+    ]
     cleaned = drop_repeated_lines(documents(spark, rows)).select("doc_id", "text", "dropped_lines")
     assert sorted(cleaned.collect()) == [(*rows[1], []), (2, "own line of text\nshort", [1])]
 

@@ -60,7 +60,9 @@ def hard_texts(rng):
     drifting = prose(rng, 100)
     texts += [drifting := edited(rng, drifting, 2) for _ in range(40)]
     parts = [prose(rng, 25) for _ in range(7)]
-    texts += [sum(sorted(rng.sample(parts, 5)), []) + prose(rng, rng.randint(0, 25)) for _ in range(80)]
+    texts += [
+        sum(sorted(rng.sample(parts, 5)), []) + prose(rng, rng.randint(0, 25)) for _ in range(80)
+    ]
     texts += [prose(rng, 60)] * 150 + [rng.choices("ab", k=rng.randint(1, 9)) for _ in range(60)]
     long = prose(rng, 30_000)
     texts += [long, edited(rng, long, 700), long[:22_000]]
@@ -84,7 +86,12 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{number}" for number in range(1000)]
     rows = enumerate(map(" ".join, [words[:404], words[:304], words[500:904], words[500:803]]))
     grouped = group_near_duplicates(documents(spark, rows))
-    assert sorted(grouped.select("doc_id", "component_id").collect()) == [(0, 0), (1, 0), (2, 2), (3, 3)]
+    assert sorted(grouped.select("doc_id", "component_id").collect()) == [
+        (0, 0),
+        (1, 0),
+        (2, 2),
+        (3, 3),
+    ]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(1, 3), Fraction(1)])
@@ -96,15 +103,21 @@ def test_barely_similar_sets_share_a_signature_of_enough_reach(threshold):
         tokens = rng.integers(-(2**63), 2**63, union)
         levels = np.sort(rng.integers(rng.integers(2, 13), 13, union))
         # The tokens that differ are mostly the rarest, which is the worst case for a prefix.
-        own = np.argsort(np.arange(union) + rng.normal(0, rng.choice([0, 30]), union))[: union - overlap]
-        sides = [np.delete(np.arange(union), part) for part in np.split(own, [rng.integers(len(own) + 1)])]
+        jitter = rng.normal(0, rng.choice([0, 30]), union)
+        own = np.argsort(np.arange(union) + jitter)[: union - overlap]
+        sides = [
+            np.delete(np.arange(union), part)
+            for part in np.split(own, [rng.integers(len(own) + 1)])
+        ]
         a, b = (signatures_of(tokens[side], levels[side], len(side), threshold) for side in sides)
         assert max(min(a[shared], b[shared]) for shared in a.keys() & b.keys()) >= overlap
 
 
 def test_frequent_tokens_are_indexed_only_in_combination():
     tokens = np.random.default_rng(0).integers(0, 2**63, 200)
-    rare, frequent = (signatures_of(tokens, np.full(200, level), 200, Fraction(3, 4)) for level in (2, 9))
+    rare, frequent = (
+        signatures_of(tokens, np.full(200, level), 200, Fraction(3, 4)) for level in (2, 9)
+    )
     assert list(rare) == tokens[:51].tolist()
     assert frequent and not frequent.keys() & set(tokens.tolist())
 

@@ -22,9 +22,14 @@ def recall_of(found, vectors, query_ids):
     for query in query_ids:
         cosines = (units * units[query]).sum(axis=1)
         cosines[query] = -np.inf
-        rows = sorted((row for row in found if row.query_id == query), key=lambda row: (-row.score, row.vec_id))
+        rows = sorted(
+            (row for row in found if row.query_id == query),
+            key=lambda row: (-row.score, row.vec_id),
+        )
         assert [row["rank"] for row in rows] == [1, 2, 3, 4, 5]
-        assert [row.score for row in rows] == pytest.approx([cosines[row.vec_id] for row in rows], abs=1e-13)
+        assert [row.score for row in rows] == pytest.approx(
+            [cosines[row.vec_id] for row in rows], abs=1e-13
+        )
         hits += len({row.vec_id for row in rows} & set(np.argsort(-cosines, kind="stable")[:5]))
     assert len(found) == 5 * len(query_ids)
     return hits / len(found)
@@ -42,11 +47,14 @@ def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
 def test_clustered_vectors_need_narrow_windows_and_copies_rank_by_id(strained, monkeypatch, caplog):
     monkeypatch.setattr(neighbours, "_BLOCK_POINTS", 500)
     rng = np.random.default_rng(1)
-    vectors = 3 + rng.normal(size=(300, 24))[rng.integers(300, size=9000)] + rng.normal(0, 0.1, (9000, 24))
+    centres = 3 + rng.normal(size=(300, 24))
+    vectors = centres[rng.integers(300, size=9000)] + rng.normal(0, 0.1, (9000, 24))
     vectors[1::3] = vectors[1]
     rows = table(strained, enumerate(vectors.tolist()))
     with caplog.at_level(logging.INFO, neighbours.__name__):
-        found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), curves=4, sample_size=64).collect()
+        found = nearest_neighbours(
+            rows, rows.where("vec_id % 20 = 0"), curves=4, sample_size=64
+        ).collect()
     assert recall_of(found, vectors, range(0, 9000, 20)) >= 0.95
     assert caplog.records[-1].args[0] < 100
     assert [row.vec_id for row in sorted(found) if row.query_id == 8980] == [1, 4, 7, 10, 13]
@@ -54,7 +62,15 @@ def test_clustered_vectors_need_narrow_windows_and_copies_rank_by_id(strained, m
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     good = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 1.0]), (3, [-1.0, 0.0])]
-    bad = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 0.0, 0.0]]
+    bad = [
+        None,
+        [],
+        [0.0, 0.0],
+        [1.0, None],
+        [1.0, float("nan")],
+        [float("inf"), 1.0],
+        [1.0, 0.0, 0.0],
+    ]
     rows = table(spark, [*good, *enumerate(bad, 10), (None, [1.0, 0.0])])
     rows = rows.selectExpr("*", "0 AS vector", "0 AS point", "0 AS score", "0 AS query_id")
     queries = table(spark, [good[0], (99, [0.0, -3.0]), *enumerate(bad, 10)])
@@ -71,7 +87,8 @@ def test_without_candidates_or_queries_nothing_is_found(spark):
     nothing, one = table(spark, []), table(spark, [(1, [1.0])])
     for vectors, queries in ((nothing, one), (one, nothing)):
         found = nearest_neighbours(vectors, queries)
-        assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+        assert found.columns == ["query_id", "rank", "vec_id", "score"]
+        assert [dtype for _, dtype in found.dtypes] == ["bigint", "int", "bigint", "double"]
         assert found.isEmpty()
 
 

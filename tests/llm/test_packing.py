@@ -51,7 +51,9 @@ def test_every_piece_goes_to_the_tightest_open_sequence(capacity):
     sequences, offsets = best_fit_decreasing(lengths, capacity)
     rooms = {}
     for piece in np.argsort([-length for length in lengths], kind="stable"):
-        tightest = min((room for room in rooms.values() if room >= lengths[piece]), default=capacity)
+        tightest = min(
+            (room for room in rooms.values() if room >= lengths[piece]), default=capacity
+        )
         assert rooms.get(sequences[piece], capacity) == tightest == capacity - offsets[piece]
         rooms[sequences[piece]] = tightest - lengths[piece]
 
@@ -70,23 +72,33 @@ def test_every_id_is_packed_once_whatever_the_partitions(spark, monkeypatch):
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, 96).collect()}
     for piece in pieces:
         sequence = sequences[piece.sequence_id]
-        assert sequence.ids.startswith(piece.ids, 4 * piece.offset) and piece.offset in sequence.offsets
+        assert sequence.ids.startswith(piece.ids, 4 * piece.offset)
+        assert piece.offset in sequence.offsets
 
     docs = documents(spark, rows[:300])
-    one, other = (pack_documents(dealt, tokenizer_file(BYTE_BPE_FILE)) for dealt in (docs, docs.repartition(7)))
+    one, other = (
+        pack_documents(dealt, tokenizer_file(BYTE_BPE_FILE))
+        for dealt in (docs, docs.repartition(7))
+    )
     assert sorted(one.collect()) == sorted(other.collect())
 
 
-@pytest.mark.parametrize(("text", "padded"), [("a b c", [64, 275, 269, 0]), ("a b", [64, 275, 0, 9, 9, 9])])
+@pytest.mark.parametrize(
+    ("text", "padded"), [("a b c", [64, 275, 269, 0]), ("a b", [64, 275, 0, 9, 9, 9])]
+)
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, text, padded):
-    pieces = pack_documents(documents(spark, [(1, text)]), tokenizer_file(BYTE_BPE_FILE), capacity=6)
-    assert np.frombuffer(assemble_sequences(pieces, 6, pad_id=9).first().ids, "<u4").tolist() == padded
+    pieces = pack_documents(
+        documents(spark, [(1, text)]), tokenizer_file(BYTE_BPE_FILE), capacity=6
+    )
+    sequence = assemble_sequences(pieces, 6, pad_id=9).first()
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == padded
 
 
 def test_query_packs_the_sample_with_little_padding(spark, sample):
     pieces = packed_pieces(spark, sample).collect()
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample, "documents")]
     expected = [(*piece[:3], zlib.crc32(piece[3])) for piece in expected_pieces(rows, 1024)]
-    assert sorted((p.doc_id, p.start, p.doc_tokens, p.ids_crc32) for p in pieces) == sorted(expected)
+    found = [(piece.doc_id, piece.start, piece.doc_tokens, piece.ids_crc32) for piece in pieces]
+    assert sorted(found) == sorted(expected)
     filled = filled_lengths(pieces).values()
     assert max(filled) <= 1024 and sum(filled) >= 0.99 * 1024 * len(filled)

@@ -15,20 +15,43 @@ def test_every_stage_takes_effect(spark, tmp_path):
     first, second, third, spam = (" ".join(prose(rng, 90)) for _ in range(4))
     footer = "\nAll rights reserved"
     # The password is made up for the test.
-    texts = [first + footer, second + footer, f"{first} too", f"{third} password=correct-horse-9", "short", None]
+    texts = [
+        first + footer,
+        second + footer,
+        f"{first} too",
+        f"{third} password=correct-horse-9",
+        "short",
+        None,
+    ]
     sources = [f"site{number}" for number in range(len(texts))]
     good = [" ".join(prose(rng, 60)) for _ in range(20)]
-    texts, sources = [*texts, *good, spam, *["junk"] * 30], [*sources, *["good"] * 20, *["spam"] * 31]
-    folder = write_table(tmp_path, "documents", doc_id=list(range(len(texts))), text=texts, source=sources)
+    texts, sources = [*texts, *good, spam, *["junk"] * 30], [
+        *sources,
+        *["good"] * 20,
+        *["spam"] * 31,
+    ]
+    folder = write_table(
+        tmp_path, "documents", doc_id=list(range(len(texts))), text=texts, source=sources
+    )
 
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE_FILE))
     pieces = corpus_pipeline.run(spark, folder).collect()
-    packed = {piece.doc_id: tokenizer.decode(np.frombuffer(piece.ids, "<u4")[:-1].tolist()) for piece in pieces}
-    assert packed == {0: first + footer, 1: second, 3: f"{third} [REDACTED]", **dict(enumerate(good, 6))}
+    packed = {
+        piece.doc_id: tokenizer.decode(np.frombuffer(piece.ids, "<u4")[:-1].tolist())
+        for piece in pieces
+    }
+    assert packed == {
+        0: first + footer,
+        1: second,
+        3: f"{third} [REDACTED]",
+        **dict(enumerate(good, 6)),
+    }
 
 
 def test_stages_hand_on_the_columns_of_documents(spark, sample):
-    given = read_table(spark, sample).withColumns({name: F.lit("mine") for name in ("kept", "given", "secrets")})
+    given = read_table(spark, sample).withColumns(
+        {name: F.lit("mine") for name in ("kept", "given", "secrets")}
+    )
     docs = given
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = pin(stage(spark, docs, sample))

@@ -17,7 +17,9 @@ def brute_force(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)
+    }
     return (
         len(words),
         sum(map(len, words)),
@@ -31,7 +33,10 @@ def brute_force(text):
 def test_measures_match_brute_force(spark):
     rng = random.Random(2)
     vocabularies = [["a", "b", "#", "<é>"], prose(rng, 8), prose(rng, 500)]
-    texts = [spaced(rng, rng.choices(rng.choice(vocabularies), k=rng.randint(0, 120))) for _ in range(200)]
+    texts = [
+        spaced(rng, rng.choices(rng.choice(vocabularies), k=rng.randint(0, 120)))
+        for _ in range(200)
+    ]
     texts += ["a a a a", "x\nx\nx \n \n \nX", "la " * 100_000, spaced(rng, prose(rng, 100_000))]
     rows = with_odd_rows(texts)
     judged = judge_quality(documents(spark, rows), F.lit(None)).select("doc_id", *MEASURES)
@@ -57,10 +62,17 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_or_unknown_one_does_not(str
 def test_the_prior_is_recovered_from_simulated_hosts(spark):
     rng = random.Random(4)
     rates = [rng.betavariate(2, 8) for _ in range(2000)]
-    pages = [(str(host), rng.random() < rate) for host, rate in enumerate(rates) for _ in range(5 + host % 30)]
+    pages = [
+        (str(host), rng.random() < rate)
+        for host, rate in enumerate(rates)
+        for _ in range(5 + host % 30)
+    ]
     checked = frame(spark, [*pages, *[("probe", True)] * 10], host="string", failed="boolean")
-    verdicts = host_verdicts(checked.selectExpr("host", "array_repeat('x', int(failed)) AS failed_rules"), 0.5)
-    assert verdicts.where("host = 'probe'").first().host_failure_rate == pytest.approx(12 / 20, abs=0.03)
+    verdicts = host_verdicts(
+        checked.selectExpr("host", "array_repeat('x', int(failed)) AS failed_rules"), 0.5
+    )
+    probe = verdicts.where("host = 'probe'").first()
+    assert probe.host_failure_rate == pytest.approx(12 / 20, abs=0.03)
 
 
 def test_each_rule_is_named(spark):
@@ -86,7 +98,11 @@ def test_each_rule_is_named(spark):
 
 def test_domains(spark):
     urls = frame(spark, [("https://WWW.Example.org:80/a?b",), ("Src 1",), (None,)], url="string")
-    assert [row[0] for row in urls.select(domain_of(F.col("url"))).collect()] == ["example.org", "src 1", None]
+    assert [row[0] for row in urls.select(domain_of(F.col("url"))).collect()] == [
+        "example.org",
+        "src 1",
+        None,
+    ]
 
 
 def test_query_measures_the_sample_and_keeps_its_clean_documents(spark, sample):

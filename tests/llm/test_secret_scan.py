@@ -14,12 +14,13 @@ from vouchlens.llm.queries import secret_findings
 from vouchlens.llm.randomness import ENCODINGS, randomness
 from vouchlens.llm.secret_scan import calibrate, find_secrets, redact_secrets
 
+NAMES = "password|passwd|secret|token|api_?key"
 PATTERNS = {
-    "assign": (r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "assign": (rf"""(?ia)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
-NAME_PARTS = "Get Set User Name Http Proxy Cache Value Index Build Query Json File Lock Map Key".split()
+NAME_PARTS = "Get Set User Name Http Proxy Cache Value Index Build Query Json File Lock Map Key"
 
 
 def brute_force(text):
@@ -38,7 +39,20 @@ def scanned(spark, texts, **options):
 
 def test_patterns_and_redaction_match_brute_force(spark):
     rng = random.Random(5)
-    parts = ["token", "API_key", "PassWd", "toKen", "=", " : ", '"', "'", " ", "\n", "\U0001f600", "é"]
+    parts = [
+        "token",
+        "API_key",
+        "PassWd",
+        "toKen",
+        "=",
+        " : ",
+        '"',
+        "'",
+        " ",
+        "\n",
+        "\U0001f600",
+        "é",
+    ]
     parts += ["secret=", "AKIA", "AKIA0123456789ABC", "D", "abcdef01", "2345678", "9", "x-y_z."]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(600)]
     rows = with_odd_rows([*texts, "é 0123456789abcdef " * 20_000, "Zx9" * 100_000])
@@ -46,7 +60,8 @@ def test_patterns_and_redaction_match_brute_force(spark):
     results = redact_secrets(found).collect()
     assert in_any_order((row.doc_id, row.before) for row in results) == in_any_order(rows)
     for row in results:
-        assert [tuple(span) for span in row.secrets if span.kind != "random"] == brute_force(row.before)
+        by_pattern = [tuple(span) for span in row.secrets if span.kind != "random"]
+        assert by_pattern == brute_force(row.before)
         masked = list(row.before or "")
         for _, start, end in row.secrets:
             masked[start:end] = "\1" * (end - start)
@@ -55,18 +70,25 @@ def test_patterns_and_redaction_match_brute_force(spark):
 
 def test_random_strings_have_their_encoding_and_roughly_uniform_p_values(spark):
     rng = random.Random(6)
-    drawn = [(name, "".join(rng.choices(alphabet, k=48))) for name, alphabet in ENCODINGS.items() for _ in range(600)]
+    drawn = [
+        (name, "".join(rng.choices(alphabet, k=48)))
+        for name, alphabet in ENCODINGS.items()
+        for _ in range(600)
+    ]
     tokens = frame(spark, drawn, name="string", token="string")
-    tested = tokens.select("name", randomness(F.col("token")).alias("result")).select("name", "result.*").collect()
+    tested = tokens.select("name", F.inline(F.array(randomness(F.col("token"))))).collect()
     for name in ENCODINGS:
         p_values = np.array([row.p_value for row in tested if row.name == row.encoding == name])
         assert len(p_values) > 400
-        assert np.mean(p_values < 0.01) < 0.03 and np.mean(p_values < 0.5) == pytest.approx(0.5, abs=0.1)
+        assert np.mean(p_values < 0.01) < 0.03
+        assert np.mean(p_values < 0.5) == pytest.approx(0.5, abs=0.1)
 
 
 def test_keys_of_unknown_form_are_found_and_ordinary_tokens_are_not(spark):
     rng = random.Random(7)
-    keys = ["".join(rng.choices(ENCODINGS[name], k=40)) for name in ("base32", "base62", "base64") * 50]
+    keys = [
+        "".join(rng.choices(ENCODINGS[name], k=40)) for name in ("base32", "base62", "base64") * 50
+    ]
     ordinary = [
         "Donaudampfschifffahrtsgesellschaft",
         "AbstractSingletonProxyFactoryBean",
@@ -76,20 +98,25 @@ def test_keys_of_unknown_form_are_found_and_ordinary_tokens_are_not(spark):
         "the-quick-brown-fox-jumps-over",
         " ".join(prose(rng, 2000)),
     ]
-    found = [row.secrets for row in scanned(spark, [f"é {token} é" for token in keys + ordinary]).collect()]
+    found = [
+        row.secrets
+        for row in scanned(spark, [f"é {token} é" for token in keys + ordinary]).collect()
+    ]
     assert sum(("random", 2, 42) in spans for spans in found) >= 0.98 * len(keys)
     assert not any(found[len(keys) :])
 
 
 def test_a_flood_of_lookalikes_raises_the_bar_for_their_length_only(spark):
     rng = random.Random(8)
-    names = {"".join(rng.choices(NAME_PARTS, k=7))[:22] for _ in range(3000)}
+    names = {"".join(rng.choices(NAME_PARTS.split(), k=7))[:22] for _ in range(3000)}
     keys = {"".join(rng.choices(ENCODINGS["base62"], k=length)) for length in (22, 40) * 300}
     tokens = sorted(names | keys)
     cutoffs = calibrate(documents(spark, enumerate(tokens)), 0.05)
     assert cutoffs["base62:8"] > cutoffs["base62:10"] == 0.001
     alarms = {row.text for row in scanned(spark, tokens).collect() if row.secrets}
-    lenient = {row.text for row in scanned(spark, tokens, false_discovery_rate=1).collect() if row.secrets}
+    lenient = {
+        row.text for row in scanned(spark, tokens, false_discovery_rate=1).collect() if row.secrets
+    }
     assert len(alarms & names) <= 0.15 * len(alarms) < len(lenient & names) / 3
     assert len(alarms & keys) >= 0.8 * len(keys)
 

@@ -35,7 +35,9 @@ def altered(model_file, variant):
 def test_all_occurrences_are_found():
     rng = np.random.default_rng(0)
     text = rng.choice(4, 3000, p=[0.04, 0.66, 0.2, 0.1])
-    patterns = rng.choice([1, 1, 1, 2, 3, 9], (300, 40)) * (np.arange(40) < rng.integers(0, 9, (300, 1)))
+    patterns = rng.choice([1, 1, 1, 2, 3, 9], (300, 40)) * (
+        np.arange(40) < rng.integers(0, 9, (300, 1))
+    )
     expected = [
         (start, row)
         for row, pattern in enumerate(bytes(np.trim_zeros(row).tolist()) for row in patterns)
@@ -55,18 +57,27 @@ def test_ids_and_texts_are_those_of_the_library(model_file, variant):
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(3000)]
     encoded = model.encode(pa.array(texts))
     assert encoded.to_pylist() == library.encode(texts)
-    assert model.decode(encoded).cast(pa.string()).to_pylist() == [library.decode(ids) for ids in library.encode(texts)]
+    assert model.decode(encoded).cast(pa.string()).to_pylist() == [
+        library.decode(ids) for ids in library.encode(texts)
+    ]
 
 
 def test_odd_and_long_texts_come_back(spark, model_file):
     rng = random.Random(12)
-    long = ["a" * 200_001, " " * 50_003, "".join(prose(rng, 9000)), spaced(rng, prose(rng, 100_000))]
+    long = [
+        "a" * 200_001,
+        " " * 50_003,
+        "".join(prose(rng, 9000)),
+        spaced(rng, prose(rng, 100_000)),
+    ]
     rows = with_odd_rows(long)
     encoded = encode_pieces(documents(spark, rows), model_file)
     found = encoded.withColumn("decoded", decode_pieces(F.col("ids"), model_file)).collect()
     assert in_any_order((row.doc_id, row.text) for row in found) == in_any_order(rows)
     library = SentencePieceProcessor(model_file=model_file)
-    assert all(row.decoded == (row.text or "") and row.ids == library.encode(row.decoded) for row in found)
+    assert all(
+        row.decoded == (row.text or "") and row.ids == library.encode(row.decoded) for row in found
+    )
 
 
 def test_odd_ids_decode(spark, model_file):
@@ -86,5 +97,7 @@ def test_query_encodes_the_sample_once_and_as_the_library_does(spark, sample, mo
     encodings = piece_encodings(spark, sample)
     assert plan_of(encodings).count("encode(") == 1
     library = SentencePieceProcessor(model_file=model_file)
-    expected = {row["doc_id"]: library.encode(row["text"]) for row in read_rows(sample, "documents")}
+    expected = {
+        row["doc_id"]: library.encode(row["text"]) for row in read_rows(sample, "documents")
+    }
     assert {row.doc_id: row.ids for row in encodings.collect() if row.round_trips} == expected

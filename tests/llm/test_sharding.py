@@ -52,7 +52,10 @@ def test_a_hot_key_stays_in_one_shard_whose_files_are_in_slot_order(strained, tm
 def test_query_describes_rows_and_places_them_by_id_alone(spark, sample, tmp_path):
     folder = write_table(tmp_path, "documents", doc_id=[5, 900], text=["é", None])
     few = sorted(document_shards(spark, folder).collect())
-    assert [row[:4] for row in few] == [(5, 18, zlib.crc32("é".encode()), "key"), (900, 16, 0, "key")]
+    assert [row[:4] for row in few] == [
+        (5, 18, zlib.crc32("é".encode()), "key"),
+        (900, 16, 0, "key"),
+    ]
     many = {row.doc_id: row for row in document_shards(spark, sample).collect()}
     assert all(row.shard == many[row.doc_id].shard for row in few)
     assert all(row.grown_shard in (row.shard, 40) for row in many.values())

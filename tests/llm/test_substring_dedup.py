@@ -37,7 +37,9 @@ def test_matches_brute_force(spark, window):
     for _ in range(150):
         passage = rng.choice(passages)
         quoted = passage[rng.choice([0, rng.randrange(len(passage))]) :]
-        texts.append(spaced(rng, prose(rng, rng.randint(0, 60)) + quoted + prose(rng, rng.randint(0, 9))))
+        texts.append(
+            spaced(rng, prose(rng, rng.randint(0, 60)) + quoted + prose(rng, rng.randint(0, 9)))
+        )
     texts += [" ".join(rng.choices("01", weights=(9, 1), k=300)) for _ in range(30)]
     texts += ["la " * 70, "la " * 50_000, " ".join(prose(rng, 70) * 2)]
     rows = with_odd_rows([*texts, " ".join(prose(rng, 40_000) + passages[-1])])

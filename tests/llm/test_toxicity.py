@@ -31,21 +31,28 @@ def labels_of(spark, rows):
 def model(spark):
     rng = random.Random(13)
     toxic = [int(doc_id % 5 == 0) for doc_id in range(400)]
-    texts = [text_of(rng, rng.randint(20, 200), rng.choices(INSULTS, k=3 * label)) for label in toxic]
+    texts = [
+        text_of(rng, rng.randint(20, 200), rng.choices(INSULTS, k=3 * label)) for label in toxic
+    ]
     labels = labels_of(spark, [*enumerate(toxic), (0, 1), (1, None), (None, 1), (400, 1), (999, 0)])
     return fit_toxicity(documents(spark, enumerate([*texts, None])), labels, Training(steps=100))
 
 
 def test_gradients_match_finite_differences_and_padding_changes_nothing():
     rng = np.random.default_rng(0)
-    shapes = {name: values.shape for name, values in AttentiveGru.initial(3, 4, rng).weights.items()}
+    shapes = {
+        name: values.shape for name, values in AttentiveGru.initial(3, 4, rng).weights.items()
+    }
     network = AttentiveGru({name: rng.normal(0, 0.7, shape) for name, shape in shapes.items()})
     inputs, is_word = rng.normal(size=(6, 2, 3)), np.arange(6)[:, None] < np.array([6, 4])
     logits, backward = network.differentiate(inputs, is_word)
     assert logits[1] == pytest.approx(network.logits(inputs[:4, 1:], is_word[:4, 1:])[0])
     mix = np.array([1.0, -2.0])
     gradients, d_inputs = backward(mix)
-    for values, gradient in [*((network.weights[name], gradients[name]) for name in shapes), (inputs, d_inputs)]:
+    for values, gradient in [
+        *((network.weights[name], gradients[name]) for name in shapes),
+        (inputs, d_inputs),
+    ]:
         for at in np.ndindex(values.shape):
             values[at] += 1e-6
             slope = (network.logits(inputs, is_word) - logits) @ mix / 1e-6
@@ -72,7 +79,9 @@ def test_insults_count_in_any_case_in_new_forms_and_at_the_end_of_a_long_text(sp
     rows = with_odd_rows([*clean, *toxic, "x" * 10**6])
     scored = score_toxicity(documents(spark, rows), model).collect()
     assert in_any_order((row.doc_id, row.text) for row in scored) == in_any_order(rows)
-    assert all(0 <= row.toxicity <= 1 and (row.toxicity >= 0.3) == (row.text in toxic) for row in scored)
+    assert all(
+        0 <= row.toxicity <= 1 and (row.toxicity >= 0.3) == (row.text in toxic) for row in scored
+    )
     assert all(row.toxicity == 0 for row in scored if not (row.text or "").strip())
 
 
@@ -93,7 +102,9 @@ def test_query_never_shows_held_out_labels_to_the_model(spark, tmp_path, monkeyp
     monkeypatch.setattr(queries, "fit_toxicity", record)
     write_table(tmp_path, "labels", doc_id=list(range(40)), toxic=[1] * 40)
     folder = write_table(tmp_path, "documents", doc_id=list(range(40)), text=["word"] * 40)
-    held_out = {row.doc_id for row in queries.toxicity_scores(spark, folder).collect() if row.held_out}
+    held_out = {
+        row.doc_id for row in queries.toxicity_scores(spark, folder).collect() if row.held_out
+    }
     assert held_out == {doc_id for doc_id in range(40) if zlib.crc32(b"%d" % doc_id) % 4 == 2}
     assert shown == set(range(40)) - held_out
 
@@ -101,7 +112,11 @@ def test_query_never_shows_held_out_labels_to_the_model(spark, tmp_path, monkeyp
 def test_query_is_accurate_on_held_out_documents(spark):
     folder = sample_folder("sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}
-    rows = [row for row in queries.toxicity_scores(spark, folder).collect() if row.held_out and row.doc_id in truth]
+    rows = [
+        row
+        for row in queries.toxicity_scores(spark, folder).collect()
+        if row.held_out and row.doc_id in truth
+    ]
     hits = sum(row.predicted and truth[row.doc_id] for row in rows)
     assert hits >= 0.9 * sum(row.predicted for row in rows)
     assert hits >= 0.9 * sum(truth[row.doc_id] for row in rows)

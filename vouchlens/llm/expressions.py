@@ -36,7 +36,9 @@ def running_sums(values: Column) -> Column:
 
     def add_earlier(sums: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0))
+        )
 
     def summed(array: Column) -> Column:
         steps = F.length(F.bin(F.size(array)))

@@ -27,12 +27,14 @@ class AttentiveGru:
             "state": (2, 3 * units, units),
             "heads": (2, 2, units),
         }
-        weights = {name: random.normal(0, 0.5 / np.sqrt(size[-1]), size) for name, size in shapes.items()}
+        weights = {
+            name: random.normal(0, 0.5 / np.sqrt(size[-1]), size) for name, size in shapes.items()
+        }
         weights |= {"gate_bias": np.zeros((2, 3 * units, 1)), "bias": np.zeros(1)}
         return cls({name: values.astype(np.float32) for name, values in weights.items()})
 
     def logits(self, inputs: np.ndarray, is_word: np.ndarray) -> np.ndarray:
-        """The logit of each window. Steps where ``is_word`` is false are padding and change nothing."""
+        """The logit of each window. Steps where ``is_word`` is false are ignored as padding."""
         return self._pool(self._states(inputs, is_word), is_word)[0] + self.weights["bias"]
 
     def differentiate(self, inputs: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, Backward]:

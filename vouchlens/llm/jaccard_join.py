@@ -21,7 +21,7 @@ from vouchlens.llm.corpus import settle
 from vouchlens.llm.prefix_signatures import signatures_of, suffices
 from vouchlens.operators.joins import lookup_join, with_group_totals
 
-# A set looks for its central set under this many of its signatures. Tiles find whatever that misses.
+# A set looks for its central set under this many of its signatures. Tiles find what that misses.
 _STAR_SIGNATURES = 16
 _BLOCK_SHINGLES = 1 << 19
 # What a set weighs in a block besides its shingles. It bounds the number of sets in one.
@@ -39,8 +39,8 @@ def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
                 yield _signed(batch.slice(start, _SIGNED_AT_ONCE), threshold)
 
     def join_tile(tile: pa.Table) -> pa.Table:
-        links = np.array(list(_Tile(tile, threshold).links()), np.int64).reshape(-1, 2)
-        return pa.table({"src": tile["key"].take(links[:, 0]), "dst": tile["key"].take(links[:, 1])})
+        src, dst = np.array(list(_Tile(tile, threshold).links()), np.int64).reshape(-1, 2).T
+        return pa.table({"src": tile["key"].take(src), "dst": tile["key"].take(dst)})
 
     signed = settle(sets.mapInArrow(sign_sets, _SIGNED_SCHEMA))
     stars = _star_links(signed, sets, threshold)
@@ -190,7 +190,8 @@ class _Tile:
         holders, offsets = owners(self._signature_counts), offsets_of(self._signature_counts)
         indexed = np.flatnonzero(~is_probe[holders] | (len(blocks) == 1))
         indexed = indexed[np.argsort(self._signatures[indexed])]
-        index, holders, reaches = self._signatures[indexed], holders[indexed], self._reaches[indexed]
+        index, reaches = self._signatures[indexed], self._reaches[indexed]
+        holders = holders[indexed]
         starts = np.searchsorted(index, self._signatures)
         matches = np.searchsorted(index, self._signatures, side="right") - starts
         for probe in np.flatnonzero(is_probe):

@@ -1,5 +1,7 @@
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
-lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS position FROM split),
+lines AS (
+    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS position FROM split
+),
 keyed AS (
     SELECT *, translate(
         regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),

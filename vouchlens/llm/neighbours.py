@@ -94,13 +94,16 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _points(vectors: DataFrame, queries: DataFrame, wanted: int) -> DataFrame:
-    """Each distinct vector once. Of its ``ids``, only the smallest can win a tie, so only they stay."""
+    """Each distinct vector once. Only its smallest ``ids`` stay, as no other can win a tie."""
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     smallest = vectors.distinct().withColumn("place", place).where(F.col("place") <= wanted)
     return settle(
         smallest.unionByName(queries.select("vector"), allowMissingColumns=True)
         .groupBy("vector")
-        .agg(F.expr("sort_array(collect_list(vec_id)) AS ids"), F.expr("any(vec_id IS NULL) AS is_query"))
+        .agg(
+            F.expr("sort_array(collect_list(vec_id)) AS ids"),
+            F.expr("any(vec_id IS NULL) AS is_query"),
+        )
         .withColumn("point", F.monotonically_increasing_id())
     )
 
@@ -149,7 +152,9 @@ def _window_for(recall: float, truth: DataFrame, places: DataFrame) -> int:
     )
     needed = int(np.quantile(gaps, recall, method="higher")) if len(gaps) else 0
     window = max(needed, _SMALLEST_WINDOW)
-    _log.info("A window of %d finds %d of %d true neighbours.", window, sum(gaps <= window), len(gaps))
+    _log.info(
+        "A window of %d finds %d of %d true neighbours.", window, sum(gaps <= window), len(gaps)
+    )
     return window
 
 
@@ -161,7 +166,7 @@ def _window_search(points: DataFrame, places: DataFrame, window: int, wanted: in
                 held_block, candidates = block, pa.concat_batches(list(parts))
             elif block == held_block:
                 for asking in _in_slices(parts, _QUERIES_AT_ONCE):
-                    gaps = asking["position"].to_numpy()[:, None] - candidates["position"].to_numpy()
+                    gaps = np.subtract.outer(asking["position"], candidates["position"])
                     yield _nearest(asking, candidates, wanted, np.abs(gaps) <= window)
 
     placed = places.join(points, "point")
@@ -191,7 +196,10 @@ def _best(found: DataFrame, wanted: int) -> DataFrame:
 
 
 def _nearest(
-    asking: pa.RecordBatch, candidates: pa.RecordBatch, wanted: int, allowed: np.ndarray | bool = True
+    asking: pa.RecordBatch,
+    candidates: pa.RecordBatch,
+    wanted: int,
+    allowed: np.ndarray | bool = True,
 ) -> pa.RecordBatch:
     """Each asking point's nearest ``allowed`` candidates, with their exact scores."""
     left, right = _matrix(asking), _matrix(candidates)

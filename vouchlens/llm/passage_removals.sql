@@ -1,11 +1,16 @@
 WITH split AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS position FROM split
 ),
-words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS position FROM split),
 windows AS (
     SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS passage
     FROM words
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+    WINDOW ahead AS (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING
+    )
 ),
 repeats AS (
     SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS is_repeat

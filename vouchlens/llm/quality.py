@@ -15,7 +15,7 @@ from vouchlens.operators.joins import lookup_join
 
 SYMBOLS = "[#*$%&|<>]"
 _REPEAT_WIDTH = 3
-# The prior weighs at least as much as a uniform one, and never so much that no host can outweigh it.
+# The prior weighs as much as a uniform one at least, and never more than a host can outweigh.
 _LEAST_PRIOR_WEIGHT, _MOST_PRIOR_WEIGHT = 2.0, 1000.0
 
 
@@ -64,7 +64,9 @@ def host_verdicts(checked: DataFrame, max_failure_rate: float) -> DataFrame:
     hosts = settle(
         checked.where("host IS NOT NULL")
         .groupBy("host")
-        .agg(F.expr("count(*) AS documents"), F.expr("count_if(size(failed_rules) > 0) AS failures"))
+        .agg(
+            F.expr("count(*) AS documents"), F.expr("count_if(size(failed_rules) > 0) AS failures")
+        )
     )
     mean, weight = _beta_prior(hosts)
     shrunk = (F.col("failures") + mean * weight) / (F.col("documents") + weight)

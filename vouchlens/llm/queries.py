@@ -57,7 +57,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(described, SHARDS).withColumn("grown_shard", grown)
 
 
-def piece_encodings(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_encodings(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model_file = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
     return encode_pieces(read_table(spark, folder), model_file).select(
@@ -143,7 +145,9 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     """Where each piece of each document lies in sequences of 1024 tokens."""
     pieces = pack_documents(read_table(spark, folder), tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def _sha256(text: Column) -> Column:

@@ -49,7 +49,9 @@ def randomness(padded: Column) -> Column:
 
     def tested(encoding: Column) -> Column:
         values = F.transform(F.split(token, ""), lambda symbol: F.instr(encoding.alphabet, symbol))
-        total = let(F.array(values, class_counts), lambda both: surprise(encoding, both[0], both[1]))
+        total = let(
+            F.array(values, class_counts), lambda both: surprise(encoding, both[0], both[1])
+        )
         combined = let(total, lambda x: F.exp(-x) * (1 + x + x**2 / 2 + x**3 / 6))
         p_value = F.when(encoding.isNotNull(), combined)
         return F.struct(encoding["name"].alias("encoding"), p_value.alias("p_value"))

@@ -19,7 +19,8 @@ from vouchlens.operators.sizing import on_all_cores
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_ASSIGNMENT = rf"""(?i)({_SECRET_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 _SHORTEST_ASSIGNED = 12
 _ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 _HEX_RUN = "[0-9a-f]{16,}"

@@ -1,8 +1,8 @@
 """Encoding and decoding with a SentencePiece model, by suffix-array matching. Nothing is shuffled.
 
 A task cuts its batch wherever no piece can cross, and concatenates the distinct fragments. Those it
-indexes and segments (:mod:`vouchlens.llm.piece_lattice`). The ids are those of the ``sentencepiece``
-library, which is used only to read the model and to apply its normalization rules, if it has any.
+indexes and segments (:mod:`vouchlens.llm.piece_lattice`). The ids are those of the
+``sentencepiece`` library, which is used only to read the model and apply any normalization rules.
 """
 
 from collections.abc import Iterator
@@ -107,7 +107,9 @@ class PieceModel:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells."""
-        return pa.array([self._spell(row.values) if row.is_valid else None for row in ids], pa.binary())
+        return pa.array(
+            [self._spell(row.values) if row.is_valid else None for row in ids], pa.binary()
+        )
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
         words = Words.cut(self._normalized(texts), self._cuts)
@@ -141,7 +143,7 @@ class PieceModel:
         ids = listed.fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._unknown_id)
         data, offsets = utf8_of(self._spellings.take(ids))
-        # The first piece loses its space. Where spaces are trimmed, so does each up to a visible one.
+        # The first piece loses its space. With trimming, so does each up to a visible one.
         start = 0
         for number, end in zip(ids, offsets[1:]):
             if end > start:

@@ -121,7 +121,9 @@ def _postings(
 
 
 def _replies(postings: np.ndarray, buckets: int, frequent: FrequentShingles) -> pa.RecordBatch:
-    distinct, which, counts = np.unique(postings["shingle"], return_inverse=True, return_counts=True)
+    distinct, which, counts = np.unique(
+        postings["shingle"], return_inverse=True, return_counts=True
+    )
     known = frequent.counts_of(distinct)
     levels = np.frexp(np.where(known > 0, known, counts))[1].astype(np.int8)[which]
     shared, levels = postings[levels > 1], levels[levels > 1]

@@ -150,7 +150,8 @@ def _spell(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     joined = utf8_of(pc.binary_join(lists_of(spelled, [len(spelled)]), " "))[0].tobytes()
     bounds = offsets_of(pc.binary_length(spelled).to_numpy() + 1)
     pairs = zip(bounds[starts].tolist(), bounds[ends].tolist())
-    return pa.array([joined[start : end - 1] for start, end in pairs], pa.binary()).view(pa.string())
+    packed = [joined[start : end - 1] for start, end in pairs]
+    return pa.array(packed, pa.binary()).view(pa.string())
 
 
 def _split_off_copies(kmers: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
@@ -177,7 +178,7 @@ def _has_earlier(groups: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 
 
 def _spans_in_partition(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Walk super-k-mers in minimiser order, holding back only the last minimiser's distinct ones."""
+    """Walk super-k-mers in minimiser order, holding back the last minimiser's distinct ones."""
     unfinished: list[pa.RecordBatch] = []
     for chunk in text_chunks(batches):
         is_known = chunk["text"].is_null()

@@ -75,7 +75,7 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows over texts: each one's text, and by step and window the word and whether it is one."""
+    """Windows over texts: each one's text, and by step and window the word, if there is one."""
 
     texts: np.ndarray
     ids: np.ndarray
@@ -114,13 +114,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return on_all_cores(docs).withColumn("toxicity", score(valid_text()))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Learn from ``labels``, a table of ``doc_id`` and ``toxic`` (0 or 1).
 
     Null labels and empty texts are ignored. A text that is labelled several times counts once, as
     toxic if any label says so. Without examples of both kinds, the model is the base rate.
     """
-    given = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
+    given = labels.groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic")).dropna()
     digest, size = F.xxhash64(valid_text()).alias("digest"), F.octet_length("text").alias("size")
     labelled = settle(
         docs.select("doc_id", digest, size)
@@ -149,9 +151,10 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     """The ``digest`` and label of the texts that come first by hash and fit the sample's bounds."""
     parts = []
     for label, share in enumerate(_SAMPLE_SHARES):
+        most_documents = int(share * training.max_sample_documents)
         most_bytes = share * training.max_sample_bytes
         of_label = labelled.where((F.col("toxic") == label) & (F.col("size") <= most_bytes / 4))
-        first = of_label.orderBy("digest").limit(int(share * training.max_sample_documents)).toArrow()
+        first = of_label.orderBy("digest").limit(most_documents).toArrow()
         parts.append(first.filter(np.cumsum(first["size"].to_numpy()) <= most_bytes))
     return pa.concat_tables(parts).select(["digest", "toxic"])
 
@@ -166,7 +169,9 @@ def _is_original(words: Words) -> np.ndarray:
     shingles = shingle_hashes(words.hashes(), 5)
     for _ in range(_COPY_HASHES):
         shingles = scramble(shingles)
-        _, firsts = np.unique(np.minimum.reduceat(shingles, words.offsets[worded]), return_index=True)
+        _, firsts = np.unique(
+            np.minimum.reduceat(shingles, words.offsets[worded]), return_index=True
+        )
         is_original[np.delete(worded, firsts)] = False
     return is_original
 

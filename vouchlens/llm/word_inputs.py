@@ -39,7 +39,7 @@ def plain_words(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class Slots:
-    """The slots of some words: one for each word, and one per n-gram length for each of its bytes."""
+    """The slots of some words: one for each, and one per n-gram length for each of its bytes."""
 
     words: np.ndarray
     grams: np.ndarray
@@ -56,7 +56,9 @@ class Slots:
             packed |= np.roll(data, 1 - length) * (remaining >= length)
             if length in _GRAM_LENGTHS:
                 # Where no n-gram fits before the end of the word, the word's first one stands in.
-                fitting = np.where(remaining >= length, packed, np.repeat(packed[offsets[:-1]], sizes))
+                fitting = np.where(
+                    remaining >= length, packed, np.repeat(packed[offsets[:-1]], sizes)
+                )
                 grams.append((scramble(fitting) & _SLOTS - 1).astype(np.int32))
         words = spelling_hashes(vocabulary) & _SLOTS - 1
         return cls(words.astype(np.int32), np.array(grams), offsets)
@@ -96,7 +98,7 @@ def evidence_inputs(slots: Slots, evidence: np.ndarray) -> np.ndarray:
 
 
 class Embeddings:
-    """Learned vectors of slots. They start at zero, so a word never seen in training says nothing."""
+    """Learned vectors of slots. They start at zero, so a word never seen says nothing."""
 
     def __init__(self) -> None:
         self._vectors = np.zeros((_EMBEDDED_SLOTS, _EMBEDDING_SIZE), np.float32)
