@@ -1,42 +1,58 @@
 """Encoding many texts with a tokenizer of the ``tokenizers`` library, each distinct word once."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from vouchlens.llm.arrays import slices_by_size
-from vouchlens.llm.words import Words
+from vouchlens.llm.arrays import lists_of, offsets_of
+from vouchlens.llm.words import Words, utf8_of
 
-_ENCODED_AT_ONCE_BYTES = 128 << 10
+_FRAGMENTS_PER_CALL = 256
 _PUNCTUATION = b".,;:!?"
 
 
 def encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
     """The ids that ``tokenizer`` gives each text, without added special tokens."""
-    fragments = Words.cut(texts, _word_boundaries if _splits_words(tokenizer) else _nowhere)
-    encoded = [
-        _encode(fragments.vocabulary[part], tokenizer)
-        for part in slices_by_size(fragments.vocabulary, _ENCODED_AT_ONCE_BYTES)
-    ]
-    return fragments.translate(pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks())
-
-
-def _encode(fragments: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    encodings = tokenizer.encode_batch_fast(fragments.to_pylist(), add_special_tokens=False)
-    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+    # A task has one core, and each further thread would keep memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    if not _splits_words(tokenizer):
+        whole = (
+            tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist()
+        )
+        return pa.array((encoding.ids for encoding in whole), pa.list_(pa.int32()))
+    fragments = Words.cut(texts, _word_boundaries)
+    return fragments.translate(_encode_fragments(fragments.vocabulary, tokenizer))
+
+
+def _encode_fragments(fragments: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
+    """Encode many fragments in each call, and tell their ids apart by the bytes that they spell."""
+    parts = [np.empty(0, np.int32)]
+    for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
+        listed = fragments.slice(start, _FRAGMENTS_PER_CALL).to_pylist()
+        encoded = tokenizer.encode_batch_fast(
+            [listed], is_pretokenized=True, add_special_tokens=False
+        )
+        parts.append(np.array(encoded[0].ids, np.int32))
+    ids = np.concatenate(parts)
+    used, which = np.unique(ids, return_inverse=True)
+    # A byte-level token is written with one character for each byte.
+    sizes = np.array([len(tokenizer.id_to_token(number)) for number in used.tolist()], np.int64)
+    return lists_of(ids, np.diff(np.searchsorted(offsets_of(sizes[which]), utf8_of(fragments)[1])))
 
 
 def _splits_words(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer first splits raw text by the usual byte-level pattern."""
     splitter = tokenizer.pre_tokenizer
-    separators = set(" \t\n\v\f\r" + _PUNCTUATION.decode())
+    cuts = set(" \t\n\v\f\r" + _PUNCTUATION.decode())
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(
-            token.lstrip or token.rstrip or separators & set(token.content)
+            token.lstrip or token.rstrip or not token.content.isascii() or cuts & set(token.content)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )

@@ -8,12 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from vouchlens.llm.arrays import lists_of, offsets_of, slices_by_size
+from vouchlens.llm.arrays import lists_of, offsets_of, ranges, slices_by_size
 
 # Looks at a stretch of UTF-8 and says, for each byte, whether a fragment may start there.
 CutRule = Callable[[np.ndarray], np.ndarray]
 
-_CUT_BYTES = 2 << 20
+_CUT_BYTES = 1 << 20
+_TRANSLATED_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,15 @@ class Words:
 
     def translate(self, translations: pa.ListArray) -> pa.ListArray:
         """Each text with its words replaced by the lists given for the vocabulary."""
-        replaced = translations.take(self.ids)
-        return lists_of(replaced.flatten(), np.diff(replaced.offsets.to_numpy()[self.offsets]))
+        values, bounds = translations.values.to_numpy(), translations.offsets.to_numpy()
+        lengths = np.diff(bounds)
+        places = offsets_of(lengths[self.ids])
+        replaced = np.empty(places[-1], values.dtype)
+        for start in range(0, len(self.ids), _TRANSLATED_AT_ONCE):
+            ids = self.ids[start : start + _TRANSLATED_AT_ONCE]
+            part = slice(places[start], places[start + len(ids)])
+            replaced[part] = values[ranges(bounds[ids], lengths[ids])]
+        return lists_of(replaced, np.diff(places[self.offsets]))
 
 
 def spelling_hashes(words: pa.Array) -> np.ndarray:
