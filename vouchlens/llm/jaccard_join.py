@@ -2,11 +2,13 @@
 
 Sets that share a signature are candidates, but a group of near copies must not be expanded into its
 pairs. So each set is first verified against one central set only, and if they are similar takes it
-as its label. What remains are the signatures that sets of different labels share. Their holders are
-dealt into blocks of bounded size, and one task joins two blocks, a tile, if such a signature spans
-them. It verifies every candidate that it does not know to be connected already.
+as its label. What remains are the signatures that sets of different labels share. Their holders
+form families, the families are dealt into blocks of bounded size, and one task joins the families
+of two blocks, a tile, that such a signature spans. It verifies every candidate that it does not
+know to be connected already.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -26,6 +28,8 @@ _STAR_SIGNATURES = 16
 _BLOCK_SHINGLES = 1 << 19
 # What a set weighs in a block besides its shingles. It bounds the number of sets in one.
 _SET_WEIGHT = 64
+# Families that fill less than this share of a block are pooled, or most tiles would be tiny.
+_POOLED_SHARE = 1 / 8
 _SIGNED_AT_ONCE = 256
 _SIGNED_SCHEMA = "key long, size long, centrality long, signature array<long>, reach array<long>"
 
@@ -47,8 +51,7 @@ def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     members = _in_blocks(_contested(signed, stars, threshold))
     tiled = (
         _tiles(members)
-        .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-        .join(members.select("block", "key", "label", "open.signature", "open.reach"), "block")
+        .join(members.select("family", "key", "label", "open.signature", "open.reach"), "family")
         .join(sets.select("key", "size", "shingles"), "key")
     )
     others = tiled.groupBy("low", "high").applyInArrow(join_tile, "src long, dst long")
@@ -125,34 +128,42 @@ def _contested(signed: DataFrame, stars: DataFrame, threshold: Fraction) -> Data
 
 
 def _in_blocks(contested: DataFrame) -> DataFrame:
-    """Add a ``block``. An anchor's own sets are kept apart, since they need not meet each other."""
-    family = ["anchor", "is_own"]
-    weighed = with_group_totals(
-        contested.withColumn("is_own", F.col("label") == F.col("anchor")),
-        family,
-        spread_by=["key"],
-        blocks=F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / _BLOCK_SHINGLES),
-    )
-    block = F.xxhash64(*family, F.pmod(F.xxhash64("key"), F.col("blocks")))
-    return settle(weighed.select(block.alias("block"), "key", "label", "open"))
+    """Give each set a ``family``, of sets with its anchor, and that family's ``block``.
+
+    An anchor's own sets are kept apart from the others, since they need not meet each other. Too
+    many for one block are divided into several families.
+    """
+    filled = F.sum(F.col("size") + _SET_WEIGHT) / _BLOCK_SHINGLES
+    pool = math.ceil(contested.agg(filled).first()[0] or 1)
+    kin = ["anchor", "is_own"]
+    sided = contested.withColumn("is_own", F.col("label") == F.col("anchor"))
+    weighed = with_group_totals(sided, kin, spread_by=["key"], filled=filled)
+    family = F.xxhash64(*kin, F.pmod(F.xxhash64("key"), F.ceil("filled")))
+    pooled = F.when(F.col("filled") < _POOLED_SHARE, F.pmod(F.xxhash64("anchor"), pool))
+    placed = weighed.withColumns({"family": family, "block": pooled.otherwise(family)})
+    return settle(placed.select("family", "block", "key", "label", "open"))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """The pairs of blocks, ``low`` and ``high``, in which two labels share a signature."""
+    """Each ``family`` with its ``block`` and the tiles, ``low`` and ``high``, that need it.
+
+    A family that has only a signature's hub as its label looks just for the blocks that have more.
+    """
+    is_outside = F.expr("any(label != hub) AS is_outside")
     holdings = (
-        members.select("block", "label", F.inline("open"))
-        .groupBy("signature", "hub", "block")
-        .agg(F.expr("if(min(label) = max(label), min(label), NULL) AS sole_label"))
-    )
-    outsiders = holdings.where("sole_label IS DISTINCT FROM hub").selectExpr(
-        "signature", "block AS other_block", "sole_label AS other_label"
+        members.select("family", "block", "label", F.inline("open"))
+        .groupBy("signature", "family", "block")
+        .agg(is_outside)
     )
-    return (
-        holdings.join(outsiders, "signature")
-        .where("coalesce(sole_label != other_label, true)")
-        .selectExpr("least(block, other_block) AS low", "greatest(block, other_block) AS high")
-        .distinct()
+    sought_by = F.expr("explode(array_distinct(array(true, NOT has_outsiders))) AS is_outside")
+    blocks = (
+        holdings.groupBy("signature", F.col("block").alias("other"))
+        .agg(F.bool_or("is_outside").alias("has_outsiders"))
+        .select("signature", "other", sought_by)
     )
+    tile = ("least(block, other) AS low", "greatest(block, other) AS high")
+    met = holdings.join(blocks, ["signature", "is_outside"])
+    return met.selectExpr("family", "block", *tile).distinct()
 
 
 class _Tile:
