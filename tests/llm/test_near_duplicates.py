@@ -94,7 +94,7 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     ]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(1, 3), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(n, 100) for n in (33, 50, 70, 75, 90, 100)])
 def test_barely_similar_sets_share_a_signature_of_enough_reach(threshold):
     rng = np.random.default_rng(0)
     for _ in range(400):

@@ -23,10 +23,9 @@ from pyspark.sql import Column
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
-# The levels from which tokens go in pairs and in triples: 16 and 1024 documents.
-_CLASS_LEVELS = (5, 11)
-# Each hash cell costs 0 + 1 + 2 tokens of extension, so with this many to a cell no set runs out.
-_OVERLAP_PER_CELL = 12
+# For pairs and for triples: the level from which they are used, 16 and 1024 documents, and the
+# least threshold. Below it prefixes are so long that their combinations would be too many.
+_CLASSES = ((5, Fraction(1, 2)), (11, Fraction(7, 10)))
 
 
 def signatures_of(
@@ -37,10 +36,11 @@ def signatures_of(
     Each comes with its reach. Two similar sets share a signature whose reach is, on both sides, at
     least the overlap that they need, so a match of smaller reach can be ignored.
     """
-    arities = (np.searchsorted(_CLASS_LEVELS, levels, side="right") + 1).tolist()
+    class_levels = [level for level, least in _CLASSES if threshold >= least]
+    arities = (np.searchsorted(class_levels, levels, side="right") + 1).tolist()
     least_overlap = math.ceil(threshold * size)
     # A pair meets in the cells of its smaller set, which may be as small as the least overlap.
-    scales = range(_scale(math.ceil(threshold * least_overlap)), _scale(least_overlap) + 1)
+    scales = range(_scale(least_overlap, threshold), _scale(size, threshold) + 1)
     reaches: dict[int, int] = {}
     for scale in scales:
         cells, used = (1 << scale - 1, arities) if scale else (1, [1] * len(arities))
@@ -56,9 +56,14 @@ def suffices(overlap: Numbers, size: Numbers, other_size: Numbers, threshold: Fr
     return overlap * both >= (size + other_size) * threshold.numerator
 
 
-def _scale(least_overlap: int) -> int:
-    """Scale s has 2 ** (s - 1) hash cells. Sets of scale 0 are too small for combinations."""
-    return (least_overlap // _OVERLAP_PER_CELL).bit_length()
+def _scale(size: int, threshold: Fraction) -> int:
+    """Scale s has 2 ** (s - 1) hash cells. Sets of scale 0 are too small for combinations.
+
+    A cell should get a few prefix tokens. It also costs 0 + 1 + 2 tokens of extension, so there
+    are at most a quarter as many as the overlap has tokens, and no set runs out.
+    """
+    overlap = math.ceil(threshold * size)
+    return min((size - overlap) // 2, overlap // 4).bit_length()
 
 
 def _combinations(
