@@ -23,7 +23,7 @@ _TEXT_BYTES_PER_BUCKET = 8 << 20
 _POSTING = np.dtype([("shingle", "<i8"), ("key", "<i8")])
 _REPLY = np.dtype([("shingle", "<i8"), ("key", "<i8"), ("level", "i1")])
 _PARCEL_SCHEMA = "bucket long, parcel binary"
-_SURVEY_SCHEMA = (
+_SUMMARY_SCHEMA = (
     "documents array<struct<key long, rank long, doc_id long, size long, fingerprint binary, "
     f"bucket long>>, repeated array<struct<{COUNT_SCHEMA}>>"
 )
@@ -41,14 +41,14 @@ class ShingleSets:
     def __init__(self, corpus: Corpus, width: int) -> None:
         buckets = corpus.shares(_TEXT_BYTES_PER_BUCKET)
 
-        def survey_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_survey(chunk, width, buckets) for chunk in text_chunks(batches))
+        def summarize_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_summary(chunk, width, buckets) for chunk in text_chunks(batches))
 
         self._texts = corpus.texts(F.col("doc_id").cast("long"))
         self._width, self._buckets = width, buckets
-        surveyed = settle(self._texts.mapInArrow(survey_sets, _SURVEY_SCHEMA))
-        self._frequent = FrequentShingles.top_of(surveyed.select(F.inline("repeated")))
-        self.documents = surveyed.select(F.inline("documents"))
+        summaries = settle(self._texts.mapInArrow(summarize_sets, _SUMMARY_SCHEMA))
+        self._frequent = FrequentShingles.top_of(summaries.select(F.inline("repeated")))
+        self.documents = summaries.select(F.inline("documents"))
         first = F.min(F.struct("rank", "key", "doc_id", "size", "bucket")).alias("first")
         firsts = self.documents.where("size > 0").groupBy("fingerprint").agg(first)
         self.originals = settle(firsts.select("fingerprint", "first.*"))
@@ -93,7 +93,7 @@ def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
     return shingles[distinct], np.bincount(holders[distinct], minlength=len(texts))
 
 
-def _survey(chunk: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
+def _summary(chunk: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     shingles, sizes = _distinct_shingles(chunk["text"], width)
     sets = np.split(shingles, offsets_of(sizes)[1:-1])
     documents = pa.record_batch(
