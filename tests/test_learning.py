@@ -259,6 +259,21 @@ def test_identities_join_misspellings_but_not_households_or_namesakes(spark, tmp
     assert person["nameless0"] == person["named0"]
 
 
+def test_a_ring_that_always_changes_ids_is_still_one_person(spark):
+    # All names and phones are made up. Each ring spells its name in six ways on a phone of its own.
+    mentions = [
+        (f"{ring}-{turn}", f"{md5(bytes([ring])).hexdigest()[:10]}{'uvwxyz'[turn % 6]}", str(ring))
+        for ring in range(40)
+        for turn in range(12)
+    ]
+    columns = ("referee_id", "referral_id", "referee_name", "referee_phone")
+    referrals = [dict(zip(columns, (mention[0], *mention))) for mention in mentions]
+    people = learning.referee_identity_resolution(
+        spark, make_tables(spark, user_referrals=referrals)
+    )
+    assert {row.person_records for row in people.collect()} == {12}
+
+
 def test_referees_whose_ids_are_held_out_are_recognized_again(spark, sample):
     tables = open_tables(spark, sample)
     masked_id = F.expr("if(crc32(referral_id) % 5 = 0, 'masked-' || referral_id, referee_id)")

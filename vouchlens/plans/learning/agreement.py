@@ -1,11 +1,16 @@
 """Learning, without labels, how often each kind of agreement between two records means one person.
 
-Records with the same name and phone show how often one person keeps their id. The closer another
-kind's pairs come to keeping ids that often, the more of them are one person. Agreeing on a value
-says less the more ``rivals`` have it too, as on a front desk's phone, so each kind has log odds of
-``strength - discount * ln(rivals)``, and both numbers are learned.
+Agreeing on a value says less the more ``rivals`` have it too, as on a front desk's phone. So each
+kind has log odds of ``strength - discount * ln(rivals)``, which come from the data in two ways.
+
+Names that agree on one phone are weighed against how often names agree by chance. Ids are no guide
+there, since these are the very people who change theirs. Weaker kinds, such as a phone without a
+name, are judged by ids: the closer their pairs come to keeping one as often as those with the same
+name and phone do, the more of them are one person.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,14 +26,14 @@ _EVIDENCE: Schema = {
     "strength": "double",
     "discount": "double",
 }
-# Strength and discount before any data, by how phones and names agree. Names that are alike by
-# chance grow with the square of the names on a phone.
-_PRIORS = {("same", "same"): (8.0, 1.0), ("same", "close"): (6.0, 2.0)}
+# Names are taken to be at least this varied, however few a table has.
+_LEAST_NAME_VARIETY = 1000
+# Strength and discount of a weaker kind before any data, and their standard deviations.
 _DOUBTING_PRIOR = (-2.0, 2.0)
 _PRIOR_SPREADS = (1.5, 0.5)
 
 
-def learn_evidence(pairs: DataFrame) -> DataFrame:
+def learn_evidence(pairs: DataFrame, mentions: DataFrame) -> DataFrame:
     """One row for each way in which ``phones`` and ``names`` agree, with its two weights."""
     # Four steps per doubling of rivals leave a few thousand cells at most, however many pairs.
     crowding = F.expr("round(4 * log2(rivals)) / 4 * ln(2) AS crowding")
@@ -39,10 +44,10 @@ def learn_evidence(pairs: DataFrame) -> DataFrame:
         by_kind.setdefault((cell.phones, cell.names), []).append(cell)
     alike = by_kind.get(("same", "same"), [])
     keep_rate = (_total(alike, "kept") + 1) / (_total(alike, "known") + 2)
-    learned = [
-        (*kind, _total(own, "pairs"), _total(own, "kept"), *_best_weights(kind, own, keep_rate))
-        for kind, own in by_kind.items()
-    ]
+    by_chance, learned = _weights_against_chance(mentions), []
+    for kind, own in by_kind.items():
+        weights = by_chance.get(kind) or _weights_by_ids(own, keep_rate)
+        learned.append((*kind, _total(own, "pairs"), _total(own, "kept"), *weights))
     return constant_frame(pairs.sparkSession, learned, _EVIDENCE)
 
 
@@ -51,10 +56,21 @@ def confidence() -> Column:
     return F.expr("1 / (1 + exp(discount * ln(rivals) - strength))")
 
 
-def _best_weights(kind: tuple[str, str], cells: list[Row], keep_rate: float) -> tuple[float, float]:
+def _weights_against_chance(mentions: DataFrame) -> dict[tuple[str, str], tuple[float, float]]:
+    """Two strangers have one name once in so many times as names have variety.
+
+    A name has a few others close to it, and close names chain, so for them every pair of names on
+    the phone is a chance of a false link.
+    """
+    variety = mentions.agg(F.expr("count(name) / avg(name_holders)")).first()[0] or 0
+    strength = math.log(variety + _LEAST_NAME_VARIETY)
+    return {("same", "same"): (strength, 1.0), ("same", "close"): (strength - 1, 2.0)}
+
+
+def _weights_by_ids(cells: list[Row], keep_rate: float) -> tuple[float, float]:
     """The strength and discount on a fine grid that are likeliest, given the prior and the ids."""
     grid = strength, discount = np.meshgrid(np.linspace(-12, 14, 261), np.linspace(0, 6, 121))
-    prior = zip(grid, _PRIORS.get(kind, _DOUBTING_PRIOR), _PRIOR_SPREADS)
+    prior = zip(grid, _DOUBTING_PRIOR, _PRIOR_SPREADS)
     belief = -sum(((value - mean) / spread) ** 2 for value, mean, spread in prior) / 2
     for cell in cells:
         keeps = keep_rate / (1 + np.exp(discount * cell.crowding - strength))

@@ -38,9 +38,10 @@ def referee_identity_resolution(
     agreement to ``evidence``.
     """
     mentions = pin(_mentions(open_tables(spark, source)))
-    pairs = pin(_compare(_candidate_pairs(_with_rivals(mentions))))
+    telling = _with_rivals(mentions)
+    pairs = pin(_compare(_candidate_pairs(telling)))
     folder = output_folder(spark, output, "referee_identity_resolution")
-    evidence = replace_table(learn_evidence(pairs), f"{folder}/evidence")
+    evidence = replace_table(learn_evidence(pairs, telling), f"{folder}/evidence")
 
     # There are only a few kinds of agreement, however many pairs there are.
     weighed = pairs.join(F.broadcast(evidence), ["phones", "names"])
