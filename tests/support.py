@@ -3,7 +3,9 @@
 import csv
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -41,6 +43,26 @@ def start_test_session() -> SparkSession:
     return session
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, every: float) -> Iterator[None]:
+    """Drop all shuffle output after every so many seconds: thrice, as a stage has four attempts."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose_output() -> None:
+        for _ in range(3):
+            if not finished.wait(every):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    losses = threading.Thread(target=lose_output)
+    losses.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        losses.join()
+
+
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

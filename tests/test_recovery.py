@@ -1,30 +1,12 @@
 """Jobs that depend on row order stay exact when shuffle output is lost while they run."""
 
-import threading
-
 import pytest
 
-from tests.support import assert_meets_specification
+from tests.support import assert_meets_specification, losing_shuffle_output
 from vouchlens.catalog import all_jobs
 
-# Spark gives a stage four attempts.
-LOSSES = 3
-
 
 @pytest.mark.parametrize("name", ["referral_details", "referrer_velocity", "referral_rings"])
 def test_losing_an_executors_shuffle_output_changes_nothing(strained, odd, name):
-    environment = strained._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def lose_output():
-        for _ in range(LOSSES):
-            if not finished.wait(0.7):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    losses = threading.Thread(target=lose_output)
-    losses.start()
-    try:
+    with losing_shuffle_output(strained, every=0.7):
         assert_meets_specification(all_jobs()[name](strained, odd), name, odd)
-    finally:
-        finished.set()
-        losses.join()

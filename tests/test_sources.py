@@ -194,6 +194,16 @@ def test_compaction_keeps_the_rows_and_shortens_the_read(spark, table, monkeypat
     assert ("a", 2) in rows_of(table.read(before=2))
 
 
+def test_changes_after_a_snapshot_are_found_whatever_their_digits(spark, tmp_path):
+    log = VersionedTable(spark, str(tmp_path), SCHEMA)
+    for version in (7, 189, 190, 200, 1000):
+        log.append(frame(spark, [("a", version)], **SCHEMA), version)
+        if version == 189:
+            log.compact()
+    assert [value for _, value in rows_of(log.read())] == [7, 189, 190, 200, 1000]
+    assert log.latest_version() == 1000 and log.read(before=200).count() == 3
+
+
 def test_a_table_without_keys_is_compacted_too(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "_CHANGES_PER_SNAPSHOT", 2)
     log = VersionedTable(spark, str(tmp_path), SCHEMA)

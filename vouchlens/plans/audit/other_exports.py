@@ -32,7 +32,7 @@ def stacked_exports_audit(
     kept, the number of differing ``versions``, and whether the referral is ``in_report``.
     """
     folder = output_folder(spark, output, "stacked")
-    tables = with_one_version(read_csv_folder(spark, input_folder), folder)
+    tables = with_one_version(read_csv_folder(spark, input_folder).opened_together(), folder)
     classified = with_tier(classified_referrals(tables, NUMBER, LEAD))
     defaults = {"update_id": F.lit(None).cast("bigint"), "versions": F.lit(1).cast("bigint")}
     absent = {name: value for name, value in defaults.items() if name not in classified.columns}

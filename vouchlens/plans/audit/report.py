@@ -27,7 +27,7 @@ REPORT_OUTPUT = "final_output"
 def referral_details(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Every referral numbered, cleaned, classified and in local time, written as a table."""
     folder = output_folder(spark, output, "details")
-    tables = with_one_version(open_tables(spark, source), folder)
+    tables = with_one_version(open_tables(spark, source).opened_together(), folder)
     details = present(classified_referrals(tables, NUMBER, LEAD))
     return replace_table(details, f"{folder}/referral_details")
 
@@ -42,7 +42,7 @@ def referral_report(
     Where rows of one id differ, :func:`with_one_version` chooses among them first.
     """
     folder = output_folder(spark, output, "report")
-    tables = with_one_version(open_tables(spark, source), folder)
+    tables = with_one_version(open_tables(spark, source).opened_together(), folder)
     return write_report(tables, f"{folder}/{REPORT_OUTPUT}", quota)
 
 

@@ -19,7 +19,7 @@ def profile_catalog(spark: SparkSession, source: Source, output: str | None = No
 
     A table without rows, or whose CSV file is missing, gives one row with no column.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).opened_together()
     profile = profile_tables({name: _or_empty(spark, tables, name) for name in sorted(AUDIT_FILES)})
     path = f"{output_folder(spark, output, 'profile')}/{PROFILE_OUTPUT}"
     return write_summary_csv(profile, path, sort_column="slot")

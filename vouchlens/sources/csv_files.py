@@ -48,9 +48,10 @@ def write_marked_csv(rows: DataFrame, path: str, null_marker: str) -> None:
     header = F.concat_ws(",", *(as_field(F.lit(name), null_marker) for name in rows.columns))
     texts = rows.select(*(F.col(quoted(name)).cast("string") for name in rows.columns))
     record = F.concat_ws(",", *(as_field(quoted(name), null_marker) for name in rows.columns))
-    # The lower 33 bits count the rows of a task, and each task writes one part.
+    # The lower 33 bits count the rows of a task, and each task writes one part. The coalesce merges
+    # nothing; it keeps Catalyst from numbering a table in memory before it is dealt to tasks.
     starts_part = F.monotonically_increasing_id() % (1 << 33) == 0
-    lines = texts.select(F.concat_ws("\n", F.when(starts_part, header), record))
+    lines = texts.coalesce(1 << 30).select(F.concat_ws("\n", F.when(starts_part, header), record))
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
     if not any(data_files(rows.sparkSession, path)):
         write_csv(rows.limit(0), path)

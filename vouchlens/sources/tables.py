@@ -1,14 +1,15 @@
 """The referral program's tables, wherever they are stored."""
 
 import os
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from vouchlens.filesystem import escape_glob
 from vouchlens.operators.frames import empty_frame
-from vouchlens.schemas import TABLE_SCHEMAS, ddl
+from vouchlens.schemas import AUDIT_FILES, TABLE_SCHEMAS, ddl
 
 
 class Tables:
@@ -34,6 +35,16 @@ class Tables:
         """A table as it is stored, repeated rows included."""
         return self._open_table(name)
 
+    def opened_together(self, names: Iterable[str] = AUDIT_FILES) -> "Tables":
+        """Open several tables side by side, which saves time where opening means parsing.
+
+        A table that cannot be opened raises its error only when a job asks for it.
+        """
+        with ThreadPoolExecutor() as pool:
+            for name in names:
+                pool.submit(self._open_table, name)
+        return self
+
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables with some of them exchanged, and so without a stale ``joined``."""
         return Tables(lambda name: frames[name] if name in frames else self[name], self.scope)

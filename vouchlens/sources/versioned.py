@@ -62,7 +62,8 @@ class VersionedTable:
 
     def latest_version(self) -> int | None:
         """The number of the newest complete change, or ``None`` before the first."""
-        return max(self._complete("change"), default=None)
+        folders = self._folders(None)
+        return int(folders[-1].partition("-")[2]) if folders else None
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows, leaving the stored ones alone."""
@@ -160,19 +161,33 @@ class VersionedTable:
             f"{self._path}/{kind}-{version}", mode="overwrite"
         )
 
-    def _complete(self, kind: str) -> list[int]:
-        markers = find_paths(self._spark, f"{escape_glob(self._path)}/{kind}-*/_SUCCESS")
+    def _complete(self, kind: str, after: int = -1) -> list[int]:
+        pattern = f"{escape_glob(self._path)}/{kind}-{_numbers_above(after)}/_SUCCESS"
+        markers = find_paths(self._spark, pattern)
         return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
     def _folders(self, before: int | None) -> list[str]:
-        def visible(kind: str) -> list[int]:
-            return [number for number in self._complete(kind) if before is None or number < before]
+        def visible(numbers: list[int]) -> list[int]:
+            return [number for number in numbers if before is None or number < before]
 
-        snapshot = max(visible("snapshot"), default=-1)
-        changes = [f"change-{number}" for number in visible("change") if number > snapshot]
+        snapshot = max(visible(self._complete("snapshot")), default=-1)
+        changes = [f"change-{number}" for number in visible(self._complete("change", snapshot))]
         return [f"snapshot-{snapshot}", *changes] if snapshot >= 0 else changes
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(ddl({**self._schema, **_BOOKKEEPING}))
         paths = (f"{escape_glob(self._path)}/{folder}" for folder in folders)
         return reader.parquet(*paths, recursiveFileLookup=True)
+
+
+def _numbers_above(number: int) -> str:
+    """A glob for the larger numbers, so that the folders of older versions are never visited."""
+    if number < 0:
+        return "*"
+    digits = str(number)
+    as_long = (
+        f"{digits[:at]}[{int(digit) + 1}-9]{'?' * (len(digits) - at - 1)}"
+        for at, digit in enumerate(digits)
+        if digit != "9"
+    )
+    return "{" + ",".join([*as_long, "?" * (len(digits) + 1) + "*"]) + "}"
