@@ -4,6 +4,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import (
@@ -17,8 +18,10 @@ from tests.llm.corpora import (
     with_odd_rows,
     words_of,
 )
+from tests.support import losing_shuffle_output
 from vouchlens.llm import jaccard_join, shingle_sets
 from vouchlens.llm.near_duplicates import group_near_duplicates
+from vouchlens.llm.parcels import pack, unpack
 from vouchlens.llm.prefix_signatures import signatures_of
 from vouchlens.llm.queries import near_duplicate_groups
 
@@ -122,5 +125,16 @@ def test_frequent_tokens_are_indexed_only_in_combination():
     assert frequent and not frequent.keys() & set(tokens.tolist())
 
 
-def test_query_meets_its_sql(spark, sample):
-    assert_meets_sql(spark, near_duplicate_groups, sample)
+@pytest.mark.parametrize(("count", "buckets"), [(0, 3), (5000, 1), (5000, 70), (5000, 10**9)])
+def test_parcels_take_each_record_to_its_bucket(count, buckets):
+    shingles = np.random.default_rng(0).integers(-(2**63), 2**63, count)
+    records = np.rec.fromarrays([shingles, np.arange(count, dtype=np.int16)], names="shingle,key")
+    parcels = pa.table(pack(records, shingles % buckets))
+    assert sorted(unpack(parcels, records.dtype).tolist()) == sorted(records.tolist())
+    for at, bucket in enumerate(parcels["bucket"].to_pylist()[:70]):
+        assert (unpack(parcels.slice(at, 1), records.dtype)["shingle"] % buckets == bucket).all()
+
+
+def test_query_meets_its_sql_although_shuffle_output_is_lost(spark, sample):
+    with losing_shuffle_output(spark, every=1.2):
+        assert_meets_sql(spark, near_duplicate_groups, sample)

@@ -12,6 +12,7 @@ from tests.llm.corpora import (
     with_odd_rows,
     words_of,
 )
+from tests.support import losing_shuffle_output
 from vouchlens.llm.queries import passage_removals
 from vouchlens.llm.substring_dedup import drop_repeated_passages
 
@@ -58,5 +59,6 @@ def test_spans_are_merged_and_other_whitespace_is_kept(spark):
     assert found[2:] == [(3, "x\ty\nz", [(2, 7), (8, 11)]), (4, None, [])]
 
 
-def test_query_meets_its_sql(spark, sample):
-    assert_meets_sql(spark, passage_removals, sample)
+def test_query_meets_its_sql_although_shuffle_output_is_lost(spark, sample):
+    with losing_shuffle_output(spark, every=1.2):
+        assert_meets_sql(spark, passage_removals, sample)

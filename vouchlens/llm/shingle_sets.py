@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from vouchlens.llm.arrays import lists_of, offsets_of, owners, ranges, runs, scramble, text_chunks
 from vouchlens.llm.corpus import Corpus, settle
+from vouchlens.llm.parcels import PARCEL_SCHEMA, pack, unpack
 from vouchlens.llm.shingles import COUNT_SCHEMA, FrequentShingles, repeated_in_chunk, shingle_hashes
 from vouchlens.llm.words import Words
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _POSTING = np.dtype([("shingle", "<i8"), ("key", "<i8")])
 _REPLY = np.dtype([("shingle", "<i8"), ("key", "<i8"), ("level", "i1")])
-_PARCEL_SCHEMA = "bucket long, parcel binary"
 _SUMMARY_SCHEMA = (
     "documents array<struct<key long, rank long, doc_id long, size long, fingerprint binary, "
     f"bucket long>>, repeated array<struct<{COUNT_SCHEMA}>>"
@@ -65,13 +65,13 @@ class ShingleSets:
             return (_postings(chunk, width, buckets, frequent) for chunk in text_chunks(batches))
 
         def count_holders(parcels: pa.Table) -> pa.Table:
-            return pa.table(_replies(_unpack(parcels, _POSTING), buckets, frequent))
+            return pa.table(_replies(unpack(parcels, _POSTING), buckets, frequent))
 
         def gather_sets(parcels: pa.Table, originals: pa.Table) -> pa.Table:
-            return _linkable_sets(_unpack(parcels, _REPLY), originals, threshold)
+            return _linkable_sets(unpack(parcels, _REPLY), originals, threshold)
 
-        posted = self._texts.select("key", "text").mapInArrow(post_shingles, _PARCEL_SCHEMA)
-        replies = posted.groupBy("bucket").applyInArrow(count_holders, _PARCEL_SCHEMA)
+        posted = self._texts.select("key", "text").mapInArrow(post_shingles, PARCEL_SCHEMA)
+        replies = posted.groupBy("bucket").applyInArrow(count_holders, PARCEL_SCHEMA)
         originals = self.originals.select("bucket", "key", "size").groupBy("bucket")
         gathered = replies.groupBy("bucket").cogroup(originals)
         return settle(gathered.applyInArrow(gather_sets, _SET_SCHEMA))
@@ -117,7 +117,7 @@ def _postings(
     keys = np.repeat(chunk["key"].to_numpy(), sizes)
     # The count of a frequent shingle is known, so its holders need not meet and are salted.
     salts = np.where(frequent.counts_of(shingles) > 0, scramble(keys), 0)
-    return _pack(np.rec.fromarrays([shingles, keys], _POSTING), (shingles ^ salts) % buckets)
+    return pack(np.rec.fromarrays([shingles, keys], _POSTING), (shingles ^ salts) % buckets)
 
 
 def _replies(postings: np.ndarray, buckets: int, frequent: FrequentShingles) -> pa.RecordBatch:
@@ -128,7 +128,7 @@ def _replies(postings: np.ndarray, buckets: int, frequent: FrequentShingles) ->
     levels = np.frexp(np.where(known > 0, known, counts))[1].astype(np.int8)[which]
     shared, levels = postings[levels > 1], levels[levels > 1]
     replies = np.rec.fromarrays([shared["shingle"], shared["key"], levels], _REPLY)
-    return _pack(replies, scramble(shared["key"]) % buckets)
+    return pack(replies, scramble(shared["key"]) % buckets)
 
 
 def _linkable_sets(replies: np.ndarray, originals: pa.Table, threshold: Fraction) -> pa.Table:
@@ -149,21 +149,3 @@ def _linkable_sets(replies: np.ndarray, originals: pa.Table, threshold: Fraction
             "levels": lists_of(shared["level"][order], counts),
         }
     )
-
-
-def _pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One parcel per bucket. Like bytes of its records lie together, so that keys compress well."""
-    order = np.argsort(buckets, kind="stable")
-    starts, lengths = runs(buckets[order])
-    raw = np.asarray(records).view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
-    parcels = [raw[start : start + length].T.tobytes() for start, length in zip(starts, lengths)]
-    return pa.record_batch(
-        {"bucket": buckets[order[starts]], "parcel": pa.array(parcels, pa.binary())}
-    )
-
-
-def _unpack(parcels: pa.Table, record: np.dtype) -> np.ndarray:
-    raw = [np.empty((0, record.itemsize), np.uint8)]
-    for parcel in parcels["parcel"]:
-        raw.append(np.frombuffer(parcel.as_buffer(), np.uint8).reshape(record.itemsize, -1).T)
-    return np.ascontiguousarray(np.concatenate(raw)).reshape(-1).view(record)
