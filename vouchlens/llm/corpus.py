@@ -93,9 +93,10 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 def settle(rows: DataFrame) -> DataFrame:
     """Pin ``rows`` and have Spark free the shuffles behind them before the next step adds more."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    if settings.get(_SHUFFLE_CLEANUP, None) is not None:
+        return pin(rows)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return pin(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        settings.unset(_SHUFFLE_CLEANUP)

@@ -148,7 +148,10 @@ def fit_toxicity(
 
 
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
-    """The ``digest`` and label of the texts that come first by hash and fit the sample's bounds."""
+    """The ``digest`` and label of the texts that come first by hash and fit the sample's bounds.
+
+    No single text may take up more than a quarter of its label's bytes.
+    """
     parts = []
     for label, share in enumerate(_SAMPLE_SHARES):
         most_documents = int(share * training.max_sample_documents)
