@@ -9,7 +9,7 @@ A CSV table is one file or a folder of parts with equal headers. One grammar hol
 """
 
 import csv
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,13 +45,17 @@ def write_marked_csv(rows: DataFrame, path: str, null_marker: str) -> None:
 
     Spark's own writer cannot be told to quote one value and not the other.
     """
-    header = F.concat_ws(",", *(as_field(F.lit(name), null_marker) for name in rows.columns))
-    texts = rows.select(*(F.col(quoted(name)).cast("string") for name in rows.columns))
-    record = F.concat_ws(",", *(as_field(quoted(name), null_marker) for name in rows.columns))
+
+    def line_of(texts: Iterable[Column]) -> Column:
+        fields = F.transform(F.array(*texts), lambda text: as_field(text, null_marker))
+        return F.array_join(fields, ",")
+
+    header = line_of(map(F.lit, rows.columns))
+    record = line_of(F.col(quoted(name)).cast("string") for name in rows.columns)
     # The lower 33 bits count the rows of a task, and each task writes one part. The coalesce merges
     # nothing; it keeps Catalyst from numbering a table in memory before it is dealt to tasks.
     starts_part = F.monotonically_increasing_id() % (1 << 33) == 0
-    lines = texts.coalesce(1 << 30).select(F.concat_ws("\n", F.when(starts_part, header), record))
+    lines = rows.coalesce(1 << 30).select(F.concat_ws("\n", F.when(starts_part, header), record))
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
     if not any(data_files(rows.sparkSession, path)):
         write_csv(rows.limit(0), path)
@@ -95,11 +99,12 @@ def read_csv(
 
     def parsed(records: DataFrame) -> DataFrame:
         origin = F.struct("file_path", *LINE_ORDER, "is_cut", is_header.alias("is_header"))
-        values = (value_of(F.get("_fields", at)).alias(name) for at, name in enumerate(names))
+        # Spelled out per column, this would make a method too large for the JVM to compile.
+        values = F.transform(raw_fields("record"), value_of)
         return (
             records.where(F.btrim("record", F.lit(" \t")) != "")
-            .select(origin.alias("_origin"), raw_fields("record").alias("_fields"))
-            .select("_origin", *values)
+            .select(origin.alias("_origin"), values.alias("values"))
+            .select("_origin", *(F.get("values", at).alias(name) for at, name in enumerate(names)))
             .select("_origin", *convert(names))
         )
 
