@@ -8,8 +8,7 @@ edge reaches each position.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -18,9 +17,11 @@ from vouchlens.llm.suffix_array import find_occurrences
 
 # What the unigram algorithm takes off the lowest score for a character without a piece.
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 19
+# More than any label, and odd, so that pairs numbered with it spread well over a dictionary.
+_LABELS = 1_000_000_007
 
-Edges = Iterator[tuple[int, int, int]]
+Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class PieceLattice:
@@ -39,7 +40,7 @@ class PieceLattice:
         is_spelled = np.arange(self._lengths.max()) < self._lengths[:, None]
         self._patterns[is_spelled] = _symbols("".join(pieces))
         self._relax = self._relax_by_merges if is_bpe else self._relax_by_score
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._merge_into_themselves)
+        self._may_follow: dict[int, bool] = {}
 
     def segment(self, words: Sequence[str]) -> np.ndarray:
         """The labels on the chosen path through all the words."""
@@ -59,7 +60,7 @@ class PieceLattice:
         return chr(label - self.word_end - 1) if label > self.word_end else ""
 
     def _edges(self, text: np.ndarray) -> Edges:
-        """Each edge's start, end and label, by end and then longest first."""
+        """The edges' starts, ends and labels, by end and then longest first."""
         starts, labels = find_occurrences(text, self._patterns)
         ends = starts + self._lengths[labels]
         is_bare = np.ones(len(text), bool)
@@ -68,19 +69,28 @@ class PieceLattice:
         starts, ends = np.append(starts, bare), np.append(ends, bare + 1)
         labels = np.append(labels, self.word_end + text[bare])
         order = np.argsort(ends * len(text) + starts)
-        return zip(*(memoryview(column[order]) for column in (starts, ends, labels)))
+        return starts[order], ends[order], labels[order]
 
     def _relax_by_merges(self, edges: Edges, length: int) -> list[int]:
-        reaching, may_follow = [self.word_end] + [-1] * length, self._may_follow
-        for start, end, label in edges:
-            if reaching[end] < 0 and may_follow(reaching[start], label):
-                reaching[end] = label
+        starts, ends, labels = map(memoryview, edges)
+        reaching, known = [self.word_end], self._may_follow
+        if len(known) > _REMEMBERED_PAIRS:
+            known.clear()
+        for edge in memoryview(np.searchsorted(ends, np.arange(1, length + 1))):
+            while True:
+                left, right = reaching[starts[edge]], labels[edge]
+                if (may_follow := known.get(pair := left * _LABELS + right)) is None:
+                    may_follow = known[pair] = self._merge_into_themselves(left, right)
+                if may_follow:
+                    break
+                edge += 1
+            reaching.append(right)
         return reaching
 
     def _relax_by_score(self, edges: Edges, length: int) -> list[int]:
         reaching, best = [self.word_end] * (length + 1), [0.0] + [-math.inf] * length
         unknown = min(self._priorities.values()) - _UNKNOWN_PENALTY
-        for start, end, label in edges:
+        for start, end, label in zip(*map(memoryview, edges)):
             score = best[start] + (self._scores[label] if label < self.word_end else unknown)
             if score > best[end]:
                 # Each word starts from zero, so that rounding cannot depend on the words before it.

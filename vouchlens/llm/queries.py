@@ -16,7 +16,7 @@ from vouchlens.llm.neighbours import nearest_neighbours
 from vouchlens.llm.packing import pack_documents
 from vouchlens.llm.quality import domain_of, judge_quality
 from vouchlens.llm.secret_scan import PATTERN_KINDS, find_secrets
-from vouchlens.llm.sentence_pieces import decode_pieces, encode_pieces
+from vouchlens.llm.sentence_pieces import encode_pieces
 from vouchlens.llm.sharding import assign_shards, shard_of
 from vouchlens.llm.substring_dedup import drop_repeated_passages
 from vouchlens.llm.toxicity import fit_toxicity, score_toxicity
@@ -62,12 +62,8 @@ def piece_encodings(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model_file = tokenizer_file(PIECE_MODEL_FILE, tokenizer_dir)
-    return encode_pieces(read_table(spark, folder), model_file).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_pieces"),
-        (decode_pieces(F.col("ids"), model_file) == whole_text()).alias("round_trips"),
-    )
+    encoded = encode_pieces(read_table(spark, folder), model_file, verify=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_pieces", "round_trips")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from vouchlens.llm.arrays import slices_by_size
-from vouchlens.llm.corpus import valid_text
+from vouchlens.llm.corpus import valid_text, with_fields
 from vouchlens.llm.piece_lattice import PieceLattice
 from vouchlens.llm.words import Words, utf8_of
 from vouchlens.operators.sizing import on_all_cores
@@ -26,19 +26,24 @@ _BATCH_BYTES = 16 << 20
 _INDEXED_BYTES = 384 << 10
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
     """Add the ``ids`` of each text's pieces. A null or empty text has none.
 
-    The model must be a unigram or BPE model with byte fallback and without user-defined pieces.
+    With ``verify``, the same task decodes them again, and ``round_trips`` says if the text came
+    back. The model must be a unigram or BPE model with byte fallback and no user-defined pieces.
     """
     definition = _read_model(model_file)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, round_trips boolean" if verify else "ids array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(PieceModel(definition).encode, batches)
-
-    # Catalyst would otherwise copy the call into every other function that takes its result.
-    return on_all_cores(docs).withColumn("ids", encode.asNondeterministic()(valid_text()))
+        model = PieceModel(definition)
+        for texts in batches:
+            fields = {"ids": model.encode(texts)}
+            if verify:
+                fields["round_trips"] = pc.equal(model.decode(fields["ids"]), texts.cast("binary"))
+            yield pa.record_batch(fields).to_struct_array()
+
+    return with_fields(on_all_cores(docs), encode(valid_text()))
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:
