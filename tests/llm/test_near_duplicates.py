@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -27,21 +28,22 @@ from vouchlens.llm.queries import near_duplicate_groups
 
 
 def brute_force(rows, percent, width):
-    """Each row's id, set size and component, and the number of components."""
+    """Each row's id, set size, component and number of links, and the number of components."""
     sets = []
     for _, text in rows:
         words = words_of(ascii_lower(text))
         starts = range(max(len(words) - width + 1, bool(words)))
         sets.append({" ".join(words[at : at + width]) for at in starts})
-    groups = [{row} for row in range(len(rows))]
+    groups, links = [{row} for row in range(len(rows))], Counter()
     for a, b in combinations(range(len(rows)), 2):
         common = len(sets[a] & sets[b])
         if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+            links.update((a, b))
             merged = groups[a] | groups[b]
             for row in merged:
                 groups[row] = merged
     firsts = [min((rows[row][0] for row in group), key=rank_of) for group in groups]
-    described = [(row[0], len(members), first) for row, members, first in zip(rows, sets, firsts)]
+    described = [(row[0], len(sets[at]), firsts[at], links[at]) for at, row in enumerate(rows)]
     return described, len(set(map(min, groups)))
 
 
@@ -77,14 +79,26 @@ def test_matches_brute_force_across_many_buckets_and_blocks(strained, monkeypatc
     monkeypatch.setattr(shingle_sets, "_TEXT_BYTES_PER_BUCKET", 100_000)
     monkeypatch.setattr(jaccard_join, "_BLOCK_SHINGLES", 4000)
     rows = with_odd_rows(hard_texts(random.Random(percent)))
-    grouped = group_near_duplicates(documents(strained, rows), percent, width).collect()
+    docs = documents(strained, rows)
+    grouped = group_near_duplicates(docs, percent, width, count_links=True).collect()
     expected, components = brute_force(rows, percent, width)
-    found = [(row.doc_id, row.n_shingles, row.component_id) for row in grouped]
+    found = [(row.doc_id, row.n_shingles, row.component_id, row.n_links) for row in grouped]
     assert in_any_order(found) == in_any_order(expected)
     kept = [row for row in grouped if row.is_representative]
     assert len(kept) == components and all(row.doc_id == row.component_id for row in kept)
 
 
+def test_links_count_copies_and_neighbours_but_not_the_rest_of_a_chain(spark):
+    words = [f"w{number}" for number in range(124)]
+    first, middle, last = (" ".join(words[start : start + 104]) for start in (0, 10, 20))
+    rows = enumerate([first, first, first, middle, last, "", "", None])
+    docs = documents(spark, rows).selectExpr("*", "'mine' AS copies", "'mine' AS n_links")
+    grouped = group_near_duplicates(docs, count_links=True).orderBy("doc_id").collect()
+    assert [row.n_links for row in grouped] == [3, 3, 3, 4, 1, 0, 0, 0]
+    assert [row.component_id for row in grouped] == [0, 0, 0, 0, 0, 5, 6, 7]
+    assert {row.copies for row in grouped} == {"mine"}
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{number}" for number in range(1000)]
     rows = enumerate(map(" ".join, [words[:404], words[:304], words[500:904], words[500:803]]))

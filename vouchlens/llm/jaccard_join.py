@@ -6,6 +6,8 @@ as its label. What remains are the signatures that sets of different labels shar
 form families, the families are dealt into blocks of bounded size, and one task joins the families
 of two blocks, a tile, that such a signature spans. It verifies every candidate that it does not
 know to be connected already.
+
+Counting links uses the same tiles, with each set as its own label and no candidate skipped.
 """
 
 import math
@@ -15,7 +17,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from vouchlens.llm.arrays import offsets_of, owners, ranges
@@ -34,28 +36,54 @@ _SIGNED_AT_ONCE = 256
 _SIGNED_SCHEMA = "key long, size long, centrality long, signature array<long>, reach array<long>"
 
 
-def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Verified links, as keys ``src`` and ``dst``, among the result of ``ShingleSets.linkable``."""
+def sign_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The signatures of the result of ``ShingleSets.linkable``, which both joins below take."""
 
-    def sign_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _SIGNED_AT_ONCE):
                 yield _signed(batch.slice(start, _SIGNED_AT_ONCE), threshold)
 
+    return settle(sets.mapInArrow(sign, _SIGNED_SCHEMA))
+
+
+def spanning_links(sets: DataFrame, signed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Verified links, as keys ``src`` and ``dst``, that connect what all similar pairs would."""
+
     def join_tile(tile: pa.Table) -> pa.Table:
         src, dst = np.array(list(_Tile(tile, threshold).links()), np.int64).reshape(-1, 2).T
         return pa.table({"src": tile["key"].take(src), "dst": tile["key"].take(dst)})
 
-    signed = settle(sets.mapInArrow(sign_sets, _SIGNED_SCHEMA))
     stars = _star_links(signed, sets, threshold)
-    members = _in_blocks(_contested(signed, stars, threshold))
-    tiled = (
+    starred = signed.join(stars.withColumnRenamed("src", "key"), "key", "left")
+    tiles = _in_tiles(sets, starred.withColumn("label", F.coalesce("dst", "key")), threshold)
+    return stars.unionByName(settle(tiles.applyInArrow(join_tile, "src long, dst long")))
+
+
+def link_counts(sets: DataFrame, signed: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each ``key`` that has similar sets, the sum of their ``copies`` as ``partners``.
+
+    Every candidate is verified, in the one tile that holds both sets. Only sums leave a tile.
+    """
+
+    def count_tile(tile: pa.Table) -> pa.Table:
+        partners = _Tile(tile, threshold).partner_sums(tile["copies"].to_numpy())
+        return pa.table({"key": tile["key"], "partners": partners}).filter(partners > 0)
+
+    tiles = _in_tiles(sets, signed.withColumn("label", F.col("key")), threshold)
+    counted = tiles.applyInArrow(count_tile, "key long, partners long")
+    return settle(counted.groupBy("key").agg(F.sum("partners").alias("partners")))
+
+
+def _in_tiles(sets: DataFrame, labelled: DataFrame, threshold: Fraction) -> GroupedData:
+    """The sets that may link to another label, grouped by the tiles in which they can."""
+    members = _in_blocks(_contested(labelled, threshold))
+    return (
         _tiles(members)
         .join(members.select("family", "key", "label", "open.signature", "open.reach"), "family")
-        .join(sets.select("key", "size", "shingles"), "key")
+        .join(sets.drop("levels"), "key")
+        .groupBy("low", "high")
     )
-    others = tiled.groupBy("low", "high").applyInArrow(join_tile, "src long, dst long")
-    return stars.unionByName(settle(others))
 
 
 def _signed(sets: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
@@ -94,17 +122,13 @@ def _star_links(signed: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     )
 
 
-def _contested(signed: DataFrame, stars: DataFrame, threshold: Fraction) -> DataFrame:
+def _contested(labelled: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that may link to another label, with those ``open`` signatures and an ``anchor``.
 
     The hub of a signature is its most central label. A set's anchor is its most popular hub.
     """
-    postings = signed.join(stars.withColumnRenamed("src", "key"), "key", "left").select(
-        "key",
-        "size",
-        "centrality",
-        F.coalesce("dst", "key").alias("label"),
-        F.inline(F.arrays_zip("signature", "reach")),
+    postings = labelled.select(
+        "key", "size", "centrality", "label", F.inline(F.arrays_zip("signature", "reach"))
     )
     open_signatures = settle(
         postings.groupBy("signature")
@@ -194,6 +218,16 @@ class _Tile:
                         self._labels[self._labels == self._labels[probe]] = self._labels[similar]
                         yield probe, similar
 
+    def partner_sums(self, weights: np.ndarray) -> np.ndarray:
+        """For each set, the total weight of the sets here that are similar to it."""
+        sums = np.zeros(len(weights), np.int64)
+        for probe, candidates in self._candidates():
+            if len(candidates):
+                similar = candidates[self._are_similar(probe, candidates)]
+                sums[probe] += weights[similar].sum()
+                sums[similar] += weights[probe]
+        return sums
+
     def _candidates(self) -> Iterator[tuple[int, np.ndarray]]:
         """Each set of the smaller block, with those of the other that its signatures reach."""
         blocks, counts = np.unique(self._blocks, return_counts=True)

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchlens.llm.corpus import Corpus, settle
-from vouchlens.llm.jaccard_join import spanning_links
+from vouchlens.llm.jaccard_join import link_counts, sign_sets, spanning_links
 from vouchlens.llm.shingle_sets import ShingleSets
 from vouchlens.operators.graph.components import connected_components
 from vouchlens.operators.joins import lookup_join, with_group_totals
 
 
-def group_near_duplicates(docs: DataFrame, min_percent: int = 75, width: int = 5) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, min_percent: int = 75, width: int = 5, count_links: bool = False
+) -> DataFrame:
     """Add ``n_shingles``, ``component_id``, and ``is_representative`` for one row of each group.
 
     A document's set is its distinct runs of ``width`` words, with A to Z in lower case; a shorter
@@ -20,6 +22,9 @@ def group_near_duplicates(docs: DataFrame, min_percent: int = 75, width: int = 5
     or more. ``component_id`` is the smallest id that links lead to, and null if no row there has
     one. A text without words has an empty set and is a group of its own, as each repeat of it is.
 
+    ``count_links`` also adds ``n_links``, the number of other rows that a row links to directly.
+    Exact copies cost nothing extra then, but every two different near copies must be compared.
+
     No link is lost to sampling or caps. Shingles are compared by 64-bit hashes.
     """
     if not 0 < min_percent <= 100 or width < 1:
@@ -27,13 +32,20 @@ def group_near_duplicates(docs: DataFrame, min_percent: int = 75, width: int = 5
     threshold = Fraction(min_percent, 100)
     corpus = Corpus.of(docs)
     sets = ShingleSets(corpus, width)
-    leaders = connected_components(spanning_links(sets.linkable(threshold), threshold))
+    linkable = sets.linkable(threshold)
+    signed = sign_sets(linkable, threshold)
+    leaders = connected_components(spanning_links(linkable, signed, threshold))
+    originals, counts = sets.originals, []
+    if count_links:
+        weighted = linkable.join(originals.select("key", "copies"), "key")
+        originals = originals.join(link_counts(weighted, signed, threshold), "key", "left")
+        counts = [F.expr("coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links")]
 
     own = F.struct("rank", "key", "doc_id")
     placed = settle(
-        sets.originals.join(leaders.withColumnRenamed("node", "key"), "key", "left").select(
-            "fingerprint", own.alias("own"), F.coalesce("leader", "key").alias("leader")
-        )
+        originals.join(leaders.withColumnRenamed("node", "key"), "key", "left")
+        .withColumns({"own": own, "leader": F.coalesce("leader", "key")})
+        .drop("rank", "key", "doc_id", "size", "bucket")
     )
     firsts = with_group_totals(placed, ["leader"], spread_by=["fingerprint"], first=F.min("own"))
     first = F.coalesce("first", own)
@@ -42,5 +54,6 @@ def group_near_duplicates(docs: DataFrame, min_percent: int = 75, width: int = 5
         F.col("size").alias("n_shingles"),
         first["doc_id"].alias("component_id"),
         (first["key"] == F.col("key")).alias("is_representative"),
+        *counts,
     )
     return corpus.attach(grouped)

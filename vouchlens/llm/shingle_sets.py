@@ -36,7 +36,7 @@ class ShingleSets:
     documents: DataFrame
     """Each row's ``key``, ``rank``, ``doc_id``, and its set's ``size`` and ``fingerprint``."""
     originals: DataFrame
-    """The same for the first row with each set that is not empty."""
+    """The same for the first row with each set that is not empty, and the number of ``copies``."""
 
     def __init__(self, corpus: Corpus, width: int) -> None:
         buckets = corpus.shares(_TEXT_BYTES_PER_BUCKET)
@@ -50,8 +50,9 @@ class ShingleSets:
         self._frequent = FrequentShingles.top_of(summaries.select(F.inline("repeated")))
         self.documents = summaries.select(F.inline("documents"))
         first = F.min(F.struct("rank", "key", "doc_id", "size", "bucket")).alias("first")
-        firsts = self.documents.where("size > 0").groupBy("fingerprint").agg(first)
-        self.originals = settle(firsts.select("fingerprint", "first.*"))
+        alike = self.documents.where("size > 0").groupBy("fingerprint")
+        firsts = alike.agg(first, F.count("*").alias("copies"))
+        self.originals = settle(firsts.select("fingerprint", "first.*", "copies"))
 
     def linkable(self, threshold: Fraction) -> DataFrame:
         """The originals that share enough shingles to reach this similarity with anything.
