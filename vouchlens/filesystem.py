@@ -8,6 +8,9 @@ from urllib.parse import urlparse
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What Spark leaves in a table's folder: parts, partitions, markers, and their checksums.
+_TABLE_ENTRIES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in that system's terms."""
@@ -26,6 +29,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if ``path`` holds anything but a table that Spark has written.
+
+    Overwriting takes all that is there, so a mistyped output path must not get that far.
+    """
+    storage, location = locate(spark, path)
+
+    def entries(pattern: str) -> int:
+        return len(storage.globStatus(locate(spark, f"{escape_glob(path)}/{pattern}")[1]) or [])
+
+    if not storage.exists(location):
+        return
+    if storage.getFileStatus(location).isFile() or entries("*") > entries(_TABLE_ENTRIES):
+        raise FileExistsError(f"{path} holds other files than a table's, so it is not replaced.")
+
+
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     storage, location = locate(spark, pattern)

@@ -15,7 +15,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.filesystem import data_files, escape_glob, exists, first_line
+from vouchlens.filesystem import check_replaceable, data_files, escape_glob, exists, first_line
 from vouchlens.functions.csv_text import BYTE_ORDER_MARK, as_field, raw_fields, unquoted
 from vouchlens.schemas import quoted
 from vouchlens.sources.text_files import LINE_ORDER, lines_as_records, read_records
@@ -36,6 +36,7 @@ Conversion = Callable[[list[str]], Sequence[Column]]
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the CSV table at ``path`` with ``rows``, writing its parts in parallel."""
+    check_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").partitionBy(*partition_by)
     writer.options(**_DIALECT, partitionOverwriteMode="static").csv(path)
 
@@ -50,6 +51,7 @@ def write_marked_csv(rows: DataFrame, path: str, null_marker: str) -> None:
         fields = F.transform(F.array(*texts), lambda text: as_field(text, null_marker))
         return F.array_join(fields, ",")
 
+    check_replaceable(rows.sparkSession, path)
     header = line_of(map(F.lit, rows.columns))
     record = line_of(F.col(quoted(name)).cast("string") for name in rows.columns)
     # The lower 33 bits count the rows of a task, and each task writes one part. The coalesce merges

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from vouchlens.filesystem import escape_glob
+from vouchlens.filesystem import check_replaceable, escape_glob
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return what was stored."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
