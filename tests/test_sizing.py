@@ -1,0 +1,11 @@
+import pytest
+
+from vouchlens.operators import sizing
+from vouchlens.workspace import pin
+
+
+@pytest.mark.parametrize("trivial_bytes", [0, 1 << 30])
+def test_both_ways_of_sorting_give_one_order(strained, monkeypatch, trivial_bytes):
+    monkeypatch.setattr(sizing, "_TRIVIAL_BYTES", trivial_bytes)
+    rows = pin(strained.range(500, numPartitions=5).selectExpr("id * 7 % 500 AS value"))
+    assert [row.value for row in sizing.in_order(rows, "value").collect()] == list(range(500))

@@ -1,7 +1,7 @@
 """Decisions that depend on how large Spark expects a table to be. None of them runs a job."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 # Below this size, one task is done before others could be handed their share.
 _TRIVIAL_BYTES = 2 << 20
@@ -23,6 +23,13 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if _TRIVIAL_BYTES < _estimated_bytes(rows) < enough else rows
 
 
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a stored table. A trivial one is spared the sampling and the shuffle of a range sort."""
+    if _estimated_bytes(rows) <= _TRIVIAL_BYTES:
+        return rows.coalesce(1).sortWithinPartitions(*order)
+    return rows.orderBy(*order)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that a shuffle of ``rows`` is divided among."""
     return _settings(rows).numShufflePartitions()

@@ -1,9 +1,13 @@
 """The full audit table and the priority report drawn from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.operators.ordered import number_rows
+from vouchlens.operators.sizing import in_order
 from vouchlens.plans.audit.enrichment import with_descriptive_columns
 from vouchlens.plans.audit.layout import FILL_VALUES, REPORT_SCHEMA
 from vouchlens.plans.audit.local_times import with_local_times
@@ -52,8 +56,8 @@ def write_report(tables: Tables, path: str, quota: int) -> DataFrame:
     Rows are cleaned and localized only once selected, so that work is not spent on the others.
     """
     selected = _selected_referrals(tables, quota)
-    in_order = selected.orderBy(*tables.scope, *priority_order())
-    write_csv(present(in_order, *tables.scope), path, partition_by=tables.scope)
+    by_priority = in_order(selected, *tables.scope, *priority_order())
+    write_csv(present(by_priority, *tables.scope), path, partition_by=tables.scope)
     return present(selected, *tables.scope)
 
 
@@ -78,10 +82,14 @@ def present(numbered: DataFrame, *leading_columns: str) -> DataFrame:
 
 def _selected_referrals(tables: Tables, quota: int) -> DataFrame:
     """The report's referrals with their tiers and numbers, pinned and still in UTC."""
-    numbers, key = referral_numbers(tables), [*tables.scope, "referral_id"]
-    if not tables.scope:
+    inheriting = inheritable_thread_target(tables["user_referrals"].sparkSession)
+    with ThreadPoolExecutor() as pool:
+        # The numbers are sorted while the joins are planned and their keys measured.
+        numbering = pool.submit(inheriting(referral_numbers), tables)
+        first_tier = None if tables.scope else with_tier(fully_valid_referrals(tables, LEAD))
+    numbers, key = numbering.result(), [*tables.scope, "referral_id"]
+    if first_tier is not None:
         # In all but a tiny program tier 1 fills the quota alone, and it is much cheaper to find.
-        first_tier = with_tier(fully_valid_referrals(tables, LEAD))
         selected, size = pin_and_count(first_tier.join(numbers, key))
         if size >= quota:
             return selected
