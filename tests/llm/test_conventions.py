@@ -103,3 +103,11 @@ def test_native_operators_run_no_python_in_any_step(spark, monkeypatch, name):
     monkeypatch.setattr(corpus, "pin", recording_pin)
     plans.append(plan_of(OPERATORS[name](documents(spark, [(1, "some text")]))))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", " ".join(plans))
+
+
+def test_a_step_leaves_the_settings_of_the_session_as_they_were(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
+    rows, before = session.range(3), session.conf.getAll
+    assert corpus.settle(rows).count() == 3
+    assert session.conf.getAll == before

@@ -11,7 +11,11 @@ from vouchlens.operators.sizing import on_all_cores
 from vouchlens.workspace import pin
 
 _LAST_RANK = 2**63 - 1
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on this much text at a time. A larger batch would only wait, in both processes.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @dataclass(frozen=True)
@@ -91,12 +95,16 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Pin ``rows`` and have Spark free the shuffles behind them before the next step adds more."""
+    """Pin ``rows`` and have Spark free the shuffles behind them before the next step adds more.
+
+    The settings for this last for the step only, and the session's own take precedence.
+    """
     settings = rows.sparkSession.conf
-    if settings.get(_SHUFFLE_CLEANUP, None) is not None:
-        return pin(rows)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    unset = [name for name in _STEP_SETTINGS if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, _STEP_SETTINGS[name])
     try:
         return pin(rows)
     finally:
-        settings.unset(_SHUFFLE_CLEANUP)
+        for name in unset:
+            settings.unset(name)

@@ -31,8 +31,9 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
 def unpack(rows: pa.Table, record: np.dtype) -> np.ndarray:
     """The records in some parcels, in no particular order."""
     by_length = pc.sort_indices(pc.binary_length(rows["parcel"]))
-    packed, offsets = utf8_of(rows["parcel"].take(by_length).combine_chunks())
-    data = packed.copy()
+    data, offsets = map(np.copy, utf8_of(rows["parcel"].combine_chunks().take(by_length)))
+    # Arrow would keep the memory of its copies for itself, while numpy does all further work.
+    pa.default_memory_pool().release_unused()
     _transpose_each(data, offsets, (record.itemsize, -1))
     return data.view(record)
 

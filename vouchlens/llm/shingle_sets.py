@@ -122,11 +122,14 @@ def _postings(
 
 
 def _replies(postings: np.ndarray, buckets: int, frequent: FrequentShingles) -> pa.RecordBatch:
-    distinct, which, counts = np.unique(
-        postings["shingle"], return_inverse=True, return_counts=True
-    )
-    known = frequent.counts_of(distinct)
-    levels = np.frexp(np.where(known > 0, known, counts))[1].astype(np.int8)[which]
+    shingles = np.ascontiguousarray(postings["shingle"])
+    ordered = np.sort(shingles)
+    recurring, repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
+    # A bucket has only some holders of a frequent shingle, so its known count is listed first.
+    listed = pa.array(np.concatenate([frequent.shingles, recurring]))
+    counts = np.concatenate([frequent.counts, repeats + 1, [1]])
+    found = pc.index_in(shingles, value_set=listed).fill_null(-1).to_numpy()
+    levels = np.frexp(counts)[1].astype(np.int8)[found]
     shared, levels = postings[levels > 1], levels[levels > 1]
     replies = np.rec.fromarrays([shared["shingle"], shared["key"], levels], _REPLY)
     return pack(replies, scramble(shared["key"]) % buckets)
