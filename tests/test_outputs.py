@@ -2,8 +2,12 @@
 
 import pytest
 
+from tests.support import frame, make_tables
+from vouchlens.plans.history.publish import publish_months
+from vouchlens.plans.learning.classifier import train_and_score
 from vouchlens.sources.csv_files import write_csv, write_marked_csv
 from vouchlens.sources.parquet import replace_table
+from vouchlens.sources.versioned import VersionedTable
 
 WRITERS = {
     "csv": write_csv,
@@ -29,3 +33,38 @@ def test_a_partitioned_table_left_by_a_stopped_job_is_replaced(spark, tmp_path,
     (folder / "_temporary").mkdir()
     WRITERS[writer](spark.range(3), str(folder))
     assert list(folder.glob("part-*")) and not list(folder.glob("club=*"))
+
+
+def assert_refused(write, notes):
+    notes.parent.mkdir(parents=True, exist_ok=True)
+    notes.write_text("mine")
+    with pytest.raises(FileExistsError):
+        write()
+    assert notes.read_text() == "mine"
+
+
+@pytest.mark.parametrize("place", ["_notes.txt", "club=1/notes.txt", "club=1/day=2/notes.txt"])
+def test_other_files_are_found_among_markers_and_in_partitions(spark, tmp_path, place):
+    assert_refused(lambda: replace_table(spark.range(3), str(tmp_path)), tmp_path / place)
+
+
+def test_a_month_with_other_files_is_not_replaced(spark, tmp_path):
+    notes = tmp_path / "referral_month=2025-06" / "notes.txt"
+    assert_refused(lambda: publish_months(make_tables(spark), str(tmp_path), ["2025-06"]), notes)
+
+
+def test_an_unfinished_version_with_other_files_is_not_replaced(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), {"id": "bigint"})
+    assert_refused(lambda: table.append(spark.range(3)), tmp_path / "change-0" / "notes.txt")
+
+
+def test_a_model_replaces_only_a_model(spark, tmp_path):
+    schema = {"referral_id": "string", "label": "boolean", "split": "string", "club": "string"}
+    examples = frame(spark, [("r1", True, "train", "a"), ("r2", False, "train", "b")], **schema)
+
+    def train():
+        return train_and_score(examples, "risk", str(tmp_path), effect_size=1.0)
+
+    train()
+    assert train().count() == 2
+    assert_refused(train, tmp_path / "model" / "notes.txt")

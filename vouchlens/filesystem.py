@@ -9,7 +9,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # What Spark leaves in a table's folder: parts, partitions, markers, and their checksums.
-_TABLE_ENTRIES = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+_TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_temporary,_*metadata,.*.crc,.spark-staging-*}"
+# What Spark leaves in the folder of a saved pipeline model.
+MODEL_ENTRIES = "{metadata,stages}"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -29,20 +31,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise ``FileExistsError`` if ``path`` holds anything but a table that Spark has written.
+def check_replaceable(spark: SparkSession, path: str, expected: str = _TABLE_ENTRIES) -> None:
+    """Raise ``FileExistsError`` if ``path`` holds anything but an output that Spark has written.
 
-    Overwriting takes all that is there, so a mistyped output path must not get that far.
+    Overwriting takes all that is there, so a mistyped output path must not get that far. The names
+    in the folder, and in its partitions at any depth, must match the glob ``expected``.
     """
     storage, location = locate(spark, path)
 
     def entries(pattern: str) -> int:
         return len(storage.globStatus(locate(spark, f"{escape_glob(path)}/{pattern}")[1]) or [])
 
+    def has_others(level: str) -> bool:
+        found = entries(f"{level}*")
+        return found > 0 and (found > entries(level + expected) or has_others(f"{level}*=*/"))
+
     if not storage.exists(location):
         return
-    if storage.getFileStatus(location).isFile() or entries("*") > entries(_TABLE_ENTRIES):
-        raise FileExistsError(f"{path} holds other files than a table's, so it is not replaced.")
+    if storage.getFileStatus(location).isFile() or has_others(""):
+        raise FileExistsError(f"{path} holds other files than an output's, so it is not replaced.")
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -6,7 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.filesystem import escape_glob, exists
+from vouchlens.filesystem import check_replaceable, escape_glob, exists
 from vouchlens.functions.times import UNKNOWN_MONTH, month_or_unknown
 from vouchlens.operators.frames import empty_frame
 from vouchlens.plans.audit.lookups import tables_for_batch
@@ -62,6 +62,8 @@ def publish_months(tables: Tables, path: str, months: Collection[str]) -> None:
     """Classify the referrals of some months and replace those months, leaving the others."""
     if not months:
         return
+    for month in months:
+        check_replaceable(tables["user_referrals"].sparkSession, f"{path}/referral_month={month}")
     logger.info("Publishing %s to %s.", sorted(months), path)
     # Pinned, the months' referrals have a known size, and a few cut the lookups down to their keys.
     chosen = pin(referrals_of_months(tables, months).drop("referee_name", "referee_phone"))

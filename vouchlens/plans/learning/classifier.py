@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchlens.filesystem import MODEL_ENTRIES, check_replaceable
 from vouchlens.functions.times import midnight
 from vouchlens.operators.frames import constant_frame, stack
 from vouchlens.sources.parquet import replace_table
@@ -41,6 +42,7 @@ def train_and_score(examples: DataFrame, score: str, folder: str, effect_size: f
     ``folder`` receives the ``model``, the ``scores`` that its saved copy gives, and the
     ``quality`` of those on the test rows.
     """
+    check_replaceable(examples.sparkSession, f"{folder}/model", MODEL_ENTRIES)
     is_train = F.col("split") == "train"
     examples, train_rows = pin_and_count(examples, where=is_train)
     model = _fit(examples.where(is_train), train_rows, effect_size)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.filesystem import escape_glob, find_paths
+from vouchlens.filesystem import check_replaceable, escape_glob, find_paths
 from vouchlens.operators.frames import conform, empty_frame, stack
 from vouchlens.operators.joins import lookup_join
 from vouchlens.operators.sizing import shuffle_partitions
@@ -146,6 +146,8 @@ class VersionedTable:
             self.compact()
 
     def _write(self, entries: DataFrame, kind: str, version: int, is_base: bool) -> None:
+        path = f"{self._path}/{kind}-{version}"
+        check_replaceable(self._spark, path)
         layout = {"keys": self._keys, "bucketed": self._bucketed}
         stamp = F.lit(version).cast("bigint").alias("_version", metadata=layout)
         folders = []
@@ -157,9 +159,8 @@ class VersionedTable:
             entries = stack([entries, blank]).withColumn(folders[0], self._bucket(buckets))
             entries = entries.hint("rebalance", *folders)
         writer = entries.select("*", stamp).write.partitionBy(*folders)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self._path}/{kind}-{version}", mode="overwrite"
-        )
+        marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        marking.parquet(path, mode="overwrite")
 
     def _complete(self, kind: str, after: int = -1) -> list[int]:
         pattern = f"{escape_glob(self._path)}/{kind}-{_numbers_above(after)}/_SUCCESS"
