@@ -98,3 +98,16 @@ def test_query_reaches_its_recall_on_vectors_without_structure(spark):
     vectors = np.array([row["embedding"] for row in rows])
     found = embedding_neighbours(spark, folder).collect()
     assert recall_of(found, vectors, range(0, len(rows), 50)) >= 0.9
+
+
+def test_neither_passes_nor_single_precision_change_the_result(spark):
+    # The squares of these values overflow in single precision.
+    vectors = (1e30 * np.random.default_rng(2).normal(size=(400, 8))).astype(np.float32)
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+    queries = rows.where("vec_id % 10 = 0")
+    in_passes, at_once = (
+        sorted(nearest_neighbours(rows, queries, curves=3, curves_at_once=count).collect())
+        for count in (2, 3)
+    )
+    assert in_passes == at_once
+    assert recall_of(at_once, vectors.astype(float), range(0, 400, 10)) >= 0.95

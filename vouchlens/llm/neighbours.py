@@ -2,7 +2,8 @@
 
 Each distinct vector is a point. The points are range-partitioned and numbered along several Hilbert
 curves. A query's candidates are the points within a window of positions on any curve; each block of
-a curve scores those that it holds, and the blocks' best are merged.
+a curve scores those that it holds, and the blocks' best are merged. Every curve needs its own copy
+of the vectors, so only a few curves are searched at a time, and their copies freed before the next.
 
 How wide the window must be depends on the data: narrow where vectors cluster, and a good share of
 the table where they are uniform in many dimensions. So it is measured, by finding the true
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from vouchlens.llm.arrays import lists_of, ranges, runs
 from vouchlens.llm.corpus import settle
 from vouchlens.llm.hilbert import Curves
+from vouchlens.operators.frames import stack
 from vouchlens.operators.joins import lookup_join
 from vouchlens.operators.ordered import number_rows
 
@@ -45,6 +47,7 @@ def nearest_neighbours(
     target_recall: float = 0.98,
     sample_size: int = 256,
     seed: int = 0,
+    curves_at_once: int = 2,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -55,10 +58,13 @@ def nearest_neighbours(
     Rows take no part if their id is null, or if their vector is null, zero, holds a null or
     non-finite value, or differs from the commonest length. Without any others the result is empty.
     The curves and the window are fitted on ``sample_size`` points, queries first.
+
+    ``curves_at_once`` trades shuffle space for fewer passes, and never changes the result.
     """
-    if k < 1 or curves < 1 or sample_size < 1 or not 0 < target_recall <= 1:
+    if min(k, curves, sample_size, curves_at_once) < 1 or not 0 < target_recall <= 1:
         raise ValueError("The counts must be positive, and the recall above 0 and at most 1.")
-    vectors, queries = _usable(vectors), _usable(queries)
+    dtype = _lossless_type(vectors, queries)
+    vectors, queries = _usable(vectors, dtype), _usable(queries, dtype)
     length = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
     if length is None:
         schema = "query_id long, rank int, vec_id long, score double"
@@ -68,9 +74,12 @@ def nearest_neighbours(
     # One more than k are sought, because a query's own id may be among them.
     points = _points(vectors, queries, k + 1)
     sample = points.orderBy(F.desc("is_query"), F.xxhash64("vector")).limit(sample_size).toArrow()
-    places = _places(points, Curves.fit(_matrix(sample), curves, seed))
-    window = _window_for(target_recall, _exact_search(points, sample, k + 1), places)
-    found = settle(_window_search(points, places, window, k + 1))
+    count = points.count()
+    placed = _placed(points, count, Curves.fit(_matrix(sample), curves, seed))
+    window = _window_for(target_recall, _exact_search(points, sample, k + 1), placed)
+    passes = (range(curves)[at : at + curves_at_once] for at in range(0, curves, curves_at_once))
+    finds = [settle(_window_search(placed, count, chosen, window, k + 1)) for chosen in passes]
+    found = settle(_best(stack(finds), k + 1))
 
     answers = found.drop("point").join(points.selectExpr("point AS query", "vector"), "query")
     asked = queries.withColumnRenamed("vec_id", "query_id")
@@ -86,9 +95,16 @@ def nearest_neighbours(
     )
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
-    squared = F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)
+def _lossless_type(*tables: DataFrame) -> str:
+    """Single-precision vectors travel as they are, and are widened only for arithmetic."""
+    types = {rows.select("embedding").dtypes[0][1] for rows in tables}
+    return "array<float>" if types == {"array<float>"} else "array<double>"
+
+
+def _usable(rows: DataFrame, dtype: str) -> DataFrame:
+    vector = F.col("embedding").cast(dtype)
+    widened = vector.cast("array<double>")
+    squared = F.aggregate(widened, F.lit(0.0), lambda total, value: total + value * value)
     usable = rows.where(F.isnotnull("vec_id") & squared.between(math.ulp(0), np.finfo(float).max))
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
@@ -108,8 +124,8 @@ def _points(vectors: DataFrame, queries: DataFrame, wanted: int) -> DataFrame:
     )
 
 
-def _places(points: DataFrame, curves: Curves) -> DataFrame:
-    """The ``position``, from 0, of each ``point`` on each ``curve``, and the ``last`` position."""
+def _placed(points: DataFrame, count: int, curves: Curves) -> DataFrame:
+    """The ``count`` points with their ``positions``: one on each curve, from 0."""
 
     def curve_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_slices(batches, _BLOCK_POINTS):
@@ -122,11 +138,11 @@ def _places(points: DataFrame, curves: Curves) -> DataFrame:
         .mapInArrow(curve_keys, "point long, tie long, keys array<long>")
         .select("point", "tie", F.posexplode("keys").alias("curve", "key"))
     )
-    count = points.count()
-    position = F.col("number") - 1 - F.col("curve").cast("long") * count
-    return number_rows(keyed, ["curve", "key", "tie"], "number").select(
-        "point", "curve", position.alias("position"), F.lit(count - 1).alias("last")
-    )
+    # The curves are numbered end to end, so a point's numbers are in the order of the curves.
+    numbered = number_rows(keyed, ["curve", "key", "tie"], "number").groupBy("point")
+    numbers = F.sort_array(F.collect_list("number"))
+    positions = F.transform(numbers, lambda number: (number - 1) % count).alias("positions")
+    return settle(points.join(settle(numbered.agg(positions)), "point"))
 
 
 def _exact_search(points: DataFrame, sample: pa.Table, wanted: int) -> DataFrame:
@@ -138,15 +154,15 @@ def _exact_search(points: DataFrame, sample: pa.Table, wanted: int) -> DataFrame
     return _best(points.where("size(ids) > 0").mapInArrow(score_all, _FOUND_SCHEMA), wanted)
 
 
-def _window_for(recall: float, truth: DataFrame, places: DataFrame) -> int:
+def _window_for(recall: float, truth: DataFrame, placed: DataFrame) -> int:
     """The window that holds this share of the true neighbours on at least one curve."""
-    of_query = places.selectExpr("point AS query", "curve", "position AS query_position")
+    of_query = placed.selectExpr("point AS query", "positions AS query_positions")
+    apart = F.zip_with("positions", "query_positions", lambda found, asked: F.abs(found - asked))
     gaps = (
         truth.where("query != point")
         .join(of_query, "query")
-        .join(places, ["point", "curve"])
-        .groupBy("query", "point")
-        .agg(F.expr("min(abs(position - query_position)) AS gap"))
+        .join(placed.select("point", "positions"), "point")
+        .select(F.array_min(apart).alias("gap"))
         .toArrow()["gap"]
         .to_numpy()
     )
@@ -158,7 +174,11 @@ def _window_for(recall: float, truth: DataFrame, places: DataFrame) -> int:
     return window
 
 
-def _window_search(points: DataFrame, places: DataFrame, window: int, wanted: int) -> DataFrame:
+def _window_search(
+    placed: DataFrame, count: int, curves: range, window: int, wanted: int
+) -> DataFrame:
+    """Each query's nearest points among those within ``window`` positions on one of ``curves``."""
+
     def score_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_block, candidates = None, None
         for (*block, asks), parts in _consecutive(batches, ["curve", "block", "asks"]):
@@ -169,15 +189,16 @@ def _window_search(points: DataFrame, places: DataFrame, window: int, wanted: in
                     gaps = np.subtract.outer(asking["position"], candidates["position"])
                     yield _nearest(asking, candidates, wanted, np.abs(gaps) <= window)
 
-    placed = places.join(points, "point")
-    held = placed.where("size(ids) > 0").withColumns(
+    positions = F.slice("positions", curves.start + 1, len(curves))
+    copies = placed.select("*", F.posexplode(positions).alias("curve", "position"))
+    held = copies.where("size(ids) > 0").withColumns(
         {"block": F.expr(f"position DIV {_BLOCK_POINTS}"), "asks": F.lit(0)}
     )
     reached = F.sequence(
         F.expr(f"greatest(position - {window}, 0) DIV {_BLOCK_POINTS}"),
-        F.expr(f"least(position + {window}, last) DIV {_BLOCK_POINTS}"),
+        F.expr(f"least(position + {window}, {count - 1}) DIV {_BLOCK_POINTS}"),
     )
-    asking = placed.where("is_query").withColumns({"block": F.explode(reached), "asks": F.lit(1)})
+    asking = copies.where("is_query").withColumns({"block": F.explode(reached), "asks": F.lit(1)})
     # A task holds one block at a time and lets the block's queries, however many, stream past it.
     met = (
         held.unionByName(asking)
@@ -225,7 +246,8 @@ def _nearest(
 
 
 def _matrix(points: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return pc.list_flatten(points["vector"]).to_numpy().reshape(len(points), -1)
+    values = pc.list_flatten(points["vector"]).to_numpy()
+    return values.astype(np.float64, copy=False).reshape(len(points), -1)
 
 
 def _in_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
