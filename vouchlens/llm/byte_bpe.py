@@ -7,9 +7,9 @@ import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 from vouchlens.llm.arrays import lists_of, offsets_of
-from vouchlens.llm.words import Words, utf8_of
+from vouchlens.llm.words import Words, texts_of, utf8_of
 
-_FRAGMENTS_PER_CALL = 256
+_FRAGMENTS_PER_STRING, _STRINGS_PER_CALL = 16, 32
 _PUNCTUATION = b".,;:!?"
 
 
@@ -28,18 +28,26 @@ def encode_texts(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
 
 def _encode_fragments(fragments: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
     """Encode many fragments in each call, and tell their ids apart by the bytes that they spell."""
-    parts = [np.empty(0, np.int32)]
-    for start in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-        listed = fragments.slice(start, _FRAGMENTS_PER_CALL).to_pylist()
+    data, offsets = utf8_of(fragments)
+    strings, parts = _joined(data, offsets), [np.empty(0, np.int32)]
+    for start in range(0, len(strings), _STRINGS_PER_CALL):
+        listed = strings.slice(start, _STRINGS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
         encoded = tokenizer.encode_batch_fast(
             [listed], is_pretokenized=True, add_special_tokens=False
         )
         parts.append(np.array(encoded[0].ids, np.int32))
     ids = np.concatenate(parts)
-    used, which = np.unique(ids, return_inverse=True)
+    used, sizes = np.flatnonzero(np.bincount(ids)), np.zeros(ids.max(initial=0) + 1, np.int32)
     # A byte-level token is written with one character for each byte.
-    sizes = np.array([len(tokenizer.id_to_token(number)) for number in used.tolist()], np.int64)
-    return lists_of(ids, np.diff(np.searchsorted(offsets_of(sizes[which]), utf8_of(fragments)[1])))
+    sizes[used] = [len(tokenizer.id_to_token(number)) for number in used.tolist()]
+    return lists_of(ids, np.diff(np.searchsorted(offsets_of(sizes[ids]), offsets)))
+
+
+def _joined(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Fragments as fewer strings, joined only where the tokenizer is sure to split them again."""
+    is_cut = np.append(~_word_boundaries(data)[offsets[:-1]], True)
+    is_cut[::_FRAGMENTS_PER_STRING] = True
+    return texts_of(data, offsets[is_cut])
 
 
 def _splits_words(tokenizer: Tokenizer) -> bool:
@@ -78,9 +86,5 @@ def _word_boundaries(data: np.ndarray) -> np.ndarray:
     )
 
 
-def _nowhere(data: np.ndarray) -> np.ndarray:
-    return np.zeros(len(data), bool)
-
-
 def _previous(flags: np.ndarray) -> np.ndarray:
     return np.insert(flags, 0, False)[:-1]
