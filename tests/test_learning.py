@@ -274,6 +274,30 @@ def test_a_ring_that_always_changes_ids_is_still_one_person(spark):
     assert {row.person_records for row in people.collect()} == {12}
 
 
+def people_by_referral(spark, mentions):
+    """The person behind each referral id, name and phone, when no two share a referee id."""
+    columns = ("referee_id", "referral_id", "referee_name", "referee_phone")
+    referrals = [dict(zip(columns, (mention[0], *mention))) for mention in mentions]
+    tables = make_tables(spark, user_referrals=referrals)
+    people = learning.referee_identity_resolution(spark, tables).collect()
+    return {row["record_id"]: row["person_id"] for row in people}
+
+
+def test_a_third_spelling_never_keeps_two_close_ones_apart(spark):
+    # All names and phones are made up. The third name has most letters of the two close ones.
+    long_name = "annalise maribel von {} tovelan of upper varnek".format
+    trios = [
+        ("mira tovelan", "mora tovelam", "mra toxyvela"),
+        (long_name("oren"), long_name("oran"), long_name("pialund")),
+    ]
+    # On so many phones, the hashes of a trio fall in all six orders.
+    phones = {f"{kind}-{n}": trio for kind, trio in enumerate(trios) for n in range(40)}
+    mentions = [(f"{phone}-{n}", phones[phone][n], phone) for phone in phones for n in range(3)]
+    assert people_by_referral(spark, mentions) == {
+        f"{phone}-{n}": f"{phone}-{first}" for phone in phones for n, first in enumerate((0, 0, 2))
+    }
+
+
 def test_referees_whose_ids_are_held_out_are_recognized_again(spark, sample):
     tables = open_tables(spark, sample)
     masked_id = F.expr("if(crc32(referral_id) % 5 = 0, 'masked-' || referral_id, referee_id)")

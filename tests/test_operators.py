@@ -25,7 +25,7 @@ from vouchlens.operators.profiling import profile_tables
 from vouchlens.operators.quantiles import exact_median
 from vouchlens.operators.ranking import fill_quota, top_k_per_group
 from vouchlens.operators.sessions import merge_sessions, session_fragments
-from vouchlens.operators.similarity import one_edit_pairs
+from vouchlens.operators.similarity import one_edit_pairs, two_edit_pairs
 from vouchlens.operators.skew import find_hot_keys
 
 _DICE = random.Random(1)
@@ -217,6 +217,28 @@ def test_one_edit_pairs_read_very_long_texts_to_the_end(spark):
     assert rows_of(pairs.selectExpr("right(a.text, 2)", "right(b.text, 2)")) == [("xy", "xz")]
 
 
+def test_two_edit_pairs_equal_brute_force(strained):
+    dice = random.Random(5)
+
+    def letters(least, most):
+        return "".join(dice.choices("ab😀é ", k=dice.randint(least, most)))
+
+    def edited(text):
+        at = dice.randrange(len(text) + 1)
+        return text[:at] + letters(0, 1) + text[at + dice.randint(0, 1) :]
+
+    texts = {(dice.choice("gh"), letters(1, 6)) for _ in range(200)}
+    for original in [letters(size, size) for size in (18, 19, 20, 21, 22, 60)]:
+        texts |= {("edited", edited(edited(original))) for _ in range(60)} | {("edited", original)}
+    texts |= {("one start", "x" * 30 + letters(4, 6)) for _ in range(700)}
+    rows = frame(strained, texts, group="string", text="string")
+    expected = rows.toDF("group", "one").join(rows.toDF("group", "other"), "group")
+    pairs = two_edit_pairs(rows, ["group"], "text")
+    assert rows_of(pairs.selectExpr("a.group", "a.text AS one", "b.text AS other")) == rows_of(
+        expected.where("one < other AND levenshtein(one, other) <= 2")
+    )
+
+
 def test_a_pause_of_exactly_the_gap_stays_in_the_session(strained):
     start, gap, tick = datetime(1969, 12, 31, 23, 45), timedelta(minutes=30), timedelta.resolution
     times = [start, start, start + gap, start + 2 * gap + tick]

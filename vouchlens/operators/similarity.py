@@ -1,4 +1,4 @@
-"""All pairs of texts that are one edit apart, found without comparing texts pairwise.
+"""All pairs of texts that are one or two edits apart, found without comparing every two texts.
 
 Two texts are one edit apart when deleting a character from one gives the other, or when deleting
 the same position from both gives the same text. Both are equality joins on hashes, and a join
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from vouchlens.functions.basic import all_of
 from vouchlens.operators.frames import stack
+from vouchlens.operators.joins import with_group_totals
 from vouchlens.operators.sizing import shuffle_partitions
 from vouchlens.workspace import pin
 
 # The texts that share a hash are joined in slices of this many, since their pairs grow faster.
 _SLICE_TEXTS = 256
+# Texts two edits apart meet on this many first letters. Any number gives the same pairs.
+_START_LETTERS = 20
 
 
 def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
@@ -48,6 +51,53 @@ def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
     )
 
 
+def two_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """Like :func:`one_edit_pairs`, for texts that are one or two edits apart.
+
+    The starts of two such texts become equal when each loses up to two letters. All texts whose
+    starts do are compared in full, block against block, so that many tasks share a common start.
+    Work is quadratic in the texts of a group that start alike. ``rows`` is read more than once.
+    """
+    started = rows.select(
+        F.xxhash64(*keys).alias("group_hash"),
+        F.left(text, F.lit(_START_LETTERS)).alias("start"),
+        F.struct(*rows.columns).alias("row"),
+    )
+    sized = with_group_totals(
+        started, ["group_hash", "start"], spread_by=["row"], size=F.count("*")
+    )
+    part = F.pmod(F.xxhash64("row"), F.ceil(F.col("size") / _SLICE_TEXTS))
+    texts = pin(sized.withColumn("id", F.xxhash64("group_hash", "start", part)))
+
+    pairs = _blocks_that_start_alike(texts.drop("row"))
+    for side in ("first", "second"):
+        members = texts.selectExpr(f"id AS {side}", f"row AS {side}_row")
+        pairs = pairs.repartition(shuffle_partitions(rows), side).join(members, side)
+    one, two = F.col("first_row"), F.col("second_row")
+    in_order = one[text] < two[text]
+    once = F.expr("first != second") | in_order
+    same_group = all_of(one[key].eqNullSafe(two[key]) for key in keys)
+    return pairs.where(once & same_group & (F.levenshtein(one[text], two[text], 2) > 0)).select(
+        F.when(in_order, one).otherwise(two).alias("a"),
+        F.when(in_order, two).otherwise(one).alias("b"),
+    )
+
+
+def _blocks_that_start_alike(starts: DataFrame) -> DataFrame:
+    """Ids, ``first`` and ``second``, whose starts are equal after up to two deletions from each."""
+    blocks = starts.repartition(shuffle_partitions(starts), "id").distinct()
+    # A position beyond the end deletes nothing.
+    shortened = "overlay(overlay(start, '', two, 1), '', one, 1)"
+    remainders = (
+        blocks.withColumn("one", F.expr("explode(sequence(1, length(start) + 1))"))
+        .withColumn("two", F.expr("explode(sequence(one + 1, greatest(one, length(start)) + 1))"))
+        .selectExpr("id", f"xxhash64(group_hash, {shortened}) AS remainder")
+    )
+    between = _pairs_in_buckets(remainders.repartition("remainder").distinct(), ["remainder"])
+    within = starts.where("size > 1").selectExpr("id AS first", "id AS second")
+    return stack([between.select("first", "second"), within]).distinct()
+
+
 def _matching_ids(deletions: DataFrame) -> DataFrame:
     """Pairs in which ``second`` is ``first`` with a letter replaced or inserted at ``position``."""
     first, second = (deletions.withColumnRenamed("id", name) for name in ("first", "second"))

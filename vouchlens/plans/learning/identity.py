@@ -5,15 +5,14 @@ well enough, given how many other people have that phone or name. What is well e
 from the records themselves (:mod:`vouchlens.plans.learning.agreement`).
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.functions.text import empty_to_null, name_key, phone_key
 from vouchlens.operators.frames import stack
 from vouchlens.operators.graph.components import connected_components
-from vouchlens.operators.graph.core import attach_to_ends, links_through_shared_values
 from vouchlens.operators.joins import hot_keys_for_join, lookup_join, with_group_totals
-from vouchlens.operators.sizing import on_all_cores
+from vouchlens.operators.similarity import two_edit_pairs
 from vouchlens.plans.learning.agreement import confidence, learn_evidence
 from vouchlens.sources.parquet import replace_table
 from vouchlens.sources.tables import Source, Tables, open_tables
@@ -23,8 +22,6 @@ from vouchlens.workspace import output_folder, pin
 _PLACEHOLDER_NAMES = ("-", "n/a", "nan", "none", "null", "unknown")
 _MOST_TYPOS = 2
 _LETTERS_PER_TYPO = 4
-# Misspellings meet on this many letters from either end of a name; whole names are then compared.
-_BLOCKING_LETTERS = 20
 
 
 def referee_identity_resolution(
@@ -106,10 +103,10 @@ def _with_rivals(mentions: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(mentions: DataFrame) -> DataFrame:
-    """Mentions that may be one person, as ``a`` and ``b``, in numbers linear in the mentions.
+    """Mentions that may be one person, as ``a`` and ``b``.
 
-    Each is paired with one representative of those with its phone and name, its phone, its name,
-    and its phone and a like spelling.
+    Each is paired with one representative of those with its phone and name, its phone, and its
+    name. Likeness is not transitive, so a spelling meets every one on its phone within two typos.
     """
     is_complete = F.expr("phone IS NOT NULL AND name IS NOT NULL")
     complete = mentions.where(is_complete)
@@ -119,7 +116,7 @@ def _candidate_pairs(mentions: DataFrame) -> DataFrame:
     pairs = stack(
         [
             _pair_up(complete, alike, ["phone", "name"]),
-            _misspelled_pairs(spellings.where("phone_holders > 1")),
+            two_edit_pairs(spellings.where("phone_holders > 1"), ["phone"], "name"),
             _pair_up(variants, _representatives(variants, ["phone"]), ["phone"]),
             _pair_up(variants, _representatives(variants, ["name"]), ["name"]),
         ]
@@ -140,31 +137,6 @@ def _pair_up(mentions: DataFrame, representatives: DataFrame, key: list[str]) ->
     return paired.where("record != b.record").select(F.struct(*mentions.columns).alias("a"), "b")
 
 
-def _misspelled_pairs(spellings: DataFrame) -> DataFrame:
-    """Names on one phone that become equal when each loses up to two letters, as two typos do."""
-
-    def without(text: Column | str, position: str) -> Column:
-        return F.overlay(text, F.lit(""), position, 1)
-
-    letters = F.lit(_BLOCKING_LETTERS)
-    ends = F.array_distinct(F.array(F.left("name", letters), F.right("name", letters)))
-    # A position beyond the end deletes nothing.
-    shortened = (
-        on_all_cores(spellings)
-        .withColumn("end", F.explode(ends))
-        .withColumn("one", F.explode(F.expr("sequence(1, length(`end`) + 1)")))
-        .withColumn("two", F.explode(F.expr("sequence(one + 1, greatest(one, length(`end`)) + 1)")))
-        .select(
-            F.col("record").alias("node"),
-            F.xxhash64("phone", without(without("end", "two"), "one")).alias("remainder"),
-        )
-    )
-    links = pin(links_through_shared_values(shortened, ["remainder"]).distinct())
-    nodes = spellings.select(F.col("record").alias("node"), F.struct("*").alias("mention"))
-    paired = attach_to_ends(links, nodes, "mention")
-    return paired.selectExpr("src_mention AS a", "dst_mention AS b")
-
-
 def _compare(pairs: DataFrame) -> DataFrame:
     """How each pair's ``phones`` and ``names`` agree, and whether its two ids do, if both exist.
 
