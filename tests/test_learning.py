@@ -298,6 +298,26 @@ def test_a_third_spelling_never_keeps_two_close_ones_apart(spark):
     }
 
 
+@pytest.mark.parametrize("unrelated", [0, 5000])
+def test_a_ring_of_many_spellings_is_one_person_in_a_table_of_any_size(spark, unrelated):
+    # All names and phones are made up. In the chain, only neighbouring spellings are close.
+    rings = {
+        "ring": [f"mira tovel{one}{two}" for one in "aeiou" for two in "klmnrs"],
+        "chain": ["oren dask" + "a" * n for n in range(150)],
+    }
+    mentions = [
+        (f"{phone}{n}", name, phone) for phone in rings for n, name in enumerate(rings[phone])
+    ]
+    expected = {referral: f"{phone}0" for referral, _, phone in mentions}
+    others = [("relative", "pia lund", "ring")]
+    others += [(f"other{n}", f"stranger {n}", f"own{n}") for n in range(unrelated)]
+    # Among many different names on one phone, two close ones are still a coincidence.
+    guests = [f"{one * 4} {two * 4}" for one in "abcdefghij" for two in "klmnopqrst"]
+    others += [(name, name, "desk") for name in (*guests, "lio varnek", "leo varnek")]
+    expected |= {referral: referral for referral, _, _ in others}
+    assert people_by_referral(spark, mentions + others) == expected
+
+
 def test_referees_whose_ids_are_held_out_are_recognized_again(spark, sample):
     tables = open_tables(spark, sample)
     masked_id = F.expr("if(crc32(referral_id) % 5 = 0, 'masked-' || referral_id, referee_id)")

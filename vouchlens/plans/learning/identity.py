@@ -35,8 +35,8 @@ def referee_identity_resolution(
     agreement to ``evidence``.
     """
     mentions = pin(_mentions(open_tables(spark, source)))
-    telling = _with_rivals(mentions)
-    pairs = pin(_compare(_candidate_pairs(telling)))
+    telling = _with_holders(mentions)
+    pairs = _with_rivals(pin(_compare(_candidate_pairs(telling))))
     folder = output_folder(spark, output, "referee_identity_resolution")
     evidence = replace_table(learn_evidence(pairs, telling), f"{folder}/evidence")
 
@@ -88,8 +88,8 @@ def _mentions(tables: Tables) -> DataFrame:
     return cleaned.where("record_id IS NOT NULL").distinct()
 
 
-def _with_rivals(mentions: DataFrame) -> DataFrame:
-    """The mentions that say anything, with how many people seem to have their phone and name."""
+def _with_holders(mentions: DataFrame) -> DataFrame:
+    """The mentions that say anything, with how many names their phone has, and the reverse."""
     telling = mentions.where("name IS NOT NULL OR phone IS NOT NULL").selectExpr(
         "node", "xxhash64(record_kind, record_id, name, '', phone) AS record", "name", "phone"
     )
@@ -140,7 +140,7 @@ def _pair_up(mentions: DataFrame, representatives: DataFrame, key: list[str]) ->
 def _compare(pairs: DataFrame) -> DataFrame:
     """How each pair's ``phones`` and ``names`` agree, and whether its two ids do, if both exist.
 
-    ``rivals`` multiplies the numbers of other people who have the values on which the pair agrees.
+    ``phone`` and the numbers of holders are null unless the pair agrees on that value.
     """
     phones = (
         F.when(F.expr("a.phone = b.phone"), "same")
@@ -155,16 +155,42 @@ def _compare(pairs: DataFrame) -> DataFrame:
         .when(F.expr("a.name != b.name"), "different")
         .otherwise("missing")
     )
-    by_phone, by_name = (
-        F.expr(f"if(a.{value} = b.{value}, greatest(a.{value}_holders - 1D, 1D), 1D)")
+    holders = (
+        F.expr(f"if(a.{value} = b.{value}, a.{value}_holders, NULL) AS {value}_holders")
         for value in ("phone", "name")
     )
+    digits, other_digits = (F.regexp_replace(f"{side}.name", r"\P{Nd}", "") for side in "ab")
     both_have_ids = F.expr("a.node LIKE 'id:%' AND b.node LIKE 'id:%'")
     return pairs.select(
         F.col("a.node").alias("src"),
         F.col("b.node").alias("dst"),
         phones.alias("phones"),
         names.alias("names"),
-        (by_phone * by_name).alias("rivals"),
         F.when(both_have_ids, F.expr("a.node = b.node")).alias("kept_id"),
+        F.expr("if(a.phone = b.phone, a.phone, NULL) AS phone"),
+        *holders,
+        F.col("a.record").alias("src_record"),
+        F.col("b.record").alias("dst_record"),
+        (digits == other_digits).alias("same_digits"),
     )
+
+
+def _with_rivals(pairs: DataFrame) -> DataFrame:
+    """``rivals`` multiplies the numbers of other people with the values on which a pair agrees.
+
+    On a phone, a group of close spellings counts as one person, so nobody is their own rival.
+    Names with different digits, such as a desk's "guest 1" and "guest 2", count separately:
+    numbers are there to tell people apart.
+    """
+    misspelled = pairs.where("phones = 'same' AND names = 'close' AND same_digits").selectExpr(
+        *(f"struct(phone, {end}_record AS record) AS {end}" for end in ("src", "dst"))
+    )
+    repeats = (
+        connected_components(misspelled)
+        .groupBy("node.phone")
+        .agg(F.expr("count_if(node != leader) AS repeats"))
+    )
+    by_phone = "greatest(phone_holders - coalesce(repeats, 0) - 1D, 1D)"
+    rivals = f"{by_phone} * greatest(name_holders - 1D, 1D) AS rivals"
+    counted = lookup_join(pairs, pin(repeats), ["phone"], spread_by=["src_record", "dst_record"])
+    return pin(counted.selectExpr("src", "dst", "phones", "names", rivals, "kept_id"))
