@@ -22,6 +22,7 @@ from vouchlens.workspace import pin
 
 _SLICE = "_slice"
 _ROW = "_row"
+_WHOLE_TABLE = "_whole_table"
 
 
 class Measure(Protocol):
@@ -61,6 +62,26 @@ class Total:
         return F.col(own) + F.col(inherited)
 
 
+@dataclass(frozen=True)
+class Checksum:
+    """The XOR of a never-null integer, such as a hash, up to and including the current row."""
+
+    value: ColumnOrName
+
+    def over(self, name: str, window: WindowSpec) -> Column:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.bit_xor(name).over(so_far)
+
+    def of_slice(self, name: str) -> Column:
+        return F.bit_xor(name)
+
+    def inherited(self, name: str, slices: WindowSpec) -> Column:
+        return self.over(name, slices).bitwiseXOR(F.col(name))
+
+    def combined(self, own: str, inherited: str) -> Column:
+        return F.col(own).bitwiseXOR(F.col(inherited))
+
+
 @dataclass(frozen=True)
 class Previous:
     """The nearest non-null value before the current row."""
@@ -101,22 +122,21 @@ def with_running(
     *passes: Measures,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add running measures along ``order`` within each group of ``keys``.
+    """Add running measures along ``order`` within each group of ``keys``, or the whole table.
 
     Each of ``passes`` maps new column names to measures and may use the columns of earlier ones.
     ``order`` should tell a group's rows apart, since tied rows stay in one slice. Null keys form
     groups like any others. ``rows`` is read more than once, so pin it if it is expensive.
     """
+    if not keys:
+        return _in_slices(rows.withColumn(_WHOLE_TABLE, F.lit(0)), [_WHOLE_TABLE], order, passes)
     hot = find_hot_keys(rows, keys) if hot is None else hot
     ordinary = rows.where(~hot.is_hot()) if hot else rows
     for measures in passes:
         ordinary = _in_window(ordinary, Window.partitionBy(*keys).orderBy(*order), measures)
     if not hot:
         return ordinary
-    sliced = _slice(rows.where(hot.is_hot()), [*keys, *order])
-    for measures in passes:
-        sliced = _across_slices(sliced, keys, measures)
-    return ordinary.unionByName(sliced.drop(_SLICE, _ROW))
+    return ordinary.unionByName(_in_slices(rows.where(hot.is_hot()), keys, order, passes))
 
 
 def number_rows(
@@ -171,6 +191,15 @@ def collapse_runs(
     )
 
 
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], passes: Sequence[Measures]
+) -> DataFrame:
+    sliced = _slice(rows, [*keys, *order])
+    for measures in passes:
+        sliced = _across_slices(sliced, keys, measures)
+    return sliced.drop(_SLICE, _ROW, _WHOLE_TABLE)
+
+
 def _slice(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort into evenly sized slices. Range bounds differ between runs, so the result is pinned."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)

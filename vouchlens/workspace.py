@@ -7,13 +7,18 @@ the next join.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.filesystem import escape_glob, locate
 
+# The tables pinned so far in this thread's innermost ``temporary_pins`` block.
+_temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a disk."""
@@ -37,9 +42,14 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return str(output).rstrip("/") if output else fresh_folder(spark, job)
 
 
-def pin(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once and return the stored copy, which lasts until the application ends."""
-    return _store(rows, partition_by)[0]
+def pin(
+    rows: DataFrame, partition_by: Sequence[str] = (), settings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Compute ``rows`` once and return the stored copy, which lasts until the application ends.
+
+    ``settings`` hold for this computation only; the session itself is left as it is.
+    """
+    return _store(rows, _temporary.get([]), partition_by, settings)[0]
 
 
 def pin_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -48,6 +58,22 @@ def pin_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFra
     return pin(counted), observation.get["rows"]
 
 
+@contextmanager
+def temporary_pins() -> Iterator[None]:
+    """Remove the tables that this thread pins inside the block as soon as it ends.
+
+    To keep the block's result, store it with a :class:`RollingPin` that was made outside.
+    """
+    pinned: list[tuple[SparkSession, str]] = []
+    outer = _temporary.set(pinned)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for spark, path in pinned:
+            _discard(spark, path)
+
+
 class RollingPin:
     """Pins the successive states of a loop, keeping only the newest one in storage.
 
@@ -56,14 +82,13 @@ class RollingPin:
 
     def __init__(self) -> None:
         self._own_path: str | None = None
+        self._block = _temporary.get([])
 
     def pin(self, rows: DataFrame) -> DataFrame:
         superseded = self._own_path
-        stored, self._own_path = _store(rows)
+        stored, self._own_path = _store(rows, self._block)
         if superseded:
-            storage, location = locate(rows.sparkSession, superseded)
-            storage.cancelDeleteOnExit(location)
-            storage.delete(location, True)
+            _discard(rows.sparkSession, superseded)
         return stored
 
     def pin_and_count(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -77,10 +102,40 @@ def _counting(rows: DataFrame, where: Column | None) -> tuple[DataFrame, Observa
     return rows.observe(observation, count.alias("rows")), observation
 
 
-def _store(rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
+def _store(
+    rows: DataFrame,
+    block: list[tuple[SparkSession, str]],
+    partition_by: Sequence[str] = (),
+    settings: Mapping[str, str] | None = None,
+) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     path = fresh_folder(spark, "pinned")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    with _under(rows, settings) as configured:
+        configured.write.partitionBy(*partition_by).parquet(path)
     storage, location = locate(spark, path)
     storage.deleteOnExit(location)
+    block.append((spark, path))
     return spark.read.schema(rows.schema).parquet(escape_glob(path)), path
+
+
+def _discard(spark: SparkSession, pinned_path: str) -> None:
+    storage, location = locate(spark, pinned_path)
+    storage.cancelDeleteOnExit(location)
+    storage.delete(location, True)
+
+
+@contextmanager
+def _under(rows: DataFrame, settings: Mapping[str, str] | None) -> Iterator[DataFrame]:
+    """The same rows in a session of their own, which has further ``settings``."""
+    if not settings:
+        yield rows
+        return
+    spark, view = rows.sparkSession, f"pinning_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
