@@ -4,6 +4,7 @@ import random
 import re
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,9 +97,9 @@ def test_an_empty_table_gives_an_empty_result(results, name):
 def test_native_operators_run_no_python_in_any_step(spark, monkeypatch, name):
     plans, pin = [], corpus.pin
 
-    def recording_pin(rows):
+    def recording_pin(rows, **options):
         plans.append(plan_of(rows))
-        return pin(rows)
+        return pin(rows, **options)
 
     monkeypatch.setattr(corpus, "pin", recording_pin)
     plans.append(plan_of(OPERATORS[name](documents(spark, [(1, "some text")]))))
@@ -111,3 +112,19 @@ def test_a_step_leaves_the_settings_of_the_session_as_they_were(spark):
     rows, before = session.range(3), session.conf.getAll
     assert corpus.settle(rows).count() == 3
     assert session.conf.getAll == before
+
+
+def test_other_threads_never_see_the_settings_of_a_running_step(spark):
+    session = spark.newSession()
+    before, seen = session.conf.getAll, []
+
+    def batch_sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    texts = session.range(0, 32, numPartitions=1).selectExpr("repeat('x', 1000000) AS text")
+    with ThreadPoolExecutor() as pool:
+        step = pool.submit(corpus.settle, texts.mapInArrow(batch_sizes, "rows long"))
+        while not step.done():
+            seen.append(session.conf.getAll == before)
+    assert seen and all(seen)
+    assert max(row.rows for row in step.result().collect()) <= 5

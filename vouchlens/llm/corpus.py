@@ -97,14 +97,9 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 def settle(rows: DataFrame) -> DataFrame:
     """Pin ``rows`` and have Spark free the shuffles behind them before the next step adds more.
 
-    The settings for this last for the step only, and the session's own take precedence.
+    The settings for this hold for this step alone, whatever other threads run meanwhile, and the
+    session's own take precedence.
     """
-    settings = rows.sparkSession.conf
-    unset = [name for name in _STEP_SETTINGS if settings.get(name, None) is None]
-    for name in unset:
-        settings.set(name, _STEP_SETTINGS[name])
-    try:
-        return pin(rows)
-    finally:
-        for name in unset:
-            settings.unset(name)
+    own = rows.sparkSession.conf
+    unset = {name: value for name, value in _STEP_SETTINGS.items() if own.get(name, None) is None}
+    return pin(rows, settings=unset)
