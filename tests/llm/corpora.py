@@ -54,6 +54,11 @@ def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
     return frame(spark, rows, doc_id="bigint", text="string").repartition(3)
 
 
+def conversations(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    schema = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
+    return frame(spark, rows, **schema).repartition(3)
+
+
 def write_table(folder: object, name: str, **columns: list) -> str:
     pq.write_table(pa.table(columns), f"{folder}/{name}.parquet")
     return str(folder)
