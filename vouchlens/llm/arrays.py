@@ -1,6 +1,6 @@
 """Array steps that the operators' tasks share. Lists are flat values with ``offsets``."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -83,3 +83,18 @@ def text_chunks(
     for batch in batches:
         for part in slices_by_size(batch["text"], limit):
             yield batch[part]
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches sorted by ``keys``, cut anew between groups, each with the sizes of its groups."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        starts, sizes = runs(*(rows[key].dictionary_encode().indices.to_numpy() for key in keys))
+        unfinished = [rows[starts[-1] :]]
+        if len(sizes) > 1:
+            yield rows[: starts[-1]], sizes[:-1]
+    for rows in unfinished:
+        yield rows, np.array([len(rows)])
