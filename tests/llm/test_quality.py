@@ -1,10 +1,19 @@
 import random
+import statistics
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, in_any_order, prose, spaced, with_odd_rows, words_of
+from tests.llm.corpora import (
+    documents,
+    in_any_order,
+    prose,
+    spaced,
+    with_odd_rows,
+    words_of,
+    write_table,
+)
 from tests.support import frame, read_rows
 from vouchlens.llm.quality import domain_of, host_verdicts, judge_quality
 from vouchlens.llm.queries import quality_verdicts
@@ -59,6 +68,41 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_or_unknown_one_does_not(str
     assert kept == {host: good for host, (good, _) in records.items() if host != "spam"}
 
 
+@pytest.mark.parametrize("junk", [49, 51, 99])
+def test_a_host_without_failures_is_never_rejected_for_those_of_others(spark, junk):
+    good = " ".join(f"word{number}" for number in range(60))
+    pages = documents(spark, enumerate(["buy now"] * junk + [good] * (100 - junk)))
+    assert judge_quality(pages, host="doc_id").where("kept").count() == 100 - junk
+
+
+@pytest.mark.parametrize("shape", [(1, 2), (2, 1)])
+def test_query_matches_a_plain_prior_and_verdict(spark, tmp_path, shape):
+    rng, good = random.Random(9), " ".join(f"word{number}" for number in range(60))
+    chances = [rng.betavariate(*shape) for _ in range(80)]
+    hosts = [[rng.random() < chance for _ in range(rng.randint(1, 40))] for chance in chances]
+    rates = [statistics.mean(map(float, pages)) for pages in hosts]
+    mean, noise = statistics.mean(rates), statistics.mean(1 / len(pages) for pages in hosts)
+    weight = (1 - noise) / (statistics.variance(rates) / (mean * (1 - mean)) - noise) - 1
+    weight, expected = max(weight, 2), []
+    for pages in hosts:
+        alpha = mean * weight + pages.count(True)
+        beta = (1 - mean) * weight + pages.count(False)
+        rate = alpha / (alpha + beta)
+        spread = (alpha * beta / (alpha + beta + 1)) ** 0.5 / (alpha + beta)
+        rejected = statistics.NormalDist(rate, spread).cdf(max(0.5, mean)) < 0.05
+        expected += [(pytest.approx(rate), rejected, not (failed or rejected)) for failed in pages]
+    folder = write_table(
+        tmp_path,
+        "documents",
+        doc_id=list(range(len(expected))),
+        text=["buy now" if failed else good for pages in hosts for failed in pages],
+        source=[f"https://host{host}.test/" for host, pages in enumerate(hosts) for _ in pages],
+    )
+    judged = quality_verdicts(spark, folder).orderBy("doc_id")
+    assert judged.select("host_failure_rate", "host_rejected", "kept").collect() == expected
+    assert {rejected for _, rejected, _ in expected} == {True, False}
+
+
 def test_the_prior_is_recovered_from_simulated_hosts(spark):
     rng = random.Random(4)
     rates = [rng.betavariate(2, 8) for _ in range(2000)]

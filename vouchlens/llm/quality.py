@@ -1,10 +1,13 @@
 """Quality rules for documents, and verdicts on the hosts that serve them. No Python runs in tasks.
 
 A host whose pages mostly fail the rules is not trusted with the rest either. Its failure rate is
-first shrunk towards that of all hosts, so a small host is not condemned for a few bad pages.
+first shrunk towards that of all hosts, so a small host is not condemned for a few bad pages. It is
+rejected only if that rate is credibly above both the limit and the rate of all hosts, so nobody is
+condemned for the pages of others either.
 """
 
 from dataclasses import dataclass
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +36,8 @@ class QualityRules:
     min_mean_word_length: float = 2.0
     max_mean_word_length: float = 15.0
     max_host_failure_rate: float = 0.5
+    host_confidence: float = 0.95
+    """How sure it must be that a host is worse than that limit and than hosts in general."""
 
 
 def judge_quality(
@@ -50,7 +55,7 @@ def judge_quality(
     corpus = Corpus.of(docs)
     named = (F.col(host) if isinstance(host, str) else host).cast("string").alias("host")
     checked = settle(_with_failures(_measures(corpus.texts(named)), rules))
-    verdicts = host_verdicts(checked, rules.max_host_failure_rate)
+    verdicts = host_verdicts(checked, rules.max_host_failure_rate, rules.host_confidence)
     reputations = verdicts.select("host", "host_failure_rate", "host_rejected")
     is_rejected = F.coalesce("host_rejected", F.lit(False))
     judged = lookup_join(checked, reputations, ["host"], spread_by=["key"]).withColumns(
@@ -59,8 +64,13 @@ def judge_quality(
     return corpus.attach(judged.drop("host"))
 
 
-def host_verdicts(checked: DataFrame, max_failure_rate: float) -> DataFrame:
-    """One row per ``host`` of documents with ``failed_rules``: counts, shrunk rate and verdict."""
+def host_verdicts(
+    checked: DataFrame, max_failure_rate: float, confidence: float = QualityRules.host_confidence
+) -> DataFrame:
+    """One row per ``host`` of documents with ``failed_rules``: counts, shrunk rate and verdict.
+
+    Only its own failures can lift a host above the prior, so one without any is never rejected.
+    """
     hosts = settle(
         checked.where("host IS NOT NULL")
         .groupBy("host")
@@ -69,10 +79,11 @@ def host_verdicts(checked: DataFrame, max_failure_rate: float) -> DataFrame:
         )
     )
     mean, weight = _beta_prior(hosts)
-    shrunk = (F.col("failures") + mean * weight) / (F.col("documents") + weight)
-    return hosts.withColumns(
-        {"host_failure_rate": shrunk, "host_rejected": shrunk > max_failure_rate}
-    )
+    evidence = F.col("documents") + weight
+    shrunk = (F.col("failures") + mean * weight) / evidence
+    margin = NormalDist().inv_cdf(confidence) * F.sqrt(shrunk * (1 - shrunk) / (evidence + 1))
+    is_rejected = shrunk - margin > max(max_failure_rate, mean)
+    return hosts.withColumns({"host_failure_rate": shrunk, "host_rejected": is_rejected})
 
 
 def domain_of(url: Column) -> Column:
