@@ -1,15 +1,18 @@
 """The insults in this file are made-up words."""
 
 import random
+import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, in_any_order, prose, with_odd_rows, write_table
 from tests.support import frame, read_rows, sample_folder
-from vouchlens.llm import queries
+from vouchlens.llm import queries, toxicity
 from vouchlens.llm.gru import AttentiveGru
 from vouchlens.llm.toxicity import ToxicityModel, Training, Windows, fit_toxicity, score_toxicity
 from vouchlens.llm.words import Words
@@ -68,6 +71,59 @@ def test_windows_overlap_and_cover_every_word(length):
     assert (windows.ids[-1, :-1] - windows.ids[0, 1:] >= 31).all()
 
 
+def plain_score(model, text):
+    """The model's score, one window, direction and word at a time."""
+    vectors = dict(zip(model.embeddings.keys.view(np.uint64).tolist(), model.embeddings.vectors))
+    weights, unknown = model.network.weights, np.zeros(model.embeddings.vectors.shape[1])
+
+    def logistic(values):
+        return 1 / (1 + np.exp(-values))
+
+    def input_of(word):
+        marked = b"<%s>" % word
+        grams = [marked[at : at + n] for n in (3, 5, 7) for at in range(len(marked) - n + 1)]
+        of_grams = sum((vectors.get(int.from_bytes(gram, "big"), 0) for gram in grams), unknown)
+        return np.append(vectors.get(xxhash.xxh3_64_intdigest(word), unknown), of_grams)
+
+    def heads(inputs, way):
+        state = np.zeros(weights["state"].shape[-1])
+        for features in inputs:
+            drive = np.split(weights["input"][way] @ features + weights["gate_bias"][way, :, 0], 3)
+            recalled = np.split(weights["state"][way] @ state, 3)
+            update, reset = logistic(drive[0] + recalled[0]), logistic(drive[1] + recalled[1])
+            state = (1 - update) * state + update * np.tanh(drive[2] + reset * recalled[2])
+            yield weights["heads"][way] @ state
+
+    def window_score(inputs):
+        both = np.array(list(heads(inputs, 0))) + np.array(list(heads(inputs[::-1], 1)))[::-1]
+        return logistic(np.average(both[:, 1], weights=np.exp(both[:, 0])) + weights["bias"][0])
+
+    inputs = [input_of(word.encode()) for word in re.findall(r"[^\W_]+", text.lower())]
+    starts = [*range(0, len(inputs) - 128, 96), max(len(inputs) - 128, 0)]
+    return max(window_score(inputs[start : start + 128]) for start in starts)
+
+
+def test_scores_match_a_plain_network_run_window_by_window(spark, model):
+    rng = random.Random(16)
+    cases = [(1, 0), (0, 1), (40, 1), (128, 0), (127, 2), (300, 0), (700, 1)]
+    texts = [text_of(rng, length, INSULTS[:count]) + ", Unheard!" for length, count in cases]
+    for row in score_toxicity(documents(spark, enumerate(texts)), model).collect():
+        assert row.toxicity == pytest.approx(plain_score(model, row.text), rel=1e-3)
+
+
+def test_every_sampled_text_is_used_and_only_true_copies_share_a_weight(spark, monkeypatch):
+    rng, taught = random.Random(17), []
+    footer, copied = text_of(rng, 200), text_of(rng, 200)
+    bodies = [*(text_of(rng, 100) for _ in range(40)), *(f"{copied} {n}" for n in range(5))]
+    labels = labels_of(spark, enumerate([0, 1] * 20 + [1, 1, 1, 1, 0]))
+    monkeypatch.setattr(toxicity, "_train", lambda _, toxic, weights, *rest: taught.extend(weights))
+    docs = documents(spark, enumerate(f"{body} {footer}" for body in bodies))
+    fit_toxicity(docs, labels)
+    assert sorted(taught) == [0.25] * 4 + [1] * 41
+    fit_toxicity(docs, labels, Training(max_sample_documents=10, toxic_share=0.5))
+    assert len(taught) == 45 + 10
+
+
 def test_insults_count_in_any_case_in_new_forms_and_at_the_end_of_a_long_text(spark, model):
     rng = random.Random(14)
     clean = [text_of(rng, 80), text_of(rng, 60_000)]
@@ -109,6 +165,17 @@ def test_query_never_shows_held_out_labels_to_the_model(spark, tmp_path, monkeyp
     assert shown == set(range(40)) - held_out
 
 
+def test_a_long_footer_on_every_text_does_not_blind_the_model(spark):
+    folder = sample_folder("sf0.1")
+    labels = queries.read_table(spark, folder, "labels")
+    footer = F.lit(" " + text_of(random.Random(18), 400))
+    docs = queries.read_table(spark, folder).withColumn("text", F.concat("text", footer))
+    is_held_out = F.expr("crc32(string(doc_id)) % 4 = 2")
+    toxic = docs.join(labels.where(is_held_out & (F.col("toxic") == 1)), "doc_id")
+    scored = score_toxicity(toxic, fit_toxicity(docs, labels.where(~is_held_out)))
+    assert scored.selectExpr("avg(int(toxicity >= 0.3))").first()[0] >= 0.9
+
+
 def test_query_is_accurate_on_held_out_documents(spark):
     folder = sample_folder("sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(folder, "labels")}

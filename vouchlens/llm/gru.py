@@ -116,6 +116,35 @@ class Adam:
             self._weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
+class Adagrad:
+    """Updates some rows of a matrix in place, each at a pace of its own (Duchi et al., 2011)."""
+
+    def __init__(self, matrix: np.ndarray) -> None:
+        self._matrix, self._squares = matrix, np.zeros(len(matrix))
+
+    def step(self, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
+        self._squares[rows] += (gradients**2).mean(axis=1)
+        self._matrix[rows] -= rate * gradients / (np.sqrt(self._squares[rows, None]) + 1e-6)
+
+
+class Average:
+    """The mean of the values that some arrays take in training (Polyak and Juditsky, 1992)."""
+
+    def __init__(self, arrays: list[np.ndarray]) -> None:
+        self._arrays, self._count = arrays, 0
+        self._sums = [np.zeros_like(values) for values in arrays]
+
+    def record(self) -> None:
+        self._count += 1
+        for total, values in zip(self._sums, self._arrays):
+            total += values
+
+    def apply(self) -> None:
+        """Set the arrays to their means, if anything was recorded."""
+        for total, values in zip(self._sums, self._arrays):
+            np.divide(total, self._count, out=values, where=self._count > 0)
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * values)

@@ -78,7 +78,7 @@ class ShingleSets:
         return settle(gathered.applyInArrow(gather_sets, _SET_SCHEMA))
 
 
-def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted shingles of each text, end to end, and how many each text has."""
     words = Words.split(pc.ascii_lower(texts))
     # Zeros after each text complete the one shingle of a text that is shorter than a shingle.
@@ -95,7 +95,7 @@ def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def _summary(chunk: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
-    shingles, sizes = _distinct_shingles(chunk["text"], width)
+    shingles, sizes = distinct_shingles(chunk["text"], width)
     sets = np.split(shingles, offsets_of(sizes)[1:-1])
     documents = pa.record_batch(
         {
@@ -114,7 +114,7 @@ def _summary(chunk: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
 def _postings(
     chunk: pa.RecordBatch, width: int, buckets: int, frequent: FrequentShingles
 ) -> pa.RecordBatch:
-    shingles, sizes = _distinct_shingles(chunk["text"], width)
+    shingles, sizes = distinct_shingles(chunk["text"], width)
     keys = np.repeat(chunk["key"].to_numpy(), sizes)
     # The count of a frequent shingle is known, so its holders need not meet and are salted.
     salts = np.where(frequent.counts_of(shingles) > 0, scramble(keys), 0)

@@ -1,8 +1,9 @@
 """Scoring documents for toxicity with a bidirectional gated recurrent network.
 
 The network reads overlapping windows that cover the whole text, and a document is as toxic as its
-worst window. It is trained in numpy on a bounded sample of labelled documents. The model has a
-fixed size of about 6 MB and goes to the tasks, so scoring shuffles nothing.
+worst window. It is trained in numpy, together with its word and character inputs, on a bounded
+sample of labelled documents. That sample also bounds the model, to some megabytes; it goes to the
+tasks, so scoring shuffles nothing.
 """
 
 import math
@@ -13,40 +14,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchlens.llm.arrays import offsets_of, owners, ranges, runs, scramble, slices_by_size
+from vouchlens.llm.arrays import offsets_of, owners, ranges, slices_by_size
 from vouchlens.llm.corpus import settle, valid_text
-from vouchlens.llm.gru import Adam, AttentiveGru, sigmoid
-from vouchlens.llm.shingles import shingle_hashes
-from vouchlens.llm.word_inputs import (
-    FEATURES,
-    Embeddings,
-    SlotCounts,
-    Slots,
-    evidence_inputs,
-    plain_words,
-)
+from vouchlens.llm.gru import Adagrad, Adam, AttentiveGru, Average, sigmoid
+from vouchlens.llm.shingle_sets import distinct_shingles
+from vouchlens.llm.word_inputs import Embeddings, plain_words, sums_by
 from vouchlens.llm.words import Words
 from vouchlens.operators.sizing import on_all_cores
 
 WINDOW_WORDS, WINDOW_STRIDE = 128, 96
 _WINDOWS_AT_ONCE = 512
 _SCORED_AT_ONCE_BYTES = 4 << 20
-# The shares of a sample that go to clean and to toxic documents.
-_SAMPLE_SHARES = (0.75, 0.25)
-_COPY_HASHES = 4
+_SHINGLE_WORDS = 5
+# A text is compared with the first earlier one that has one of its so many smallest shingles.
+_COPY_PROBES = 4
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. The sample's two bounds also bound the memory that fitting takes."""
+    """How a model is fitted. Every text in the sample is used, and its bounds bound the memory."""
 
     max_sample_documents: int = 8000
     max_sample_bytes: int = 12 << 20
-    steps: int = 240
-    documents_per_step: int = 24
+    toxic_share: float = 0.25
+    """The share of both bounds that is kept for toxic texts. The rest is for clean ones."""
+    max_text_bytes: int | None = None
+    """The longest text to sample. By default that is any which fits its label's share."""
+    copy_similarity: float = 0.75
+    """Texts of one label whose shingles are this alike share the weight of a single text."""
+    min_feature_uses: float = 4
+    """A rarer word or n-gram gets no vector, since it would only identify a document."""
+    steps: int = 160
+    """In the second half of these the rates fall to zero, and the model is that half's mean."""
+    clean_per_step: int = 32
+    toxic_per_step: int = 16
+    windows_per_draw: int = 4
+    """How many neighbouring windows of a text a step sees, from a random place in it."""
+    word_dropout: float = 0.1
+    feature_dropout: float = 0.2
+    embedding_size: int = 8
     units: int = 8
-    learning_rate: float = 0.03
-    embedding_rate: float = 0.1
+    learning_rate: float = 0.01
+    embedding_rate: float = 0.05
     seed: int = 0
 
 
@@ -57,20 +66,17 @@ class ToxicityModel:
     base_rate: float
     network: AttentiveGru | None = None
     embeddings: Embeddings | None = None
-    evidence: np.ndarray | None = None
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic; 0 for one without words."""
         words = plain_words(texts)
         if self.network is None or not len(words.ids):
             return np.where(words.counts > 0, self.base_rate, 0.0)
-        slots = Slots.of(words.vocabulary)
-        inputs = np.hstack([self.embeddings.inputs(slots), evidence_inputs(slots, self.evidence)])
+        inputs = self.embeddings.inputs(self.embeddings.features(words.vocabulary))
         windows = Windows.covering(words)
         worst = np.full(len(texts), -np.inf)
         np.maximum.at(worst, windows.texts, windows.logits(self.network, inputs))
-        # Training saw as many toxic documents as clean ones.
-        return sigmoid(worst + math.log(self.base_rate / (1 - self.base_rate)))
+        return sigmoid(worst)
 
 
 @dataclass(frozen=True)
@@ -102,7 +108,10 @@ class Windows:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1 and from the text alone. A text without words scores 0."""
+    """Add ``toxicity``, from 0 to 1 and from the text alone. A text without words scores 0.
+
+    Every window of a text is scored, however long the text is.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
@@ -120,7 +129,8 @@ def fit_toxicity(
     """Learn from ``labels``, a table of ``doc_id`` and ``toxic`` (0 or 1).
 
     Null labels and empty texts are ignored. A text that is labelled several times counts once, as
-    toxic if any label says so. Without examples of both kinds, the model is the base rate.
+    toxic if any label says so. The sample is described by ``training``; near copies in it are
+    weighted down, not left out. Without words in texts of both kinds, the model is the base rate.
     """
     given = labels.groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic")).dropna()
     digest, size = F.xxhash64(valid_text()).alias("digest"), F.octet_length("text").alias("size")
@@ -140,89 +150,92 @@ def fit_toxicity(
         .toArrow()
         .sort_by("digest")
     )
-    sample = sample.filter(_is_original(plain_words(sample["text"].combine_chunks())))
-    toxic = sample["toxic"].to_numpy()
-    if len(set(toxic)) < 2:
+    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    words = plain_words(texts)
+    if len(set(toxic[words.counts > 0])) < 2:
         return ToxicityModel(base_rate)
-    return _train(plain_words(sample["text"].combine_chunks()), toxic, base_rate, training)
+    weights = copy_weights(texts, toxic, training.copy_similarity) * (words.counts > 0)
+    return _train(words, toxic, weights, base_rate, training)
 
 
-def _sample(labelled: DataFrame, training: Training) -> pa.Table:
-    """The ``digest`` and label of the texts that come first by hash and fit the sample's bounds.
+def copy_weights(texts: pa.Array, labels: np.ndarray, similarity: float) -> np.ndarray:
+    """For each text, one over the number of texts with its label that are verified copies of it.
 
-    No single text may take up more than a quarter of its label's bytes.
+    At full weight, copies of one toxic text would make all its harmless rare words look guilty.
     """
+    shingles, sizes = distinct_shingles(texts, _SHINGLE_WORDS)
+    sets, originals = np.split(shingles, offsets_of(sizes)[1:-1]), np.arange(len(texts))
+    first_holders: dict[tuple[int, int], int] = {}
+    for index, (label, own) in enumerate(zip(labels, sets)):
+        earlier = {first_holders.setdefault((label, probe), index) for probe in own[:_COPY_PROBES]}
+        for other in sorted(earlier - {index}):
+            common = len(np.intersect1d(own, sets[other], assume_unique=True))
+            if common >= similarity * (len(own) + len(sets[other]) - common):
+                originals[index] = originals[other]
+                break
+    return 1 / np.bincount(originals)[originals]
+
+
+def _sample(labelled: DataFrame, training: Training) -> pa.Table:
+    """The ``digest`` and label of the texts that, taken in hash order, fit the sample's bounds."""
     parts = []
-    for label, share in enumerate(_SAMPLE_SHARES):
-        most_documents = int(share * training.max_sample_documents)
-        most_bytes = share * training.max_sample_bytes
-        of_label = labelled.where((F.col("toxic") == label) & (F.col("size") <= most_bytes / 4))
-        first = of_label.orderBy("digest").limit(most_documents).toArrow()
-        parts.append(first.filter(np.cumsum(first["size"].to_numpy()) <= most_bytes))
+    for label, share in enumerate((1 - training.toxic_share, training.toxic_share)):
+        room, fits = share * training.max_sample_bytes, []
+        longest, most = training.max_text_bytes or room, int(share * training.max_sample_documents)
+        eligible = labelled.where((F.col("toxic") == label) & (F.col("size") <= longest))
+        first = eligible.orderBy("digest").limit(most).toArrow()
+        for size in first["size"].to_pylist():
+            fits.append(size <= room)
+            room -= size * fits[-1]
+        parts.append(first.filter(pa.array(fits, pa.bool_())))
     return pa.concat_tables(parts).select(["digest", "toxic"])
 
 
-def _is_original(words: Words) -> np.ndarray:
-    """Whether each text has words and shares no min-hash with an earlier one.
-
-    Near copies of one toxic text would make all its harmless rare words look like evidence.
-    """
-    is_original = words.counts > 0
-    worded = np.flatnonzero(is_original)
-    shingles = shingle_hashes(words.hashes(), 5)
-    for _ in range(_COPY_HASHES):
-        shingles = scramble(shingles)
-        _, firsts = np.unique(
-            np.minimum.reduceat(shingles, words.offsets[worded]), return_index=True
-        )
-        is_original[np.delete(worded, firsts)] = False
-    return is_original
-
-
-def _train(words: Words, toxic: np.ndarray, base_rate: float, training: Training) -> ToxicityModel:
-    """Minimize the log loss of documents' worst windows, on as many toxic as clean documents."""
-    random = np.random.default_rng(training.seed)
-    network, embeddings = AttentiveGru.initial(FEATURES, training.units, random), Embeddings()
-    optimizer = Adam(network.weights)
-    slots = Slots.of(words.vocabulary)
-    counts = SlotCounts(words, slots, toxic)
-    evidence = np.stack([evidence_inputs(slots, counts.evidence(label)) for label in (0, 1)])
-    with_label = [np.flatnonzero(toxic == label) for label in (0, 1)]
-    per_label = training.documents_per_step // 2
+def _train(
+    words: Words, toxic: np.ndarray, weights: np.ndarray, base_rate: float, training: Training
+) -> ToxicityModel:
+    """Minimize the log loss of the worst window of texts that are drawn by their weights."""
+    random, size = np.random.default_rng(training.seed), training.embedding_size
+    network = AttentiveGru.initial(2 * size, training.units, random)
+    embeddings = Embeddings.initial(words, weights, training.min_feature_uses, size)
+    of_network, of_embeddings = Adam(network.weights), Adagrad(embeddings.vectors)
+    average = Average([embeddings.vectors, *network.weights.values()])
+    features, windows = embeddings.features(words.vocabulary), Windows.covering(words)
+    window_counts = np.bincount(windows.texts)
+    first_windows = offsets_of(window_counts)
+    quotas = (training.clean_per_step, training.toxic_per_step)
+    dropouts = (training.word_dropout, training.feature_dropout)
+    chances = [weights * (toxic == label) / weights[toxic == label].sum() for label in (0, 1)]
 
     for step in range(training.steps):
-        drawn = np.concatenate([random.choice(docs, per_label) for docs in with_label])
-        lengths, labels = words.counts[drawn], toxic[drawn]
-        # A word's evidence leaves its document out, so the word is listed once for each label.
-        labelled = 2 * words.ids[ranges(words.offsets[drawn], lengths)] + np.repeat(labels, lengths)
-        listed, ids = np.unique(labelled, return_inverse=True)
-        embedded = embeddings.inputs(slots.take(listed // 2))
-        # Every other step takes all words as never seen, so that a new word is no sign of anything.
-        embedded *= step % 2
-        inputs = np.hstack([embedded, evidence[listed % 2, listed // 2]])
-
-        windows = Windows.covering(Words(ids, offsets_of(lengths), pa.array(listed)))
-        taught = _lessons(windows, windows.logits(network, inputs), labels, random)
-        logits, backward = network.differentiate(inputs[taught.ids], taught.is_word)
-        errors = sigmoid(logits) - labels[taught.texts].astype(np.float32)
-        gradients, d_inputs = backward(errors / len(errors))
-
+        drawn = np.concatenate([random.choice(len(p), n, p=p) for n, p in zip(quotas, chances)])
+        counts = np.minimum(window_counts[drawn], training.windows_per_draw)
+        skipped = random.integers(window_counts[drawn] - counts + 1)
+        shown = ranges(first_windows[drawn] + skipped, counts)
+        listed, ids = np.unique(windows.ids[:, shown], return_inverse=True)
+        seen = features.take(listed).thinned(*dropouts, random)
+        is_word = windows.is_word[:, shown]
+
+        logits, backward = network.differentiate(embeddings.inputs(seen)[ids], is_word)
+        gradients, d_steps = backward(_errors(logits, counts, toxic[drawn]))
+        d_inputs = sums_by(ids[is_word], d_steps[is_word], len(listed))
         pace = min(1.0, 2 * (1 - step / training.steps))
-        optimizer.step(gradients, pace * training.learning_rate)
-        if step % 2:
-            seen = slots.take(listed[taught.ids[taught.is_word]] // 2)
-            d_embedded = d_inputs[taught.is_word][:, : embedded.shape[1]]
-            embeddings.descend(seen, pace * training.embedding_rate * d_embedded)
-    return ToxicityModel(base_rate, network, embeddings, counts.evidence())
-
-
-def _lessons(
-    windows: Windows, logits: np.ndarray, labels: np.ndarray, random: np.random.Generator
-) -> Windows:
-    """Each text's worst window, and the start of each clean one as an example of a short text."""
-    worst = np.lexsort((-logits, windows.texts))[runs(windows.texts)[0]]
-    chosen = np.append(worst, worst[labels == 0])
-    lengths = np.full(len(chosen), WINDOW_WORDS)
-    lengths[len(worst) :] = WINDOW_STRIDE ** random.random(len(chosen) - len(worst))
-    is_word = windows.is_word[:, chosen] & (np.arange(WINDOW_WORDS)[:, None] < lengths)
-    return Windows(windows.texts[chosen], windows.ids[:, chosen], is_word)
+        of_network.step(gradients, pace * training.learning_rate)
+        of_embeddings.step(*embeddings.gradients(seen, d_inputs), pace * training.embedding_rate)
+        if pace < 1:
+            average.record()
+
+    average.apply()
+    # The steps saw fewer features than a word has, and toxic texts more often than they occur.
+    embeddings.vectors[:] *= 1 - training.feature_dropout
+    network.weights["bias"] += math.log(base_rate / (1 - base_rate) * quotas[0] / quotas[1])
+    return ToxicityModel(base_rate, network, embeddings)
+
+
+def _errors(logits: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each text's error, shared among its windows. The worse a window is, the more it gets."""
+    starts, texts = offsets_of(counts)[:-1], owners(counts)
+    worst = np.maximum.reduceat(logits, starts)
+    blame = np.exp(logits - worst[texts])
+    errors = (sigmoid(worst) - labels) / np.add.reduceat(blame, starts) / len(labels)
+    return (errors[texts] * blame).astype(np.float32)

@@ -1,29 +1,23 @@
-"""What a network is told about each word: something of the word, and something of its characters.
+"""What a network is told about each word: a learned vector of it, and one of its characters.
 
-A word and each of its character n-grams is hashed to a slot. A slot has a learned embedding, and
-evidence: how much more often it occurs in positive training documents than chance would have it.
-A document's label does not say which of its hundreds of words earned it; the evidence lets the
-network find them from few examples.
+A word's features are the word itself and its character n-grams. Each feature that is common enough
+in the training texts has a vector, and the vectors of a word's n-grams are added up. So a new
+spelling or inflection still says what its parts do, and a wholly unknown word says nothing.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vouchlens.llm.arrays import offsets_of, owners, ranges, scramble
+from vouchlens.llm.arrays import offsets_of, owners, ranges, slices_by_size
 from vouchlens.llm.words import Words, spelling_hashes, texts_of, utf8_of
 
-# In bytes, counting the marks at a word's two ends.
-_GRAM_LENGTHS = (3, 5, 7)
-_SLOTS = 1 << 21
-_EMBEDDED_SLOTS, _EMBEDDING_SIZE = 1 << 17, 4
-# Evidence is shrunk as if each slot had also been seen in so many ordinary documents.
-_PRIOR_DOCUMENTS = 4
-_EVIDENCE_SCALE = 4
-
-FEATURES = 2 * _EMBEDDING_SIZE + 1 + len(_GRAM_LENGTHS)
+# In bytes, counting the marks at a word's two ends. Each n-gram is its own 64-bit key.
+GRAM_LENGTHS = (3, 5, 7)
+_SPELLED_AT_ONCE_BYTES = 1 << 18
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _IS_SPELLING = np.array([chr(byte).isalnum() or byte > 0x7F for byte in range(256)])
@@ -38,85 +32,93 @@ def plain_words(texts: pa.Array) -> Words:
 
 
 @dataclass(frozen=True)
-class Slots:
-    """The slots of some words: one for each, and one per n-gram length for each of its bytes."""
+class Features:
+    """The known features of some words, end to end: each one's vector, and if it is an n-gram."""
 
-    words: np.ndarray
-    grams: np.ndarray
+    rows: np.ndarray
+    is_gram: np.ndarray
     offsets: np.ndarray
 
-    @classmethod
-    def of(cls, vocabulary: pa.Array) -> "Slots":
-        data, offsets = utf8_of(pc.binary_join_element_wise("<", vocabulary, ">", ""))
-        sizes = np.diff(offsets)
-        remaining = np.repeat(offsets[1:], sizes) - np.arange(len(data), dtype=np.int32)
-        packed, grams = np.zeros(len(data), np.int64), []
-        for length in range(1, max(_GRAM_LENGTHS) + 1):
-            packed <<= 8
-            packed |= np.roll(data, 1 - length) * (remaining >= length)
-            if length in _GRAM_LENGTHS:
-                # Where no n-gram fits before the end of the word, the word's first one stands in.
-                fitting = np.where(
-                    remaining >= length, packed, np.repeat(packed[offsets[:-1]], sizes)
-                )
-                grams.append((scramble(fitting) & _SLOTS - 1).astype(np.int32))
-        words = spelling_hashes(vocabulary) & _SLOTS - 1
-        return cls(words.astype(np.int32), np.array(grams), offsets)
-
-    def take(self, words: np.ndarray) -> "Slots":
-        """The slots of the words at these positions."""
+    def take(self, words: np.ndarray) -> "Features":
+        """The features of the words at these positions."""
         lengths = self.offsets[words + 1] - self.offsets[words]
-        grams = self.grams[:, ranges(self.offsets[words], lengths)]
-        return Slots(self.words[words], grams, offsets_of(lengths))
-
-
-class SlotCounts:
-    """In how many negative and positive training documents each slot occurs."""
-
-    def __init__(self, words: Words, slots: Slots, labels: np.ndarray) -> None:
-        self._counts, self._base_rate = np.zeros((2, _SLOTS), np.int32), labels.mean()
-        for label, ids in zip(labels, np.split(words.ids, words.offsets[1:-1])):
-            own = slots.take(np.unique(ids))
-            self._counts[label, np.append(own.words, own.grams)] += 1
-
-    def evidence(self, without_one_of: int | None = None) -> np.ndarray:
-        """Each slot's evidence. A training document must leave itself out, by giving its label."""
-        negative, positive = (
-            np.maximum(counts - (label == without_one_of), 0)
-            for label, counts in enumerate(self._counts)
-        )
-        excess = positive - self._base_rate * (positive + negative)
-        share = excess / ((positive + negative + _PRIOR_DOCUMENTS) * (1 - self._base_rate))
-        return (_EVIDENCE_SCALE * np.maximum(share, 0) ** 2).astype(np.float16)
+        chosen = ranges(self.offsets[words], lengths)
+        return Features(self.rows[chosen], self.is_gram[chosen], offsets_of(lengths))
 
+    def thinned(self, of_words: float, of_rest: float, random: np.random.Generator) -> "Features":
+        """Without any feature of a share of the words, and without a share of the others."""
+        counts = np.diff(self.offsets)
+        stays = np.repeat(random.random(len(counts)) >= of_words, counts)
+        stays &= random.random(len(stays)) >= of_rest
+        return Features(self.rows[stays], self.is_gram[stays], offsets_of(stays)[self.offsets])
 
-def evidence_inputs(slots: Slots, evidence: np.ndarray) -> np.ndarray:
-    """For each word, its own evidence and the strongest among its n-grams of each length."""
-    of_grams = evidence.take(slots.grams).astype(np.float32)
-    strongest = np.maximum.reduceat(of_grams, slots.offsets[:-1], axis=1)
-    return np.column_stack([evidence.take(slots.words), *strongest])
+    @property
+    def halves(self) -> np.ndarray:
+        """The half of the inputs that each feature adds to. Every word has two."""
+        return 2 * owners(np.diff(self.offsets)) + self.is_gram
 
 
+@dataclass(frozen=True)
 class Embeddings:
-    """Learned vectors of slots. They start at zero, so a word never seen says nothing."""
-
-    def __init__(self) -> None:
-        self._vectors = np.zeros((_EMBEDDED_SLOTS, _EMBEDDING_SIZE), np.float32)
-
-    def inputs(self, slots: Slots) -> np.ndarray:
-        """For each word, its own vector and the mean of its n-grams' vectors."""
-        of_bytes = sum(self._vectors.take(row % _EMBEDDED_SLOTS, axis=0) for row in slots.grams)
-        means = np.add.reduceat(of_bytes, slots.offsets[:-1]) / _gram_counts(slots)
-        return np.hstack([self._vectors.take(slots.words % _EMBEDDED_SLOTS, axis=0), means])
+    """A learned vector for each known feature, by its key."""
 
-    def descend(self, slots: Slots, steps: np.ndarray) -> None:
-        """Subtract a multiple of the gradient of :meth:`inputs`."""
-        of_words, of_means = np.hsplit(steps, 2)
-        np.subtract.at(self._vectors, slots.words % _EMBEDDED_SLOTS, of_words)
-        of_bytes = (of_means / _gram_counts(slots))[owners(np.diff(slots.offsets))]
-        for row in slots.grams:
-            np.subtract.at(self._vectors, row % _EMBEDDED_SLOTS, of_bytes)
+    keys: np.ndarray
+    vectors: np.ndarray
 
-
-def _gram_counts(slots: Slots) -> np.ndarray:
-    return (np.diff(slots.offsets) * len(_GRAM_LENGTHS)).astype(np.float32)[:, None]
+    @classmethod
+    def initial(cls, words: Words, weights: np.ndarray, min_uses: float, size: int) -> "Embeddings":
+        """Zeros for the features with ``min_uses``. A text adds its weight per distinct word."""
+        spellings = len(words.vocabulary)
+        texts, ids = np.divmod(np.unique(owners(words.counts) * spellings + words.ids), spellings)
+        of_words = np.bincount(ids, weights[texts], spellings)
+        keys, uses = np.empty(0, np.int64), np.empty(0)
+        for part, more, halves in _feature_keys(words.vocabulary):
+            keys, at = np.unique(np.append(keys, more), return_inverse=True)
+            uses = np.bincount(at, np.append(uses, of_words[part][halves // 2]))
+        known = keys[uses >= min_uses]
+        return cls(known, np.zeros((len(known), size), np.float32))
+
+    def features(self, vocabulary: pa.Array) -> Features:
+        """The known features of every word of a vocabulary."""
+        rows, is_gram, lengths = [], [], []
+        for part, keys, halves in _feature_keys(vocabulary):
+            found = pc.index_in(keys, value_set=pa.array(self.keys)).fill_null(-1).to_numpy()
+            known = np.flatnonzero(found >= 0)
+            known = known[np.argsort(halves[known], kind="stable")]
+            rows.append(found[known])
+            is_gram.append(halves[known] % 2 == 1)
+            lengths.append(np.bincount(halves[known] // 2, minlength=part.stop - part.start))
+        return Features(*map(np.concatenate, (rows, is_gram)), offsets_of(np.concatenate(lengths)))
+
+    def inputs(self, features: Features) -> np.ndarray:
+        """For each word, its own vector and then the sum of its n-grams' vectors."""
+        words, halves = len(features.offsets) - 1, features.halves
+        sums = [np.bincount(halves, axis[features.rows], 2 * words) for axis in self.vectors.T]
+        return np.column_stack(sums).astype(np.float32).reshape(words, -1)
+
+    def gradients(self, features: Features, d_inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the vectors behind some :meth:`inputs`, and the gradient of each."""
+        rows, at = np.unique(features.rows, return_inverse=True)
+        d_halves = d_inputs.reshape(-1, self.vectors.shape[1])
+        return rows, sums_by(at, d_halves[features.halves], len(rows))
+
+
+def sums_by(groups: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """The sum of the vectors in each of ``count`` groups."""
+    return np.column_stack([np.bincount(groups, axis, count) for axis in vectors.T])
+
+
+def _feature_keys(vocabulary: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Parts of a vocabulary, each with the keys of all its features and their halves."""
+    for part in slices_by_size(vocabulary, _SPELLED_AT_ONCE_BYTES):
+        data, offsets = utf8_of(pc.binary_join_element_wise("<", vocabulary[part], ">", ""))
+        word = owners(np.diff(offsets))
+        remaining = offsets[word + 1] - np.arange(len(data))
+        keys, halves = [spelling_hashes(vocabulary[part])], [2 * np.arange(len(offsets) - 1)]
+        packed = np.zeros(len(data), np.int64)
+        for length in range(1, max(GRAM_LENGTHS) + 1):
+            packed = packed << 8 | np.roll(data, 1 - length)
+            if length in GRAM_LENGTHS:
+                keys.append(packed[remaining >= length])
+                halves.append(2 * word[remaining >= length] + 1)
+        yield part, np.concatenate(keys), np.concatenate(halves)
