@@ -1,8 +1,11 @@
 """All credentials in this file are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+import statistics
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -33,6 +36,54 @@ def brute_force(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def plain_battery(token):
+    """A token's encoding and combined p-value, from the textbook forms of the tests."""
+    name, alphabet = next(item for item in ENCODINGS.items() if set(token) <= set(item[1]))
+
+    def class_of(symbol):
+        if name in ("lower", "upper"):
+            return symbol.lower() in "aeiou"
+        return symbol.islower(), symbol.isupper()
+
+    def above(score):
+        return math.erfc(score / math.sqrt(2)) / 2
+
+    def chi_squared_tail(statistic, freedom):
+        variance = 2 / 9 / freedom
+        return above((np.cbrt(statistic / freedom) - 1 + variance) / math.sqrt(variance))
+
+    def pearson(groups):
+        expected = [n * len(group) / len(alphabet) for group in groups]
+        return sum((sum(map(token.count, g)) - e) ** 2 / e for g, e in zip(groups, expected))
+
+    def rarity(letter):
+        return "etaoinsrhldcumfpgwybvkxjqz".index(letter.lower())
+
+    def score(symbol, order=alphabet.index):
+        places = range(len(members := sorted(classes[class_of(symbol)], key=order)))
+        return (members.index(symbol) - statistics.mean(places)) / statistics.pstdev(places)
+
+    n = len(token)
+    classes = {key: list(group) for key, group in groupby(sorted(alphabet, key=class_of), class_of)}
+    counts = [sum(map(token.count, members)) for members in classes.values()]
+    squares, cubes = (sum(count**power for count in counts) for power in (2, 3))
+    surplus_runs = len(list(groupby(token, class_of))) - (n + 1 - squares / n)
+    variance = (squares * (squares + n * (n + 1)) - 2 * n * cubes - n**3) / (n * n * (n - 1))
+    correlation = sum(score(one) * score(other) for one, other in pairwise(token))
+    between = pearson(classes.values())
+    letters_expected = n * sum(map(str.isalpha, alphabet)) / len(alphabet)
+    trend = -sum(score(one, rarity) for one in token if one.isalpha()) / math.sqrt(letters_expected)
+    p_values = [
+        chi_squared_tail(between, len(classes) - 1),
+        above(trend),
+        chi_squared_tail(pearson(alphabet) - between - trend**2, len(alphabet) - len(classes) - 1),
+        2 * above(abs(surplus_runs) / math.sqrt(variance)) if variance else 1,
+        2 * above(abs(correlation) / math.sqrt(n - 1)),
+    ]
+    half = -sum(math.log(max(p_value, 1e-300)) for p_value in p_values)
+    return name, math.exp(-half) * sum(half**k / math.factorial(k) for k in range(5))
+
+
 def scanned(spark, texts, **options):
     return find_secrets(documents(spark, enumerate(texts)), **options).orderBy("doc_id")
 
@@ -84,6 +135,49 @@ def test_random_strings_have_their_encoding_and_roughly_uniform_p_values(spark):
         assert np.mean(p_values < 0.5) == pytest.approx(0.5, abs=0.1)
 
 
+def test_p_values_match_a_plain_battery(spark):
+    rng = random.Random(10)
+    tokens = [
+        "".join(rng.choices(alphabet[: rng.choice([12, 64])], k=length))
+        for alphabet in ENCODINGS.values()
+        for length in (8, 20, 21, 32, 64, 300) * 4
+    ]
+    tokens += ["internationalization", "GetUserNameFromHttpProxy", "a1" * 12, "z" * 20]
+    rows = frame(spark, zip(tokens), token="string")
+    for row in rows.select("token", F.inline(F.array(randomness(F.col("token"))))).collect():
+        encoding, p_value = plain_battery(row.token)
+        assert (row.encoding, row.p_value) == (encoding, pytest.approx(p_value, abs=1e-5))
+
+
+@pytest.mark.parametrize(
+    ("setting", "encoding", "length"),
+    [
+        ("demo_live_{}", "base62", 24),
+        ("https://hooks.example.test/services/team/v2/{}", "base62", 24),
+        ("/var/lib/app/tokens/{}/current_version", "base64url", 32),
+        ("see {} there", "lower", 40),
+    ],
+)
+def test_keys_inside_longer_tokens_and_of_letters_only_are_found(spark, setting, encoding, length):
+    rng, start = random.Random(11), setting.index("{}")
+    keys = ["".join(rng.choices(ENCODINGS[encoding], k=length)) for _ in range(200)]
+    parts = "the member station report internal number relation house order material".split()
+    words = ["".join(rng.choices(parts, k=14))[:length] for _ in range(200)]
+    found = [row.secrets for row in scanned(spark, map(setting.format, keys + words)).collect()]
+    covered = [
+        sum(min(span.end, start + length) - max(span.start, start) for span in spans)
+        for spans in found[:200]
+    ]
+    assert sum(count >= 20 for count in covered) >= 0.95 * len(keys)
+    assert sum(map(bool, found[200:])) <= 0.05 * sum(map(bool, found))
+
+
+def test_the_shortest_key_is_a_parameter(spark):
+    texts = ["key xK9vQ2mZ7rTb4W"]
+    assert not scanned(spark, texts).first().secrets
+    assert scanned(spark, texts, min_length=12).first().secrets == [("random", 4, 18)]
+
+
 def test_keys_of_unknown_form_are_found_and_ordinary_tokens_are_not(spark):
     rng = random.Random(7)
     keys = [
@@ -108,7 +202,8 @@ def test_keys_of_unknown_form_are_found_and_ordinary_tokens_are_not(spark):
 
 def test_a_flood_of_lookalikes_raises_the_bar_for_their_length_only(spark):
     rng = random.Random(8)
-    names = {"".join(rng.choices(NAME_PARTS.split(), k=7))[:22] for _ in range(3000)}
+    # The digit puts the names in the keys' own encoding.
+    names = {"".join(rng.choices(NAME_PARTS.split(), k=7))[:21] + "2" for _ in range(3000)}
     keys = {"".join(rng.choices(ENCODINGS["base62"], k=length)) for length in (22, 40) * 300}
     tokens = sorted(names | keys)
     cutoffs = calibrate(documents(spark, enumerate(tokens)), 0.05)
@@ -117,7 +212,7 @@ def test_a_flood_of_lookalikes_raises_the_bar_for_their_length_only(spark):
     lenient = {
         row.text for row in scanned(spark, tokens, false_discovery_rate=1).collect() if row.secrets
     }
-    assert len(alarms & names) <= 0.15 * len(alarms) < len(lenient & names) / 3
+    assert len(alarms & names) <= 0.05 * len(alarms) < len(lenient & names) / 9
     assert len(alarms & keys) >= 0.8 * len(keys)
 
 

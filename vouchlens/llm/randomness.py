@@ -1,8 +1,9 @@
 """Tests of whether a string could have been drawn at random from its encoding's alphabet."""
 
+import math
 import re
-import statistics
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,46 +14,64 @@ from vouchlens.llm.expressions import indices, let
 ENCODINGS = {
     "hex": string.digits + "abcdef",
     "upper_hex": string.digits + "ABCDEF",
+    "lower": string.ascii_lowercase,
+    "upper": string.ascii_uppercase,
     "base32": string.ascii_uppercase + "234567",
     "base36": string.digits + string.ascii_lowercase,
     "upper_base36": string.digits + string.ascii_uppercase,
+    "letters": string.ascii_uppercase + string.ascii_lowercase,
     "base62": string.digits + string.ascii_uppercase + string.ascii_lowercase,
     "base64": string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/",
     "base64url": string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_",
 }
 
 _CLASSES = ("[a-z]", "[A-Z]", "[^a-zA-Z]")
+# Letters of one case are classed as vowels and consonants, which alternate in words.
+_LETTER_CLASSES = ("(?i)[aeiou]", "(?i)[b-df-hj-np-tv-z]", "[^a-zA-Z]")
+# The letters from the rarest to the commonest in English and most other Latin-script text.
+_BY_FREQUENCY = "zqjxkvbywgpfmucdlhrsnioate"
+# The normal tail is the density times this polynomial (Abramowitz and Stegun, 26.2.17).
+_TAIL_SCALE = 0.2316419
+_TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
 
 
 def randomness(padded: Column) -> Column:
     """A token's ``encoding``, and the ``p_value`` of its being uniformly random in that encoding.
 
     Random strings have p-values spread evenly from 0 to 1; words, names and counters have small
-    ones. The tests look at separate things, so that Fisher's method can combine them: how many
-    small letters, capitals and other symbols there are, how those classes alternate, how evenly the
-    symbols within them are used, and how they follow each other. Both fields are null if no
+    ones. The tests look at separate things, so that Fisher's method can combine them. Three are
+    parts of the chi-squared statistic of the alphabet: between classes such as small letters,
+    capitals and others, towards the common letters within those, and all the rest. The others see
+    how the classes alternate and how the symbols follow each other. Both fields are null if no
     encoding fits. A token needs three symbols or more, not counting padding.
     """
     token = F.rtrim(padded, F.lit("="))
-    class_counts = F.array(*(F.regexp_count(token, F.lit(symbols)) for symbols in _CLASSES))
 
-    def surprise(encoding: Column, values: Column, counts: Column) -> Column:
-        classes = F.size(F.array_remove(encoding.shares, 0.0))
+    def surprise(encoding: Column, values: Column, classes: Column, counts: Column) -> Column:
+        in_use = F.size(F.array_remove(encoding.shares, 0.0))
         between = _class_statistic(counts, encoding.shares)
-        within = _symbol_statistic(values, encoding.size) - between
+        trend = _trend(values, encoding.commonness)
+        rest = _symbol_statistic(values, encoding.size) - between - trend**2
         return (
-            _surprise(_chi_squared_tail(between, classes - 1))
-            + _surprise(_chi_squared_tail(within, encoding.size - classes))
-            + _surprise(_runs(token, counts))
+            _surprise(_chi_squared_tail(between, in_use - 1))
+            + _surprise(_upper_tail(trend))
+            + _surprise(_chi_squared_tail(rest, encoding.size - in_use - 1))
+            + _surprise(_runs(classes, counts))
             + _surprise(_serial_correlation(values, encoding.scores))
         )
 
     def tested(encoding: Column) -> Column:
-        values = F.transform(F.split(token, ""), lambda symbol: F.instr(encoding.alphabet, symbol))
-        total = let(
-            F.array(values, class_counts), lambda both: surprise(encoding, both[0], both[1])
-        )
-        combined = let(total, lambda x: F.exp(-x) * (1 + x + x**2 / 2 + x**3 / 6))
+        def of_classes(values: Column, classes: Column) -> Column:
+            counts = F.array(*(_occurrences(classes, index) for index in range(len(_CLASSES))))
+            return let(counts, lambda counted: surprise(encoding, values, classes, counted))
+
+        def of_values(values: Column) -> Column:
+            classes = F.transform(values, lambda value: F.element_at(encoding.classes, value))
+            return let(classes, lambda classed: of_classes(values, classed))
+
+        symbols = F.split(token, "")
+        total = let(F.transform(symbols, lambda one: F.instr(encoding.alphabet, one)), of_values)
+        combined = let(total, lambda x: F.exp(-x) * (1 + x + x**2 / 2 + x**3 / 6 + x**4 / 24))
         p_value = F.when(encoding.isNotNull(), combined)
         return F.struct(encoding["name"].alias("encoding"), p_value.alias("p_value"))
 
@@ -60,29 +79,47 @@ def randomness(padded: Column) -> Column:
 
 
 def _infer_encoding(token: Column) -> Column:
-    """The first encoding that fits, with its classes' ``shares`` and its symbols' ``scores``.
+    """The first encoding that fits, with its classes' ``shares`` and three lists by symbol.
 
-    A symbol's score is its place within its class, scaled to a mean of 0 and a variance of 1.
+    These are a symbol's class, and its place within that class by the alphabet (``scores``) and by
+    frequency (``commonness``). Both places have a mean of 0 in each class and a variance of 1.
     """
     fitting = []
     for name, alphabet in ENCODINGS.items():
-        classes = [re.findall(symbols, alphabet) for symbols in _CLASSES]
-        scores = {
-            symbol: (place - (len(members) - 1) / 2) / statistics.pstdev(range(len(members)))
-            for members in classes
-            for place, symbol in enumerate(members)
-        }
+        patterns = _LETTER_CLASSES if alphabet.lower() == string.ascii_lowercase else _CLASSES
+        classes = [re.findall(pattern, alphabet) for pattern in patterns]
+        letter_share = sum(map(str.isalpha, alphabet)) / len(alphabet)
+        of_symbols = {}
+        for index, members in enumerate(classes):
+            by_frequency = sorted(members, key=lambda symbol: _BY_FREQUENCY.find(symbol.lower()))
+            for symbol in members:
+                commonness = symbol.isalpha() * _place(symbol, by_frequency) / letter_share**0.5
+                of_symbols[symbol] = (index, _place(symbol, members), commonness)
+        indexes, scores, commonnesses = map(_doubles, zip(*map(of_symbols.get, alphabet)))
         described = F.struct(
             F.lit(name).alias("name"),
             F.lit(alphabet).alias("alphabet"),
             F.lit(len(alphabet)).alias("size"),
             _doubles([len(members) / len(alphabet) for members in classes]).alias("shares"),
-            _doubles([scores[symbol] for symbol in alphabet]).alias("scores"),
+            indexes.cast("array<int>").alias("classes"),
+            scores.alias("scores"),
+            commonnesses.alias("commonness"),
         )
         fitting.append(F.when(~token.rlike(f"[^{re.escape(alphabet)}]"), described))
     return F.coalesce(*fitting)
 
 
+def _place(symbol: str, members: Sequence[str]) -> float:
+    """A symbol's index, scaled so that those of all members have mean 0 and variance 1."""
+    return (members.index(symbol) - (len(members) - 1) / 2) / ((len(members) ** 2 - 1) / 12) ** 0.5
+
+
+def _trend(values: Column, commonness: Column) -> Column:
+    """How far the symbols lean towards common letters, as a standard normal score."""
+    of_symbols = F.transform(values, lambda value: F.element_at(commonness, value))
+    return _total(of_symbols) / F.sqrt(F.size(values))
+
+
 def _class_statistic(counts: Column, shares: Column) -> Column:
     """Pearson's chi-squared statistic of the numbers of symbols in each class."""
     length = _total(counts)
@@ -92,18 +129,18 @@ def _class_statistic(counts: Column, shares: Column) -> Column:
 
 def _symbol_statistic(values: Column, size: Column) -> Column:
     """Pearson's chi-squared statistic of the counts of all symbols."""
-    length = F.size(values)
+    squares = F.transform(F.array_distinct(values), lambda value: _occurrences(values, value) ** 2)
+    return _total(squares) * size / F.size(values) - F.size(values)
 
-    def squared_count(value: Column) -> Column:
-        return (length - F.size(F.array_remove(values, value))) ** 2
 
-    return _total(F.transform(F.array_distinct(values), squared_count)) * size / length - length
+def _occurrences(values: Column, value: Column | int) -> Column:
+    return F.size(values) - F.size(F.array_remove(values, value))
 
 
-def _runs(token: Column, counts: Column) -> Column:
+def _runs(classes: Column, counts: Column) -> Column:
     """The Wald-Wolfowitz test of the number of runs of one class, given the classes' counts."""
     n, squares, cubes = (_sum_of_powers(counts, power) for power in (1, 2, 3))
-    runs = F.regexp_count(token, F.lit("|".join(f"{symbols}+" for symbols in _CLASSES)))
+    runs = F.size(F.filter(classes, lambda own, at: ~own.eqNullSafe(F.get(classes, at - 1))))
     variance = (squares * (squares + n * (n + 1)) - 2 * n * cubes - n**3) / (n**2 * (n - 1))
     return _both_tails((runs - (n + 1 - squares / n)) / F.sqrt(F.greatest(variance, F.lit(1e-9))))
 
@@ -125,8 +162,16 @@ def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:
 
 
 def _upper_tail(score: Column) -> Column:
-    """The chance that a standard normal value exceeds ``score``, by a logistic approximation."""
-    return let(score, lambda z: 1 / (1 + F.exp(1.5976 * z + 0.070566 * F.pow(z, 3))))
+    """The chance that a standard normal value exceeds ``score``."""
+
+    def tail(z: Column) -> Column:
+        step = 1 / (1 + _TAIL_SCALE * F.abs(z))
+        highest_first = _doubles(_TAIL_COEFFICIENTS[::-1])
+        polynomial = F.aggregate(highest_first, F.lit(0.0), lambda rest, own: (rest + own) * step)
+        beyond = polynomial * F.exp(-z * z / 2) / math.sqrt(math.tau)
+        return F.when(z >= 0, beyond).otherwise(1 - beyond)
+
+    return let(score, tail)
 
 
 def _both_tails(score: Column) -> Column:
@@ -137,7 +182,7 @@ def _surprise(p_value: Column) -> Column:
     return -F.log(F.greatest(p_value, F.lit(1e-300)))
 
 
-def _doubles(values: list[float]) -> Column:
+def _doubles(values: Sequence[float]) -> Column:
     listed = ", ".join(f"{value}D" for value in values)
     return F.expr(f"array({listed})")
 

@@ -1,9 +1,9 @@
 """Finding and redacting credentials in text. No Python runs in tasks.
 
 Three patterns find the usual forms. Keys of any other form are found by looking random: every long
-token takes the tests of :mod:`vouchlens.llm.randomness`. Short tokens pass those by chance more
-easily than long ones, so the p-value that a token needs is set for each encoding and length class,
-from the whole corpus, to keep the share of false alarms below a limit.
+token, and every long part of one, takes the tests of :mod:`vouchlens.llm.randomness`. Short tokens
+pass those by chance more easily than long ones, so the p-value that a token needs is set for each
+encoding and length class, from the whole corpus, to keep the share of false alarms below a limit.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchlens.llm.corpus import whole_text
-from vouchlens.llm.expressions import let, merged_spans, outside_spans, running_sums
+from vouchlens.llm.expressions import indices, let, merged_spans, running_sums
 from vouchlens.llm.randomness import randomness
 from vouchlens.operators.sizing import on_all_cores
 
@@ -24,81 +24,166 @@ _ASSIGNMENT = rf"""(?i)({_SECRET_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""
 _SHORTEST_ASSIGNED = 12
 _ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 _HEX_RUN = "[0-9a-f]{16,}"
-_TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
-# Numbers, and words in one case or capitalized, also when joined by punctuation, encode nothing.
-_PLAIN = "^(?:[^A-Za-z]*|[^a-z0-9]*|[^0-9][^A-Z0-9]*)$"
+_TOKEN_SYMBOL = "[A-Za-z0-9+/_-]"
+_SEPARATOR = "[+/_-]"
+# What may stand around a key in a name or a path: a word, with a short number or without.
+_WORD = "(?:[A-Z]?[a-z]{1,15}|[A-Z]{0,15})[0-9]{0,4}"
+_WORD_BACKWARDS = "[0-9]{0,4}(?:[a-z]{1,15}[A-Z]?|[A-Z]{0,15})"
+# Numbers, capitalized words, and words of one case that are joined by punctuation, encode nothing.
+_PLAIN = "^(?![a-z]+=*$|[A-Z]+=*$)(?:[^A-Za-z]*|[^a-z0-9]*|[^0-9][^A-Z0-9]*)$"
 
 # The p-values that may be demanded of a token. The first is the share of true keys always lost.
-_CUTOFFS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5)
+_CUTOFFS = (0.001, 0.003, 0.01, 0.03, 0.06, 0.1, 0.15, 0.2, 0.35, 0.5)
+# Of the p-values above a cutoff, the highest share that is taken to hold only random tokens.
+_TRUSTED_SHARE = 0.7
+# So many tokens and standard errors are added there, lest true keys be dismissed by chance.
+_ASSUMED_TOKENS, _ASSUMED_ERRORS = 3, 0.5
+_CHUNK_CHARS = 1024
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.05, min_length: int = 20
+) -> DataFrame:
     """Add ``secrets``: each find's ``kind``, ``start`` and exclusive ``end``, in code points.
 
     ``assign`` is a whole assignment of 12 or more characters to a name such as ``password``,
     ``access`` a cloud access key id, and ``hex`` a run of 16 or more small hex digits; these may
-    overlap one another. ``random`` is a token of 20 or more characters that passes for random and
-    is not already covered by one of those. Finds are sorted by start and then in that order of
-    kinds. A null or empty text has none.
+    overlap one another. ``random`` is a token of ``min_length`` or more characters that passes for
+    random, or else such a part of it, as after a prefix or in a path, unless one of the other kinds
+    covers it. Finds are sorted by start and then in that order of kinds. A text of any length is
+    searched whole, and a null or empty one has no finds.
     """
+    if min_length < 5:
+        raise ValueError("The tests of randomness need five characters or more.")
     docs = on_all_cores(docs)
-    cutoffs = calibrate(docs, false_discovery_rate)
+    cutoffs = calibrate(docs, false_discovery_rate, min_length)
     text = whole_text()
 
-    def is_long_enough(assignment: Column) -> Column:
-        return F.length(F.regexp_extract(assignment, _ASSIGNMENT, 2)) >= _SHORTEST_ASSIGNED
+    def if_long_enough(assignment: Column) -> Column:
+        assigned = F.length(F.regexp_extract(assignment, _ASSIGNMENT, 2))
+        return F.filter(_whole(assignment), lambda _: assigned >= _SHORTEST_ASSIGNED)
+
+    def random_parts(token: Column) -> Column:
+        passing = F.filter(_candidates(token, min_length), lambda part: _passes(part.text, cutoffs))
+        return let(passing, _outermost)
 
     found = F.concat(
-        _matches(text, "assign", _ASSIGNMENT, is_long_enough),
-        _matches(text, "access", _ACCESS_KEY),
-        _matches(text, "hex", _HEX_RUN),
-        _matches(text, "random", _TOKEN, lambda token: _passes_for_random(token, cutoffs)),
+        _matches(text, "assign", _ASSIGNMENT, if_long_enough),
+        _matches(text, "access", _ACCESS_KEY, _whole),
+        _matches(text, "hex", _HEX_RUN, _whole),
+        _matches(text, "random", _token_pattern(min_length), random_parts),
     )
     return docs.withColumn("secrets", let(F.sort_array(found), _without_covered_tokens))
 
 
 def redact_secrets(scanned: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
-    """Replace in ``text`` each stretch that ``secrets`` cover by one placeholder."""
+    """Replace in ``text`` each stretch that ``secrets`` cover by one placeholder.
+
+    The work is linear in a text's length, however many secrets it holds.
+    """
+
+    def redacted(spans: Column, chunks: Column) -> Column:
+        # Spark finds a position by counting from the start, so it is given only the chunks nearby.
+        def gap(at: Column) -> Column:
+            start = F.coalesce(F.get(spans, at - 1)["end"], F.lit(0))
+            end = F.coalesce(F.get(spans, at)["start"], F.size(chunks) * _CHUNK_CHARS)
+            first, last = ((bound / _CHUNK_CHARS).cast("int") for bound in (start, end))
+            nearby = F.concat_ws("", F.slice(chunks, first + 1, last - first + 1))
+            return F.substr(nearby, start % _CHUNK_CHARS + 1, end - start)
 
-    def redacted(spans: Column) -> Column:
-        kept = outside_spans(F.split("text", ""), spans)
-        return F.array_join(F.transform(kept, lambda part: F.array_join(part, "")), placeholder)
+        return F.array_join(F.transform(indices(F.size(spans) + 1), gap), placeholder)
 
-    changed = F.when(F.size("secrets") > 0, let(merged_spans(F.col("secrets")), redacted))
+    chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+    both = F.struct(merged_spans(F.col("secrets")).alias("spans"), chunks.alias("chunks"))
+    changed = F.when(F.size("secrets") > 0, let(both, lambda it: redacted(it.spans, it.chunks)))
     return scanned.withColumn("text", changed.otherwise(F.col("text")))
 
 
-def calibrate(docs: DataFrame, false_discovery_rate: float) -> dict[str, float]:
+def calibrate(
+    docs: DataFrame, false_discovery_rate: float, min_length: int = 20
+) -> dict[str, float]:
     """For each encoding and length class, the least p-value with few enough false alarms above it.
 
-    Random tokens have uniform p-values and other tokens small ones, so twice the number above one
-    half estimates how many are random (Storey, 2002); an upper confidence bound is used, so that a
-    handful of tokens is not dismissed by chance. Whatever exceeds their share above a cutoff is
-    false alarms. Each distinct token counts once. The result has a few dozen entries at most.
+    Random tokens have uniform p-values and other tokens small ones, so the highest p-values tell
+    how many are random (Storey, 2002). Whatever exceeds their share above a cutoff is false alarms,
+    though no more of those are suspected than there are tokens below the cutoff. A class in which
+    no cutoff will do is left out. Each distinct token counts once, and the result has a hundred or
+    so entries at most.
     """
-    token = F.explode(F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0)).alias("token")
-    tokens = docs.select(token).where(~F.col("token").rlike(_PLAIN)).distinct()
+    found = F.regexp_extract_all(whole_text(), F.lit(_token_pattern(min_length)), 0)
+    tokens = (
+        docs.select(F.explode(found).alias("token"))
+        .select(F.explode(_candidates(F.col("token"), min_length)["text"]).alias("token"))
+        .distinct()
+    )
     tested = tokens.select("token", F.inline(F.array(randomness(F.col("token")))))
-    passing = (
+    counted = (
         tested.where("encoding IS NOT NULL")
         .withColumn("cutoff", F.explode(F.lit(list(_CUTOFFS))))
         .groupBy(_stratum(F.col("token"), F.col("encoding")).alias("stratum"), "cutoff")
-        .agg(F.expr("count_if(p_value >= cutoff) AS alarms"))
-    )
-    upper_half = F.min("alarms").over(Window.partitionBy("stratum"))
-    random_tokens = (upper_half + 2 * F.sqrt(upper_half) + 3) / (1 - _CUTOFFS[-1])
-    controlled = passing.withColumn("true_alarms", random_tokens * (1 - F.col("cutoff"))).where(
-        F.col("true_alarms") >= (1 - false_discovery_rate) * F.col("alarms")
+        .agg(
+            F.expr("count(*) AS tokens"),
+            F.expr("count_if(p_value >= cutoff) AS alarms"),
+            F.expr(f"count_if(1 - p_value <= {_TRUSTED_SHARE} * (1 - cutoff)) AS trusted"),
+        )
     )
+    alarms, total = F.col("alarms"), F.col("tokens")
+    error = F.sqrt(alarms * _TRUSTED_SHARE * (1 - _TRUSTED_SHARE))
+    assumed = _ASSUMED_TOKENS * alarms / total + _ASSUMED_ERRORS * error
+    true_alarms = (F.col("trusted") + assumed) / _TRUSTED_SHARE
+    false_alarms = F.least(alarms - true_alarms, total - alarms)
+    controlled = counted.where(false_alarms <= false_discovery_rate * alarms)
     return dict(controlled.groupBy("stratum").agg(F.min("cutoff")).collect())
 
 
+def _token_pattern(min_length: int) -> str:
+    return f"(?<!{_TOKEN_SYMBOL}){_TOKEN_SYMBOL}{{{min_length},}}+={{0,2}}"
+
+
+def _part(start: Column, text: Column) -> Column:
+    return F.struct(start.alias("start"), text.alias("text"))
+
+
+def _whole(match: Column) -> Column:
+    return F.array(_part(F.lit(0), match))
+
+
+def _candidates(token: Column, min_length: int) -> Column:
+    """Where in a token a key could be: all of it, all but the words at its ends, or one piece."""
+    after_words, before_words = (
+        f"^(?:{word}{_SEPARATOR}(?=.{{{min_length}}}))*+(.*)" for word in (_WORD, _WORD_BACKWARDS)
+    )
+
+    def core(rest: Column) -> Column:
+        text = F.reverse(F.regexp_extract(F.reverse(rest), before_words, 1))
+        return F.array(_part(F.length(token) - F.length(rest), text))
+
+    def placed(pieces: Column) -> Column:
+        ends = running_sums(F.transform(pieces, lambda piece: F.length(piece) + 1))
+        return F.zip_with(pieces, ends, lambda piece, end: _part(end - F.length(piece) - 1, piece))
+
+    with_parts = F.concat(
+        _whole(token),
+        let(F.regexp_extract(token, after_words, 1), core),
+        let(F.split(token, _SEPARATOR), placed),
+    )
+    parts = F.when(token.rlike(_SEPARATOR), with_parts).otherwise(_whole(token))
+    return F.filter(parts, lambda one: (F.length(one.text) >= min_length) & ~one.text.rlike(_PLAIN))
+
+
+def _outermost(parts: Column) -> Column:
+    """The parts that do not lie inside the first, which is the widest where any overlap."""
+    first = F.get(parts, 0)
+    end = first["start"] + F.length(first["text"])
+    return F.filter(parts, lambda one, at: (at == 0) | ~one.start.between(first["start"], end - 1))
+
+
 def _stratum(token: Column, encoding: Column) -> Column:
     """The encoding with a length class: two per doubling up to 256, and one for all beyond."""
     return F.concat_ws(":", encoding, F.floor(2 * F.log2(F.least(F.length(token), F.lit(256)))))
 
 
-def _passes_for_random(token: Column, cutoffs: Mapping[str, float]) -> Column:
+def _passes(token: Column, cutoffs: Mapping[str, float]) -> Column:
     if not cutoffs:
         return F.lit(False)
     demanded = F.map_from_arrays(F.lit(list(cutoffs)), F.lit(list(cutoffs.values())))
@@ -106,27 +191,27 @@ def _passes_for_random(token: Column, cutoffs: Mapping[str, float]) -> Column:
     def passes(result: Column) -> Column:
         return result.p_value >= F.try_element_at(demanded, _stratum(token, result.encoding))
 
-    return ~token.rlike(_PLAIN) & let(randomness(token), passes)
+    return let(randomness(token), passes)
 
 
-def _matches(
-    text: Column, kind: str, pattern: str, accept: Callable[[Column], Column] = F.isnotnull
-) -> Column:
-    """The accepted matches of a pattern, placed by adding up their lengths and the gaps between."""
+def _matches(text: Column, kind: str, pattern: str, finds: Callable[[Column], Column]) -> Column:
+    """The ``finds`` in an ASCII pattern's matches, placed by adding up all that lies before."""
 
-    def placed(matches: Column, gaps: Column) -> Column:
-        steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
+    def spans(match: Column, end: Column) -> Column:
+        def span(part: Column) -> Column:
+            start, order = end - F.octet_length(match) + part.start, F.lit(KINDS.index(kind))
+            stop = start + F.length(part.text)
+            return F.struct(start.alias("start"), order.alias("order"), stop.alias("end"))
 
-        def span(match: Column, end: Column) -> Column:
-            start, order = end - F.length(match), F.lit(KINDS.index(kind))
-            fields = F.struct(start.alias("start"), order.alias("order"), end.alias("end"))
-            return F.when(accept(match), fields)
+        return F.transform(finds(match), span)
 
-        return F.array_compact(F.zip_with(matches, running_sums(steps), span))
+    def placed(matches: Column, gaps: Column) -> Column:
+        steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
+        return F.flatten(F.zip_with(matches, running_sums(steps), spans))
 
     def located(matches: Column) -> Column:
-        spans = let(F.split(text, pattern), lambda gaps: placed(matches, gaps))
-        return F.when(F.size(matches) > 0, spans).otherwise(F.array())
+        found = let(F.split(text, pattern), lambda gaps: placed(matches, gaps))
+        return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
