@@ -1,6 +1,7 @@
 """CSV files, drop folders, versioned tables and working storage."""
 
 import random
+import zlib
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,7 +13,7 @@ from tests.support import assert_same_result, frame, read_rows, rows_of, run_sql
 from vouchlens import workspace
 from vouchlens.functions.csv_text import MISSING_SPELLINGS
 from vouchlens.schemas import AUDIT_FILES
-from vouchlens.sources import csv_files, text_files, versioned
+from vouchlens.sources import csv_files, versioned
 from vouchlens.sources.csv_folder import read_csv_folder, read_csv_table, write_csv_table
 from vouchlens.sources.drop_folders import read_drop_folders
 from vouchlens.sources.tables import open_tables
@@ -93,15 +94,40 @@ def test_appended_exports_read_alike_at_any_split_size(
         assert rows_of(rows) == [row for row in expected for _ in range(80)]
 
 
-@pytest.mark.parametrize("later", ["3,plain\n", '3,"quoted"\n', "3,plain\n" * 300 + '4,5"\n'])
-def test_a_quote_that_does_not_close_fails_with_file_and_line(
-    splitting, tmp_path, monkeypatch, later
-):
-    monkeypatch.setattr(text_files, "_LONGEST_RECORD_BYTES", 2000)
+@pytest.mark.parametrize("later", ["3,plain\n", '3,"quoted"\n', "3,plain\n" * 300])
+def test_a_quote_that_does_not_close_fails_with_file_and_line(splitting, tmp_path, later):
     # Deliberately corrupted: the third line is cut short inside its quotes.
     (tmp_path / "cut.csv").write_text(f'id,text\n1,whole\n2,"cut\n{later}')
-    with pytest.raises(ValueError, match="line 3 of .*cut.csv"):
-        csv_files.read_csv(splitting, str(tmp_path))
+    with pytest.raises(ValueError, match="quote in line 3 of .*cut.csv does not close"):
+        csv_files.read_csv(splitting, str(tmp_path), max_record_bytes=2000)
+
+
+@pytest.mark.parametrize("note", ["plain, " * 300, "plain,\n" * 300])
+def test_the_size_guard_is_the_same_with_and_without_line_breaks(splitting, tmp_path, note):
+    (tmp_path / "long.csv").write_bytes(f'id,text\r\n1,short\r\n2,"{note}"\r\n'.encode())
+    rows = csv_files.read_csv(splitting, str(tmp_path), max_record_bytes=2104)
+    assert rows_of(rows) == [("1", "short"), ("2", note)]
+    complaint = "line 3 of .*long.csv has 2104 bytes, and max_record_bytes allows 2103"
+    with pytest.raises(ValueError, match=complaint):
+        csv_files.read_csv(splitting, str(tmp_path), max_record_bytes=2103)
+
+
+def test_without_the_guard_a_record_of_any_length_is_read(spark, tmp_path):
+    note = ('a ""pasted"" note, ' + "x" * 70_000 + "\n") * 1000
+    (tmp_path / "long.csv").write_text(f'id,text,last\n1,"{note}",end\n2,short,end\n')
+    rows = csv_files.read_csv(spark, str(tmp_path)).selectExpr("id", "crc32(text)", "last")
+    texts = {"1": note.replace('""', '"'), "2": "short"}
+    assert len(note) > 64 << 20
+    assert rows_of(rows) == [(key, zlib.crc32(text.encode()), "end") for key, text in texts.items()]
+
+
+def test_parts_that_fill_a_task_show_their_headers_in_the_pass_that_parses_them(
+    splitting, tmp_path, monkeypatch
+):
+    for name in "abc":
+        (tmp_path / f"{name}.csv").write_text("x,y\n" + f"{name},1\n" * 400)
+    monkeypatch.delattr(csv_files.CsvTable, "_check_headers")
+    assert csv_files.read_csv(splitting, str(tmp_path)).count() == 1200
 
 
 def test_other_spellings_of_missing_and_undeclared_columns_are_options(spark, tmp_path):
@@ -236,6 +262,15 @@ def test_pins_live_in_the_shared_folder_and_a_loop_frees_its_own(spark):
     assert not first_file.exists()
 
 
+def test_a_block_frees_its_own_pins_and_no_others(spark):
+    earlier, result = workspace.pin(spark.range(3)), workspace.RollingPin()
+    with workspace.temporary_pins():
+        inner = workspace.RollingPin().pin(workspace.pin(earlier))
+        inner_file = Path(urlparse(inner.inputFiles()[0]).path)
+        kept = result.pin(inner)
+    assert not inner_file.exists() and earlier.count() == kept.count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -68,6 +68,14 @@ def data_files(spark: SparkSession, path: str) -> Iterator[str]:
             yield entry.getPath().toString()
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """One for a file, and for a folder the number of its entries that are not hidden."""
+    storage, location = locate(spark, path)
+    if storage.getFileStatus(location).isFile():
+        return 1
+    return len(storage.globStatus(locate(spark, f"{escape_glob(path)}/[^_.]*")[1]) or [])
+
+
 def is_inside(spark: SparkSession, file_uri: str, path: str) -> bool:
     """Whether a file, named as ``inputFiles`` names it, is the one at ``path`` or lies below it."""
     storage, location = locate(spark, path)

@@ -5,6 +5,8 @@ fields were quoted. Files that each bring their own header, broken lines that mu
 text that looks like the marker of a missing value each rule that out.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,11 +65,22 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), plain).otherwise(field)
 
 
-def as_field(value: ColumnOrName, null_marker: str) -> Column:
-    """The field that stands for a text: the marker for null, and quoted wherever it must be."""
-    text = as_column(value)
-    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    is_unclear = (F.btrim(text, F.lit(" \t")) == "") | (text == null_marker)
-    for special in ',"\r\n':
-        is_unclear |= text.contains(special)
-    return F.when(text.isNull(), null_marker).when(is_unclear, in_quotes).otherwise(text)
+@cache
+def as_record(texts: str, null_marker: str) -> Column:
+    """The record for the named array of texts: the marker for null, and quotes where needed."""
+
+    def is_unclear(text: Column) -> Column:
+        unclear = F.btrim(text, F.lit(" \t")) == ""
+        for special in ',"\r\n':
+            unclear |= text.contains(special)
+        return unclear
+
+    def as_field(text: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(is_unclear(text) | (text == null_marker), in_quotes).otherwise(text)
+
+    # Most records need no quotes at all, which is much cheaper to test than each of their fields.
+    looks_missing = F.array_contains(texts, "") | F.array_contains(texts, null_marker)
+    needs_care = is_unclear(F.array_join(texts, "")) | looks_missing
+    fields = F.when(needs_care, F.transform(texts, as_field)).otherwise(F.col(texts))
+    return F.array_join(fields, ",", null_marker)

@@ -36,7 +36,8 @@ def profile_columns(tables: Mapping[str, DataFrame], exact: bool = True) -> Data
             slots.append((len(slots), table, column, dtype))
     counts = _exact_counts(stack(cells)) if exact else _estimated_counts(stack(cells))
     names = constant_frame(counts.sparkSession, slots, _NAME_SCHEMA)
-    return names.join(counts, "slot", "left").fillna(0)
+    # There is one row of counts per column at most.
+    return names.join(F.broadcast(counts), "slot", "left").fillna(0)
 
 
 def profile_tables(tables: Mapping[str, DataFrame], exact: bool = True) -> DataFrame:

@@ -9,7 +9,7 @@ from vouchlens.plans.audit.priority import REPORT_QUOTA
 from vouchlens.plans.audit.report import referral_report
 from vouchlens.sources.csv_files import write_summary_csv
 from vouchlens.sources.tables import Source
-from vouchlens.workspace import output_folder
+from vouchlens.workspace import output_folder, pin
 
 DICTIONARY_OUTPUT = "data_dictionary"
 
@@ -40,5 +40,5 @@ def write_dictionary(report: DataFrame, folder: str) -> DataFrame:
         {"column": "string", "description": "string", "data_type": "string"},
     )
     counts = profile_columns({"report": report}).drop("table", "dtype")
-    dictionary = meanings.join(counts, "column")
+    dictionary = pin(meanings.join(counts, "column"))
     return write_summary_csv(dictionary, f"{folder}/{DICTIONARY_OUTPUT}", sort_column="slot")

@@ -21,6 +21,7 @@ def referral_audit_run(
     quota: int = REPORT_QUOTA,
     missing: Sequence[str] = (),
     profile_undeclared: bool = False,
+    max_record_bytes: int | None = None,
 ) -> DataFrame:
     """Audit a folder of seven CSV tables and write the profile, the report and the dictionary.
 
@@ -29,11 +30,13 @@ def referral_audit_run(
     a stop it is enough to run again.
 
     Each file is parsed once. ``missing`` lists further spellings of a missing value, and with
-    ``profile_undeclared`` the profile also covers columns that the audit does not know.
+    ``profile_undeclared`` the profile also covers columns that the audit does not know. Records
+    may have any length, unless ``max_record_bytes`` is set to refuse longer ones.
     """
-    tables = read_csv_folder(spark, input_folder, missing, profile_undeclared)
+    tables = read_csv_folder(spark, input_folder, missing, profile_undeclared, max_record_bytes)
     folder = output_folder(spark, output, "audit")
-    profile_catalog(spark, tables, folder)
+    # The report reads every table again, so here they are worth storing.
+    profile_catalog(spark, tables.opened_together(), folder)
     write_dictionary(referral_report(spark, without_undeclared(tables), folder, quota), folder)
 
     names = (PROFILE_OUTPUT, REPORT_OUTPUT, DICTIONARY_OUTPUT)

@@ -17,10 +17,15 @@ PROFILE_OUTPUT = "profiling_report"
 def profile_catalog(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Type, rows, nulls and exact distinct values of every audit column, written as CSV.
 
-    A table without rows, or whose CSV file is missing, gives one row with no column.
+    A table without rows, or whose CSV file is missing, gives one row with no column. All seven
+    tables are counted in one pass, into which CSV files are parsed without being stored.
     """
-    tables = open_tables(spark, source).opened_together()
-    profile = profile_tables({name: _or_empty(spark, tables, name) for name in sorted(AUDIT_FILES)})
+
+    def profile_of(tables: Tables) -> DataFrame:
+        names = sorted(AUDIT_FILES)
+        return profile_tables({name: _or_empty(spark, tables, name) for name in names})
+
+    profile, _ = open_tables(spark, source).pin_in_one_pass(profile_of)
     path = f"{output_folder(spark, output, 'profile')}/{PROFILE_OUTPUT}"
     return write_summary_csv(profile, path, sort_column="slot")
 

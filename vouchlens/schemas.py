@@ -104,3 +104,8 @@ def quoted(name: str) -> str:
 def ddl(schema: Schema) -> str:
     """A schema in the text form that Spark's readers accept."""
     return ", ".join(f"{quoted(name)} {dtype}" for name, dtype in schema.items())
+
+
+def text_literal(text: str) -> str:
+    """Any text as a constant in SQL. Hex digits leave nothing to be escaped or substituted."""
+    return f"string(X'{text.encode().hex()}')"

@@ -6,20 +6,40 @@ A CSV table is one file or a folder of parts with equal headers. One grammar hol
 * Lines that are blank, hold only spaces and tabs, or repeat the header are no records.
 * A bare empty field is missing, while ``""`` is empty text. A short record lacks its last values.
 * A quote opens a field only at its start. One that is never properly closed is an error.
+* A record may have any length that Spark can hold in a value, which is 2 GiB.
 """
 
 import csv
-from collections.abc import Callable, Collection, Iterable, Sequence
-from itertools import islice
+import io
+from collections.abc import Callable, Collection, Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.filesystem import check_replaceable, data_files, escape_glob, exists, first_line
-from vouchlens.functions.csv_text import BYTE_ORDER_MARK, as_field, raw_fields, unquoted
-from vouchlens.schemas import quoted
-from vouchlens.sources.text_files import LINE_ORDER, lines_as_records, read_records
-from vouchlens.workspace import RollingPin, pin
+from vouchlens.filesystem import (
+    check_replaceable,
+    count_files,
+    data_files,
+    escape_glob,
+    exists,
+    first_line,
+)
+from vouchlens.functions.csv_text import (
+    BYTE_ORDER_MARK,
+    as_record,
+    ends_inside_quotes,
+    raw_fields,
+    unquoted,
+)
+from vouchlens.schemas import quoted, text_literal
+from vouchlens.sources.text_files import (
+    LARGEST_VALUE_BYTES,
+    is_first_in_task,
+    lines_as_records,
+    read_records,
+)
+from vouchlens.workspace import RollingPin, observed, temporary_pins
 
 _DIALECT = {
     "header": True,
@@ -46,79 +66,166 @@ def write_marked_csv(rows: DataFrame, path: str, null_marker: str) -> None:
 
     Spark's own writer cannot be told to quote one value and not the other.
     """
-
-    def line_of(texts: Iterable[Column]) -> Column:
-        fields = F.transform(F.array(*texts), lambda text: as_field(text, null_marker))
-        return F.array_join(fields, ",")
-
     check_replaceable(rows.sparkSession, path)
-    header = line_of(map(F.lit, rows.columns))
-    record = line_of(F.col(quoted(name)).cast("string") for name in rows.columns)
-    # The lower 33 bits count the rows of a task, and each task writes one part. The coalesce merges
-    # nothing; it keeps Catalyst from numbering a table in memory before it is dealt to tasks.
-    starts_part = F.monotonically_increasing_id() % (1 << 33) == 0
-    lines = rows.coalesce(1 << 30).select(F.concat_ws("\n", F.when(starts_part, header), record))
+    texts = ", ".join(f"string({quoted(name)})" for name in rows.columns)
+    header = F.when(is_first_in_task(), _header_of(rows.columns))
+    # Each task writes one part. The coalesce merges nothing; it keeps Catalyst from numbering a
+    # table in memory before it is dealt to tasks.
+    parts = rows.coalesce(1 << 30).selectExpr(f"array({texts}) AS texts")
+    lines = parts.select(F.concat_ws("\n", header, as_record("texts", null_marker)))
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
     if not any(data_files(rows.sparkSession, path)):
         write_csv(rows.limit(0), path)
 
 
-def write_summary_csv(rows: DataFrame, path: str, sort_column: str) -> DataFrame:
-    """Write a summary whose size the schema fixes, such as a profile, as one ordered file.
+def write_summary_csv(summary: DataFrame, path: str, sort_column: str) -> DataFrame:
+    """Write a pinned summary whose size the schema fixes, such as a profile, as one ordered file.
 
-    ``sort_column`` is left out of the file and of the returned rows, which are pinned.
+    ``sort_column`` is left out of the file and of the returned rows.
     """
-    summary = pin(rows)
     write_csv(summary.coalesce(1).sortWithinPartitions(sort_column).drop(sort_column), path)
     return summary.drop(sort_column)
 
 
+def _as_text(names: list[str]) -> list[Column]:
+    return [F.col(quoted(name)) for name in names]
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     null_marker: str = "",
     missing: Collection[str] = (),
-    convert: Conversion = lambda names: [F.col(quoted(name)) for name in names],
+    max_record_bytes: int | None = None,
 ) -> DataFrame:
-    """The CSV table at ``path``, parsed once and pinned, by default with a text column per name.
+    """The :class:`CsvTable` at ``path``, parsed once and pinned, with a text column per name."""
+    return CsvTable(spark, path, null_marker, missing, max_record_bytes).stored()
+
+
+class CsvTable:
+    """The CSV table at ``path``. Raises ``FileNotFoundError`` if there is none.
 
     A field is missing if it is the bare ``null_marker``, or one of ``missing``, quoted or not.
-    Raises ``FileNotFoundError`` if there is no such table, and ``ValueError`` if a part has another
-    header or a quote that does not close.
+    ``max_record_bytes`` is a guard for the tasks' memory, and off by default: two stray quotes far
+    apart make a valid record of all that lies between them. Reading raises ``ValueError`` if a
+    record exceeds it, if a quote does not close, or if a part has another header.
     """
-    if not exists(spark, path):
-        raise FileNotFoundError(f"There is no CSV file at {path}.")
-    first_files = list(islice(data_files(spark, path), 2))
-    if not first_files:
-        return spark.range(0).select(*convert([]))
-    header = first_line(spark, first_files[0]).removeprefix(BYTE_ORDER_MARK)
-    names = _column_names(header)
-    is_header = F.col("record").isin(header, BYTE_ORDER_MARK + header)
 
-    def value_of(field: Column) -> Column:
-        text = F.when(~field.isin("", null_marker), unquoted(field))
-        return F.when(~text.isin(*missing), text) if missing else text
-
-    def parsed(records: DataFrame) -> DataFrame:
-        origin = F.struct("file_path", *LINE_ORDER, "is_cut", is_header.alias("is_header"))
-        # Spelled out per column, this would make a method too large for the JVM to compile.
-        values = F.transform(raw_fields("record"), value_of)
-        return (
-            records.where(F.btrim("record", F.lit(" \t")) != "")
-            .select(origin.alias("_origin"), values.alias("values"))
-            .select("_origin", *(F.get("values", at).alias(name) for at, name in enumerate(names)))
-            .select("_origin", *convert(names))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        null_marker: str = "",
+        missing: Collection[str] = (),
+        max_record_bytes: int | None = None,
+        convert: Conversion = _as_text,
+    ) -> None:
+        if not exists(spark, path):
+            raise FileNotFoundError(f"There is no CSV file at {path}.")
+        self._spark, self._pattern, self._parts = spark, escape_glob(path), count_files(spark, path)
+        self._null_marker, self._missing = null_marker, tuple(missing)
+        self._max_record_bytes, self._convert = max_record_bytes, convert
+        first_part = next(data_files(spark, path), None)
+        self._header = first_part and first_line(spark, first_part).removeprefix(BYTE_ORDER_MARK)
+        self._names = _column_names(self._header) if first_part else []
+        self._is_line_by_line = True
+
+    def stored(self) -> DataFrame:
+        """The rows, parsed now and pinned, for any number of readers."""
+        storage = RollingPin()
+        if self._is_line_by_line:
+            rows, holds = self.tentative()
+            stored = storage.pin(rows) if self._names else rows
+            if holds():
+                return stored
+        self._check_headers()
+        with temporary_pins():
+            records = read_records(self._spark, self._pattern, self._max_record_bytes)
+            return storage.pin(self._rows(self._split(records)))
+
+    def tentative(self) -> tuple[DataFrame, Callable[[], bool]]:
+        """Rows that are parsed as one action reads them, and a test to call after that action.
+
+        The rows take every line for a record, as it mostly is, and check that and the headers in
+        passing. If the test fails, what was computed from them must be done again on
+        :meth:`stored`. It waits for the action, so do not call it without one.
+        """
+        if not self._names:
+            return self._spark.range(0).select(*self._convert([])), lambda: True
+        limit = LARGEST_VALUE_BYTES if self._max_record_bytes is None else self._max_record_bytes
+        observation, checks = Observation(), [_doubtful_lines(limit)]
+        if self._parts > 1:
+            heads_part = F.expr("is_header AND split_start = 0") & is_first_in_task("place")
+            headed = F.collect_set(F.when(heads_part, F.xxhash64("file_path")))
+            checks.append(F.size(headed).alias("headed_parts"))
+
+        def holds() -> bool:
+            seen = observed(observation)
+            if not seen:
+                return False
+            self._is_line_by_line = not seen["doubtful_lines"]
+            # A part that shares its task with an earlier one cannot show its header in passing.
+            if self._is_line_by_line and seen.get("headed_parts", 1) < self._parts:
+                self._check_headers()
+            return self._is_line_by_line
+
+        lines = self._split(lines_as_records(self._spark, self._pattern))
+        return self._rows(lines.observe(observation, *checks)), holds
+
+    def _split(self, records: DataFrame) -> DataFrame:
+        headers = map(text_literal, (self._header, BYTE_ORDER_MARK + self._header))
+        return records.withColumns(
+            {
+                "fields": _fields(self._null_marker),
+                "is_header": F.expr(f"record IN ({', '.join(headers)})"),
+                "is_blank": F.expr(r"btrim(record, ' \t') = ''"),
+                "has_quote": F.expr("""contains(record, '"')"""),
+            }
         )
 
-    # Mostly each line is a record. Only if one proves to end inside quotes are lines put together.
-    storage, pattern = RollingPin(), escape_glob(path)
-    by_line = parsed(lines_as_records(spark, pattern))
-    rows, cut_lines = storage.pin_and_count(by_line, where=F.col("_origin.is_cut"))
-    if cut_lines:
-        rows = storage.pin(parsed(read_records(spark, pattern)))
-    if len(first_files) > 1:
-        _check_headers(rows.select("_origin.*"))
-    return rows.where("NOT _origin.is_header").drop("_origin")
+    def _rows(self, split: DataFrame) -> DataFrame:
+        def value(place: int, name: str) -> str:
+            field = f"get(fields, {place})"
+            is_given = f"(has_quote OR {field} NOT IN ('', {text_literal(self._null_marker)}))"
+            if self._missing:
+                is_given += f" AND {field} NOT IN ({', '.join(map(text_literal, self._missing))})"
+            return f"if({is_given}, {field}, NULL) AS {quoted(name)}"
+
+        texts = (value(place, name) for place, name in enumerate(self._names))
+        records = split.where("NOT is_header AND NOT is_blank")
+        return records.selectExpr(*texts).select(*self._convert(self._names))
+
+    def _check_headers(self) -> None:
+        if self._parts == 1:
+            return
+        lines = self._split(lines_as_records(self._spark, self._pattern))
+        starts = lines.where("split_start = 0 AND NOT is_blank").groupBy("file_path")
+        judged = starts.agg(F.min_by("is_header", "place").alias("is_right"))
+        if odd := judged.where("NOT is_right").first():
+            raise ValueError(f"This part has another header: {odd.file_path}")
+
+
+@cache
+def _doubtful_lines(max_record_bytes: int) -> Column:
+    too_long = F.octet_length("record") > max_record_bytes
+    return F.count_if(ends_inside_quotes("record") | too_long).alias("doubtful_lines")
+
+
+@cache
+def _fields(null_marker: str) -> Column:
+    """A record's fields. Where it has quotes they are taken off, once bare markers are null."""
+
+    def value_of(field: Column) -> Column:
+        return F.when(~field.isin("", null_marker), unquoted(field))
+
+    values = F.transform(raw_fields("record"), value_of)
+    return F.when(F.col("record").contains('"'), values).otherwise(F.split("record", ","))
+
+
+def _header_of(names: Sequence[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line).writerow(names)
+    return line.getvalue().removesuffix("\r\n")
 
 
 def _column_names(header: str) -> list[str]:
@@ -133,10 +240,3 @@ def _column_names(header: str) -> list[str]:
         name if taken.index(name.lower()) == index + 2 else f"_unnamed_{index}"
         for index, name in enumerate(names)
     ]
-
-
-def _check_headers(origins: DataFrame) -> None:
-    starts = origins.where("split_start = 0").groupBy("file_path")
-    odd = starts.agg(F.min_by("is_header", "place").alias("is_right")).where("NOT is_right").first()
-    if odd:
-        raise ValueError(f"This part has another header: {odd.file_path}")

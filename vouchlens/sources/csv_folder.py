@@ -1,7 +1,9 @@
 """The audit's input folder: seven headered CSV tables in which ``null`` marks a missing value."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,9 @@ from vouchlens.filesystem import exists
 from vouchlens.functions.parsing import parse_flag, parse_integer, parse_loose_timestamp
 from vouchlens.operators.frames import conformed_columns, empty_frame
 from vouchlens.schemas import AUDIT_FILES, TABLE_SCHEMAS, Schema
-from vouchlens.sources.csv_files import read_csv, write_marked_csv
+from vouchlens.sources.csv_files import CsvTable, write_marked_csv
 from vouchlens.sources.tables import Tables
+from vouchlens.workspace import RollingPin
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +36,11 @@ _ALIASES = {"is_reward_granted": ["reward_granted"]}
 
 
 def read_csv_folder(
-    spark: SparkSession, folder: str, missing: Collection[str] = (), undeclared: bool = False
+    spark: SparkSession,
+    folder: str,
+    missing: Collection[str] = (),
+    undeclared: bool = False,
+    max_record_bytes: int | None = None,
 ) -> Tables:
     """The seven tables with their declared schemas, each parsed once, when a job first asks for it.
 
@@ -43,10 +50,68 @@ def read_csv_folder(
 
     ``missing`` lists further spellings of a missing value, which count even in quotes. With
     ``undeclared``, columns that no schema knows follow as text, so that they can be profiled.
+    Records of any length are read, unless ``max_record_bytes`` is set to refuse longer ones.
     """
     if not exists(spark, folder):
         raise FileNotFoundError(f"There is no input folder {folder}.")
-    return Tables(lambda table: read_csv_table(spark, folder, table, missing, undeclared))
+
+    def find(table: str) -> CsvTable | None:
+        if table not in AUDIT_FILES:
+            raise ValueError(f"A CSV folder holds only the seven audit tables, not {table}.")
+
+        def typed(names: list[str]) -> list[Column]:
+            return _typed_columns(table, tuple(names), undeclared)
+
+        path = f"{folder}/{AUDIT_FILES[table]}"
+        try:
+            return CsvTable(spark, path, NULL_MARKER, missing, max_record_bytes, typed)
+        except FileNotFoundError:
+            if table == "user_referrals":
+                raise FileNotFoundError(f"The audit needs the referrals file {path}.") from None
+            logger.warning("%s is missing; %s is treated as a table without rows.", path, table)
+            return None
+
+    return _CsvFolder(spark, find)
+
+
+class _CsvFolder(Tables):
+    """Tables that are parsed into stored copies, except by a job that reads them in one pass."""
+
+    def __init__(self, spark: SparkSession, find: Callable[[str], CsvTable | None]) -> None:
+        super().__init__(self._store)
+        self._spark, self._find, self._stored = spark, cache(find), set()
+
+    def pin_in_one_pass(self, build: Callable[[Tables], DataFrame]) -> tuple[DataFrame, int]:
+        storage = RollingPin()
+        while True:
+            passing, tests = self._tentative()
+            result = storage.pin_and_count(build(passing))
+            misread = [name for name, holds in tests.items() if not holds()]
+            if not misread:
+                return result
+            self._stored.update(misread)
+
+    def _tentative(self) -> tuple[Tables, dict[str, Callable[[], bool]]]:
+        """The tables for one pass, and the tests of those that have since been asked for."""
+        tests = {}
+
+        def prepare(name: str) -> tuple[DataFrame, Callable[[], bool]]:
+            if name in self._stored or not self._find(name):
+                return self[name], lambda: True
+            return self._find(name).tentative()
+
+        def hand_out(name: str) -> DataFrame:
+            rows, tests[name] = prepared[name].result() if name in prepared else prepare(name)
+            return rows
+
+        with ThreadPoolExecutor() as pool:
+            prepared = {name: pool.submit(prepare, name) for name in AUDIT_FILES}
+        return Tables(hand_out), tests
+
+    def _store(self, name: str) -> DataFrame:
+        table = self._find(name)
+        self._stored.add(name)
+        return table.stored() if table else empty_frame(self._spark, TABLE_SCHEMAS[name])
 
 
 def without_undeclared(tables: Tables) -> Tables:
@@ -54,17 +119,18 @@ def without_undeclared(tables: Tables) -> Tables:
     return Tables(lambda table: tables[table].select(*_declared(table, tables[table].columns)))
 
 
-def read_csv_table(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    missing: Collection[str] = (),
-    undeclared: bool = False,
-) -> DataFrame:
+def read_csv_table(spark: SparkSession, folder: str, table: str, **options: object) -> DataFrame:
     """One table of the folder, read as :func:`read_csv_folder` describes."""
-    if table not in AUDIT_FILES:
-        raise ValueError(f"A CSV folder holds only the seven audit tables, not {table}.")
-    path = f"{folder}/{AUDIT_FILES[table]}"
+    return read_csv_folder(spark, folder, **options)[table]
+
+
+def write_csv_table(rows: DataFrame, folder: str, table: str) -> None:
+    """Replace one table of the folder, in the form that :func:`read_csv_table` reads."""
+    write_marked_csv(rows, f"{folder}/{AUDIT_FILES[table]}", NULL_MARKER)
+
+
+@cache
+def _typed_columns(table: str, names: tuple[str, ...], undeclared: bool) -> list[Column]:
     parsers = {
         "bigint": _parse_id,
         "int": lambda text: text.try_cast("double").try_cast("int"),
@@ -72,24 +138,9 @@ def read_csv_table(
         "date": parse_loose_timestamp,
         "timestamp_ntz": parse_loose_timestamp,
     }
-
-    def typed(names: list[str]) -> list[Column]:
-        schema = _declared(table, names)
-        others = {name: "string" for name in names if undeclared and name.lower() not in schema}
-        return conformed_columns(names, {**schema, **others}, _ALIASES, parsers)
-
-    try:
-        return read_csv(spark, path, NULL_MARKER, missing, typed)
-    except FileNotFoundError:
-        if table == "user_referrals":
-            raise FileNotFoundError(f"The audit needs the referrals file {path}.") from None
-        logger.warning("%s is missing; %s is treated as a table without rows.", path, table)
-        return empty_frame(spark, TABLE_SCHEMAS[table])
-
-
-def write_csv_table(rows: DataFrame, folder: str, table: str) -> None:
-    """Replace one table of the folder, in the form that :func:`read_csv_table` reads."""
-    write_marked_csv(rows, f"{folder}/{AUDIT_FILES[table]}", NULL_MARKER)
+    schema = _declared(table, names)
+    others = {name: "string" for name in names if undeclared and name.lower() not in schema}
+    return conformed_columns(names, {**schema, **others}, _ALIASES, parsers)
 
 
 def _declared(table: str, delivered: Collection[str]) -> Schema:

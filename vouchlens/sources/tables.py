@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from vouchlens.filesystem import escape_glob
 from vouchlens.operators.frames import empty_frame
 from vouchlens.schemas import AUDIT_FILES, TABLE_SCHEMAS, ddl
+from vouchlens.workspace import pin_and_count
 
 
 class Tables:
@@ -45,6 +46,13 @@ class Tables:
                 pool.submit(self._open_table, name)
         return self
 
+    def pin_in_one_pass(self, build: Callable[["Tables"], DataFrame]) -> tuple[DataFrame, int]:
+        """Pin and count what ``build`` makes of the tables, reading each one that it asks for once.
+
+        A table that must be parsed first is then parsed in that same pass, with no stored copy.
+        """
+        return pin_and_count(build(self))
+
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables with some of them exchanged, and so without a stale ``joined``."""
         return Tables(lambda name: frames[name] if name in frames else self[name], self.scope)

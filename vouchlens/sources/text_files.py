@@ -9,8 +9,8 @@ from vouchlens.workspace import pin
 
 # A file's lines are ordered by where their split starts and by their place in it.
 LINE_ORDER = ("split_start", "place")
-# A quote that stays open for longer than this is taken for a mistake, and fails the read.
-_LONGEST_RECORD_BYTES = 64 << 20
+# Spark keeps a text in one Java array.
+LARGEST_VALUE_BYTES = 2**31 - 16
 
 
 def read_lines(spark: SparkSession, pattern: str, line_end: str | None = None) -> DataFrame:
@@ -24,67 +24,89 @@ def read_lines(spark: SparkSession, pattern: str, line_end: str | None = None) -
     )
 
 
+def is_first_in_task(place: str = "monotonically_increasing_id()") -> Column:
+    """Whether a row is the first of its task. The lower 33 bits of a place count a task's rows."""
+    return F.expr(f"{place} % {1 << 33} = 0")
+
+
 def lines_as_records(spark: SparkSession, pattern: str) -> DataFrame:
-    """What :func:`read_records` gives, without a shuffle, provided that no line ``is_cut``."""
-    return read_lines(spark, pattern, line_end="\n").select(
-        "file_path", *LINE_ORDER, _record(F.col("line_text")), _is_cut().alias("is_cut")
-    )
+    """Each line as a CSV ``record``, which it is unless some line ends inside quotes."""
+    return _as_records(read_lines(spark, pattern, line_end="\n"))
+
 
+def read_records(
+    spark: SparkSession, pattern: str, max_record_bytes: int | None = None
+) -> DataFrame:
+    """Each CSV ``record`` as text, whatever its length and however many lines it runs over.
 
-def read_records(spark: SparkSession, pattern: str) -> DataFrame:
-    """Each CSV ``record`` as text, with its ``file_path`` and its first line's :data:`LINE_ORDER`.
+    A quoted field may hold line breaks, so a line begins a record only if it starts outside
+    quotes. The files are read once. Finding those lines shuffles no text, and the lines that are
+    whole records stay where they are, unless the others are too many to list in a broadcast.
 
-    A quoted field may run over line breaks, so a line begins a record only if it starts outside
-    quotes. Each line keeps that state, flips it, or sets it whatever it was. The state therefore
-    follows from the last line that set it and the number of flips since, both running measures.
-    Raises ``ValueError``, before any lines are gathered, if a quote does not close properly.
+    Raises ``ValueError``, before any lines are gathered, if a quote does not close properly or a
+    record has more than ``max_record_bytes``, its last line end not counted.
     """
-    from_inside = ends_inside_quotes(F.concat(F.lit('"'), "line_text"))
-    lines = (
-        read_lines(spark, pattern, line_end="\n")
-        .withColumns({"from_outside": _is_cut(), "from_inside": from_inside})
-        .withColumn("flip", F.expr("int(from_outside AND NOT from_inside)"))
+    lines = pin(read_lines(spark, pattern, line_end="\n").drop("file_name"))
+    limit = LARGEST_VALUE_BYTES if max_record_bytes is None else max_record_bytes
+    is_whole = F.expr("starts_outside AND NOT from_outside") & (F.col("bytes") <= limit)
+    others = pin(_placed_in_records(lines).where(~is_whole))
+    _check_records(others.groupBy("file_path", "record_no"), limit)
+
+    texts = lines.select(*LINE_ORDER, "line_text")
+    own_lines = F.sort_array(F.collect_list(F.struct(*texts.columns)))["line_text"]
+    gathered = (
+        texts.join(others.select("place", "file_path", "record_no"), "place")
+        .groupBy("file_path", "record_no")
+        .agg(F.array_join(own_lines, "\n").alias("line_text"))
     )
+    whole = texts.join(others.select("place"), "place", "left_anti")
+    return _as_records(whole.select("line_text").unionByName(gathered.select("line_text")))
+
+
+def _placed_in_records(lines: DataFrame) -> DataFrame:
+    """Without its text, each line's number, its record's, and whether it starts outside quotes.
+
+    Each line keeps that state, flips it, or sets it whatever it was. The state therefore follows
+    from the last line that set it and the number of flips since, both running measures.
+    """
+    described = lines.select(
+        "file_path",
+        *LINE_ORDER,
+        F.octet_length("line_text").alias("bytes"),
+        F.col("line_text").endswith("\r").alias("has_return"),
+        ends_inside_quotes("line_text").alias("from_outside"),
+        ends_inside_quotes(F.concat(F.lit('"'), "line_text")).alias("from_inside"),
+        closes_quote_badly("line_text").alias("closes_badly"),
+    ).withColumn("flip", F.expr("int(from_outside AND NOT from_inside)"))
     setting = F.expr("if(from_outside = from_inside, int(from_outside) - flips, NULL)")
     starts_outside = F.expr("(coalesce(last_set, 0) + flips - flip) % 2 = 0")
     numbered = with_running(
-        lines,
+        pin(described),
         ["file_path"],
         LINE_ORDER,
         {"flips": Total("flip"), "line_no": Total(F.lit(1))},
         {"last_set": Previous(setting)},
         {"record_no": Total(starts_outside.cast("int"))},
     )
-    placed = pin(numbered.withColumn("starts_outside", starts_outside))
-    is_whole = F.expr("starts_outside AND NOT from_outside")
-    spread = placed.where(~is_whole).groupBy("file_path", "record_no")
-    _check_quotes(spread)
-    own_lines = F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "line_text"))).alias("own")
-    gathered = spread.agg(own_lines).select(
-        "file_path",
-        *(F.col("own")[0][name].alias(name) for name in LINE_ORDER),
-        _record(F.array_join("own.line_text", "\n")),
-    )
-    whole = placed.where(is_whole).select("file_path", *LINE_ORDER, _record(F.col("line_text")))
-    return whole.unionByName(gathered).withColumn("is_cut", F.lit(False))
+    return numbered.withColumn("starts_outside", starts_outside)
 
 
-def _check_quotes(records: GroupedData) -> None:
-    stays_open = F.expr("max_by(if(starts_outside, from_outside, from_inside), line_no)")
-    closes_badly = F.bool_or(~F.col("starts_outside") & closes_quote_badly("line_text"))
-    runs_on = F.sum(F.octet_length("line_text") + 1) > _LONGEST_RECORD_BYTES
+def _check_records(records: GroupedData, limit: int) -> None:
+    stays_open = "max_by(if(starts_outside, from_outside, from_inside), line_no)"
     judged = records.agg(
-        F.min("line_no").alias("line_no"), (stays_open | closes_badly | runs_on).alias("is_broken")
+        F.expr("min(line_no) AS line_no"),
+        F.expr(f"{stays_open} OR any(closes_badly AND NOT starts_outside) AS is_unclosed"),
+        F.expr("sum(bytes + 1) - 1 - int(max_by(has_return, line_no)) AS bytes"),
     )
-    broken = judged.where("is_broken").orderBy("file_path", "line_no").first()
-    if broken:
-        raise ValueError(f"A quote in line {broken.line_no} of {broken.file_path} does not close.")
-
-
-def _is_cut() -> Column:
-    return ends_inside_quotes("line_text")
-
-
-def _record(text: Column) -> Column:
-    shortened = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
-    return shortened.otherwise(text).alias("record")
+    refused = judged.where(F.col("is_unclosed") | (F.col("bytes") > limit))
+    if record := refused.orderBy("file_path", "line_no").first():
+        place = f"line {record.line_no} of {record.file_path}"
+        if record.is_unclosed:
+            raise ValueError(f"A quote in {place} does not close.")
+        bound = "Spark can hold" if limit == LARGEST_VALUE_BYTES else "max_record_bytes allows"
+        raise ValueError(f"The record in {place} has {record.bytes} bytes, and {bound} {limit}.")
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    record = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    return lines.withColumn("record", F.expr(record))

@@ -58,6 +58,11 @@ def pin_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFra
     return pin(counted), observation.get["rows"]
 
 
+def observed(observation: Observation) -> dict[str, object]:
+    """What a finished action measured; nothing if Spark found that it could skip those rows."""
+    return observation.get if observation._jo.getRow().length() else {}
+
+
 @contextmanager
 def temporary_pins() -> Iterator[None]:
     """Remove the tables that this thread pins inside the block as soon as it ends.
