@@ -16,8 +16,10 @@ from tests.support import (
 from vouchlens.plans import audit, steps
 from vouchlens.plans.audit import run
 from vouchlens.plans.audit.layout import REPORT_SCHEMA
-from vouchlens.schemas import AUDIT_FILES
+from vouchlens.plans.quality import profile_catalog
+from vouchlens.schemas import AUDIT_FILES, TABLE_SCHEMAS
 from vouchlens.sources import text_files
+from vouchlens.sources.csv_files import CsvTable
 from vouchlens.sources.csv_folder import read_csv_folder, write_csv_table
 from vouchlens.sources.tables import open_tables
 from vouchlens.specs import expand
@@ -92,20 +94,76 @@ def test_recorded_grant_times_and_days_are_used_when_an_export_has_them(spark, t
     assert (row["referral_source_category"], row["referral_status"]) == ("Unknown", "Unknown")
 
 
-def test_a_run_opens_each_file_once(spark, sample, tmp_path, monkeypatch):
+@pytest.fixture(scope="module")
+def sample_csv(spark, sample, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("sample_csv"))
     for table in AUDIT_FILES:
-        write_csv_table(open_tables(spark, sample)[table], str(tmp_path), table)
-    scans, read_lines = [], text_files.read_lines
+        write_csv_table(open_tables(spark, sample)[table], folder, table)
+    return folder
+
+
+@pytest.fixture
+def scans(monkeypatch):
+    """The names of the text files that are opened, once for each time."""
+    names, read_lines = [], text_files.read_lines
 
     def recorded(session, pattern, **options):
-        scans.append(pattern.rpartition("/")[2])
+        names.append(pattern.rpartition("/")[2])
         return read_lines(session, pattern, **options)
 
     monkeypatch.setattr(text_files, "read_lines", recorded)
-    audit.referral_audit_run(spark, str(tmp_path))
+    return names
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The columns of each CSV table of which a copy is stored."""
+    copies, store = [], CsvTable.stored
+
+    def recorded(table):
+        rows = store(table)
+        copies.append(rows.columns)
+        return rows
+
+    monkeypatch.setattr(CsvTable, "stored", recorded)
+    return copies
+
+
+@pytest.mark.parametrize(
+    ("job", "read_twice"), [(profile_catalog, []), (audit.referral_report, ["user_referrals"])]
+)
+def test_each_file_is_parsed_once_and_stored_only_for_a_second_reader(
+    spark, sample, sample_csv, scans, stored, job, read_twice
+):
+    assert_meets_specification(job(spark, read_csv_folder(spark, sample_csv)), job.__name__, sample)
+    assert sorted(scans) == sorted(AUDIT_FILES.values())
+    assert stored == [list(TABLE_SCHEMAS[table]) for table in read_twice]
+
+
+def test_a_pass_that_meets_a_line_break_in_a_field_is_done_again_for_that_table(
+    spark, tmp_path, stored
+):
+    (tmp_path / "user_referrals.csv").write_text("referral_id\nr1\nr2")
+    (tmp_path / "user_logs.csv").write_text('id,name\n1,"two\n2,lines"\n3,plain')
+    profile = profile_catalog(spark, read_csv_folder(spark, str(tmp_path)))
+    counts = profile.where("column IN ('name', 'referral_id')").select("num_rows", "distinct_count")
+    assert rows_of(counts) == [(2, 2), (2, 2)] and stored == [list(TABLE_SCHEMAS["user_logs"])]
+
+
+def test_a_broken_lookup_fails_the_report_before_anything_is_written(spark, tmp_path):
+    (tmp_path / "user_referrals.csv").write_text("referral_id,referrer_id\nr1,u1")
+    # Deliberately corrupted: the quote never closes.
+    (tmp_path / "user_logs.csv").write_text('id,user_id,name\n1,u1,"cut')
+    with pytest.raises(ValueError, match="line 2 of .*user_logs.csv"):
+        audit.referral_report(spark, read_csv_folder(spark, str(tmp_path)), tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_run_opens_each_file_once(spark, sample_csv, scans):
+    audit.referral_audit_run(spark, sample_csv)
     assert sorted(name for name in scans if name.endswith(".csv")) == sorted(AUDIT_FILES.values())
     # Whatever uses a table afterwards reads its typed copy.
-    plan = plan_of(read_csv_folder(spark, str(tmp_path))["user_referrals"])
+    plan = plan_of(read_csv_folder(spark, sample_csv)["user_referrals"])
     assert "FileScan parquet" in plan and "FileScan text" not in plan
 
 
@@ -130,6 +188,41 @@ def test_one_version_of_an_id_is_numbered_and_rows_without_an_id_are_reported(
     assert "1 referral rows have no id" in caplog.text
 
 
+def test_a_stacked_export_counts_versions_and_marks_the_rows_of_the_report(spark, tmp_path):
+    rows = [
+        "pending,2025-01-01,1,null",
+        "pending,2025-01-09,2,7",
+        "updated,2025-01-05,2,8",
+        "updated,2025-01-05,2,9",
+        "updated,2025-01-05,2,9",
+        "copied,2025-01-03,2,null",
+        "copied,2025-01-03,2,null",
+    ]
+    header = "referral_id,referral_at,user_referral_status_id,update_id"
+    (tmp_path / "user_referrals.csv").write_text("\n".join([header, *rows]))
+    (tmp_path / "user_referral_statuses.csv").write_text("id,description\n1,Menunggu\n2,Berhasil")
+    audited = audit.stacked_exports_audit(spark, str(tmp_path), quota=2)
+    assert rows_of(audited.select("referral_id", "update_id", "versions", "in_report")) == [
+        ("copied", None, 1, False),
+        ("pending", None, 2, True),
+        ("updated", 9, 2, True),
+    ]
+
+
+def test_in_an_extended_export_even_a_quoted_spelling_of_missing_is_missing(spark, tmp_path):
+    rows = ['quoted,"NA",1', "bare,N/A,1", 'padded," NA",1']
+    header = "referral_id,transaction_id,referral_reward_id,user_referral_status_id"
+    (tmp_path / "user_referrals.csv").write_text("\n".join([header, *(f"{row},2" for row in rows)]))
+    (tmp_path / "user_referral_statuses.csv").write_text("id,description\n2,Berhasil")
+    (tmp_path / "referral_rewards.csv").write_text("id,reward_value\n1,7 days")
+    audited = audit.audit_extended_export(spark, str(tmp_path))
+    assert rows_of(audited.select("referral_id", "transaction_id", "business_logic_reason")) == [
+        ("bare", None, "invalid_cond_2_reward_positive_no_transaction"),
+        ("padded", " NA", "unknown_invalid_or_unmatched_rules"),
+        ("quoted", None, "invalid_cond_2_reward_positive_no_transaction"),
+    ]
+
+
 def test_the_latest_payment_and_then_the_latest_referral_is_the_row_that_stays(spark):
     versions = [
         ("paid", "wins", 1, "late"),

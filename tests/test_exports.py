@@ -60,3 +60,22 @@ def test_drops_are_audited_apart_and_unusable_ones_are_listed(spark, tmp_path):
     assert len(read_csv_records(tmp_path / "reports" / "drop_id=2")) == 1
     assert rows_of(spark.read.parquet(str(tmp_path / "drops_without_referrals"))) == [(3,), (4,)]
     assert spark.read.parquet(str(tmp_path / "quarantine")).first()["outcome"] == "bad_header"
+
+
+def test_a_file_profile_gives_each_column_the_narrowest_type_of_its_values(spark):
+    lines = [
+        "id,amount,is_deleted,seen,name,unused",
+        '1,2,TRUE,2025-01-31,7,"NA"',
+        "2.0,2.5,false,2025-01-31T10:00:00Z,seven,",
+        '"NA",2,N/A,null,7,NULL',
+    ]
+    profile = exports.profile_export_files(spark, delivered(spark, {(1, "user_logs.csv"): lines}))
+    shown = profile.select("column", "expected", "dtype", "null_count", "distinct_count")
+    assert rows_of(shown) == [
+        ("amount", False, "double", 0, 2),
+        ("id", True, "bigint", 1, 2),
+        ("is_deleted", True, "boolean", 1, 2),
+        ("name", True, "string", 0, 2),
+        ("seen", False, "timestamp_ntz", 1, 2),
+        ("unused", False, None, 3, 0),
+    ]

@@ -14,9 +14,9 @@ from vouchlens.plans.audit.priority import (
     select_for_report,
     with_tier,
 )
-from vouchlens.plans.audit.report import NUMBER, REPORT_OUTPUT, present, referral_details
+from vouchlens.plans.audit.report import REPORT_OUTPUT, present, referral_details
 from vouchlens.plans.audit.verdicts import classified_referrals
-from vouchlens.plans.audit.versions import with_one_version
+from vouchlens.plans.audit.versions import numbered_with_one_version
 from vouchlens.sources.csv_files import write_csv
 from vouchlens.sources.csv_folder import read_csv_folder
 from vouchlens.sources.parquet import replace_table
@@ -32,8 +32,9 @@ def stacked_exports_audit(
     kept, the number of differing ``versions``, and whether the referral is ``in_report``.
     """
     folder = output_folder(spark, output, "stacked")
-    tables = with_one_version(read_csv_folder(spark, input_folder).opened_together(), folder)
-    classified = with_tier(classified_referrals(tables, NUMBER, LEAD))
+    delivered = read_csv_folder(spark, input_folder).opened_together()
+    tables, number = numbered_with_one_version(delivered, folder)
+    classified = with_tier(classified_referrals(tables, number, LEAD))
     defaults = {"update_id": F.lit(None).cast("bigint"), "versions": F.lit(1).cast("bigint")}
     absent = {name: value for name, value in defaults.items() if name not in classified.columns}
     ranked = pin(classified.withColumns(absent))

@@ -23,6 +23,7 @@ from vouchlens.workspace import output_folder, pin
 
 # The number of rows that the program asks for in a report.
 REPORT_QUOTA = 46
+PRIORITY_COLUMNS = ("tier", "transaction_at", "referral_at", "referral_id")
 
 
 def tiered_quota(spark: SparkSession, source: Source, percent: float = 80) -> DataFrame:
@@ -96,13 +97,17 @@ def with_tier(classified: DataFrame) -> DataFrame:
     return classified.withColumn("tier", tier)
 
 
-def priority_order() -> list[Column]:
-    """By tier, then newest payment (in tiers 1 and 2), newest referral and id, on UTC times."""
+def priority_order(prefix: str = "") -> list[Column]:
+    """By tier, then newest payment (in tiers 1 and 2), newest referral and id, on UTC times.
+
+    These are the :data:`PRIORITY_COLUMNS`, which may stand under a ``prefix``.
+    """
+    tier, paid_at, referred_at, referral_id = (F.col(prefix + name) for name in PRIORITY_COLUMNS)
     return [
-        F.asc("tier"),
-        F.desc_nulls_last(F.when(F.col("tier") < 3, F.col("transaction_at"))),
-        F.desc_nulls_last("referral_at"),
-        F.asc("referral_id"),
+        tier.asc(),
+        F.when(tier < 3, paid_at).desc_nulls_last(),
+        referred_at.desc_nulls_last(),
+        referral_id.asc(),
     ]
 
 

@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchlens.operators.ordered import number_rows
 from vouchlens.plans.audit.enrichment import with_descriptive_columns
 from vouchlens.plans.audit.layout import FILL_VALUES, REPORT_SCHEMA
 from vouchlens.plans.audit.local_times import with_local_times
 from vouchlens.plans.audit.lookups import LEAD, Lookup
 from vouchlens.plans.audit.priority import (
+    PRIORITY_COLUMNS,
     REPORT_QUOTA,
     priority_order,
     select_for_report,
     with_tier,
 )
 from vouchlens.plans.audit.verdicts import classified_referrals, fully_valid_referrals
-from vouchlens.plans.audit.versions import with_one_version
+from vouchlens.plans.audit.versions import NUMBER, numbered_with_one_version
 from vouchlens.sources.csv_files import write_csv
 from vouchlens.sources.parquet import replace_table
 from vouchlens.sources.tables import Source, Tables, open_tables
-from vouchlens.workspace import output_folder, pin, pin_and_count
+from vouchlens.workspace import output_folder, pin
 
 REPORT_OUTPUT = "final_output"
 
@@ -27,8 +27,8 @@ REPORT_OUTPUT = "final_output"
 def referral_details(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Every referral numbered, cleaned, classified and in local time, written as a table."""
     folder = output_folder(spark, output, "details")
-    tables = with_one_version(open_tables(spark, source).opened_together(), folder)
-    details = present(classified_referrals(tables, NUMBER, LEAD))
+    tables, number = numbered_with_one_version(open_tables(spark, source).opened_together(), folder)
+    details = present(classified_referrals(tables, number, LEAD))
     return replace_table(details, f"{folder}/referral_details")
 
 
@@ -39,51 +39,50 @@ def referral_report(
 
     The report has ``max(tier 1 rows, min(quota, referrals))`` rows, and its files list them in
     priority order. Rows are numbered before they are selected, so their numbers have gaps.
-    Where rows of one id differ, :func:`with_one_version` chooses among them first.
+    Where rows of one id differ, the one with the best verdict is chosen first.
+
+    Only the referrals are read twice. From a CSV folder, the lookups are therefore parsed straight
+    into the joins, and only in the columns that the report needs.
     """
     folder = output_folder(spark, output, "report")
-    tables = with_one_version(open_tables(spark, source).opened_together(), folder)
-    return write_report(tables, f"{folder}/{REPORT_OUTPUT}", quota)
+    tables, number = numbered_with_one_version(open_tables(spark, source), folder)
+    return write_report(tables, f"{folder}/{REPORT_OUTPUT}", quota, number)
 
 
-def write_report(tables: Tables, path: str, quota: int) -> DataFrame:
+def write_report(tables: Tables, path: str, quota: int, number: Lookup = NUMBER) -> DataFrame:
     """Write and return the report, with a quota and a folder for each scope of ``tables``.
 
     Rows are cleaned and localized only once selected, so that work is not spent on the others.
     """
-    selected = _selected_referrals(tables, quota)
-    in_order = selected.orderBy(*tables.scope, *priority_order())
-    write_csv(present(in_order, *tables.scope), path, partition_by=tables.scope)
-    return present(selected, *tables.scope)
-
+    lines = _report_lines(tables, quota, number)
+    in_order = lines.orderBy(*tables.scope, *priority_order("priority."))
+    write_csv(in_order.drop("priority"), path, partition_by=tables.scope)
+    return lines.drop("priority")
 
-def referral_numbers(tables: Tables) -> DataFrame:
-    """Each referral's ``referral_details_id``: oldest first by UTC time, undated referrals last.
 
-    Only ids and times are sorted for this, not whole rows.
-    """
-    order = [F.asc_nulls_last("referral_at"), "referral_id"]
-    times = tables.referral_columns("referral_at")
-    return number_rows(times, order, "referral_details_id", tables.scope).drop("referral_at")
+def present(numbered: DataFrame, *leading_columns: str) -> DataFrame:
+    """Put classified referrals in the report's layout: cleaned, local and with gaps filled."""
+    local = with_local_times(with_descriptive_columns(numbered))
+    return local.selectExpr(*leading_columns, *REPORT_SCHEMA).fillna(FILL_VALUES)
 
 
-NUMBER = Lookup("user_referrals", "referral_id", referral_numbers)
+def _report_lines(tables: Tables, quota: int, number: Lookup) -> DataFrame:
+    """The report's rows, pinned, each with the ``priority`` that orders it."""
 
+    def lines(selected: DataFrame) -> DataFrame:
+        ranked = selected.withColumn("priority", F.struct(*PRIORITY_COLUMNS))
+        return present(ranked, *tables.scope, "priority")
 
-def present(numbered: DataFrame, *leading_columns: str) -> DataFrame:
-    """Put classified referrals in the report's layout: cleaned, local and with gaps filled."""
-    local = with_local_times(with_descriptive_columns(numbered))
-    return local.select(*leading_columns, *REPORT_SCHEMA).fillna(FILL_VALUES)
+    def first_tier(passing: Tables) -> DataFrame:
+        return lines(with_tier(fully_valid_referrals(passing, number, LEAD)))
 
+    def all_tiers(passing: Tables) -> DataFrame:
+        return with_tier(classified_referrals(passing, number, LEAD))
 
-def _selected_referrals(tables: Tables, quota: int) -> DataFrame:
-    """The report's referrals with their tiers and numbers, pinned and still in UTC."""
-    numbers, key = referral_numbers(tables), [*tables.scope, "referral_id"]
+    # In all but a tiny program tier 1 fills the quota alone, and it is much cheaper to find.
     if not tables.scope:
-        # In all but a tiny program tier 1 fills the quota alone, and it is much cheaper to find.
-        first_tier = with_tier(fully_valid_referrals(tables, LEAD))
-        selected, size = pin_and_count(first_tier.join(numbers, key))
+        selected, size = tables.pin_in_one_pass(first_tier)
         if size >= quota:
             return selected
-    ranked = pin(with_tier(classified_referrals(tables, LEAD)))
-    return pin(select_for_report(ranked, quota, tables.scope).join(numbers, key))
+    ranked, _ = tables.pin_in_one_pass(all_tiers)
+    return pin(lines(select_for_report(ranked, quota, tables.scope)))

@@ -65,8 +65,10 @@ def fully_valid_referrals(tables: Tables, *more_lookups: Lookup) -> DataFrame:
     Filtering on the rule's tests instead of its reason lets each test run before the next join.
     """
     could_pass = "referral_reward_id IS NOT NULL AND transaction_id IS NOT NULL"
-    classified = classified_referrals(tables.referrals_where(could_pass), *more_lookups)
-    return classified.where(all_of(reward_tests().values()))
+    joined = referrals_with(tables.referrals_where(could_pass), *RULE_LOOKUPS, *more_lookups)
+    return joined.where(all_of(reward_tests().values())).withColumns(
+        {"business_logic_reason": F.lit(FULLY_VALID), "is_business_logic_valid": F.lit(True)}
+    )
 
 
 def with_verdict(enriched: DataFrame) -> DataFrame:

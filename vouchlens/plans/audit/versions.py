@@ -1,6 +1,7 @@
-"""Choosing one row for each referral where an export holds several that differ."""
+"""Numbering referrals, and choosing one row for each where an export holds several that differ."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from vouchlens.filesystem import exists
 from vouchlens.operators.joins import lookup_join
 from vouchlens.operators.latest import latest_per_key
-from vouchlens.plans.audit.lookups import RULE_LOOKUPS, tables_for_batch, versions_with
+from vouchlens.operators.ordered import number_rows
+from vouchlens.plans.audit.lookups import RULE_LOOKUPS, Lookup, tables_for_batch, versions_with
 from vouchlens.plans.audit.priority import with_tier
 from vouchlens.plans.audit.verdicts import with_verdict
 from vouchlens.schemas import quoted
@@ -21,6 +23,30 @@ logger = logging.getLogger(__name__)
 UNIDENTIFIED_OUTPUT = "unidentified_referrals"
 
 
+def referral_numbers(tables: Tables) -> DataFrame:
+    """Each referral's ``referral_details_id``: oldest first by UTC time, undated referrals last.
+
+    Only ids and times are sorted for this, not whole rows.
+    """
+    return _numbered(tables.referral_columns("referral_at"), tables)
+
+
+NUMBER = Lookup("user_referrals", "referral_id", referral_numbers)
+
+
+def numbered_with_one_version(tables: Tables, folder: str) -> tuple[Tables, Lookup]:
+    """The tables of :func:`with_one_version`, and the lookup of their :func:`referral_numbers`.
+
+    One narrow shuffle by id serves both, and numbers are given anew only if any versions differ.
+    """
+    numbers = _numbered(_each_id(tables), tables)
+    is_settled = numbers.where("is_disputed").isEmpty()
+    if not is_settled or exists(numbers.sparkSession, f"{folder}/{UNIDENTIFIED_OUTPUT}"):
+        tables = _with_disputes_settled(tables, numbers, folder)
+    kept = replace(NUMBER, rows=lambda _: numbers.drop("is_disputed"))
+    return tables, kept if is_settled else NUMBER
+
+
 def with_one_version(tables: Tables, folder: str) -> Tables:
     """The same tables, in which a referral id recurs only on exact copies of its row.
 
@@ -29,10 +55,33 @@ def with_one_version(tables: Tables, folder: str) -> Tables:
     every referral gets the number of its ``versions``. Rows without an id cannot be audited; they
     are counted in a warning and written as CSV under ``folder``.
     """
+    return _with_disputes_settled(tables, _each_id(tables), folder)
+
+
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of all columns that, unlike Spark's own, also tells which of them are null."""
+    columns = list(map(quoted, rows.columns))
+    return F.expr(f"xxhash64({', '.join([*columns, *(f'isnull({name})' for name in columns)])})")
+
+
+def _each_id(tables: Tables) -> DataFrame:
+    """Each referral id with its time, and whether it ``is_disputed``: null, or on unequal rows."""
+    stored = tables["user_referrals"]
+    content = content_hash(stored)
+    is_disputed = (F.min(content) != F.max(content)) | F.isnull("referral_id")
+    return stored.groupBy(*tables.scope, "referral_id").agg(
+        F.min("referral_at").alias("referral_at"), is_disputed.alias("is_disputed")
+    )
+
+
+def _numbered(times: DataFrame, tables: Tables) -> DataFrame:
+    order = [F.asc_nulls_last("referral_at"), "referral_id"]
+    return number_rows(times, order, "referral_details_id", tables.scope).drop("referral_at")
+
+
+def _with_disputes_settled(tables: Tables, ids: DataFrame, folder: str) -> Tables:
     stored, key = tables["user_referrals"], [*tables.scope, "referral_id"]
-    differ = F.min(content_hash(stored)) != F.max(content_hash(stored))
-    by_id = stored.groupBy(*key).agg(differ.alias("differ"))
-    disputed, count = pin_and_count(by_id.where("differ OR referral_id IS NULL").select(*key))
+    disputed, count = pin_and_count(ids.where("is_disputed").select(*key))
     path = f"{folder}/{UNIDENTIFIED_OUTPUT}"
     if count or exists(stored.sparkSession, path):
         _set_aside(stored.where("referral_id IS NULL"), path)
@@ -57,12 +106,6 @@ def with_one_version(tables: Tables, folder: str) -> Tables:
     return tables.replacing(user_referrals=pin(kept))
 
 
-def content_hash(rows: DataFrame) -> Column:
-    """A hash of all columns that, unlike Spark's own, also tells which of them are null."""
-    columns = list(map(quoted, rows.columns))
-    return F.xxhash64(*columns, *map(F.isnull, columns))
-
-
 def _set_aside(unidentified: DataFrame, path: str) -> None:
     rows, count = pin_and_count(unidentified)
     write_csv(rows, path)

@@ -9,8 +9,7 @@ from vouchlens.operators.ranking import top_k
 from vouchlens.plans.audit.entities import newest_logs
 from vouchlens.plans.audit.lookups import PAYMENT, referrals_with
 from vouchlens.plans.audit.priority import REPORT_QUOTA, select_for_report, tiered_referrals
-from vouchlens.plans.audit.report import referral_numbers
-from vouchlens.plans.audit.versions import content_hash
+from vouchlens.plans.audit.versions import content_hash, referral_numbers
 from vouchlens.sources.tables import Source, open_tables
 from vouchlens.workspace import pin
 
