@@ -318,6 +318,32 @@ def test_a_ring_of_many_spellings_is_one_person_in_a_table_of_any_size(spark, un
     assert people_by_referral(spark, mentions + others) == expected
 
 
+def test_close_names_on_a_busy_phone_resolve_alike_beside_any_number_of_strangers(spark):
+    # All names and phones are made up. Each phone has two close names and so many others.
+    names = [f"{one * 4} {two * 4}" for one in "abcdefghij" for two in "klmnopqrst"]
+    mentions = [
+        (f"{others}-{n}", name, f"phone{others}")
+        for others in (5, 15, 25, 35, 45, 90)
+        for n, name in enumerate(["budi santoso", "budi santosa", *names[:others]])
+    ]
+    strangers = [(f"other{n}", f"stranger {n}", f"own{n}") for n in range(5000)]
+    alone = people_by_referral(spark, mentions)
+    assert alone.items() <= people_by_referral(spark, mentions + strangers).items()
+    assert alone["5-0"] == alone["5-1"] and alone["90-0"] != alone["90-1"]
+
+
+def test_the_numbered_guests_of_a_desk_are_not_expanded_into_pairs(spark, tmp_path):
+    # All names and phones are made up.
+    guests = [
+        {"referral_id": str(n), "referee_name": f"guest {n}", "referee_phone": "desk"}
+        for n in range(4000)
+    ]
+    tables = make_tables(spark, user_referrals=guests)
+    people = learning.referee_identity_resolution(spark, tables, str(tmp_path))
+    assert people.select("person_id").distinct().count() == 4000
+    assert sum(row.pairs for row in spark.read.parquet(f"{tmp_path}/evidence").collect()) < 4000
+
+
 def test_referees_whose_ids_are_held_out_are_recognized_again(spark, sample):
     tables = open_tables(spark, sample)
     masked_id = F.expr("if(crc32(referral_id) % 5 = 0, 'masked-' || referral_id, referee_id)")

@@ -1,12 +1,13 @@
 """Learning, without labels, how often each kind of agreement between two records means one person.
 
 Agreeing on a value says less the more ``rivals`` have it too, as on a front desk's phone. So each
-kind has log odds of ``strength - discount * ln(rivals)``, which come from the data in two ways.
+kind has log odds of ``strength + per_letter * letters - discount * ln(rivals)``.
 
-Names that agree on one phone are weighed against how often names agree by chance. Ids are no guide
-there, since these are the very people who change theirs. Weaker kinds, such as a phone without a
-name, are judged by ids: the closer their pairs come to keeping one as often as those with the same
-name and phone do, the more of them are one person.
+Names that agree on one phone are weighed against how easily they could agree by chance, which
+depends on the ``letters`` that they share and on nothing else in the table. Ids are no guide there,
+since these are the very people who change theirs. Weaker kinds, such as a phone without a name, are
+learned from ids: the closer their pairs come to keeping one as often as those with the same name
+and phone do, the more of them are one person.
 """
 
 import math
@@ -25,16 +26,23 @@ _EVIDENCE: Schema = {
     "kept_id": "bigint",
     "strength": "double",
     "discount": "double",
+    "per_letter": "double",
+}
+# A shared letter halves the chance of a coincidence. Beyond this many, a name is a pasted note.
+_MOST_LETTERS = 16
+# Even the shortest name is one of hundreds. A name has others close to it, though, and close names
+# chain, so for those every pair of names on the phone is a chance of a false link.
+_AGAINST_CHANCE = {
+    ("same", "same"): (math.log(200), 1.0, math.log(2)),
+    ("same", "close"): (0.5, 2.0, math.log(2)),
 }
-# Names are taken to be at least this varied, however few a table has.
-_LEAST_NAME_VARIETY = 1000
 # Strength and discount of a weaker kind before any data, and their standard deviations.
 _DOUBTING_PRIOR = (-2.0, 2.0)
 _PRIOR_SPREADS = (1.5, 0.5)
 
 
-def learn_evidence(pairs: DataFrame, mentions: DataFrame) -> DataFrame:
-    """One row for each way in which ``phones`` and ``names`` agree, with its two weights."""
+def learn_evidence(pairs: DataFrame) -> DataFrame:
+    """One row for each way in which ``phones`` and ``names`` agree, with its weights."""
     # Four steps per doubling of rivals leave a few thousand cells at most, however many pairs.
     crowding = F.expr("round(4 * log2(rivals)) / 4 * ln(2) AS crowding")
     counts = ("count(*) AS pairs", "count(kept_id) AS known", "count_if(kept_id) AS kept")
@@ -44,27 +52,30 @@ def learn_evidence(pairs: DataFrame, mentions: DataFrame) -> DataFrame:
         by_kind.setdefault((cell.phones, cell.names), []).append(cell)
     alike = by_kind.get(("same", "same"), [])
     keep_rate = (_total(alike, "kept") + 1) / (_total(alike, "known") + 2)
-    by_chance, learned = _weights_against_chance(mentions), []
+    learned = []
     for kind, own in by_kind.items():
-        weights = by_chance.get(kind) or _weights_by_ids(own, keep_rate)
+        weights = _AGAINST_CHANCE.get(kind) or (*_weights_by_ids(own, keep_rate), 0.0)
         learned.append((*kind, _total(own, "pairs"), _total(own, "kept"), *weights))
     return constant_frame(pairs.sparkSession, learned, _EVIDENCE)
 
 
 def confidence() -> Column:
     """The chance that a pair, joined to the evidence of its kind, is one person."""
-    return F.expr("1 / (1 + exp(discount * ln(rivals) - strength))")
+    return F.expr("1 / (1 + exp(discount * ln(rivals) - strength - per_letter * letters))")
+
 
+def shared_letters(name: str, other: str) -> Column:
+    """The different letters that two names share, in bytes, so that larger scripts count more."""
+    own, others = (F.regexp_extract_all(column, F.lit(r"\pL"), 0) for column in (name, other))
+    shared = F.octet_length(F.concat_ws("", F.array_intersect(own, others)))
+    return F.least(shared, F.lit(_MOST_LETTERS))
 
-def _weights_against_chance(mentions: DataFrame) -> dict[tuple[str, str], tuple[float, float]]:
-    """Two strangers have one name once in so many times as names have variety.
 
-    A name has a few others close to it, and close names chain, so for them every pair of names on
-    the phone is a chance of a false link.
-    """
-    variety = mentions.agg(F.expr("count(name) / avg(name_holders)")).first()[0] or 0
-    strength = math.log(variety + _LEAST_NAME_VARIETY)
-    return {("same", "same"): (strength, 1.0), ("same", "close"): (strength - 1, 2.0)}
+def most_rivals_of_close_names(min_confidence: float) -> float:
+    """On a phone with more rivals than this, no two different names are taken for one person."""
+    strength, discount, per_letter = _AGAINST_CHANCE["same", "close"]
+    best_odds = math.exp(strength + per_letter * _MOST_LETTERS)
+    return (best_odds * (1 / min_confidence - 1)) ** (1 / discount) if min_confidence else math.inf
 
 
 def _weights_by_ids(cells: list[Row], keep_rate: float) -> tuple[float, float]:

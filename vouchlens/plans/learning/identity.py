@@ -5,7 +5,7 @@ well enough, given how many other people have that phone or name. What is well e
 from the records themselves (:mod:`vouchlens.plans.learning.agreement`).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchlens.functions.text import empty_to_null, name_key, phone_key
@@ -13,7 +13,12 @@ from vouchlens.operators.frames import stack
 from vouchlens.operators.graph.components import connected_components
 from vouchlens.operators.joins import hot_keys_for_join, lookup_join, with_group_totals
 from vouchlens.operators.similarity import two_edit_pairs
-from vouchlens.plans.learning.agreement import confidence, learn_evidence
+from vouchlens.plans.learning.agreement import (
+    confidence,
+    learn_evidence,
+    most_rivals_of_close_names,
+    shared_letters,
+)
 from vouchlens.sources.parquet import replace_table
 from vouchlens.sources.tables import Source, Tables, open_tables
 from vouchlens.workspace import output_folder, pin
@@ -35,10 +40,10 @@ def referee_identity_resolution(
     agreement to ``evidence``.
     """
     mentions = pin(_mentions(open_tables(spark, source)))
-    telling = _with_holders(mentions)
-    pairs = _with_rivals(pin(_compare(_candidate_pairs(telling))))
+    most_rivals = most_rivals_of_close_names(min_confidence)
+    pairs = _with_rivals(pin(_compare(_candidate_pairs(_with_holders(mentions), most_rivals))))
     folder = output_folder(spark, output, "referee_identity_resolution")
-    evidence = replace_table(learn_evidence(pairs, telling), f"{folder}/evidence")
+    evidence = replace_table(learn_evidence(pairs), f"{folder}/evidence")
 
     # There are only a few kinds of agreement, however many pairs there are.
     weighed = pairs.join(F.broadcast(evidence), ["phones", "names"])
@@ -102,11 +107,12 @@ def _with_holders(mentions: DataFrame) -> DataFrame:
     return pin(counted)
 
 
-def _candidate_pairs(mentions: DataFrame) -> DataFrame:
+def _candidate_pairs(mentions: DataFrame, most_rivals: float) -> DataFrame:
     """Mentions that may be one person, as ``a`` and ``b``.
 
     Each is paired with one representative of those with its phone and name, its phone, and its
-    name. Likeness is not transitive, so a spelling meets every one on its phone within two typos.
+    name. Likeness is not transitive, so a spelling meets every one on its phone within two typos,
+    unless the phone is so crowded that no such pair could be believed.
     """
     is_complete = F.expr("phone IS NOT NULL AND name IS NOT NULL")
     complete = mentions.where(is_complete)
@@ -116,7 +122,7 @@ def _candidate_pairs(mentions: DataFrame) -> DataFrame:
     pairs = stack(
         [
             _pair_up(complete, alike, ["phone", "name"]),
-            two_edit_pairs(spellings.where("phone_holders > 1"), ["phone"], "name"),
+            two_edit_pairs(_off_crowded_phones(spellings, most_rivals), ["phone"], "name"),
             _pair_up(variants, _representatives(variants, ["phone"]), ["phone"]),
             _pair_up(variants, _representatives(variants, ["name"]), ["name"]),
         ]
@@ -124,6 +130,20 @@ def _candidate_pairs(mentions: DataFrame) -> DataFrame:
     return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def _off_crowded_phones(spellings: DataFrame, most_rivals: float) -> DataFrame:
+    """The spellings of shared phones, except where their digits alone prove too many rivals."""
+    numbered = F.count_distinct(_digits("name")).alias("numbered")
+    counted = spellings.where(F.col("phone_holders") > most_rivals).groupBy("phone").agg(numbered)
+    crowded = pin(counted.where(F.col("numbered") - 1 > most_rivals).select("phone"))
+    shared = spellings.where("phone_holders > 1")
+    calm = lookup_join(shared, crowded, ["phone"], spread_by=["record"], how="left_anti")
+    return calm.select(*spellings.columns)
+
+
+def _digits(name: str) -> Column:
+    return F.regexp_replace(name, r"\P{Nd}", "")
+
+
 def _representatives(mentions: DataFrame, key: list[str]) -> DataFrame:
     """Each group's first mention as ``b``, preferring one that has both a name and a phone."""
     has_gap = F.expr("phone IS NULL OR name IS NULL")
@@ -159,7 +179,6 @@ def _compare(pairs: DataFrame) -> DataFrame:
         F.expr(f"if(a.{value} = b.{value}, a.{value}_holders, NULL) AS {value}_holders")
         for value in ("phone", "name")
     )
-    digits, other_digits = (F.regexp_replace(f"{side}.name", r"\P{Nd}", "") for side in "ab")
     both_have_ids = F.expr("a.node LIKE 'id:%' AND b.node LIKE 'id:%'")
     return pairs.select(
         F.col("a.node").alias("src"),
@@ -171,7 +190,8 @@ def _compare(pairs: DataFrame) -> DataFrame:
         *holders,
         F.col("a.record").alias("src_record"),
         F.col("b.record").alias("dst_record"),
-        (digits == other_digits).alias("same_digits"),
+        (_digits("a.name") == _digits("b.name")).alias("same_digits"),
+        shared_letters("a.name", "b.name").alias("letters"),
     )
 
 
@@ -193,4 +213,4 @@ def _with_rivals(pairs: DataFrame) -> DataFrame:
     by_phone = "greatest(phone_holders - coalesce(repeats, 0) - 1D, 1D)"
     rivals = f"{by_phone} * greatest(name_holders - 1D, 1D) AS rivals"
     counted = lookup_join(pairs, pin(repeats), ["phone"], spread_by=["src_record", "dst_record"])
-    return pin(counted.selectExpr("src", "dst", "phones", "names", rivals, "kept_id"))
+    return pin(counted.selectExpr("src", "dst", "phones", "names", rivals, "letters", "kept_id"))
