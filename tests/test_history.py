@@ -4,8 +4,10 @@ import shutil
 
 import pytest
 
-from tests.support import assert_meets_specification, rows_of
+from tests.support import assert_meets_specification, read_rows, rows_of
 from vouchlens.plans import history
+from vouchlens.plans.audit import classify_referrals
+from vouchlens.schemas import AUDIT_FILES
 from vouchlens.sources.tables import open_tables
 
 
@@ -45,3 +47,20 @@ def test_erasing_again_changes_nothing_and_erasing_in_place_is_refused(spark, sa
         assert rows_of(written) == rows_of(open_tables(spark, once)[table])
     with pytest.raises(ValueError, match="own input"):
         history.erase_deleted_members(spark, once, once)
+
+
+def test_a_pseudonymized_copy_names_nobody_and_gives_the_same_verdicts(spark, sample, tmp_path):
+    # The secret is made up for the test.
+    folder, secret = str(tmp_path), "made-up secret"
+    for _ in range(2):
+        history.pseudonymize_audit_inputs(spark, sample, folder, secret)
+    assert_meets_specification(classify_referrals(spark, folder), "classify_referrals", sample)
+    personal = {secret}
+    for row in read_rows(sample, "user_referrals"):
+        personal.update(row[name] for name in row if name.startswith(("referee", "referrer")))
+    for table in AUDIT_FILES:
+        written = spark.read.parquet(f"{folder}/{table}.parquet")
+        assert written.dtypes == open_tables(spark, sample)[table].dtypes
+        assert personal & {value for row in rows_of(written) for value in row} <= {None, ""}
+    with pytest.raises(ValueError, match="own input"):
+        history.pseudonymize_audit_inputs(spark, folder, folder)

@@ -100,3 +100,19 @@ def test_undecided_referrals_count_with_the_rate_of_their_own_reason(spark, prog
     undecided = fully_valid + without_payment + unrewarded + 3 * unmatched
     assert exposure["expected_fraud"] == pytest.approx(2 + undecided)
     assert exposure["expected_days"] == pytest.approx(7 + 7 * (fully_valid + without_payment))
+
+
+def test_the_sample_draws_every_so_many_days_and_a_long_reward_more_than_once(spark, program):
+    def drawn(**options):
+        sample = rewards.reward_audit_sample(spark, program, **options)
+        return rows_of(sample.select("first_day", "hits", "represented_days"))
+
+    # Five rewards of seven days hold the days 1 to 35.
+    assert drawn(first_drawn=7, interval=15) == [(1, 1, 15), (22, 1, 15)]
+    assert drawn(first_drawn=1, interval=5) == [
+        (1, 2, 10),
+        (8, 1, 5),
+        (15, 2, 10),
+        (22, 1, 5),
+        (29, 1, 5),
+    ]

@@ -2,6 +2,7 @@
 
 from vouchlens.plans.history.erasure import erase_deleted_members
 from vouchlens.plans.history.merge import merge_referral_updates, refresh_changed_verdicts
+from vouchlens.plans.history.pseudonyms import pseudonymize_audit_inputs
 from vouchlens.plans.history.publish import publish_monthly_verdicts
 from vouchlens.plans.history.verdict_periods import verdict_history
 from vouchlens.plans.history.versions import (
@@ -15,6 +16,7 @@ __all__ = [
     "erase_deleted_members",
     "member_history",
     "merge_referral_updates",
+    "pseudonymize_audit_inputs",
     "publish_monthly_verdicts",
     "referral_status_history",
     "refresh_changed_verdicts",
