@@ -18,7 +18,7 @@ from vouchlens.plans.audit import run
 from vouchlens.plans.audit.layout import REPORT_SCHEMA
 from vouchlens.plans.quality import profile_catalog
 from vouchlens.schemas import AUDIT_FILES, TABLE_SCHEMAS
-from vouchlens.sources import text_files
+from vouchlens.sources import csv_folder, text_files
 from vouchlens.sources.csv_files import CsvTable
 from vouchlens.sources.csv_folder import read_csv_folder, write_csv_table
 from vouchlens.sources.tables import open_tables
@@ -129,11 +129,22 @@ def stored(monkeypatch):
     return copies
 
 
+@pytest.fixture
+def large(monkeypatch):
+    """Every CSV table is treated as a large one."""
+    monkeypatch.setattr(csv_folder, "_SMALL_TABLE_BYTES", 0)
+
+
+def test_large_hostile_files_give_the_same_report(strained, odd, odd_csv, large):
+    report = audit.referral_report(strained, read_csv_folder(strained, odd_csv))
+    assert_meets_specification(report, "referral_report", odd)
+
+
 @pytest.mark.parametrize(
     ("job", "read_twice"), [(profile_catalog, []), (audit.referral_report, ["user_referrals"])]
 )
-def test_each_file_is_parsed_once_and_stored_only_for_a_second_reader(
-    spark, sample, sample_csv, scans, stored, job, read_twice
+def test_a_large_file_is_parsed_once_and_stored_only_for_a_second_reader(
+    spark, sample, sample_csv, scans, stored, large, job, read_twice
 ):
     assert_meets_specification(job(spark, read_csv_folder(spark, sample_csv)), job.__name__, sample)
     assert sorted(scans) == sorted(AUDIT_FILES.values())
@@ -150,7 +161,7 @@ def test_a_pass_that_meets_a_line_break_in_a_field_is_done_again_for_that_table(
     assert rows_of(counts) == [(2, 2), (2, 2)] and stored == [list(TABLE_SCHEMAS["user_logs"])]
 
 
-def test_a_broken_lookup_fails_the_report_before_anything_is_written(spark, tmp_path):
+def test_a_broken_lookup_fails_the_report_before_anything_is_written(spark, tmp_path, large):
     (tmp_path / "user_referrals.csv").write_text("referral_id,referrer_id\nr1,u1")
     # Deliberately corrupted: the quote never closes.
     (tmp_path / "user_logs.csv").write_text('id,user_id,name\n1,u1,"cut')

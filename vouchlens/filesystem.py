@@ -76,6 +76,12 @@ def count_files(spark: SparkSession, path: str) -> int:
     return len(storage.globStatus(locate(spark, f"{escape_glob(path)}/[^_.]*")[1]) or [])
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    storage, location = locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def is_inside(spark: SparkSession, file_uri: str, path: str) -> bool:
     """Whether a file, named as ``inputFiles`` names it, is the one at ``path`` or lies below it."""
     storage, location = locate(spark, path)

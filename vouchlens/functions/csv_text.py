@@ -5,17 +5,20 @@ fields were quoted. Files that each bring their own header, broken lines that mu
 text that looks like the marker of a missing value each rule that out.
 """
 
-from functools import cache
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vouchlens.functions.basic import ColumnOrName, as_column
+from vouchlens.schemas import quoted, text_literal
 
 BYTE_ORDER_MARK = "\ufeff"
 # The ways in which other systems write a missing value.
 MISSING_SPELLINGS = ("", "null", "NULL", "NA", "N/A", "NaN")
 
+_NEVER_QUOTED = ("boolean", "int", "bigint", "double", "date", "timestamp_ntz")
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_FIELD}"|[^,"]*+)'
@@ -65,22 +68,24 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), plain).otherwise(field)
 
 
-@cache
-def as_record(texts: str, null_marker: str) -> Column:
-    """The record for the named array of texts: the marker for null, and quotes where needed."""
+def is_blank(text: str) -> str:
+    """SQL for whether a text holds only spaces and tabs. Most are spared the trimming."""
+    return rf"({text} < '!' AND btrim({text}, ' \t') = '')"
+
 
-    def is_unclear(text: Column) -> Column:
-        unclear = F.btrim(text, F.lit(" \t")) == ""
-        for special in ',"\r\n':
-            unclear |= text.contains(special)
-        return unclear
+def as_record(columns: Sequence[tuple[str, str]], null_marker: str) -> Column:
+    """The record for columns given by name and type: the marker for null, and quotes as needed."""
 
-    def as_field(text: Column) -> Column:
-        in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(is_unclear(text) | (text == null_marker), in_quotes).otherwise(text)
+    def is_unclear(text: str) -> str:
+        specials = (f"contains({text}, {text_literal(special)})" for special in ',"\r\n')
+        return " OR ".join([is_blank(text), f"{text} = {marker}", *specials])
 
-    # Most records need no quotes at all, which is much cheaper to test than each of their fields.
-    looks_missing = F.array_contains(texts, "") | F.array_contains(texts, null_marker)
-    needs_care = is_unclear(F.array_join(texts, "")) | looks_missing
-    fields = F.when(needs_care, F.transform(texts, as_field)).otherwise(F.col(texts))
-    return F.array_join(fields, ",", null_marker)
+    marker = text_literal(null_marker)
+    texts = [f"string({quoted(name)})" for name, _ in columns]
+    plain = f"concat_ws(',', {', '.join(f'coalesce({text}, {marker})' for text in texts)})"
+    in_quotes = """concat('"', replace(_field, '"', '""'), '"')"""
+    as_field = f"_field -> if({is_unclear('_field')}, {in_quotes}, _field)"
+    careful = f"array_join(transform(array({', '.join(texts)}), {as_field}), ',', {marker})"
+    # Most records need no quotes at all, and are written by generated code alone.
+    free = (text for text, (_, dtype) in zip(texts, columns) if dtype not in _NEVER_QUOTED)
+    return F.expr(f"if({' OR '.join(['false', *map(is_unclear, free)])}, {careful}, {plain})")

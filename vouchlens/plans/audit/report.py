@@ -27,8 +27,8 @@ REPORT_OUTPUT = "final_output"
 def referral_details(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Every referral numbered, cleaned, classified and in local time, written as a table."""
     folder = output_folder(spark, output, "details")
-    tables, number = numbered_with_one_version(open_tables(spark, source).opened_together(), folder)
-    details = present(classified_referrals(tables, number, LEAD))
+    tables, number = _numbered(open_tables(spark, source), folder)
+    details = present(classified_referrals(tables.opened_together(), number, LEAD))
     return replace_table(details, f"{folder}/referral_details")
 
 
@@ -41,11 +41,11 @@ def referral_report(
     priority order. Rows are numbered before they are selected, so their numbers have gaps.
     Where rows of one id differ, the one with the best verdict is chosen first.
 
-    Only the referrals are read twice. From a CSV folder, the lookups are therefore parsed straight
-    into the joins, and only in the columns that the report needs.
+    Only the referrals are read twice. From a CSV folder, large lookups are therefore parsed
+    straight into the joins, and only in the columns that the report needs.
     """
     folder = output_folder(spark, output, "report")
-    tables, number = numbered_with_one_version(open_tables(spark, source), folder)
+    tables, number = _numbered(open_tables(spark, source), folder)
     return write_report(tables, f"{folder}/{REPORT_OUTPUT}", quota, number)
 
 
@@ -66,6 +66,11 @@ def present(numbered: DataFrame, *leading_columns: str) -> DataFrame:
     return local.selectExpr(*leading_columns, *REPORT_SCHEMA).fillna(FILL_VALUES)
 
 
+def _numbered(given: Tables, folder: str) -> tuple[Tables, Lookup]:
+    with given.opening_small_lookups():
+        return numbered_with_one_version(given, folder)
+
+
 def _report_lines(tables: Tables, quota: int, number: Lookup) -> DataFrame:
     """The report's rows, pinned, each with the ``priority`` that orders it."""
 

@@ -9,8 +9,6 @@ DEFAULT_SETTINGS: Mapping[str, str] = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Cleaning text costs enough per row that even a few megabytes are worth all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     # Adaptive execution describes the whole plan anew after every stage.
     "spark.sql.ui.explainMode": "simple",
     # One audit generates more classes than the default cache holds, and would compile them again.

@@ -24,11 +24,13 @@ from vouchlens.filesystem import (
     escape_glob,
     exists,
     first_line,
+    size_of,
 )
 from vouchlens.functions.csv_text import (
     BYTE_ORDER_MARK,
     as_record,
     ends_inside_quotes,
+    is_blank,
     raw_fields,
     unquoted,
 )
@@ -67,12 +69,11 @@ def write_marked_csv(rows: DataFrame, path: str, null_marker: str) -> None:
     Spark's own writer cannot be told to quote one value and not the other.
     """
     check_replaceable(rows.sparkSession, path)
-    texts = ", ".join(f"string({quoted(name)})" for name in rows.columns)
     header = F.when(is_first_in_task(), _header_of(rows.columns))
+    record = as_record(rows.dtypes, null_marker)
     # Each task writes one part. The coalesce merges nothing; it keeps Catalyst from numbering a
     # table in memory before it is dealt to tasks.
-    parts = rows.coalesce(1 << 30).selectExpr(f"array({texts}) AS texts")
-    lines = parts.select(F.concat_ws("\n", header, as_record("texts", null_marker)))
+    lines = rows.coalesce(1 << 30).select(F.concat_ws("\n", header, record))
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
     if not any(data_files(rows.sparkSession, path)):
         write_csv(rows.limit(0), path)
@@ -122,7 +123,8 @@ class CsvTable:
     ) -> None:
         if not exists(spark, path):
             raise FileNotFoundError(f"There is no CSV file at {path}.")
-        self._spark, self._pattern, self._parts = spark, escape_glob(path), count_files(spark, path)
+        self._spark, self._path, self._pattern = spark, path, escape_glob(path)
+        self._parts = count_files(spark, path)
         self._null_marker, self._missing = null_marker, tuple(missing)
         self._max_record_bytes, self._convert = max_record_bytes, convert
         first_part = next(data_files(spark, path), None)
@@ -130,6 +132,11 @@ class CsvTable:
         self._names = _column_names(self._header) if first_part else []
         self._is_line_by_line = True
 
+    @property
+    def size(self) -> int:
+        """The bytes of all parts."""
+        return size_of(self._spark, self._path)
+
     def stored(self) -> DataFrame:
         """The rows, parsed now and pinned, for any number of readers."""
         storage = RollingPin()
@@ -178,7 +185,7 @@ class CsvTable:
             {
                 "fields": _fields(self._null_marker),
                 "is_header": F.expr(f"record IN ({', '.join(headers)})"),
-                "is_blank": F.expr(r"btrim(record, ' \t') = ''"),
+                "is_blank": F.expr(is_blank("record")),
                 "has_quote": F.expr("""contains(record, '"')"""),
             }
         )

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from vouchlens.workspace import RollingPin
 logger = logging.getLogger(__name__)
 
 NULL_MARKER = "null"
+# A table of this size is stored by one task that would else be idle, and Spark learns its size.
+_SMALL_TABLE_BYTES = 64 << 20
 
 # Columns that only some exports have. The audit uses them when they are there.
 _OPTIONAL_COLUMNS = {
@@ -79,7 +82,9 @@ class _CsvFolder(Tables):
 
     def __init__(self, spark: SparkSession, find: Callable[[str], CsvTable | None]) -> None:
         super().__init__(self._store)
-        self._spark, self._find, self._stored = spark, cache(find), set()
+        self._spark, self._find = spark, cache(find)
+        self._copies: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in TABLE_SCHEMAS}
 
     def pin_in_one_pass(self, build: Callable[[Tables], DataFrame]) -> tuple[DataFrame, int]:
         storage = RollingPin()
@@ -89,14 +94,15 @@ class _CsvFolder(Tables):
             misread = [name for name, holds in tests.items() if not holds()]
             if not misread:
                 return result
-            self._stored.update(misread)
+            for name in misread:
+                self._store(name)
 
     def _tentative(self) -> tuple[Tables, dict[str, Callable[[], bool]]]:
         """The tables for one pass, and the tests of those that have since been asked for."""
         tests = {}
 
         def prepare(name: str) -> tuple[DataFrame, Callable[[], bool]]:
-            if name in self._stored or not self._find(name):
+            if name in self._copies or not self._find(name):
                 return self[name], lambda: True
             return self._find(name).tentative()
 
@@ -109,9 +115,15 @@ class _CsvFolder(Tables):
         return Tables(hand_out), tests
 
     def _store(self, name: str) -> DataFrame:
-        table = self._find(name)
-        self._stored.add(name)
-        return table.stored() if table else empty_frame(self._spark, TABLE_SCHEMAS[name])
+        with self._locks[name]:
+            if name not in self._copies:
+                table, schema = self._find(name), TABLE_SCHEMAS[name]
+                self._copies[name] = table.stored() if table else empty_frame(self._spark, schema)
+            return self._copies[name]
+
+    def _is_cheap_to_open(self, name: str) -> bool:
+        with self._locks[name]:
+            return not self._find(name) or self._find(name).size <= _SMALL_TABLE_BYTES
 
 
 def without_undeclared(tables: Tables) -> Tables:

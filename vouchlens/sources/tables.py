@@ -1,8 +1,9 @@
 """The referral program's tables, wherever they are stored."""
 
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +47,20 @@ class Tables:
                 pool.submit(self._open_table, name)
         return self
 
+    @contextmanager
+    def opening_small_lookups(self) -> Iterator[None]:
+        """Open the referrals, and while a block works on them, the lookups that are no burden."""
+
+        def open_if_small(name: str) -> None:
+            if self._is_cheap_to_open(name):
+                self._open_table(name)
+
+        self._open_table("user_referrals")
+        with ThreadPoolExecutor() as pool:
+            for name in AUDIT_FILES:
+                pool.submit(open_if_small, name)
+            yield
+
     def pin_in_one_pass(self, build: Callable[["Tables"], DataFrame]) -> tuple[DataFrame, int]:
         """Pin and count what ``build`` makes of the tables, reading each one that it asks for once.
 
@@ -86,6 +101,9 @@ class Tables:
         """Each payment once. A transaction id recurs only on exact copies of its row."""
         return self["paid_transactions"].dropDuplicates([*self.scope, "transaction_id"])
 
+    def _is_cheap_to_open(self, name: str) -> bool:
+        return True
+
 
 Source = Tables | str | os.PathLike
 """What a batch job reads: open tables, or a folder holding ``<table>.parquet`` for each table."""
