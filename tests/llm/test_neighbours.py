@@ -100,6 +100,37 @@ def test_query_reaches_its_recall_on_vectors_without_structure(spark):
     assert recall_of(found, vectors, range(0, len(rows), 50)) >= 0.9
 
 
+def test_recall_holds_outside_the_fitting_sample_in_windows_that_only_curves_allow(spark, caplog):
+    vectors = np.random.default_rng(3).normal(size=(6000, 8))
+    rows = table(spark, enumerate(vectors.tolist()))
+    with caplog.at_level(logging.INFO, neighbours.__name__):
+        found = nearest_neighbours(rows, rows.where("vec_id % 5 = 0"), curves=6, sample_size=60)
+    # Even if the 60 sampled queries found all their neighbours, the 1140 others find nine in ten.
+    assert 1200 * recall_of(found.collect(), vectors, range(0, 6000, 5)) - 60 >= 0.9 * 1140
+    # In an order that ignores the vectors, the window would be 5000 positions or so.
+    assert caplog.records[-1].args[0] < 600
+
+
+@pytest.mark.parametrize("window", [32, 500])
+def test_little_more_than_the_window_is_scored(window):
+    held = np.arange(4096, 8192)
+    asked = np.sort(np.random.default_rng(4).integers(4096 - window, 8192 + window, 300))
+    scored = np.zeros((len(asked), len(held)), bool)
+    for run, reached in neighbours._in_reach(asked, held, window):
+        scored[run, reached] = True
+    assert scored[np.abs(np.subtract.outer(asked, held)) <= window].all()
+    assert scored.sum(axis=1).max() <= 2.5 * window
+
+
+def test_every_length_of_vector_is_searched(spark):
+    rng = np.random.default_rng(5)
+    long, short = rng.normal(size=(120, 8)), rng.normal(size=(80, 6))
+    rows = table(spark, enumerate([*short.tolist(), *long.tolist()]))
+    found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), curves=2).collect()
+    assert recall_of([row for row in found if row.query_id < 80], short, [0, 50]) >= 0.9
+    assert sorted(row.query_id for row in found if row.vec_id >= 80) == [100] * 5 + [150] * 5
+
+
 def test_neither_passes_nor_single_precision_change_the_result(spark):
     # The squares of these values overflow in single precision.
     vectors = (1e30 * np.random.default_rng(2).normal(size=(400, 8))).astype(np.float32)

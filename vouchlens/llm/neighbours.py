@@ -32,6 +32,10 @@ from vouchlens.operators.ordered import number_rows
 _log = logging.getLogger(__name__)
 
 _BLOCK_POINTS = 4096
+# A block grows with the window, so that a query is sent to few, but only up to so many values.
+_LARGEST_BLOCK_VALUES = 1 << 22
+# The most scores that a task holds at once.
+_SCORES_AT_ONCE = 1 << 20
 _QUERIES_AT_ONCE = 256
 _SMALLEST_WINDOW = 32
 # Matrix products round differently from block to block, so all this close to the cut are rescored.
@@ -55,9 +59,10 @@ def nearest_neighbours(
     cosine in double precision, ranks start at 1, and ties go to the smaller id. A query is never
     given its own id. An id that is repeated counts once, with its nearest vector.
 
-    Rows take no part if their id is null, or if their vector is null, zero, holds a null or
-    non-finite value, or differs from the commonest length. Without any others the result is empty.
-    The curves and the window are fitted on ``sample_size`` points, queries first.
+    Rows take no part if their id is null, or if their vector is null, zero, or holds a null or
+    non-finite value. Without any others the result is empty. Only vectors of one length have a
+    cosine, so each length is searched on its own, with curves and a window that are fitted on
+    ``sample_size`` of its points, queries first.
 
     ``curves_at_once`` trades shuffle space for fewer passes, and never changes the result.
     """
@@ -65,23 +70,26 @@ def nearest_neighbours(
         raise ValueError("The counts must be positive, and the recall above 0 and at most 1.")
     dtype = _lossless_type(vectors, queries)
     vectors, queries = _usable(vectors, dtype), _usable(queries, dtype)
-    length = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-    if length is None:
+    size = F.size("vector")
+    lengths = vectors.select(size).distinct().intersect(queries.select(size).distinct()).collect()
+    if not lengths:
         schema = "query_id long, rank int, vec_id long, score double"
         return vectors.sparkSession.createDataFrame([], schema)
-    vectors, queries = (rows.where(F.size("vector") == length) for rows in (vectors, queries))
-
-    # One more than k are sought, because a query's own id may be among them.
-    points = _points(vectors, queries, k + 1)
-    sample = points.orderBy(F.desc("is_query"), F.xxhash64("vector")).limit(sample_size).toArrow()
-    count = points.count()
-    placed = _placed(points, count, Curves.fit(_matrix(sample), curves, seed))
-    window = _window_for(target_recall, _exact_search(points, sample, k + 1), placed)
-    passes = (range(curves)[at : at + curves_at_once] for at in range(0, curves, curves_at_once))
-    finds = [settle(_window_search(placed, count, chosen, window, k + 1)) for chosen in passes]
-    found = settle(_best(stack(finds), k + 1))
-
-    answers = found.drop("point").join(points.selectExpr("point AS query", "vector"), "query")
+    passes = [range(curves)[at : at + curves_at_once] for at in range(0, curves, curves_at_once)]
+
+    def answers_of(length: int) -> DataFrame:
+        # One more than k are sought, because a query's own id may be among them.
+        points = _points(vectors.where(size == length), queries.where(size == length), k + 1)
+        by_priority = points.orderBy(F.desc("is_query"), F.xxhash64("vector"))
+        sample, count = by_priority.limit(sample_size).toArrow(), points.count()
+        placed = _placed(points, count, Curves.fit(_matrix(sample), curves, seed))
+        window = _window_for(target_recall, _exact_search(points, sample, k + 1), placed)
+        block = max(_BLOCK_POINTS, min(window, _LARGEST_BLOCK_VALUES // length))
+        finds = (_window_search(placed, count, some, window, block, k + 1) for some in passes)
+        found = settle(_best(stack(map(settle, finds)), k + 1))
+        return found.drop("point").join(points.selectExpr("point AS query", "vector"), "query")
+
+    answers = stack(answers_of(length) for (length,) in lengths)
     asked = queries.withColumnRenamed("vec_id", "query_id")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
@@ -148,8 +156,9 @@ def _placed(points: DataFrame, count: int, curves: Curves) -> DataFrame:
 def _exact_search(points: DataFrame, sample: pa.Table, wanted: int) -> DataFrame:
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _in_slices(batches, _BLOCK_POINTS):
+            candidates = _Candidates(block)
             for asking in _in_slices(sample.to_batches(), _QUERIES_AT_ONCE):
-                yield _nearest(asking, block, wanted)
+                yield candidates.nearest(asking, wanted, [(slice(None), slice(0, len(block)))])
 
     return _best(points.where("size(ids) > 0").mapInArrow(score_all, _FOUND_SCHEMA), wanted)
 
@@ -175,28 +184,30 @@ def _window_for(recall: float, truth: DataFrame, placed: DataFrame) -> int:
 
 
 def _window_search(
-    placed: DataFrame, count: int, curves: range, window: int, wanted: int
+    placed: DataFrame, count: int, curves: range, window: int, block_points: int, wanted: int
 ) -> DataFrame:
     """Each query's nearest points among those within ``window`` positions on one of ``curves``."""
+    queries_at_once = max(1, _SCORES_AT_ONCE // min(3 * window, block_points))
 
     def score_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_block, candidates = None, None
         for (*block, asks), parts in _consecutive(batches, ["curve", "block", "asks"]):
             if not asks:
-                held_block, candidates = block, pa.concat_batches(list(parts))
+                held_block, candidates = block, _Candidates(pa.concat_batches(list(parts)))
             elif block == held_block:
-                for asking in _in_slices(parts, _QUERIES_AT_ONCE):
-                    gaps = np.subtract.outer(asking["position"], candidates["position"])
-                    yield _nearest(asking, candidates, wanted, np.abs(gaps) <= window)
+                held = candidates.rows["position"].to_numpy()
+                for asking in _in_slices(parts, queries_at_once):
+                    reaches = _in_reach(asking["position"].to_numpy(), held, window)
+                    yield candidates.nearest(asking, wanted, reaches)
 
     positions = F.slice("positions", curves.start + 1, len(curves))
     copies = placed.select("*", F.posexplode(positions).alias("curve", "position"))
     held = copies.where("size(ids) > 0").withColumns(
-        {"block": F.expr(f"position DIV {_BLOCK_POINTS}"), "asks": F.lit(0)}
+        {"block": F.expr(f"position DIV {block_points}"), "asks": F.lit(0)}
     )
     reached = F.sequence(
-        F.expr(f"greatest(position - {window}, 0) DIV {_BLOCK_POINTS}"),
-        F.expr(f"least(position + {window}, {count - 1}) DIV {_BLOCK_POINTS}"),
+        F.expr(f"greatest(position - {window}, 0) DIV {block_points}"),
+        F.expr(f"least(position + {window}, {count - 1}) DIV {block_points}"),
     )
     asking = copies.where("is_query").withColumns({"block": F.explode(reached), "asks": F.lit(1)})
     # A task holds one block at a time and lets the block's queries, however many, stream past it.
@@ -204,7 +215,7 @@ def _window_search(
         held.unionByName(asking)
         .select("curve", "block", "asks", "position", "point", "ids", "vector")
         .repartition("curve", "block")
-        .sortWithinPartitions("curve", "block", "asks")
+        .sortWithinPartitions("curve", "block", "asks", "position")
     )
     return _best(met.mapInArrow(score_windows, _FOUND_SCHEMA), wanted)
 
@@ -216,33 +227,58 @@ def _best(found: DataFrame, wanted: int) -> DataFrame:
     return ranked.where(F.col("place") <= wanted).drop("place")
 
 
-def _nearest(
-    asking: pa.RecordBatch,
-    candidates: pa.RecordBatch,
-    wanted: int,
-    allowed: np.ndarray | bool = True,
-) -> pa.RecordBatch:
-    """Each asking point's nearest ``allowed`` candidates, with their exact scores."""
-    left, right = _matrix(asking), _matrix(candidates)
-    lengths = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-    rough = np.where(allowed, left @ right.T / lengths, -np.inf)
-    cut = max(len(right) - wanted, 0)
-    query, found = np.nonzero(allowed & (rough >= np.partition(rough, cut)[:, [cut]] - _ROUNDING))
-    scores = np.zeros(len(query))
-    for of_query, of_candidate in zip(left.T, right.T):
-        scores += of_query[query] * of_candidate[found]
-    scores /= lengths[query, found]
-    order = np.lexsort((pc.list_element(candidates["ids"], 0).to_numpy()[found], -scores, query))
-    starts, counts = runs(query)
-    best = order[ranges(starts, np.minimum(counts, wanted))]
-    return pa.record_batch(
-        {
-            "query": asking["point"].take(query[best]),
-            "point": candidates["point"].take(found[best]),
-            "ids": candidates["ids"].take(found[best]),
-            "score": scores[best],
-        }
-    )
+def _in_reach(asked: np.ndarray, held: np.ndarray, window: int) -> list[tuple[slice, slice]]:
+    """Runs of queries that lie close together, each with the candidates in reach of the run.
+
+    Both are given by their sorted positions. A run lies in one cell of a fixed grid of half a
+    window, so a query is scored against a quarter more than its own window, whoever else asks.
+    """
+    cell = max(window // 2, 1)
+    starts, lengths = runs(asked // cell)
+    corners = asked[starts] // cell * cell
+    firsts, ends = np.searchsorted(held, [corners - window, corners + cell + window])
+    return list(zip(map(slice, starts, starts + lengths), map(slice, firsts, ends)))
+
+
+class _Candidates:
+    """A block of points, ready to be scored against one batch of queries after another."""
+
+    def __init__(self, rows: pa.RecordBatch) -> None:
+        self.rows, self._vectors = rows, _matrix(rows)
+        self._norms = np.linalg.norm(self._vectors, axis=1)
+        self._first_ids = pc.list_element(rows["ids"], 0).to_numpy()
+
+    def nearest(
+        self, asking: pa.RecordBatch, wanted: int, reaches: list[tuple[slice, slice]]
+    ) -> pa.RecordBatch:
+        """Each asking point's nearest among the candidates that it reaches, with exact scores."""
+        asked = _matrix(asking)
+        norms, firsts = np.linalg.norm(asked, axis=1), np.empty(len(asked), np.int64)
+        rough = np.full((len(asked), max(held.stop - held.start for _, held in reaches)), -np.inf)
+        for run, held in reaches:
+            products = (asked[run] / norms[run, None]) @ self._vectors[held].T
+            rough[run, : held.stop - held.start] = products / self._norms[held]
+            firsts[run] = held.start
+        cut = max(rough.shape[1] - wanted, 0)
+        least = np.partition(rough, cut)[:, [cut]] - _ROUNDING
+        query, found = np.nonzero((rough >= least) & np.isfinite(rough))
+        found += firsts[query]
+
+        scores = np.zeros(len(query))
+        for of_query, of_candidate in zip(asked.T, self._vectors.T):
+            scores += of_query[query] * of_candidate[found]
+        scores /= norms[query] * self._norms[found]
+        order = np.lexsort((self._first_ids[found], -scores, query))
+        starts, counts = runs(query)
+        best = order[ranges(starts, np.minimum(counts, wanted))]
+        return pa.record_batch(
+            {
+                "query": asking["point"].take(query[best]),
+                "point": self.rows["point"].take(found[best]),
+                "ids": self.rows["ids"].take(found[best]),
+                "score": scores[best],
+            }
+        )
 
 
 def _matrix(points: pa.RecordBatch | pa.Table) -> np.ndarray:
