@@ -59,7 +59,15 @@ class Corpus:
         # The findings are small beside the texts, which a sort-merge join would have to sort.
         joined = self.rows.join(packed.hint("shuffle_hash"), self.key, "left")
         attached = with_fields(joined.select(self.rows["*"], name), F.col(name)).drop(name)
-        return attached if self.key == "doc_id" else attached.drop(self.key)
+        return self._without_own_key(attached)
+
+    def without(self, keys: DataFrame) -> DataFrame:
+        """The documents whose ``key`` is not listed. They stay put if the list fits a broadcast."""
+        remaining = self.rows.join(keys.select(F.col("key").alias(self.key)), self.key, "left_anti")
+        return self._without_own_key(remaining.select(self.rows["*"]))
+
+    def _without_own_key(self, rows: DataFrame) -> DataFrame:
+        return rows if self.key == "doc_id" else rows.drop(self.key)
 
     @cached_property
     def _text_bytes(self) -> int:

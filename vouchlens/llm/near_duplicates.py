@@ -1,5 +1,6 @@
 """Groups of near-duplicate documents, by an exact join on the Jaccard similarity of shingles."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from vouchlens.llm.corpus import Corpus, settle
 from vouchlens.llm.jaccard_join import link_counts, sign_sets, spanning_links
 from vouchlens.llm.shingle_sets import ShingleSets
+from vouchlens.operators.frames import stack
 from vouchlens.operators.graph.components import connected_components
 from vouchlens.operators.joins import lookup_join, with_group_totals
+from vouchlens.workspace import RollingPin, temporary_pins
 
 
 def group_near_duplicates(
@@ -25,12 +28,68 @@ def group_near_duplicates(
     ``count_links`` also adds ``n_links``, the number of other rows that a row links to directly.
     Exact copies cost nothing extra then, but every two different near copies must be compared.
 
-    No link is lost to sampling or caps. Shingles are compared by 64-bit hashes.
+    No link is lost to sampling or caps, and a text of any length counts with all its shingles.
+    Those are compared by 64-bit hashes.
     """
+    corpus = Corpus.of(docs)
+    return corpus.attach(_groups(corpus, min_percent, width, count_links).drop("group"))
+
+
+def drop_near_duplicates(
+    docs: DataFrame, earlier: DataFrame | None = None, min_percent: int = 75, width: int = 5
+) -> DataFrame:
+    """Just the representatives of :func:`group_near_duplicates`, with their columns as they are.
+
+    Removing repeated lines takes from a copy the very lines that made it one. ``earlier`` may
+    therefore hold the documents as they were before that, and of the rows whose earlier versions
+    are in one group, too, only the one with the smallest id stays. A row's earlier version has its
+    id and its longest line; a row without one is judged by its present text alone.
+    """
+    corpus = Corpus.of(docs)
+
+    def present_copies() -> DataFrame:
+        return _groups(corpus, min_percent, width).where("NOT is_representative").select("key")
+
+    def former_copies() -> DataFrame:
+        former = Corpus.of(earlier.select("doc_id", "text"))
+        return _later_descendants(corpus, former, _groups(former, min_percent, width))
+
+    searches = [present_copies] if earlier is None else [present_copies, former_copies]
+    return corpus.without(stack(map(_stored_alone, searches)))
+
+
+def _stored_alone(search: Callable[[], DataFrame]) -> DataFrame:
+    """A search's result, with its working tables freed before the next search makes its own."""
+    result = RollingPin()
+    with temporary_pins():
+        return result.pin(search())
+
+
+def _later_descendants(corpus: Corpus, former: Corpus, groups: DataFrame) -> DataFrame:
+    """The keys of ``corpus`` that stem from one of the ``former`` groups, but for each first."""
+    hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    longest = F.expr(r"array_max(transform(split(text, '\n'), line -> (length(line), line))).line")
+    grouped = settle(groups.select("key", "group"))
+    crowded = grouped.where("key != group").select("group").distinct()
+    origins = settle(
+        lookup_join(grouped, crowded, ["group"], spread_by=["key"], how="left_semi")
+        .join(former.texts().select("key", "rank", hashes.alias("lines")), "key")
+        .select("rank", F.explode("lines").alias("line"), "group")
+        .groupBy("rank", "line")
+        .agg(F.min("group").alias("group"))
+    )
+    present = settle(corpus.texts().select("key", "rank", F.xxhash64(longest).alias("line")))
+    traced = settle(lookup_join(present, origins, ["rank", "line"], spread_by=["key"], how="inner"))
+    first = F.min(F.struct("rank", "key"))["key"]
+    ranked = with_group_totals(traced, ["group"], spread_by=["key"], first_key=first)
+    return ranked.where("key != first_key").select("key")
+
+
+def _groups(corpus: Corpus, min_percent: int, width: int, count_links: bool = False) -> DataFrame:
+    """For each ``key``, the findings, and as ``group`` the key of its group's representative."""
     if not 0 < min_percent <= 100 or width < 1:
         raise ValueError("The similarity must be 1 to 100 percent, and the width at least 1.")
     threshold = Fraction(min_percent, 100)
-    corpus = Corpus.of(docs)
     sets = ShingleSets(corpus, width)
     linkable = sets.linkable(threshold)
     signed = sign_sets(linkable, threshold)
@@ -49,11 +108,11 @@ def group_near_duplicates(
     )
     firsts = with_group_totals(placed, ["leader"], spread_by=["fingerprint"], first=F.min("own"))
     first = F.coalesce("first", own)
-    grouped = lookup_join(sets.documents, firsts, ["fingerprint"], spread_by=["key"]).select(
+    return lookup_join(sets.documents, firsts, ["fingerprint"], spread_by=["key"]).select(
         "key",
+        first["key"].alias("group"),
         F.col("size").alias("n_shingles"),
         first["doc_id"].alias("component_id"),
         (first["key"] == F.col("key")).alias("is_representative"),
         *counts,
     )
-    return corpus.attach(grouped)
