@@ -18,7 +18,8 @@ def drop_repeated_lines(
 
     Lines end at line feeds, and compare without outer whitespace and without the case of A to Z.
     Those shorter than ``min_length`` code points always stay. With ``keep_first``, so do all those
-    of the document with the smallest id that has the line.
+    of the document with the smallest id that has the line. Texts and lines of any length count
+    whole.
 
     Adds ``n_lines`` (before removal; a null or empty text has one), ``n_dropped``, and the
     positions of the ``dropped_lines`` from 0. Only hashes and positions are shuffled for counting.

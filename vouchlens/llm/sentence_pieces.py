@@ -29,6 +29,8 @@ _INDEXED_BYTES = 384 << 10
 def encode_pieces(docs: DataFrame, model_file: str, verify: bool = False) -> DataFrame:
     """Add the ``ids`` of each text's pieces. A null or empty text has none.
 
+    A text of any length is encoded whole, in memory proportional to that length.
+
     With ``verify``, the same task decodes them again, and ``round_trips`` says if the text came
     back. The model must be a unigram or BPE model with byte fallback and no user-defined pieces.
     """

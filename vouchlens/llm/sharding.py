@@ -19,6 +19,7 @@ def assign_shards(docs: DataFrame, shards: int, by: str = "doc_id") -> DataFrame
     The shard depends only on the column ``by`` and the number of shards, so rows with equal values
     stay together; null is a value like any other. Slots follow the hash of the value and then the
     id, which shuffles a shard in a repeatable way. Repeated rows each get a slot of their own.
+    A text's length plays no part, and no text is ever divided between shards.
     """
     corpus = Corpus.of(docs)
     placed = corpus.rows.select(

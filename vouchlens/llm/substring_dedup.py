@@ -46,7 +46,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Words are separated by ASCII whitespace and compared unchanged. Windows are judged on the input,
     not on what is left of it, and repeats within one document stay. A removed word takes the
-    whitespace before it along; all other whitespace is kept. Shorter texts never change.
+    whitespace before it along; all other whitespace is kept. Shorter texts never change, and every
+    window of a text counts, however long the text is.
 
     Adds ``removed_spans``, each with a ``start`` from 0 and an exclusive ``end`` counted in words,
     and ``n_removed``, the number of words in them.
