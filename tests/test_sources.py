@@ -121,6 +121,15 @@ def test_without_the_guard_a_record_of_any_length_is_read(spark, tmp_path):
     assert rows_of(rows) == [(key, zlib.crc32(text.encode()), "end") for key, text in texts.items()]
 
 
+def test_a_header_may_run_over_several_lines_too(spark, tmp_path):
+    for name in "ab":
+        content = f'\ufeff"wrapped\r\nname",inches",last\r\n{name},5",end\r\n'
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    rows = csv_files.read_csv(spark, str(tmp_path))
+    assert rows.columns == ["wrapped\r\nname", 'inches"', "last"]
+    assert rows_of(rows) == [("a", '5"', "end"), ("b", '5"', "end")]
+
+
 def test_parts_that_fill_a_task_show_their_headers_in_the_pass_that_parses_them(
     splitting, tmp_path, monkeypatch
 ):

@@ -96,13 +96,15 @@ def change_stamp(spark: SparkSession, pattern: str) -> str:
     return files.selectExpr(stamp).first()[0]
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, which may be compressed, without starting a Spark job."""
+def opening_text(spark: SparkSession, path: str, pattern: str, horizon: int) -> str:
+    """What a pattern matches at the start of a UTF-8 file, which may be compressed.
+
+    This starts no Spark job, and looks no further than ``horizon`` characters.
+    """
     storage, location = locate(spark, path)
     codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     codec = codecs(storage.getConf()).getCodec(location)
     with closing(storage.open(location)) as raw:
         java_io = spark._jvm.java.io
         text = java_io.InputStreamReader(codec.createInputStream(raw) if codec else raw, "UTF-8")
-        line = spark._jvm.java.util.Scanner(text).findWithinHorizon(r"[^\n]*", 0)
-        return (line or "").removesuffix("\r")
+        return spark._jvm.java.util.Scanner(text).findWithinHorizon(pattern, horizon) or ""

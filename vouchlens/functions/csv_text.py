@@ -24,6 +24,8 @@ _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_FIELD}"|[^,"]*+)'
 _LOOSE_FIELD = rf'(?:{_OPEN_FIELD}")?+[^,]*+'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FIELD_IN_FILE = rf'(?:{_OPEN_FIELD}")?+[^,\n]*+'
+FIRST_RECORD = rf"{BYTE_ORDER_MARK}?+{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
 _UNFINISHED_LINE = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
 

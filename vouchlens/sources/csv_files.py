@@ -23,11 +23,12 @@ from vouchlens.filesystem import (
     data_files,
     escape_glob,
     exists,
-    first_line,
+    opening_text,
     size_of,
 )
 from vouchlens.functions.csv_text import (
     BYTE_ORDER_MARK,
+    FIRST_RECORD,
     as_record,
     ends_inside_quotes,
     is_blank,
@@ -51,6 +52,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_LONGEST_HEADER_CHARS = 1 << 22
 
 Conversion = Callable[[list[str]], Sequence[Column]]
 """Takes the names of a file's text columns, and gives the columns to make of them."""
@@ -128,7 +130,7 @@ class CsvTable:
         self._null_marker, self._missing = null_marker, tuple(missing)
         self._max_record_bytes, self._convert = max_record_bytes, convert
         first_part = next(data_files(spark, path), None)
-        self._header = first_part and first_line(spark, first_part).removeprefix(BYTE_ORDER_MARK)
+        self._header = _header_in(spark, first_part) if first_part else ""
         self._names = _column_names(self._header) if first_part else []
         self._is_line_by_line = True
 
@@ -180,11 +182,10 @@ class CsvTable:
         return self._rows(lines.observe(observation, *checks)), holds
 
     def _split(self, records: DataFrame) -> DataFrame:
-        headers = map(text_literal, (self._header, BYTE_ORDER_MARK + self._header))
         return records.withColumns(
             {
                 "fields": _fields(self._null_marker),
-                "is_header": F.expr(f"record IN ({', '.join(headers)})"),
+                "is_header": _is_header(self._header),
                 "is_blank": F.expr(is_blank("record")),
                 "has_quote": F.expr("""contains(record, '"')"""),
             }
@@ -205,13 +206,25 @@ class CsvTable:
     def _check_headers(self) -> None:
         if self._parts == 1:
             return
-        lines = self._split(lines_as_records(self._spark, self._pattern))
-        starts = lines.where("split_start = 0 AND NOT is_blank").groupBy("file_path")
-        judged = starts.agg(F.min_by("is_header", "place").alias("is_right"))
+        lines = lines_as_records(self._spark, self._pattern)
+        starts = lines.where(f"split_start = 0 AND NOT {is_blank('record')}").groupBy("file_path")
+        starts_header = _is_header(self._header.partition("\n")[0].removesuffix("\r"))
+        judged = starts.agg(F.min_by(starts_header, "place").alias("is_right"))
         if odd := judged.where("NOT is_right").first():
             raise ValueError(f"This part has another header: {odd.file_path}")
 
 
+def _header_in(spark: SparkSession, file: str) -> str:
+    header = opening_text(spark, file, FIRST_RECORD, 2 * _LONGEST_HEADER_CHARS)
+    if len(header) >= _LONGEST_HEADER_CHARS:
+        raise ValueError(f"{file} starts with millions of characters, which are no column names.")
+    return header.removeprefix(BYTE_ORDER_MARK).removesuffix("\r")
+
+
+def _is_header(header: str) -> Column:
+    return F.expr(f"record IN ({text_literal(header)}, {text_literal(BYTE_ORDER_MARK + header)})")
+
+
 @cache
 def _doubtful_lines(max_record_bytes: int) -> Column:
     too_long = F.octet_length("record") > max_record_bytes
@@ -237,7 +250,7 @@ def _header_of(names: Sequence[str]) -> str:
 
 def _column_names(header: str) -> list[str]:
     """A header's names, with a stand-in for any that is blank or taken."""
-    if "\r" in header:
+    if "\r" in header.replace("\r\n", ""):
         raise ValueError("The lines of a CSV file must end with a line feed.")
     names = next(csv.reader([header]))
     if not names:
