@@ -4,7 +4,8 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import combinations, groupby
+from itertools import accumulate, combinations, groupby
+from operator import xor
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from vouchlens.operators.frames import conform, with_prefix
 from vouchlens.operators.joins import lookup_join, with_group_totals
 from vouchlens.operators.latest import latest_per_key
 from vouchlens.operators.ordered import (
+    Checksum,
     Following,
     Previous,
     Total,
@@ -115,6 +117,14 @@ def test_running_measures_carry_across_slices(skewed):
     assert rows_of(swept.select("id", *measures)) == sorted(expected)
 
 
+def test_running_measures_cover_a_whole_table_without_a_single_partition(skewed):
+    swept = with_running(skewed, [], ["id"], {"total": Total("id"), "checksum": Checksum("id")})
+    ids = range(len(SKEWED))
+    expected = zip(ids, accumulate(ids), accumulate(ids, xor))
+    assert rows_of(swept.drop("key", "value")) == list(expected)
+    assert "SinglePartition" not in plan_of(swept) and largest_partition_share(swept) < 0.4
+
+
 def test_a_hot_group_is_numbered_by_several_tasks(skewed):
     numbered = number_rows(skewed.where("key = 'hot'"), [F.desc("id")], "number", ["key"])
     ids = [number for number, _ in reversed(by_key()["hot"])]
