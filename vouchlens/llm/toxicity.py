@@ -50,8 +50,7 @@ class Training:
     toxic_per_step: int = 16
     windows_per_draw: int = 4
     """How many neighbouring windows of a text a step sees, from a random place in it."""
-    word_dropout: float = 0.1
-    feature_dropout: float = 0.2
+    feature_dropout: float = 0.3
     embedding_size: int = 8
     units: int = 8
     learning_rate: float = 0.01
@@ -204,7 +203,6 @@ def _train(
     window_counts = np.bincount(windows.texts)
     first_windows = offsets_of(window_counts)
     quotas = (training.clean_per_step, training.toxic_per_step)
-    dropouts = (training.word_dropout, training.feature_dropout)
     chances = [weights * (toxic == label) / weights[toxic == label].sum() for label in (0, 1)]
 
     for step in range(training.steps):
@@ -213,7 +211,7 @@ def _train(
         skipped = random.integers(window_counts[drawn] - counts + 1)
         shown = ranges(first_windows[drawn] + skipped, counts)
         listed, ids = np.unique(windows.ids[:, shown], return_inverse=True)
-        seen = features.take(listed).thinned(*dropouts, random)
+        seen = features.take(listed).thinned(training.feature_dropout, random)
         is_word = windows.is_word[:, shown]
 
         logits, backward = network.differentiate(embeddings.inputs(seen)[ids], is_word)

@@ -45,11 +45,9 @@ class Features:
         chosen = ranges(self.offsets[words], lengths)
         return Features(self.rows[chosen], self.is_gram[chosen], offsets_of(lengths))
 
-    def thinned(self, of_words: float, of_rest: float, random: np.random.Generator) -> "Features":
-        """Without any feature of a share of the words, and without a share of the others."""
-        counts = np.diff(self.offsets)
-        stays = np.repeat(random.random(len(counts)) >= of_words, counts)
-        stays &= random.random(len(stays)) >= of_rest
+    def thinned(self, share: float, random: np.random.Generator) -> "Features":
+        """Without a random share of the features, so that no single one comes to be relied on."""
+        stays = random.random(len(self.rows)) >= share
         return Features(self.rows[stays], self.is_gram[stays], offsets_of(stays)[self.offsets])
 
     @property
