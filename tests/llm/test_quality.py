@@ -14,9 +14,9 @@ from tests.llm.corpora import (
     words_of,
     write_table,
 )
-from tests.support import frame, read_rows
-from vouchlens.llm.quality import domain_of, host_verdicts, judge_quality
-from vouchlens.llm.queries import quality_verdicts
+from tests.support import frame, plan_of, read_rows
+from vouchlens.llm.quality import domain_of, drop_low_quality, host_verdicts, judge_quality
+from vouchlens.llm.queries import quality_verdicts, read_table
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -63,9 +63,16 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_or_unknown_one_does_not(str
         for number in range(good + bad)
     ]
     rows = [(doc_id, *page) for doc_id, page in enumerate(pages)]
-    judged = judge_quality(frame(strained, rows, doc_id="bigint", text="string", source="string"))
-    kept = Counter(row.source for row in judged.where("kept").collect())
-    assert kept == {host: good for host, (good, _) in records.items() if host != "spam"}
+    docs = frame(strained, rows, doc_id="bigint", text="string", source="string")
+    for good_pages in (judge_quality(docs).where("kept"), drop_low_quality(docs)):
+        kept = Counter(row.source for row in good_pages.collect())
+        assert kept == {host: good for host, (good, _) in records.items() if host != "spam"}
+
+
+def test_no_text_is_shuffled_while_the_hosts_fit_a_broadcast(spark, sample):
+    docs = read_table(spark, sample)
+    for result in (judge_quality(docs), drop_low_quality(docs)):
+        assert "Exchange hashpartitioning" not in plan_of(result)
 
 
 @pytest.mark.parametrize("junk", [49, 51, 99])

@@ -12,9 +12,11 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchlens.llm.corpus import Corpus, settle
+from vouchlens.functions.basic import as_column
+from vouchlens.llm.corpus import settle, unused_name, whole_text, with_fields
 from vouchlens.llm.expressions import indices, words_of
 from vouchlens.operators.joins import lookup_join
+from vouchlens.operators.sizing import on_all_cores
 
 SYMBOLS = "[#*$%&|<>]"
 _REPEAT_WIDTH = 3
@@ -41,7 +43,10 @@ class QualityRules:
 
 
 def judge_quality(
-    docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
+    docs: DataFrame,
+    host: Column | str = "source",
+    rules: QualityRules = QualityRules(),
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add each document's measures, the rules it fails, its host's verdict, and ``kept``.
 
@@ -50,18 +55,38 @@ def judge_quality(
     and empty ones are, or too repetitive; ``failed_rules`` names every rule that it fails. A
     document is kept if it fails none and ``host_rejected`` is false. Documents with a null host
     share no reputation, so they have a null ``host_failure_rate`` and stand on their own. Repeated
-    rows each count towards their host.
+    rows each count towards their host, and a text of any length is measured whole.
+
+    The rows are stored with their measures and only the hosts' verdicts are joined to them. Without
+    ``keep_text`` the texts are left out, of the result and of that stored copy.
     """
-    corpus = Corpus.of(docs)
-    named = (F.col(host) if isinstance(host, str) else host).cast("string").alias("host")
-    checked = settle(_with_failures(_measures(corpus.texts(named)), rules))
+    row = F.struct("*") if keep_text else F.struct("*").dropFields("text")
+    checked = settle(_checked(docs, row, host, rules))
     verdicts = host_verdicts(checked, rules.max_host_failure_rate, rules.host_confidence)
     reputations = verdicts.select("host", "host_failure_rate", "host_rejected")
     is_rejected = F.coalesce("host_rejected", F.lit(False))
     judged = lookup_join(checked, reputations, ["host"], spread_by=["key"]).withColumns(
         {"host_rejected": is_rejected, "kept": (F.size("failed_rules") == 0) & ~is_rejected}
     )
-    return corpus.attach(judged.drop("host"))
+    name = unused_name(docs, "findings")
+    findings = F.struct(*judged.drop("row", "key", "host").columns).alias(name)
+    return with_fields(judged.select("row.*", findings), F.col(name)).drop(name)
+
+
+def drop_low_quality(
+    docs: DataFrame, host: Column | str = "source", rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """Just the rows that :func:`judge_quality` keeps, with their columns as they are.
+
+    Only the rejected hosts are joined, so no text is shuffled as long as those fit a broadcast.
+    """
+    passes = F.size("failed_rules") == 0
+    checked = _checked(docs, F.struct("*"), host, rules)
+    checked = settle(checked.withColumn("row", F.when(passes, F.col("row"))))
+    verdicts = host_verdicts(checked, rules.max_host_failure_rate, rules.host_confidence)
+    rejected = settle(verdicts.where("host_rejected").select("host"))
+    good = checked.where(passes)
+    return lookup_join(good, rejected, ["host"], spread_by=["key"], how="left_anti").select("row.*")
 
 
 def host_verdicts(
@@ -110,6 +135,17 @@ def _beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean, min(max(weight, _LEAST_PRIOR_WEIGHT), _MOST_PRIOR_WEIGHT)
 
 
+def _checked(docs: DataFrame, row: Column, host: Column | str, rules: QualityRules) -> DataFrame:
+    """Each document's ``row``, ``host``, measures and failures, and a ``key`` to spread it by."""
+    texts = on_all_cores(docs).select(
+        row.alias("row"),
+        as_column(host).cast("string").alias("host"),
+        whole_text().alias("text"),
+    )
+    keyed = _measures(texts).withColumn("key", F.monotonically_increasing_id())
+    return _with_failures(keyed, rules)
+
+
 def _measures(texts: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     split = texts.withColumn("lines", lines).withColumn("words", words_of(F.col("text")))
@@ -122,7 +158,7 @@ def _measures(texts: DataFrame) -> DataFrame:
         "n_repeat_words": _repeated_words(F.col("windows")),
     }
     return split.withColumn("windows", _sorted_windows(F.col("words"))).select(
-        "key", "host", *(value.cast("long").alias(name) for name, value in measures.items())
+        "row", "host", *(value.cast("long").alias(name) for name, value in measures.items())
     )
 
 

@@ -85,7 +85,8 @@ def passage_removals(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, and whether the rules and its source's record let it stay."""
-    return judge_quality(read_table(spark, folder), domain_of(F.col("source"))).select(
+    docs = read_table(spark, folder)
+    return judge_quality(docs, domain_of(F.col("source")), keep_text=False).select(
         "doc_id",
         "n_words",
         "word_chars",
