@@ -1,44 +1,68 @@
 """From raw documents to packed training sequences. Part of :mod:`vouchlens.llm`.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names are. In every stage
+a text of any length is read whole, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchlens.llm.expressions import words_of
 from vouchlens.llm.line_dedup import drop_repeated_lines
-from vouchlens.llm.near_duplicates import group_near_duplicates
+from vouchlens.llm.near_duplicates import drop_near_duplicates
 from vouchlens.llm.packing import pack_documents
-from vouchlens.llm.quality import domain_of, judge_quality
+from vouchlens.llm.quality import QualityRules, domain_of, drop_low_quality
 from vouchlens.llm.queries import BYTE_BPE_FILE, read_table, tokenizer_file
 from vouchlens.llm.secret_scan import find_secrets, redact_secrets
-from vouchlens.workspace import RollingPin
+from vouchlens.workspace import RollingPin, temporary_pins
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule or come from a source that mostly fails."""
-    judged = judge_quality(_set_aside(docs), domain_of(F.col("given.source")))
-    return _restored(judged.where("kept"))
+    """Drop the documents that fail a quality rule or come from a source that mostly fails.
+
+    A null or empty text is too short and goes. A document with a null ``source``, or in a table
+    without that column, stands on its own. Ids play no part, so repeated rows share one fate.
+    """
+    host = domain_of(F.col("source").cast("string")) if "source" in docs.columns else F.lit(None)
+    return drop_low_quality(docs, host)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that an earlier document has."""
-    return _restored(drop_repeated_lines(_set_aside(docs)))
+    """Take out the lines that an earlier document has, and drop what that leaves too short.
+
+    A document that loses no line stays, even if its text is null or empty. Rows that share an id,
+    as repeated ones do, take no lines from each other, and rows without an id come last.
+    """
+    is_long_enough = F.size(words_of(F.col("text"))) >= QualityRules.min_words
+    shortened = drop_repeated_lines(_set_aside(docs))
+    return _restored(shortened.where((F.col("n_dropped") == 0) | is_long_enough))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    return _restored(group_near_duplicates(_set_aside(docs)).where("is_representative"))
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Documents are near duplicates if they are so now, or were so in the input folder, before they
+    lost the lines that they shared. Of repeated rows, or copies with tied ids, one stays; a null id
+    loses to any other. A null or empty text is a copy of nothing and stays.
+    """
+    return drop_near_duplicates(docs, earlier=read_table(spark, sf_dir))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder."""
+    """Replace credentials by a placeholder.
+
+    Every row stays, repeated ones and those without an id too. A null or empty text is unchanged.
+    """
     return _restored(redact_secrets(find_secrets(_set_aside(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, ids included, in sequences of 1024 tokens."""
+    """Tokenize the documents and place their pieces, ids included, in sequences of 1024 tokens.
+
+    Every row is packed, repeated ones and those without an id too. A long text is cut into several
+    pieces, and a null or empty one is just the id that ends a document.
+    """
     pieces = pack_documents(docs, tokenizer_file(BYTE_BPE_FILE))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -56,7 +80,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents. Each result is written as Parquet and reread."""
     rows, storage = read_table(spark, sf_dir), RollingPin()
     for _, stage in STAGES:
-        rows = storage.pin(stage(spark, rows, sf_dir))
+        with temporary_pins():
+            rows = storage.pin(stage(spark, rows, sf_dir))
     return rows
 
 
