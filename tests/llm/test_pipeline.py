@@ -1,11 +1,13 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import prose, write_table
+from tests.llm.corpora import documents, in_any_order, prose, words_of, write_table
+from vouchlens.llm.near_duplicates import group_near_duplicates
 from vouchlens.llm.queries import BYTE_BPE_FILE, read_table, tokenizer_file
 from vouchlens.workspace import pin
 
@@ -48,13 +50,56 @@ def test_every_stage_takes_effect(spark, tmp_path):
     }
 
 
-def test_stages_hand_on_the_columns_of_documents(spark, sample):
+def test_stages_hand_on_the_columns_of_documents_and_leave_no_copy(spark, sample):
     given = read_table(spark, sample).withColumns(
         {name: F.lit("mine") for name in ("kept", "given", "secrets")}
     )
-    docs = given
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = pin(stage(spark, docs, sample))
+    docs, results = given, {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        results[name] = docs = pin(stage(spark, docs, sample))
         assert docs.dtypes == given.dtypes
         assert docs.where("n_chars != length(text) OR kept != 'mine'").isEmpty()
     assert 0.7 * given.count() < docs.count() < given.count()
+    copies = group_near_duplicates(results["quality_rules"]).where("NOT is_representative")
+    copied, kept = {row.doc_id for row in copies.collect()}, docs.collect()
+    assert len(copied) > 20 and not copied & {row.doc_id for row in kept}
+    assert min(len(words_of(row.text)) for row in results["near_duplicates"].collect()) >= 50
+
+
+def test_copies_of_many_lines_go_although_line_removal_disguises_them(spark, tmp_path):
+    rng = random.Random(16)
+    lines, other = ([" ".join(prose(rng, 60)) for _ in range(12)] for _ in range(2))
+    edited = [f"{line} edited" if at % 2 else line for at, line in enumerate(lines)]
+    quoting = [lines[0], *other]
+    texts = ["\n".join(own) for own in (lines, lines, edited, quoting)]
+    folder = write_table(tmp_path, "documents", doc_id=[0, 1, 2, 3], text=texts)
+    shortened = pin(corpus_pipeline.remove_repeated_lines(spark, read_table(spark, folder), folder))
+    assert sorted(row.doc_id for row in shortened.collect()) == [0, 2, 3]
+    # A row that shares nothing but its id with a copy in the folder is no copy.
+    given = shortened.union(documents(spark, [(1, "unrelated")]))
+    assert sorted(corpus_pipeline.keep_one_of_each_group(spark, given, folder).collect()) == [
+        (0, texts[0]),
+        (1, "unrelated"),
+        (3, "\n".join(other)),
+    ]
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_handles_odd_rows_clashing_names_and_empty_tables(spark, tmp_path, name, stage):
+    rng = random.Random(17)
+    twice, tied, nameless, long = (" ".join(prose(rng, count)) for count in (60, 60, 60, 50_000))
+    rows = [(1, twice), (1, twice), (1, tied), (None, nameless), (None, tied), (2, long)]
+    rows += [(3, None), (4, "")]
+    folder = write_table(tmp_path, "documents", **dict(zip(("doc_id", "text"), zip(*rows))))
+    names = ["key", "rank", "row", "host", "group", "given", "kept", "n_dropped", "a.b `c`"]
+    docs = read_table(spark, folder).withColumns(dict.fromkeys(names, F.lit("mine")))
+    result, of_nothing = stage(spark, docs, folder), stage(spark, docs.limit(0), folder)
+    assert (of_nothing.dtypes, of_nothing.collect()) == (result.dtypes, [])
+    if name == "packing":
+        firsts = result.where("start = 0").selectExpr("doc_id", "doc_tokens > 1").collect()
+        assert in_any_order(firsts) == in_any_order((doc_id, bool(text)) for doc_id, text in rows)
+    else:
+        dropped = {"quality_rules": [6, 7], "line_dedup": [4], "near_duplicates": [1, 4]}
+        kept = (row for at, row in enumerate(rows) if at not in dropped.get(name, []))
+        assert result.dtypes == docs.dtypes
+        assert in_any_order(result.collect()) == in_any_order((*row, *["mine"] * 9) for row in kept)
