@@ -17,7 +17,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from vouchlens.llm.arrays import offsets_of, owners, ranges
@@ -28,8 +28,10 @@ from vouchlens.operators.joins import lookup_join, with_group_totals
 # A set looks for its central set under this many of its signatures. Tiles find what that misses.
 _STAR_SIGNATURES = 16
 _BLOCK_SHINGLES = 1 << 19
-# What a set weighs in a block besides its shingles. It bounds the number of sets in one.
-_SET_WEIGHT = 64
+# A tile's work grows with the product of its blocks' sets, so even a tiny set weighs this much.
+_LEAST_SET_WEIGHT = 1 << 10
+# The families that share a signature look for its blocks in groups of about this many.
+_FAMILIES_PER_SALT = 64
 # Families that fill less than this share of a block are pooled, or most tiles would be tiny.
 _POOLED_SHARE = 1 / 8
 _SIGNED_AT_ONCE = 256
@@ -157,7 +159,7 @@ def _in_blocks(contested: DataFrame) -> DataFrame:
     An anchor's own sets are kept apart from the others, since they need not meet each other. Too
     many for one block are divided into several families.
     """
-    filled = F.sum(F.col("size") + _SET_WEIGHT) / _BLOCK_SHINGLES
+    filled = F.sum(F.greatest("size", F.lit(_LEAST_SET_WEIGHT))) / _BLOCK_SHINGLES
     pool = math.ceil(contested.agg(filled).first()[0] or 1)
     kin = ["anchor", "is_own"]
     sided = contested.withColumn("is_own", F.col("label") == F.col("anchor"))
@@ -172,21 +174,26 @@ def _tiles(members: DataFrame) -> DataFrame:
     """Each ``family`` with its ``block`` and the tiles, ``low`` and ``high``, that need it.
 
     A family that has only a signature's hub as its label looks just for the blocks that have more.
+    A signature with many families is salted, so that no task lists all their meetings.
     """
     is_outside = F.expr("any(label != hub) AS is_outside")
+    families = F.count("*").over(Window.partitionBy("signature"))
     holdings = (
         members.select("family", "block", "label", F.inline("open"))
         .groupBy("signature", "family", "block")
         .agg(is_outside)
+        .withColumn("salts", F.ceil(families / _FAMILIES_PER_SALT))
     )
     sought_by = F.expr("explode(array_distinct(array(true, NOT has_outsiders))) AS is_outside")
     blocks = (
-        holdings.groupBy("signature", F.col("block").alias("other"))
+        holdings.groupBy("signature", "salts", F.col("block").alias("other"))
         .agg(F.bool_or("is_outside").alias("has_outsiders"))
-        .select("signature", "other", sought_by)
+        .withColumn("salt", F.expr("explode(sequence(0L, salts - 1))"))
+        .select("signature", "salt", "other", sought_by)
     )
     tile = ("least(block, other) AS low", "greatest(block, other) AS high")
-    met = holdings.join(blocks, ["signature", "is_outside"])
+    salted = holdings.withColumn("salt", F.pmod("family", "salts"))
+    met = salted.join(blocks, ["signature", "is_outside", "salt"])
     return met.selectExpr("family", "block", *tile).distinct()
 
 
