@@ -16,6 +16,7 @@ from tests.support import (
 from vouchlens.plans import audit, steps
 from vouchlens.plans.audit import run
 from vouchlens.plans.audit.layout import REPORT_SCHEMA
+from vouchlens.plans.audit.versions import with_one_version
 from vouchlens.plans.quality import profile_catalog
 from vouchlens.schemas import AUDIT_FILES, TABLE_SCHEMAS
 from vouchlens.sources import csv_folder, text_files
@@ -194,6 +195,8 @@ def test_one_version_of_an_id_is_numbered_and_rows_without_an_id_are_reported(
     for job in (audit.referral_report, audit.referral_details):
         numbered = job(spark, tables, str(output)).select("referral_details_id", "referee_id")
         assert rows_of(numbered) == [(1, "only"), (2, "new")]
+    settled = with_one_version(tables, str(output))["user_referrals"]
+    assert rows_of(settled.select("referee_id", "versions")) == [("new", 2), ("only", 1)]
     set_aside = read_csv_records(output / "unidentified_referrals")
     assert [row["referee_id"] for row in set_aside] == ["nobody"]
     assert "1 referral rows have no id" in caplog.text
