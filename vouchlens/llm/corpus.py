@@ -16,6 +16,7 @@ _STEP_SETTINGS = {
     # Tasks work on this much text at a time. A larger batch would only wait, in both processes.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
+_TEXT_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -102,12 +103,12 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return evaluated.withColumns({field: F.col(name)[field] for field in names}).drop(name)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, has_texts: bool = False) -> DataFrame:
     """Pin ``rows`` and have Spark free the shuffles behind them before the next step adds more.
 
     The settings for this hold for this step alone, whatever other threads run meanwhile, and the
-    session's own take precedence.
+    session's own take precedence. A table that ``has_texts`` is worth compressing harder.
     """
-    own = rows.sparkSession.conf
-    unset = {name: value for name, value in _STEP_SETTINGS.items() if own.get(name, None) is None}
+    own, wanted = rows.sparkSession.conf, _STEP_SETTINGS | (_TEXT_SETTINGS if has_texts else {})
+    unset = {name: value for name, value in wanted.items() if own.get(name, None) is None}
     return pin(rows, settings=unset)

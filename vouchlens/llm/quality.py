@@ -61,7 +61,7 @@ def judge_quality(
     ``keep_text`` the texts are left out, of the result and of that stored copy.
     """
     row = F.struct("*") if keep_text else F.struct("*").dropFields("text")
-    checked = settle(_checked(docs, row, host, rules))
+    checked = settle(_checked(docs, row, host, rules), has_texts=keep_text)
     verdicts = host_verdicts(checked, rules.max_host_failure_rate, rules.host_confidence)
     reputations = verdicts.select("host", "host_failure_rate", "host_rejected")
     is_rejected = F.coalesce("host_rejected", F.lit(False))
@@ -82,7 +82,7 @@ def drop_low_quality(
     """
     passes = F.size("failed_rules") == 0
     checked = _checked(docs, F.struct("*"), host, rules)
-    checked = settle(checked.withColumn("row", F.when(passes, F.col("row"))))
+    checked = settle(checked.withColumn("row", F.when(passes, F.col("row"))), has_texts=True)
     verdicts = host_verdicts(checked, rules.max_host_failure_rate, rules.host_confidence)
     rejected = settle(verdicts.where("host_rejected").select("host"))
     good = checked.where(passes)
