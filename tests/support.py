@@ -63,6 +63,21 @@ def losing_shuffle_output(spark: SparkSession, every: float) -> Iterator[None]:
         losses.join()
 
 
+@contextmanager
+def counting_shuffle(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """The ``bytes`` and ``rows`` that a block's tasks shuffle, filled in when the block ends."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    registry = metrics.getSourcesByName("executor").head().metricRegistry()
+
+    def so_far() -> dict[str, int]:
+        counters = {"bytes": "shuffleBytesWritten", "rows": "shuffleRecordsWritten"}
+        return {unit: registry.counter(name).getCount() for unit, name in counters.items()}
+
+    before, shuffled = so_far(), {}
+    yield shuffled
+    shuffled.update({unit: count - before[unit] for unit, count in so_far().items()})
+
+
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -9,11 +9,11 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_same_result, frame, read_rows, rows_of, run_sql
+from tests.support import assert_same_result, counting_shuffle, frame, read_rows, rows_of, run_sql
 from vouchlens import workspace
 from vouchlens.functions.csv_text import MISSING_SPELLINGS
 from vouchlens.schemas import AUDIT_FILES
-from vouchlens.sources import csv_files, versioned
+from vouchlens.sources import csv_files, text_files, versioned
 from vouchlens.sources.csv_folder import read_csv_folder, read_csv_table, write_csv_table
 from vouchlens.sources.drop_folders import read_drop_folders
 from vouchlens.sources.tables import open_tables
@@ -121,6 +121,33 @@ def test_without_the_guard_a_record_of_any_length_is_read(spark, tmp_path):
     assert rows_of(rows) == [(key, zlib.crc32(text.encode()), "end") for key, text in texts.items()]
 
 
+def test_the_lines_of_multiline_records_are_shuffled_once(strained, tmp_path):
+    records = [(f"{n:04}", "\n".join(f"line {line}" for line in range(10))) for n in range(2000)]
+    lines = "".join(f'{key},"{note}"\n' for key, note in records)
+    (tmp_path / "notes.csv").write_text(f"id,text\n{lines}")
+    with counting_shuffle(strained) as shuffled:
+        assert rows_of(csv_files.read_csv(strained, str(tmp_path))) == records
+    assert 0 < shuffled["rows"] < 1.1 * lines.count("\n")
+
+
+def test_records_and_line_numbers_do_not_depend_on_where_blocks_end(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "_BLOCK_LINES", 5)
+    monkeypatch.setattr(text_files, "_BLOCK_BYTES", 16)
+    # Made up: notes full of quotes, commas and line breaks.
+    dice = random.Random(1)
+    notes = ["".join(dice.choices('",\n\n\rab', k=dice.randint(0, 40))) for _ in range(300)]
+    records = [(f"{n:03}", note) for n, note in enumerate(notes)]
+    escaped = ((key, note.replace('"', '""')) for key, note in records)
+    content = "id,text\n" + "".join(f'{key},"{note}"\r\n' for key, note in escaped)
+    (tmp_path / "notes.csv").write_bytes(content.encode())
+    assert rows_of(csv_files.read_csv(spark, str(tmp_path))) == records
+    # Deliberately corrupted: a quote that closes in the middle of its field.
+    (tmp_path / "notes.csv").write_bytes(f'{content}300,"two\nlines"junk\n'.encode())
+    line = content.count("\n") + 1
+    with pytest.raises(ValueError, match=f"quote in line {line} of .*notes.csv does not close"):
+        csv_files.read_csv(spark, str(tmp_path))
+
+
 def test_a_header_may_run_over_several_lines_too(spark, tmp_path):
     for name in "ab":
         content = f'\ufeff"wrapped\r\nname",inches",last\r\n{name},5",end\r\n'

@@ -26,7 +26,11 @@ _LOOSE_FIELD = rf'(?:{_OPEN_FIELD}")?+[^,]*+'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_IN_FILE = rf'(?:{_OPEN_FIELD}")?+[^,\n]*+'
 FIRST_RECORD = rf"{BYTE_ORDER_MARK}?+{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
-_UNFINISHED_LINE = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+_UNFINISHED_LINES = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,\n]*+[,\n])*+{_OPEN_FIELD}\z'
+_FIELD_SO_FAR = rf'(?:{_OPEN_FIELD}"?+)?+[^,\n]*+'
+_CLOSED_IN_LINE = r'"(?:[^"\n]++|"")*+"'
+_PASSABLE_FIELD = rf'(?:(?:{_CLOSED_IN_LINE}|(?!"))[^,]*+|{_OPEN_FIELD}")'
+_BADLY_CLOSED = rf'\A(?:{_PASSABLE_FIELD},)*+(?!{_CLOSED_IN_LINE}){_OPEN_FIELD}"(?!\r?\z)'
 
 
 def drop_byte_order_mark(line: ColumnOrName) -> Column:
@@ -34,10 +38,16 @@ def drop_byte_order_mark(line: ColumnOrName) -> Column:
     return F.regexp_replace(line, rf"\A{BYTE_ORDER_MARK}", "")
 
 
-def ends_inside_quotes(line: ColumnOrName) -> Column:
-    """Whether a line's last field opens a quote and leaves it open. A stray quote opens none."""
-    text = as_column(line)
-    return text.contains('"') & text.rlike(_UNFINISHED_LINE)
+def ends_inside_quotes(lines: ColumnOrName) -> Column:
+    """Whether the last field of one or more lines leaves a quote open. A stray quote opens none."""
+    text = as_column(lines)
+    return text.contains('"') & text.rlike(_UNFINISHED_LINES)
+
+
+def split_records(lines: ColumnOrName) -> Column:
+    """The parts of a text between its line feeds outside quotes. The last may be unfinished."""
+    record = rf"\n({_FIELD_SO_FAR}(?:,{_FIELD_SO_FAR})*+)"
+    return F.regexp_extract_all(F.concat(F.lit("\n"), lines), F.lit(record))
 
 
 def split_fields(line: ColumnOrName) -> Column:
@@ -51,9 +61,10 @@ def split_fields(line: ColumnOrName) -> Column:
     )
 
 
-def closes_quote_badly(line: ColumnOrName) -> Column:
-    """Whether a line that starts inside quotes closes them anywhere but at the end of a field."""
-    return F.concat(F.lit('"'), line).rlike(rf'\A{_OPEN_FIELD}"(?!,|\r?\z)')
+def closes_quote_badly(record: ColumnOrName) -> Column:
+    """Whether quotes that hold a line break close anywhere but at the end of their field."""
+    text = as_column(record)
+    return text.contains("\n") & text.rlike(_BADLY_CLOSED)
 
 
 def raw_fields(record: ColumnOrName) -> Column:

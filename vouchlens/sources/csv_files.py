@@ -141,7 +141,7 @@ class CsvTable:
 
     def stored(self) -> DataFrame:
         """The rows, parsed now and pinned, for any number of readers."""
-        storage = RollingPin()
+        storage = RollingPin(compact=True)
         if self._is_line_by_line:
             rows, holds = self.tentative()
             stored = storage.pin(rows) if self._names else rows

@@ -1,10 +1,12 @@
 """Text files as lines, or as CSV records, read by many tasks however large a single file is."""
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vouchlens.functions.csv_text import closes_quote_badly, ends_inside_quotes
+from vouchlens.filesystem import find_paths, size_of
+from vouchlens.functions.csv_text import closes_quote_badly, ends_inside_quotes, split_records
 from vouchlens.operators.ordered import Previous, Total, with_running
+from vouchlens.operators.sizing import shuffle_partitions
 from vouchlens.workspace import pin
 
 # A file's lines are ordered by where their split starts and by their place in it.
@@ -12,6 +14,14 @@ LINE_ORDER = ("split_start", "place")
 # Spark keeps a text in one Java array.
 LARGEST_VALUE_BYTES = 2**31 - 16
 
+# Consecutive lines are joined into blocks of at most so many lines, and about so many bytes.
+_BLOCK_LINES, _BLOCK_BYTES = 8192, 1 << 20
+# A task sorts the lines of this much text in memory.
+_TASK_BYTES = 16 << 20
+# Stands for all that comes before a block that starts inside quotes.
+_OPEN_QUOTE = '"\n'
+_PIECE_ORDER = (*LINE_ORDER, "piece")
+
 
 def read_lines(spark: SparkSession, pattern: str, line_end: str | None = None) -> DataFrame:
     """Each ``line_text`` of the matching files, with its file and its :data:`LINE_ORDER`."""
@@ -40,71 +50,122 @@ def read_records(
     """Each CSV ``record`` as text, whatever its length and however many lines it runs over.
 
     A quoted field may hold line breaks, so a line begins a record only if it starts outside
-    quotes. The files are read once. Finding those lines shuffles no text, and the lines that are
-    whole records stay where they are, unless the others are too many to list in a broadcast.
+    quotes. The files are read once and shuffled once, into blocks of consecutive lines. Each block
+    is then cut into records where it lies, and only those that cross its ends are gathered.
 
-    Raises ``ValueError``, before any lines are gathered, if a quote does not close properly or a
+    Raises ``ValueError``, before any record is gathered, if a quote does not close properly or a
     record has more than ``max_record_bytes``, its last line end not counted.
     """
-    lines = pin(read_lines(spark, pattern, line_end="\n").drop("file_name"))
+    size = sum(size_of(spark, path) for path in find_paths(spark, pattern))
+    pieces = _pieces(pin(_blocks(read_lines(spark, pattern, line_end="\n"), size), compact=True))
     limit = LARGEST_VALUE_BYTES if max_record_bytes is None else max_record_bytes
-    is_whole = F.expr("starts_outside AND NOT from_outside") & (F.col("bytes") <= limit)
-    others = pin(_placed_in_records(lines).where(~is_whole))
-    _check_records(others.groupBy("file_path", "record_no"), limit)
-
-    texts = lines.select(*LINE_ORDER, "line_text")
-    own_lines = F.sort_array(F.collect_list(F.struct(*texts.columns)))["line_text"]
-    gathered = (
-        texts.join(others.select("place", "file_path", "record_no"), "place")
-        .groupBy("file_path", "record_no")
-        .agg(F.array_join(own_lines, "\n").alias("line_text"))
+    is_whole = F.expr("NOT (continues OR stays_open OR closes_badly)") & (F.col("bytes") <= limit)
+    record = ("file_path", "begun_in", F.expr("if(continues OR stays_open, NULL, piece)"))
+    others = pin(pieces.where(~is_whole), compact=True).groupBy(*record)
+
+    judged = others.agg(
+        F.min(F.struct(*_PIECE_ORDER)).alias("start"),
+        F.expr("every(stays_open) OR any(closes_badly) AS is_unclosed"),
+        F.expr("sum(bytes + 1) - 1 - count_if(has_return AND NOT stays_open) AS bytes"),
     )
-    whole = texts.join(others.select("place"), "place", "left_anti")
+    refused = judged.where(F.col("is_unclosed") | (F.col("bytes") > limit))
+    if first := refused.orderBy("file_path", "start").first():
+        raise ValueError(_complaint(first, pieces, limit))
+
+    gathered = others.agg(_joined_lines(*LINE_ORDER).alias("line_text"))
+    whole = pieces.where(is_whole)
     return _as_records(whole.select("line_text").unionByName(gathered.select("line_text")))
 
 
-def _placed_in_records(lines: DataFrame) -> DataFrame:
-    """Without its text, each line's number, its record's, and whether it starts outside quotes.
+def _joined_lines(*order: str) -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "line_text")))
+    return F.array_join(in_order["line_text"], "\n")
+
 
-    Each line keeps that state, flips it, or sets it whatever it was. The state therefore follows
-    from the last line that set it and the number of flips since, both running measures.
+def _blocks(lines: DataFrame, size: int) -> DataFrame:
+    """Runs of lines as one ``text``, with the ``place`` of the first. A huge line stands alone.
+
+    ``from_outside`` and ``from_inside`` tell whether a block that starts so ends inside quotes.
     """
-    described = lines.select(
+    tasks = max(shuffle_partitions(lines), size // _TASK_BYTES)
+    stretch = ("stretch", "file_path", "split_start")
+    so_far = Window.partitionBy(*stretch).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    length = F.octet_length("line_text")
+    blocks = (
+        lines.withColumn("stretch", F.expr(f"place DIV {_BLOCK_LINES}"))
+        .repartition(tasks, "stretch")
+        .withColumn("block", F.floor(F.sum(length).over(so_far) / _BLOCK_BYTES))
+        .groupBy(*stretch, "block", length >= _BLOCK_BYTES)
+        .agg(F.min("place").alias("place"), _joined_lines("place").alias("text"))
+    )
+    reopened = F.concat(F.lit(_OPEN_QUOTE), "text")
+    return blocks.select(
         "file_path",
         *LINE_ORDER,
-        F.octet_length("line_text").alias("bytes"),
-        F.col("line_text").endswith("\r").alias("has_return"),
-        ends_inside_quotes("line_text").alias("from_outside"),
-        ends_inside_quotes(F.concat(F.lit('"'), "line_text")).alias("from_inside"),
-        closes_quote_badly("line_text").alias("closes_badly"),
-    ).withColumn("flip", F.expr("int(from_outside AND NOT from_inside)"))
+        "text",
+        ends_inside_quotes("text").alias("from_outside"),
+        ends_inside_quotes(reopened).alias("from_inside"),
+        F.size(split_records(reopened)).alias("pieces_from_inside"),
+    )
+
+
+def _starting_inside(blocks: DataFrame) -> DataFrame:
+    """The ``place`` of each block that starts inside quotes, and the block that it ``follows_up``.
+
+    Each block keeps that state, flips it, or sets it whatever it was. The state therefore follows
+    from the last block that set it and the number of flips since, both running measures.
+    """
     setting = F.expr("if(from_outside = from_inside, int(from_outside) - flips, NULL)")
     starts_outside = F.expr("(coalesce(last_set, 0) + flips - flip) % 2 = 0")
-    numbered = with_running(
-        pin(described),
+    begins_record = starts_outside | (F.col("pieces_from_inside") > 1)
+    placed = with_running(
+        blocks.drop("text").withColumn("flip", F.expr("int(from_outside AND NOT from_inside)")),
         ["file_path"],
         LINE_ORDER,
-        {"flips": Total("flip"), "line_no": Total(F.lit(1))},
+        {"flips": Total("flip")},
         {"last_set": Previous(setting)},
-        {"record_no": Total(starts_outside.cast("int"))},
+        {"follows_up": Previous(F.when(begins_record, F.col("place")))},
+    )
+    return placed.where(~starts_outside).select("place", "follows_up")
+
+
+def _pieces(blocks: DataFrame) -> DataFrame:
+    """What each block holds of each record, with the block that the record was ``begun_in``."""
+    starts_inside = F.isnotnull("follows_up")
+    text = F.when(starts_inside, F.concat(F.lit(_OPEN_QUOTE), "text")).otherwise(F.col("text"))
+    ends_inside = F.when(starts_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
+    # Two numbers stand for a whole block, so they travel and the text stays where it is.
+    cut = (
+        blocks.join(F.broadcast(pin(_starting_inside(blocks))), "place", "left")
+        .withColumn("pieces", split_records(text))
+        .withColumn("open_piece", F.when(ends_inside, F.size("pieces") - 1))
+        .select("*", F.posexplode_outer("pieces").alias("piece", "reopened"))
+        .withColumn("continues", starts_inside & (F.col("piece") == 0))
+    )
+    own_text = F.expr(f"if(continues, substr(reopened, {len(_OPEN_QUOTE) + 1}), reopened)")
+    return cut.select(
+        "file_path",
+        *_PIECE_ORDER,
+        "continues",
+        F.expr("if(continues, follows_up, place) AS begun_in"),
+        F.expr("piece <=> open_piece AS stays_open"),
+        closes_quote_badly("reopened").alias("closes_badly"),
+        F.octet_length(own_text).alias("bytes"),
+        own_text.endswith("\r").alias("has_return"),
+        own_text.alias("line_text"),
     )
-    return numbered.withColumn("starts_outside", starts_outside)
 
 
-def _check_records(records: GroupedData, limit: int) -> None:
-    stays_open = "max_by(if(starts_outside, from_outside, from_inside), line_no)"
-    judged = records.agg(
-        F.expr("min(line_no) AS line_no"),
-        F.expr(f"{stays_open} OR any(closes_badly AND NOT starts_outside) AS is_unclosed"),
-        F.expr("sum(bytes + 1) - 1 - int(max_by(has_return, line_no)) AS bytes"),
-    )
-    refused = judged.where(F.col("is_unclosed") | (F.col("bytes") > limit))
-    if record := refused.orderBy("file_path", "line_no").first():
-        place = f"line {record.line_no} of {record.file_path}"
-        if record.is_unclosed:
-            raise ValueError(f"A quote in {place} does not close.")
-        bound = "Spark can hold" if limit == LARGEST_VALUE_BYTES else "max_record_bytes allows"
-        raise ValueError(f"The record in {place} has {record.bytes} bytes, and {bound} {limit}.")
+def _complaint(record: Row, pieces: DataFrame, limit: int) -> str:
+    start = F.struct(*(F.lit(record.start[name]).alias(name) for name in _PIECE_ORDER))
+    in_file = pieces.where(F.col("file_path") == record.file_path)
+    earlier = in_file.where(F.struct(*_PIECE_ORDER) < start)
+    lines_before = earlier.agg(F.sum(F.regexp_count("line_text", F.lit("\n")) + 1)).first()[0]
+    place = f"line {(lines_before or 0) + 1} of {record.file_path}"
+    if record.is_unclosed:
+        return f"A quote in {place} does not close."
+    bound = "Spark can hold" if limit == LARGEST_VALUE_BYTES else "max_record_bytes allows"
+    return f"The record in {place} has {record.bytes} bytes, and {bound} {limit}."
 
 
 def _as_records(lines: DataFrame) -> DataFrame:

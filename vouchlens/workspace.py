@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from vouchlens.filesystem import escape_glob, locate
 
+# Takes more time than Spark's default codec, and about half the room for ids and other text.
+COMPACT_CODEC = "zstd"
+
 # The tables pinned so far in this thread's innermost ``temporary_pins`` block.
 _temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary")
 
@@ -43,13 +46,17 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 
 def pin(
-    rows: DataFrame, partition_by: Sequence[str] = (), settings: Mapping[str, str] | None = None
+    rows: DataFrame,
+    partition_by: Sequence[str] = (),
+    settings: Mapping[str, str] | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Compute ``rows`` once and return the stored copy, which lasts until the application ends.
 
     ``settings`` hold for this computation only; the session itself is left as it is.
+    ``compact`` compresses harder, which pays for large tables of text.
     """
-    return _store(rows, _temporary.get([]), partition_by, settings)[0]
+    return _store(rows, _temporary.get([]), partition_by, settings, compact)[0]
 
 
 def pin_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -85,13 +92,14 @@ class RollingPin:
     Each call makes the frame that the call before it returned unreadable.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, compact: bool = False) -> None:
+        self._compact = compact
         self._own_path: str | None = None
         self._block = _temporary.get([])
 
     def pin(self, rows: DataFrame) -> DataFrame:
         superseded = self._own_path
-        stored, self._own_path = _store(rows, self._block)
+        stored, self._own_path = _store(rows, self._block, compact=self._compact)
         if superseded:
             _discard(rows.sparkSession, superseded)
         return stored
@@ -112,11 +120,13 @@ def _store(
     block: list[tuple[SparkSession, str]],
     partition_by: Sequence[str] = (),
     settings: Mapping[str, str] | None = None,
+    compact: bool = False,
 ) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     path = fresh_folder(spark, "pinned")
     with _under(rows, settings) as configured:
-        configured.write.partitionBy(*partition_by).parquet(path)
+        writer = configured.write.partitionBy(*partition_by)
+        writer.parquet(path, compression=COMPACT_CODEC if compact else None)
     storage, location = locate(spark, path)
     storage.deleteOnExit(location)
     block.append((spark, path))
