@@ -1,11 +1,13 @@
 """The audit from a CSV folder to its files."""
 
+import random
 from datetime import datetime
 
 import pytest
 
 from tests.support import (
     assert_meets_specification,
+    counting_shuffle,
     make_tables,
     plan_of,
     read_csv_records,
@@ -13,6 +15,7 @@ from tests.support import (
     run_sql,
     sample_folder,
 )
+from vouchlens.operators import joins
 from vouchlens.plans import audit, steps
 from vouchlens.plans.audit import run
 from vouchlens.plans.audit.layout import REPORT_SCHEMA
@@ -223,6 +226,48 @@ def test_a_stacked_export_counts_versions_and_marks_the_rows_of_the_report(spark
     ]
 
 
+def write_wide_export(folder, *appended):
+    """An export whose bulk is the referees' names, which are returned by referral id."""
+    # The names are made up, and random so that they do not compress.
+    dice = random.Random(0)
+    names = {f"r{n}": dice.randbytes(2000).hex() for n in range(300)}
+    files = {
+        "user_referrals": [
+            "referral_id,referee_name,referrer_id,referee_id,transaction_id,referral_at",
+            *(f"{key},{name},u,l,t,2025-01-01" for key, name in names.items()),
+            *appended,
+        ],
+        "user_logs": ["id,user_id,homeclub", "1,u,North"],
+        "lead_logs": ["id,lead_id", "1,l"],
+        "paid_transactions": ["transaction_id,transaction_status", "t,PAID"],
+    }
+    for table, lines in files.items():
+        (folder / AUDIT_FILES[table]).write_text("\n".join(lines))
+    return names
+
+
+def test_a_stacked_export_shuffles_whole_referrals_once(strained, tmp_path):
+    names = write_wide_export(tmp_path, "r7,Newer,u,l,t,2025-01-02") | {"r7": "Newer"}
+    with counting_shuffle(strained) as shuffled:
+        audited = audit.stacked_exports_audit(strained, str(tmp_path), quota=2)
+    shown = ("referral_id", "lower(referee_name)", "referrer_homeclub", "versions")
+    assert rows_of(audited.selectExpr(*shown)) == sorted(
+        (key, name.lower(), "North", 2 if key == "r7" else 1) for key, name in names.items()
+    )
+    assert 0 < shuffled["bytes"] < 1.6 * sum(map(len, names.values()))
+
+
+def test_referrals_sifted_out_with_disputed_ones_keep_their_version(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_BITS", 2)
+    rows = [(f"r{n:02}", datetime(2025, 1, 1), "first") for n in range(20)]
+    tables = make_tables(spark, user_referrals=[*rows, *rows, ("r00", datetime(2025, 1, 2), "new")])
+    kept = with_one_version(tables, str(tmp_path)).referrals
+    assert rows_of(kept.select("referral_id", "referee_id", "versions")) == [
+        ("r00", "new", 2),
+        *((key, "first", 1) for key, _, _ in rows[1:]),
+    ]
+
+
 def test_in_an_extended_export_even_a_quoted_spelling_of_missing_is_missing(spark, tmp_path):
     rows = ['quoted,"NA",1', "bare,N/A,1", 'padded," NA",1']
     header = "referral_id,transaction_id,referral_reward_id,user_referral_status_id"

@@ -29,6 +29,14 @@ def test_csv_round_trip_changes_nothing(strained, odd, tmp_path, table):
     assert_same_result(read_csv_table(strained, folder, table), run_sql(f"FROM {table}", odd))
 
 
+@pytest.mark.parametrize("first_id", [0, 5, 8])
+def test_compressed_parts_read_back_even_if_some_or_all_are_empty(spark, tmp_path, first_id):
+    rows = spark.range(8, numPartitions=4).where(f"id >= {first_id}").selectExpr("id", "'a,b' name")
+    write_csv_table(rows, str(tmp_path), "user_logs", compression="gzip")
+    read = read_csv_table(spark, str(tmp_path), "user_logs").select("id", "name")
+    assert rows_of(read) == [(number, "a,b") for number in range(first_id, 8)]
+
+
 def test_a_hand_made_file_binds_by_header_name(spark, tmp_path):
     # Made up: a byte-order mark, Windows line ends, moved, absent and extra columns, and junk.
     lines = [

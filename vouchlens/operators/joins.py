@@ -3,13 +3,18 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from vouchlens.operators.sizing import fits_broadcast
 from vouchlens.operators.skew import SALT, HotKeys, find_hot_keys_of_each
+from vouchlens.schemas import quoted
+from vouchlens.workspace import pin
 
 _LOOKUP_JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
 # Salt is cheap and large keys can land in one task together, so a quarter of a share is enough.
 _SALTED_FRACTION = 0.25
+# A sieve has this many bits, 8 MiB, however many keys it stands for.
+_SIEVE_BITS = 1 << 26
 
 
 def hot_keys_for_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> HotKeys:
@@ -87,6 +92,21 @@ def prune_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi") if fits_broadcast(keys) else rows
 
 
+def sift_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, without shuffling them, into those that may match ``keys`` and the rest.
+
+    Each key sets one bit in a sieve of fixed size, which is broadcast. The first part holds every
+    row that matches, and others by chance: about 1.5 percent of them for each million keys.
+    """
+    bit = f"pmod(xxhash64({', '.join(map(quoted, keys.columns))}), {_SIEVE_BITS})"
+    word, mask = F.expr(f"{bit} DIV 64"), f"shiftleft(1L, int({bit} % 64))"
+    sieve = pin(keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({mask}) AS _bits")))
+    marked = rows.withColumn("_word", word).join(F.broadcast(sieve), "_word", "left")
+    may_match = F.expr(f"(coalesce(_bits, 0L) & {mask}) != 0")
+    caught, rest = (marked.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
+    return caught, rest
+
+
 def _check_sides(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> None:
     if how not in _LOOKUP_JOIN_TYPES:
         raise ValueError(f"A lookup join is one of {_LOOKUP_JOIN_TYPES}, not {how!r}.")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from vouchlens.functions.parsing import extract_number
 from vouchlens.functions.text import name_key, phone_key
 from vouchlens.operators.frames import with_prefix
-from vouchlens.operators.joins import hot_keys_for_joins, lookup_joins, prune_to_keys
+from vouchlens.operators.joins import hot_keys_for_joins, lookup_join, lookup_joins, prune_to_keys
+from vouchlens.operators.sizing import fits_broadcast
 from vouchlens.plans.audit.entities import (
     grants_of,
     last_snapshots,
@@ -51,6 +52,26 @@ def referrals_with(tables: Tables, *lookups: Lookup) -> DataFrame:
     return _join_salted(joined, tables, by_key, spread_by=["referral_id"])
 
 
+def whole_referrals_with(tables: Tables, *lookups: Lookup) -> DataFrame:
+    """Like :func:`referrals_with` for a job that keeps all columns, which it shuffles only once.
+
+    Just a referral's id and key travel to each large lookup, and what they find there comes back
+    by id. Every referral must therefore have an id, which recurs only on exact copies of its row.
+    """
+    if tables.joined is not None:
+        return referrals_with(tables, *lookups)
+    elsewhere = {each: _rows_to_add(tables, each) for each in lookups if each.key != "referral_id"}
+    large = {lookup: rows for lookup, rows in elsewhere.items() if not fits_broadcast(rows)}
+    joined = referrals_with(tables, *(lookup for lookup in lookups if lookup not in large))
+    by_id = [*tables.scope, "referral_id"]
+    for lookup, rows in large.items():
+        asking = tables["user_referrals"].select(*by_id, lookup.key).where(F.isnotnull(lookup.key))
+        key = [*tables.scope, lookup.key]
+        found = lookup_join(asking, rows, key, spread_by=["referral_id"], how="inner")
+        joined = joined.join(found.drop(lookup.key).dropDuplicates(by_id), by_id, "left")
+    return _with_own_category(joined)
+
+
 def versions_with(tables: Tables, *lookups: Lookup) -> DataFrame:
     """Like :func:`referrals_with` for every stored row, however many share an id."""
     stored, by_key = tables["user_referrals"], {}
@@ -101,6 +122,10 @@ def _join_salted(
 ) -> DataFrame:
     for key, hot in hot_keys_for_joins(tables["user_referrals"], by_key).items():
         rows = lookup_joins(rows, by_key[key], key, spread_by=spread_by, hot=hot)
+    return _with_own_category(rows)
+
+
+def _with_own_category(rows: DataFrame) -> DataFrame:
     if {"lead_category", "source_category"}.issubset(rows.columns):
         return rows.withColumn("lead_category", F.coalesce("lead_category", "source_category"))
     return rows

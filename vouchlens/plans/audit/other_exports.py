@@ -34,10 +34,10 @@ def stacked_exports_audit(
     folder = output_folder(spark, output, "stacked")
     delivered = read_csv_folder(spark, input_folder).opened_together()
     tables, number = numbered_with_one_version(delivered, folder)
-    classified = with_tier(classified_referrals(tables, number, LEAD))
+    classified = with_tier(classified_referrals(tables, number, LEAD, whole=True))
     defaults = {"update_id": F.lit(None).cast("bigint"), "versions": F.lit(1).cast("bigint")}
     absent = {name: value for name, value in defaults.items() if name not in classified.columns}
-    ranked = pin(classified.withColumns(absent))
+    ranked = pin(classified.withColumns(absent), compact=True)
 
     selected = select_for_report(ranked, quota)
     write_csv(present(selected.orderBy(*priority_order())), f"{folder}/{REPORT_OUTPUT}")
@@ -48,7 +48,7 @@ def stacked_exports_audit(
     )
     added = [*defaults, "in_report"]
     details = present(marked, *added).select(*REPORT_SCHEMA, *added)
-    return replace_table(details, f"{folder}/referral_details")
+    return replace_table(details, f"{folder}/referral_details", compact=True)
 
 
 def audit_extended_export(

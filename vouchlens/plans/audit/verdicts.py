@@ -13,7 +13,7 @@ from vouchlens.functions.basic import ColumnOrName, all_of, as_column, is_true
 from vouchlens.functions.text import fold
 from vouchlens.functions.times import not_expired, same_month
 from vouchlens.operators.rules import Rule, each_match, first_match
-from vouchlens.plans.audit.lookups import RULE_LOOKUPS, Lookup, referrals_with
+from vouchlens.plans.audit.lookups import RULE_LOOKUPS, Lookup, referrals_with, whole_referrals_with
 from vouchlens.sources.tables import Source, Tables, open_tables
 
 # The reason codes that reports carry, by rule, in the order in which the rules are tried.
@@ -54,9 +54,13 @@ def classify_referrals(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def classified_referrals(tables: Tables, *more_lookups: Lookup) -> DataFrame:
-    """Each referral with its verdict, the columns behind it and those of ``more_lookups``."""
-    return with_verdict(referrals_with(tables, *RULE_LOOKUPS, *more_lookups))
+def classified_referrals(tables: Tables, *more_lookups: Lookup, whole: bool = False) -> DataFrame:
+    """Each referral with its verdict, the columns behind it and those of ``more_lookups``.
+
+    ``whole`` joins them by :func:`whole_referrals_with`, for a job that keeps all columns.
+    """
+    join = whole_referrals_with if whole else referrals_with
+    return with_verdict(join(tables, *RULE_LOOKUPS, *more_lookups))
 
 
 def fully_valid_referrals(tables: Tables, *more_lookups: Lookup) -> DataFrame:

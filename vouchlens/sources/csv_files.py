@@ -65,7 +65,9 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.options(**_DIALECT, partitionOverwriteMode="static").csv(path)
 
 
-def write_marked_csv(rows: DataFrame, path: str, null_marker: str) -> None:
+def write_marked_csv(
+    rows: DataFrame, path: str, null_marker: str, compression: str | None = None
+) -> None:
     """Like :func:`write_csv`, with a bare marker for null and quotes around text that equals it.
 
     Spark's own writer cannot be told to quote one value and not the other.
@@ -76,8 +78,8 @@ def write_marked_csv(rows: DataFrame, path: str, null_marker: str) -> None:
     # Each task writes one part. The coalesce merges nothing; it keeps Catalyst from numbering a
     # table in memory before it is dealt to tasks.
     lines = rows.coalesce(1 << 30).select(F.concat_ws("\n", header, record))
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
-    if not any(data_files(rows.sparkSession, path)):
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, compression)
+    if not _first_part(rows.sparkSession, path):
         write_csv(rows.limit(0), path)
 
 
@@ -129,7 +131,7 @@ class CsvTable:
         self._parts = count_files(spark, path)
         self._null_marker, self._missing = null_marker, tuple(missing)
         self._max_record_bytes, self._convert = max_record_bytes, convert
-        first_part = next(data_files(spark, path), None)
+        first_part = _first_part(spark, path)
         self._header = _header_in(spark, first_part) if first_part else ""
         self._names = _column_names(self._header) if first_part else []
         self._is_line_by_line = True
@@ -214,6 +216,12 @@ class CsvTable:
             raise ValueError(f"This part has another header: {odd.file_path}")
 
 
+def _first_part(spark: SparkSession, path: str) -> str | None:
+    """The first part with any text. A compressed part has some bytes even when it is empty."""
+    parts = data_files(spark, path)
+    return next((part for part in parts if opening_text(spark, part, "(?s).", 2)), None)
+
+
 def _header_in(spark: SparkSession, file: str) -> str:
     header = opening_text(spark, file, FIRST_RECORD, 2 * _LONGEST_HEADER_CHARS)
     if len(header) >= _LONGEST_HEADER_CHARS:

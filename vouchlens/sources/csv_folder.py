@@ -136,9 +136,14 @@ def read_csv_table(spark: SparkSession, folder: str, table: str, **options: obje
     return read_csv_folder(spark, folder, **options)[table]
 
 
-def write_csv_table(rows: DataFrame, folder: str, table: str) -> None:
-    """Replace one table of the folder, in the form that :func:`read_csv_table` reads."""
-    write_marked_csv(rows, f"{folder}/{AUDIT_FILES[table]}", NULL_MARKER)
+def write_csv_table(
+    rows: DataFrame, folder: str, table: str, compression: str | None = None
+) -> None:
+    """Replace one table of the folder, in the form that :func:`read_csv_table` reads.
+
+    ``compression`` names a codec for the parts, such as ``gzip``. Each task writes one part.
+    """
+    write_marked_csv(rows, f"{folder}/{AUDIT_FILES[table]}", NULL_MARKER, compression)
 
 
 @cache

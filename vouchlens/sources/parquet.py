@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 
 from vouchlens.filesystem import check_replaceable, escape_glob
+from vouchlens.workspace import COMPACT_CODEC
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` and return what was stored."""
+def replace_table(rows: DataFrame, path: str, compact: bool = False) -> DataFrame:
+    """Replace the table at ``path`` with ``rows`` and return what was stored.
+
+    ``compact`` compresses harder, which pays for large tables of text.
+    """
     check_replaceable(rows.sparkSession, path)
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path, mode="overwrite", compression=COMPACT_CODEC if compact else None)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
