@@ -14,12 +14,15 @@ from vouchlens.functions.basic import all_of
 from vouchlens.operators.frames import stack
 from vouchlens.operators.joins import with_group_totals
 from vouchlens.operators.sizing import shuffle_partitions
+from vouchlens.operators.small_groups import with_small_group_totals
 from vouchlens.workspace import pin
 
 # The texts that share a hash are joined in slices of this many, since their pairs grow faster.
 _SLICE_TEXTS = 256
 # Texts two edits apart meet on this many first letters. Any number gives the same pairs.
 _START_LETTERS = 20
+# Comparing every two texts of a group this small costs less than listing their deletions.
+_FEW_TEXTS = 64
 
 
 def one_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
@@ -56,18 +59,21 @@ def two_edit_pairs(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame
 
     The starts of two such texts become equal when each loses up to two letters. All texts whose
     starts do are compared in full, block against block, so that many tasks share a common start.
-    Work is quadratic in the texts of a group that start alike. ``rows`` is read more than once.
+    A small group is one block. Work is quadratic in the texts of a group that start alike. ``rows``
+    is read more than once.
     """
-    started = rows.select(
-        F.xxhash64(*keys).alias("group_hash"),
-        F.left(text, F.lit(_START_LETTERS)).alias("start"),
-        F.struct(*rows.columns).alias("row"),
+    grouped = rows.select(
+        F.xxhash64(*keys).alias("group_hash"), F.struct(*rows.columns).alias("row")
     )
+    counted = with_small_group_totals(grouped, ["group_hash"], texts=F.count("*"))
+    letters = F.when(F.col("texts") > _FEW_TEXTS, _START_LETTERS).otherwise(0)
+    start = F.left(F.col("row")[text], letters).alias("start")
+    started = pin(counted.where("texts > 1").select("group_hash", start, "row"), compact=True)
     sized = with_group_totals(
         started, ["group_hash", "start"], spread_by=["row"], size=F.count("*")
     )
     part = F.pmod(F.xxhash64("row"), F.ceil(F.col("size") / _SLICE_TEXTS))
-    texts = pin(sized.withColumn("id", F.xxhash64("group_hash", "start", part)))
+    texts = pin(sized.withColumn("id", F.xxhash64("group_hash", "start", part)), compact=True)
 
     pairs = _blocks_that_start_alike(texts.drop("row"))
     for side in ("first", "second"):

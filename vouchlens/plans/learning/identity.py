@@ -13,6 +13,7 @@ from vouchlens.operators.frames import stack
 from vouchlens.operators.graph.components import connected_components
 from vouchlens.operators.joins import hot_keys_for_join, lookup_join, with_group_totals
 from vouchlens.operators.similarity import two_edit_pairs
+from vouchlens.operators.small_groups import with_small_group_totals
 from vouchlens.plans.learning.agreement import (
     confidence,
     learn_evidence,
@@ -27,6 +28,7 @@ from vouchlens.workspace import output_folder, pin
 _PLACEHOLDER_NAMES = ("-", "n/a", "nan", "none", "null", "unknown")
 _MOST_TYPOS = 2
 _LETTERS_PER_TYPO = 4
+_MENTION = ("node", "record", "name", "phone")
 
 
 def referee_identity_resolution(
@@ -39,26 +41,44 @@ def referee_identity_resolution(
     known id. These rows are written to ``people``, and what was learned about each kind of
     agreement to ``evidence``.
     """
-    mentions = pin(_mentions(open_tables(spark, source)))
+    mentions = _mentions(open_tables(spark, source))
     most_rivals = most_rivals_of_close_names(min_confidence)
-    pairs = _with_rivals(pin(_compare(_candidate_pairs(_with_holders(mentions), most_rivals))))
+    candidates = _candidate_pairs(_with_holders(mentions), most_rivals)
+    pairs = _with_rivals(pin(_compare(candidates), compact=True))
     folder = output_folder(spark, output, "referee_identity_resolution")
     evidence = replace_table(learn_evidence(pairs), f"{folder}/evidence")
 
     # There are only a few kinds of agreement, however many pairs there are.
     weighed = pairs.join(F.broadcast(evidence), ["phones", "names"])
     links = weighed.where(confidence() >= min_confidence).select("src", "dst")
-    records = mentions.select("record_kind", "record_id", "known_id", "node").distinct()
-    placed = lookup_join(records, connected_components(links), ["node"], spread_by=["record_id"])
-    people = with_group_totals(
-        pin(placed.withColumn("leader", F.coalesce("leader", "node"))),
+    people = _people(mentions, connected_components(links))
+    return replace_table(people, f"{folder}/people", compact=True)
+
+
+def _people(mentions: DataFrame, components: DataFrame) -> DataFrame:
+    """Each record with its person: the component of its ``node``, or else that node alone."""
+    # Only a member can be mentioned more than once.
+    is_member = F.col("record_kind") == "member"
+    known_id = F.expr("if(node LIKE 'id:%', substr(node, 4), NULL)")
+    named = mentions.select("node", "record_kind", "record_id")
+    records = named.where(~is_member).unionByName(named.where(is_member).distinct())
+    sizes = pin(records.groupBy("node").count().where("count > 1"), compact=True)
+    linked = with_group_totals(
+        pin(components.join(sizes, "node", "left").fillna({"count": 1}), compact=True),
         ["leader"],
-        spread_by=["record_id"],
-        person_id=F.coalesce(F.min("known_id"), F.min("node")),
-        person_records=F.count("*"),
+        spread_by=["node"],
+        linked_id=F.coalesce(F.min(known_id), F.min("node")),
+        linked_records=F.sum("count"),
+    )
+    persons = sizes.join(linked.drop("leader", "count"), "node", "full")
+    hot = hot_keys_for_join(mentions, persons, ["node"])
+    return lookup_join(records, persons, ["node"], spread_by=["record_id"], hot=hot).select(
+        "record_kind",
+        "record_id",
+        known_id.alias("known_id"),
+        F.coalesce("linked_id", known_id, "node").alias("person_id"),
+        F.coalesce("linked_records", "count", F.lit(1)).alias("person_records"),
     )
-    resolved = people.select("record_kind", "record_id", "known_id", "person_id", "person_records")
-    return replace_table(resolved, f"{folder}/people")
 
 
 def _mentions(tables: Tables) -> DataFrame:
@@ -80,54 +100,74 @@ def _mentions(tables: Tables) -> DataFrame:
     leads = tables["lead_logs"].selectExpr(
         "'lead' AS record_kind", "lead_id AS record_id", "lead_id AS known_id"
     )
-    node = F.expr("if(known_id != '', 'id:' || known_id, record_kind || ':' || record_id)")
     name = name_key("name")
-    cleaned = stack([referees, members, leads]).withColumns(
-        {
-            "node": node,
-            "known_id": empty_to_null("known_id"),
-            "name": F.when(~name.isin(*_PLACEHOLDER_NAMES), name),
-            "phone": phone_key("phone"),
-        }
-    )
-    return cleaned.where("record_id IS NOT NULL").distinct()
+    keys = {"name": F.when(~name.isin(*_PLACEHOLDER_NAMES), name), "phone": phone_key("phone")}
+    cleaned = stack(
+        [referees.withColumns(keys), members.withColumns(keys).distinct(), leads.distinct()]
+    ).withColumn("known_id", empty_to_null("known_id"))
+    node = F.expr("coalesce('id:' || known_id, record_kind || ':' || record_id)")
+    return pin(cleaned.where("record_id IS NOT NULL"), compact=True).withColumn("node", node)
 
 
 def _with_holders(mentions: DataFrame) -> DataFrame:
-    """The mentions that say anything, with how many names their phone has, and the reverse."""
+    """The mentions that say anything, with how many names their phone has, and the reverse.
+
+    Each is given the first mention with its phone and name, as ``first_alike``. Those that have
+    none before them are given the ``first_by_phone`` and the ``first_by_name`` instead, where one
+    that has both a name and a phone comes first. A mention is never given itself.
+    """
     telling = mentions.where("name IS NOT NULL OR phone IS NOT NULL").selectExpr(
         "node", "xxhash64(record_kind, record_id, name, '', phone) AS record", "name", "phone"
     )
-    counted = telling
+    has_gap = F.expr("phone IS NULL OR name IS NULL")
+
+    def first(*columns: str) -> Column:
+        return F.min_by(F.struct("node", "record", *columns), F.struct(has_gap, "record"))
+
+    # Where a name or a phone is missing, each node counts as a holder of the other.
+    holder = F.struct("name", "phone", F.when(has_gap, F.col("node")))
+    spelled = telling.select("node", "record", holder.alias("holder"))
+    alike = with_small_group_totals(
+        spelled, ["holder"], first=F.min_by(F.struct("node", "record"), "record")
+    ).select("node", "record", "holder.name", "holder.phone", "first")
+    is_holder = F.expr("record = first.record")
+    counted = alike.select(
+        *_MENTION,
+        is_holder.alias("is_holder"),
+        F.when(~is_holder & ~has_gap, F.col("first")).alias("first_alike"),
+    )
     for shared, other in (("phone", "name"), ("name", "phone")):
-        holders = F.count_distinct(F.coalesce(other, "node")).alias(f"{shared}_holders")
-        totals = telling.dropna(subset=shared).groupBy(shared).agg(holders)
-        hot = hot_keys_for_join(telling, totals, [shared])
-        counted = lookup_join(counted, totals, [shared], spread_by=["record"], hot=hot)
-    return pin(counted)
+        totals = {f"{shared}_holders": F.count_if("is_holder"), "first": first(other)}
+        earlier = F.expr("if(first_alike IS NULL AND record != first.record, first, NULL)")
+        counted = with_small_group_totals(pin(counted, compact=True), [shared], **totals)
+        counted = counted.withColumn(f"first_by_{shared}", earlier).drop("first")
+    can_pair = "first_alike IS NOT NULL OR first_by_phone IS NOT NULL OR first_by_name IS NOT NULL"
+    return pin(counted.where(f"{can_pair} OR phone_holders > 1"), compact=True)
 
 
 def _candidate_pairs(mentions: DataFrame, most_rivals: float) -> DataFrame:
-    """Mentions that may be one person, as ``a`` and ``b``.
+    """Mentions that may be one person, as ``a`` and ``b``, with the holders of what they share.
 
     Each is paired with one representative of those with its phone and name, its phone, and its
     name. Likeness is not transitive, so a spelling meets every one on its phone within two typos,
     unless the phone is so crowded that no such pair could be believed.
     """
-    is_complete = F.expr("phone IS NOT NULL AND name IS NOT NULL")
-    complete = mentions.where(is_complete)
-    alike = pin(_representatives(complete, ["phone", "name"]))
-    spellings = alike.select("b.*")
-    variants = spellings.unionByName(mentions.where(~is_complete))
-    pairs = stack(
+    spellings = mentions.where("is_holder AND phone IS NOT NULL AND name IS NOT NULL")
+    calm = _off_crowded_phones(spellings.select(*_MENTION, "phone_holders"), most_rivals)
+    close = two_edit_pairs(calm, ["phone"], "name").select(
+        *(F.col(side).dropFields("phone_holders").alias(side) for side in "ab"), "a.phone_holders"
+    )
+    # Only these two ways can find the same pair.
+    by_phone = stack([close, _pair_up(mentions, "first_by_phone", ["phone"])]).selectExpr(
+        "least(a, b) AS a", "greatest(a, b) AS b", "phone_holders"
+    )
+    return stack(
         [
-            _pair_up(complete, alike, ["phone", "name"]),
-            two_edit_pairs(_off_crowded_phones(spellings, most_rivals), ["phone"], "name"),
-            _pair_up(variants, _representatives(variants, ["phone"]), ["phone"]),
-            _pair_up(variants, _representatives(variants, ["name"]), ["name"]),
+            _pair_up(mentions, "first_alike", ["phone", "name"]),
+            by_phone.distinct(),
+            _pair_up(mentions, "first_by_name", ["name"]),
         ]
     )
-    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _off_crowded_phones(spellings: DataFrame, most_rivals: float) -> DataFrame:
@@ -137,24 +177,21 @@ def _off_crowded_phones(spellings: DataFrame, most_rivals: float) -> DataFrame:
     crowded = pin(counted.where(F.col("numbered") - 1 > most_rivals).select("phone"))
     shared = spellings.where("phone_holders > 1")
     calm = lookup_join(shared, crowded, ["phone"], spread_by=["record"], how="left_anti")
-    return calm.select(*spellings.columns)
+    return pin(calm.select(*spellings.columns), compact=True)
 
 
 def _digits(name: str) -> Column:
     return F.regexp_replace(name, r"\P{Nd}", "")
 
 
-def _representatives(mentions: DataFrame, key: list[str]) -> DataFrame:
-    """Each group's first mention as ``b``, preferring one that has both a name and a phone."""
-    has_gap = F.expr("phone IS NULL OR name IS NULL")
-    first = F.min_by(F.struct(*mentions.columns), F.struct(has_gap, "record")).alias("b")
-    return mentions.dropna(subset=key).groupBy(*key).agg(first, F.count("*").alias("mentions"))
-
-
-def _pair_up(mentions: DataFrame, representatives: DataFrame, key: list[str]) -> DataFrame:
-    shared = representatives.where("mentions > 1")
-    paired = lookup_join(mentions, shared, key, spread_by=["record"], how="inner")
-    return paired.where("record != b.record").select(F.struct(*mentions.columns).alias("a"), "b")
+def _pair_up(mentions: DataFrame, first: str, shared: list[str]) -> DataFrame:
+    """Each mention with the one in its column ``first``, which has the same ``shared`` values."""
+    other = (F.col(name if name in shared else f"{first}.{name}").alias(name) for name in _MENTION)
+    return mentions.where(F.isnotnull(first)).select(
+        F.struct(*_MENTION).alias("a"),
+        F.struct(*other).alias("b"),
+        *(f"{value}_holders" for value in shared),
+    )
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
@@ -175,10 +212,6 @@ def _compare(pairs: DataFrame) -> DataFrame:
         .when(F.expr("a.name != b.name"), "different")
         .otherwise("missing")
     )
-    holders = (
-        F.expr(f"if(a.{value} = b.{value}, a.{value}_holders, NULL) AS {value}_holders")
-        for value in ("phone", "name")
-    )
     both_have_ids = F.expr("a.node LIKE 'id:%' AND b.node LIKE 'id:%'")
     return pairs.select(
         F.col("a.node").alias("src"),
@@ -187,7 +220,8 @@ def _compare(pairs: DataFrame) -> DataFrame:
         names.alias("names"),
         F.when(both_have_ids, F.expr("a.node = b.node")).alias("kept_id"),
         F.expr("if(a.phone = b.phone, a.phone, NULL) AS phone"),
-        *holders,
+        "phone_holders",
+        "name_holders",
         F.col("a.record").alias("src_record"),
         F.col("b.record").alias("dst_record"),
         (_digits("a.name") == _digits("b.name")).alias("same_digits"),
@@ -212,5 +246,10 @@ def _with_rivals(pairs: DataFrame) -> DataFrame:
     )
     by_phone = "greatest(phone_holders - coalesce(repeats, 0) - 1D, 1D)"
     rivals = f"{by_phone} * greatest(name_holders - 1D, 1D) AS rivals"
-    counted = lookup_join(pairs, pin(repeats), ["phone"], spread_by=["src_record", "dst_record"])
-    return pin(counted.selectExpr("src", "dst", "phones", "names", rivals, "letters", "kept_id"))
+    # A phone with two holders has one rival at most, whatever their spellings.
+    is_busy = F.expr("coalesce(phone_holders, 0) > 2")
+    busy = lookup_join(
+        pairs.where(is_busy), pin(repeats), ["phone"], spread_by=["src_record", "dst_record"]
+    )
+    counted = stack([pin(busy, compact=True), pairs.where(~is_busy)])
+    return counted.selectExpr("src", "dst", "phones", "names", rivals, "letters", "kept_id")
