@@ -268,6 +268,18 @@ def test_referrals_sifted_out_with_disputed_ones_keep_their_version(spark, tmp_p
     ]
 
 
+def test_an_extended_export_shuffles_whole_referrals_once(strained, tmp_path):
+    names = write_wide_export(tmp_path, *["copied,Twice,u,NA,N/A,NULL"] * 2)
+    with counting_shuffle(strained) as shuffled:
+        audited = audit.audit_extended_export(strained, str(tmp_path))
+    shown = ("referral_id", "lower(referee_name)", "referrer_homeclub", "transaction_status")
+    assert rows_of(audited.selectExpr(*shown)) == [
+        ("copied", "twice", "North", ""),
+        *sorted((key, name, "North", "PAID") for key, name in names.items()),
+    ]
+    assert 0 < shuffled["bytes"] < 1.6 * sum(map(len, names.values()))
+
+
 def test_in_an_extended_export_even_a_quoted_spelling_of_missing_is_missing(spark, tmp_path):
     rows = ['quoted,"NA",1', "bare,N/A,1", 'padded," NA",1']
     header = "referral_id,transaction_id,referral_reward_id,user_referral_status_id"

@@ -28,8 +28,8 @@ def referral_details(spark: SparkSession, source: Source, output: str | None = N
     """Every referral numbered, cleaned, classified and in local time, written as a table."""
     folder = output_folder(spark, output, "details")
     tables, number = _numbered(open_tables(spark, source), folder)
-    details = present(classified_referrals(tables.opened_together(), number, LEAD))
-    return replace_table(details, f"{folder}/referral_details")
+    details = present(classified_referrals(tables.opened_together(), number, LEAD, whole=True))
+    return replace_table(details, f"{folder}/referral_details", compact=True)
 
 
 def referral_report(
