@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import counting_shuffle, frame, rows_of
 from vouchlens.operators.graph.communities import bounded_communities
 from vouchlens.operators.graph.components import connected_components, strong_components
 from vouchlens.operators.graph.distance import nearest_origin
@@ -163,6 +163,15 @@ def test_communities_are_bounded_and_connected_but_for_a_hubs_overflow(strained)
     assert sum(max(group) >= 1000 for group in found) == 17
 
 
+def test_pendants_take_no_part_in_the_search_for_components_and_merges(strained):
+    stars = [range(hub, hub + 100) for hub in range(0, 1000, 100)]
+    pairs = [(star[0], leaf) for star in stars for leaf in star[1:]]
+    pairs += [(0, star[0]) for star in stars[1:]]
+    with counting_shuffle(strained) as shuffled:
+        assert communities(strained, pairs, max_size=100) == set(map(frozenset, stars))
+    assert 0 < shuffled["rows"] < 20 * len(pairs)
+
+
 def test_referral_communities_keep_most_links_inside(spark, sample):
     nodes = referral_communities(spark, sample).toPandas()
     assert not nodes.duplicated(["node_kind", "node_id"]).any()

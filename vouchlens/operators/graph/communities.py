@@ -23,15 +23,18 @@ def bounded_communities(links: DataFrame, max_size: int) -> DataFrame:
     has no room for: they are gathered into communities of their own.
     """
     storage = RollingPin()
-    both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-    edges = storage.pin(_simplified(both_ways))
-    placed = pin(_fold_pendants(_nodes(edges, max_size), max_size))
-    levels = [placed]
+    edges = storage.pin(_simplified(links))
+    folded = pin(_fold_pendants(_nodes(edges), max_size))
+    edges = storage.pin(_without_pendants(edges, folded))
+    placed = _first_clusters(folded, edges, max_size)
+    levels = [folded]
     while True:
-        edges = storage.pin(_contract(edges, placed, max_size))
+        contracted = storage.pin(_contract(edges, placed, max_size))
+        edges = contracted.selectExpr("one.node AS src", "other.node AS dst", "weight")
+        ranked = _ranked_both_ways(contracted)
         # A cluster without a neighbour that it could still merge with is settled and drops out.
-        clusters = edges.select("src_rank.*").drop("tie").distinct()
-        moved = clusters.join(_choose_merges(edges, max_size), "node", "left")
+        clusters = ranked.select("src_rank.*").drop("tie").dropDuplicates(["node"])
+        moved = clusters.join(_choose_merges(ranked, max_size), "node", "left")
         placed, moves = pin_and_count(
             moved.withColumn("leader", F.coalesce("leader", "node")), where=F.expr("leader != node")
         )
@@ -40,21 +43,11 @@ def bounded_communities(links: DataFrame, max_size: int) -> DataFrame:
         levels.append(placed)
 
 
-def _nodes(edges: DataFrame, max_size: int) -> DataFrame:
-    """Each node's ``degree``, its ``only`` neighbour if so, and its component's ``volume``.
-
-    A volume counts as ``max_size`` squared at least. At that resolution one link holds two sparse
-    halves of a community together, so a small component is not split for the sake of splitting.
-    """
-    nodes = edges.groupBy(F.col("src").alias("node")).agg(
-        F.lit(1).alias("size"),
-        F.sum("weight").alias("degree"),
-        F.when(F.count("*") == 1, F.min("dst")).alias("only"),
-    )
-    placed = pin(nodes.join(connected_components(edges.where("src < dst")), "node"))
-    volume = F.greatest(F.sum("degree"), F.lit(max_size**2))
-    weighed = with_group_totals(placed, ["leader"], spread_by=["node"], volume=volume)
-    return pin(weighed.drop("leader"))
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node's ``degree``, and its ``only`` neighbour if it has just one."""
+    ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)", "weight")
+    only = F.when(F.count("*") == 1, F.min("neighbour"))
+    return pin(ends.groupBy("node").agg(F.sum("weight").alias("degree"), only.alias("only")))
 
 
 def _fold_pendants(nodes: DataFrame, max_size: int) -> DataFrame:
@@ -65,32 +58,68 @@ def _fold_pendants(nodes: DataFrame, max_size: int) -> DataFrame:
     queue = number_rows(pin(pendants.select("node", "only")), ["node"], "place", keys=["only"])
     first_fellow = F.min("node").over(Window.partitionBy("only", F.expr(f"place DIV {max_size}")))
     leader = F.when(F.col("place") < max_size, F.col("only")).otherwise(first_fellow)
-    folded = nodes.drop("only").join(queue.select("node", leader.alias("leader")), "node", "left")
+    folded = nodes.join(queue.select("node", leader.alias("leader")), "node", "left")
     return folded.withColumn("leader", F.coalesce("leader", "node"))
 
 
+def _without_pendants(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A pendant's edge leads to no merge: it lies within a cluster, or ends at a full one."""
+    pendant = nodes.where("only IS NOT NULL").selectExpr(
+        "least(node, only) AS src", "greatest(node, only) AS dst"
+    )
+    return edges.join(pendant, ["src", "dst"], "left_anti")
+
+
+def _first_clusters(folded: DataFrame, edges: DataFrame, max_size: int) -> DataFrame:
+    """For each end of ``edges``, its cluster's ``size`` and ``degree``, and its component's volume.
+
+    A ``volume`` counts as ``max_size`` squared at least. At that resolution one link holds two
+    sparse halves of a community together, so a small component is not split for the sake of it.
+    """
+    anchor = F.coalesce("only", "node")
+    is_inside = F.col("leader") == anchor
+    clusters = folded.groupBy(anchor.alias("node")).agg(
+        F.count_if(is_inside).alias("size"),
+        F.sum(F.when(is_inside, F.col("degree"))).alias("degree"),
+        F.sum("degree").alias("ends"),
+    )
+    placed = pin(clusters.join(connected_components(edges), "node"))
+    volume = F.greatest(F.sum("ends"), F.lit(max_size**2))
+    weighed = with_group_totals(placed, ["leader"], spread_by=["node"], volume=volume)
+    return pin(weighed.drop("leader", "ends")).withColumn("leader", F.col("node"))
+
+
 def _contract(edges: DataFrame, placed: DataFrame, max_size: int) -> DataFrame:
-    """The edges between clusters that fit together, with each end's ``rank`` by weight."""
-    cluster = Window.partitionBy("leader")
-    rank = F.struct(
-        F.sum("degree").over(cluster).alias("degree"),
-        F.xxhash64("leader").alias("tie"),
+    """Each two linked clusters that fit together, once, as ``one`` and ``other``."""
+    members = Window.partitionBy("leader")
+    cluster = F.struct(
         F.col("leader").alias("node"),
-        F.sum("size").over(cluster).alias("size"),
+        F.sum("degree").over(members).alias("degree"),
+        F.sum("size").over(members).alias("size"),
         "volume",
     )
-    ranks = placed.select("node", rank.alias("rank"))
+    ends = ("src_cluster", "dst_cluster")
     return (
-        attach_to_ends(edges.select("src", "dst", "weight"), ranks, "rank")
-        .where(f"src_rank != dst_rank AND src_rank.size + dst_rank.size <= {max_size}")
-        .groupBy("src_rank", "dst_rank")
+        attach_to_ends(edges, placed.select("node", cluster.alias("cluster")), "cluster")
+        .where(f"src_cluster != dst_cluster AND src_cluster.size + dst_cluster.size <= {max_size}")
+        .groupBy(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
         .agg(F.sum("weight").alias("weight"))
-        .selectExpr("src_rank.node AS src", "dst_rank.node AS dst", "*")
     )
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+def _ranked_both_ways(contracted: DataFrame) -> DataFrame:
+    """The edges between clusters in both directions, with each end's ``rank`` by weight."""
+    both_ways = contracted.selectExpr("stack(2, one, other, other, one) AS (src, dst)", "weight")
+    rank = "struct({0}.degree, xxhash64({0}.node) AS tie, {0}.node, {0}.size, {0}.volume) {0}_rank"
+    return both_ways.selectExpr(
+        "src.node AS src", "dst.node AS dst", rank.format("src"), rank.format("dst"), "weight"
+    )
+
+
+def _simplified(links: DataFrame) -> DataFrame:
+    """Each two linked nodes once, the smaller as ``src``."""
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    return links.where("src != dst").groupBy(*ends).agg(F.sum("weight").alias("weight"))
 
 
 def _choose_merges(edges: DataFrame, max_size: int) -> DataFrame:

@@ -63,24 +63,30 @@ def referral_communities(spark: SparkSession, source: Source, max_size: int = 10
     account who know nobody else fill further ones. ``inner_links`` and ``outer_links`` count the
     links within it and leaving it, which shows how self-contained the case is.
     """
-    # Merging shuffles its nodes many times, so it sees only their 64-bit hashes.
-    links = pin(
-        _people_and_phone_links(open_tables(spark, source))
-        .groupBy("one", "other")
-        .agg(F.count("*").alias("weight"))
-        .withColumns({"src": F.xxhash64("one"), "dst": F.xxhash64("other")})
-    )
+    named = pin(_people_and_phone_links(open_tables(spark, source)), compact=True)
+    # Merging and counting shuffle the nodes many times, so they see only their 64-bit hashes.
+    links = named.selectExpr("xxhash64(one) AS src", "xxhash64(other) AS dst", "1L AS weight")
     members = pin(bounded_communities(links, max_size))
     link_ends = attach_to_ends(links, members, "leader").selectExpr(
-        "stack(2, one, src_leader, other, dst_leader) AS (node, leader)",
-        "if(src_leader = dst_leader, weight, 0) AS inner_ends",
-        "weight AS ends",
+        "explode(array(src_leader, dst_leader)) AS node", "src_leader = dst_leader AS is_inner"
+    )
+    ends_at_leaders = link_ends.groupBy("node").agg(
+        F.count_if("is_inner").alias("inner_ends"), F.count("*").alias("ends")
+    )
+    names = (
+        named.selectExpr("explode(array(one, other)) AS name")
+        .groupBy(F.xxhash64("name").alias("node"))
+        .agg(F.collect_set("name").alias("names"))
     )
-    nodes = link_ends.groupBy("node", "leader").agg(
-        F.sum("inner_ends").alias("inner_ends"), F.sum("ends").alias("ends")
+    nodes = (
+        names.join(members, "node")
+        .join(ends_at_leaders, "node", "left")
+        .selectExpr("*", "posexplode(names) AS (place, name)")
     )
+    # Should two names share a leader's hash, only one of them carries its counts.
+    counts = (f"if(place = 0, {count}, 0) AS {count}" for count in ("inner_ends", "ends"))
     communities = with_group_totals(
-        pin(nodes.select("node.*", "leader", "inner_ends", "ends")),
+        pin(nodes.selectExpr("name.*", "leader", *counts), compact=True),
         ["leader"],
         spread_by=["id"],
         community_id=F.min(F.when(F.col("kind") == "person", F.col("id"))),
@@ -104,7 +110,7 @@ def referral_communities(spark: SparkSession, source: Source, max_size: int = 10
 def _people_and_phone_links(tables: Tables) -> DataFrame:
     """Each referral links its two people, and both to its phone if that is used again."""
     phone = phone_key("referee_phone").alias("phone")
-    referrals = pin(tables.referral_columns("referrer_id", "referee_id", phone))
+    referrals = pin(tables.referral_columns("referrer_id", "referee_id", phone), compact=True)
     uses = referrals.groupBy("phone").count().where("count > 1")
     referrer = "named_struct('kind', 'person', 'id', referrer_id)"
     referee = "named_struct('kind', 'person', 'id', referee_id)"
